@@ -66,6 +66,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return round_half_even(F.try_divide(numerator, as_column(denominator) + RATIO_EPSILON), 3)
 
 
+def signed_log(value: Column | str) -> Column:
+    """A scale that is linear around zero and logarithmic far from it, on both sides."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:
     """Whole-number division, exact where ``floor(a / b)`` would pass through a double."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

@@ -52,17 +52,21 @@ def fill_gaps(
     parsed: DataFrame, means: Summary, by: Sequence[str] = (), with_origins: bool = False
 ) -> DataFrame:
     """Fill null macros from ``means``, optionally saying where each value came from."""
+    keys = [*by, "diet_type"]
+    # One nested column, because a dataset may have any further columns of its own.
+    packed = F.struct(*(f"{part}_{macro}" for part in ("fill", "count") for macro in MACROS))
+    lookup = means.transform(lambda frame: frame.select(*keys, packed.alias("_diet")))
     origins = {
         f"{nutrient(macro)}_origin": F.when(F.col(macro).isNotNull(), "observed")
-        .when(F.col(f"count_{macro}") > 0, "diet_mean")
-        .when(F.col(f"fill_{macro}").isNotNull(), "column_mean")
+        .when(F.col(f"_diet.count_{macro}") > 0, "diet_mean")
+        .when(F.col(f"_diet.fill_{macro}").isNotNull(), "column_mean")
         .otherwise("none")
         for macro in MACROS
         if with_origins
     }
-    filled = {macro: F.coalesce(macro, f"fill_{macro}") for macro in MACROS}
-    joined = means.join_to(parsed, [*by, "diet_type"], "left")
-    return joined.withColumns(origins | filled).select(*map(quoted, parsed.columns), *origins)
+    filled = {macro: F.coalesce(macro, f"_diet.fill_{macro}") for macro in MACROS}
+    joined = lookup.join_to(parsed, keys, "left").withColumns(origins | filled)
+    return joined.select(*map(quoted, parsed.columns), *origins)
 
 
 def impute(rows: DataFrame, by: Sequence[str] = (), with_origins: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.partitioning import shuffle_partitions
 from larder.operators.summary import SLICE, Summary, single_slice
 from larder.workspace import checkpoint
 
@@ -35,9 +36,9 @@ class Ordered:
             if rows.is_small:
                 return cls(single_slice(rows.frame), order, True)
             rows = rows.frame
-        ranges = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
         # Range bounds are sampled anew in every job, so the assignment has to be fixed.
-        return cls(checkpoint(ranges), order, False)
+        return cls(checkpoint(ranges.withColumn(SLICE, F.spark_partition_id())), order, False)
 
     @property
     def frame(self) -> DataFrame:

@@ -18,7 +18,7 @@ MACRO_SERIES_SQL = f"""
         PARTITION BY diet_type
         ORDER BY list_position(['protein_g', 'carbs_g', 'fat_g'], macro)) AS stack_top
     FROM (
-        SELECT diet_type, macro, {sql.published_mean("grams")} AS grams
+        SELECT diet_type, macro, {sql.rounded(sql.exact_mean("grams"))} AS grams
         FROM {sql.by_macro("imputed")} GROUP BY ALL)"""
 
 

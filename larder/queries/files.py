@@ -100,16 +100,28 @@ SUMMARY_CSV_SINK_SQL = f"""
     FROM ({insights.AVG_MACROS_BY_DIET_SQL})"""
 
 
+def _envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = parsing.parse(raw_recipes(spark, data_dir))
+    return documents.results_envelope(parsed, DATASET_CONTAINER, DATASET_FILE, str(RUN_TIME))
+
+
 def results_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the document of uncleaned diet means, computed without going through files."""
-    parsed = parsing.parse(raw_recipes(spark, data_dir))
-    envelope = documents.results_envelope(parsed, DATASET_CONTAINER, DATASET_FILE, str(RUN_TIME))
-    return documents.envelope_entries(envelope)
+    return documents.envelope_entries(_envelope(spark, data_dir))
 
 
 RESULTS_ENVELOPE_SQL = insights.RAW_REPORT_SQL
 
 
+def results_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export that document as JSON. Returns its entries as read back."""
+    saved = exports.write_json(_envelope(spark, data_dir), scratch_path(spark, "results"))
+    return documents.envelope_entries(saved)
+
+
+RESULTS_JSON_SINK_SQL = insights.RAW_REPORT_SQL
+
+
 def generate_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a synthetic dataset as large as the current one, and return its rows."""
     per_diet = math.ceil(raw_recipes(spark, data_dir).count() / len(synthetic.DIET_MEANS))

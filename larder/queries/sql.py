@@ -50,10 +50,11 @@ def rounded(value: str, decimals: int = 2) -> str:
     return f"round_even(({value}) * {10**decimals}, 0) / {10**decimals}"
 
 
-def published_mean(value: str) -> str:
-    """The mean to two decimals. Its sum is taken in two exact parts, so no order affects it."""
+def exact_mean(value: str, over: str = "") -> str:
+    """The mean, from a sum taken in two exact parts so that no row order affects it."""
     coarse = f"round({value} * 4096) / 4096"
-    return rounded(f"(sum({coarse}) + sum({value} - {coarse})) / count({value})")
+    total = f"sum({coarse}) {over} + sum({value} - {coarse}) {over}"
+    return f"({total}) / count({value}) {over}"
 
 
 def iso(moment: str) -> str:
@@ -89,7 +90,8 @@ def imputed(table: str, dataset: str = "NULL") -> str:
     """The raw table with gaps filled by diet, then by column, within each ``dataset``."""
 
     def fill(keys: str) -> str:
-        return each_macro(f"coalesce({{m}}_g, avg({{m}}_g) OVER (PARTITION BY {keys})) AS {{m}}_g")
+        mean = exact_mean("{m}_g", f"OVER (PARTITION BY {keys})")
+        return each_macro(f"coalesce({{m}}_g, {mean}) AS {{m}}_g")
 
     by_diet = f"SELECT * REPLACE ({fill(f'{dataset}, diet_type')}) FROM {parsed(table)}"
     return f"(SELECT * REPLACE ({fill(dataset)}) FROM ({by_diet}))"
@@ -129,7 +131,7 @@ def _trim_step(macro: str, before: str, after: str) -> str:
 
 
 MEANS = each_macro("avg({m}_g) AS avg_{m}_g")
-ROUNDED_MEANS = each_macro(published_mean("{m}_g") + " AS avg_{m}_g")
+ROUNDED_MEANS = each_macro(rounded(exact_mean("{m}_g")) + " AS avg_{m}_g")
 RATIOS = (
     f"{rounded('protein_g / nullif(carbs_g + 1e-9, 0)', 3)} AS protein_to_carbs_ratio, "
     f"{rounded('carbs_g / nullif(fat_g + 1e-9, 0)', 3)} AS carbs_to_fat_ratio"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.csv_cells import is_blank, split_cells
+from larder.functions.text import quoted
 from larder.operators.ordering import Ordered
 from larder.operators.parsing import HeaderError, column_names, require_columns
 from larder.operators.summary import Summary
@@ -72,12 +73,13 @@ def scan_recipes(
 
 def _without_irregular_lines(records: DataFrame, width: int) -> DataFrame:
     """Handle the lines whose cell count differs from the header's; Spark would cut or pad all."""
-    line = F.col(_IRREGULAR)
+    # Spark refuses a scan that reads no column but the irregular line, hence the first cell.
+    line, first_cell = F.col(_IRREGULAR), quoted(records.columns[0])
     too_long = F.raise_error(F.concat(F.lit(f"Expected at most {width} cells in: "), line))
     is_record = (
         F.when(line.isNull(), True)
         .when(F.array_size(split_cells(line)) > width, too_long)
-        .otherwise(~(is_blank(line) & is_blank(F.coalesce(records[0], line))))
+        .otherwise(~(is_blank(line) & is_blank(F.coalesce(first_cell, line))))
     )
     return records.where(is_record).drop(_IRREGULAR)
 

@@ -1,7 +1,7 @@
 """The landing zone: where dataset snapshots are published and announced.
 
     <root>/<container>/<file name>/<attempt>/upload_id=<n>/part-*.csv
-    <root>/_notices/<landing time>-<n>.json
+    <root>/@notices/<landing time>-<n>.json
 
 A snapshot is never changed. Its notice is written last, and readers find snapshots only through
 notices, so they see the old dataset or the new one and never a mix. Spark's file source ignores
@@ -67,7 +67,7 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._notice_folder = f"{self.root}/_notices"
+        self._notice_folder = f"{self.root}/@notices"
 
     def publish(
         self,
@@ -127,7 +127,7 @@ class LandingZone:
         """All notices so far."""
         if not files.exists(self.spark, self._notice_folder):
             return local_frame(self.spark, [], _NOTICE_FILE)
-        return self.spark.read.json(f"{self._notice_folder}/*.json", schema=_NOTICE_FILE)
+        return self.spark.read.json(self._notice_folder, schema=_NOTICE_FILE)
 
     def notice_stream(self, per_batch: int = 32) -> DataFrame:
         """All notices, past and future, as a stream."""
