@@ -9,6 +9,8 @@ from larder.functions.text import as_column, strip
 
 # Spark's own cast also accepts Java literals such as "2d" and "0x1p4", which are not grams.
 DECIMAL_PATTERN = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# What nearly all cells look like: quicker to match, and always finite.
+_PLAIN_DECIMAL_PATTERN = r"\A[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
 # Fifteen digits leave room to multiply a page number by a page size in 64 bits.
 INTEGER_PATTERN = r"[+-]?[0-9]{1,15}"
 
@@ -25,7 +27,8 @@ def finite(value: Column | str) -> Column:
 def parse_decimal(cell: Column | str) -> Column:
     """The finite number that a text cell spells in plain or scientific notation, else null."""
     cell = as_column(cell)
-    return F.when(cell.rlike(DECIMAL_PATTERN), finite(cell))
+    plain = F.when(cell.rlike(_PLAIN_DECIMAL_PATTERN), cell.try_cast("double"))
+    return plain.when(cell.rlike(DECIMAL_PATTERN), finite(cell))
 
 
 def parse_integer(text: Column | str) -> Column:

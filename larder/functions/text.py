@@ -27,7 +27,10 @@ def quoted(name: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
+    ends = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    is_bare = (F.least(*ends) > ord(" ")) & (F.greatest(*ends) <= ord("~"))
+    return F.when(is_bare, as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold(text: Column | str) -> Column:
@@ -35,15 +38,19 @@ def fold(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
+def is_missing(cell: Column | str) -> Column:
+    """Whether the cell is null or exactly one of the missing-value tokens."""
+    return F.array_contains(F.split(F.lit(",".join(MISSING_TOKENS)), ","), or_empty(cell))
+
+
 def present(cell: Column | str) -> Column:
-    """The cell unchanged, or null if it is exactly one of the missing-value tokens."""
-    cell = as_column(cell)
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    """The cell unchanged, null if missing."""
+    return F.when(~is_missing(cell), as_column(cell))
 
 
 def label(cell: Column | str) -> Column:
     """The folded cell, null if missing. A cell of only white space gives the empty label."""
-    return fold(present(cell))
+    return F.when(~is_missing(cell), fold(cell))
 
 
 def or_unknown(text: Column | str) -> Column:

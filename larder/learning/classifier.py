@@ -1,27 +1,33 @@
-"""A naive Bayes classifier over tokens whose model is a table.
+"""A sparse naive Bayes classifier over tokens.
 
 Neither the vocabulary nor the set of labels is bounded, so no dense matrix of them is ever built.
-The model lists a token with a label only where the two occur together significantly more or less
-often than by chance; towards all other labels the token is neutral. Training is one aggregation,
-and prediction one join.
+The model lists a token with a label only where the two occur together clearly more or less often
+than by chance; towards all other labels the token is neutral. Training is one aggregation over the
+examples, and prediction needs no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.learning.scoring import VERDICT, Evidence
 from larder.operators.aggregates import best_label
-from larder.operators.partitioning import spread
 from larder.operators.summary import Summary
 
+# The model's capacity. It bounds what is sent to the executors, whatever the training data.
+MAX_WEIGHTS = 100_000
+
 # A token that every row has. Its counts are those of the labels.
 _EVERY_ROW = ""
 
 # Labels this common are scored for every row, so evidence may also speak against them.
 _COMMON_SHARE = 0.05
+# Any other label needs this share of a token's rows, so that a token lists few labels at any size.
+_NOTABLE_SHARE = 0.02
 _SIGNIFICANT_DEVIATIONS = 2.5
 _PSEUDO_COUNT = 0.5
 
@@ -29,77 +35,75 @@ _PSEUDO_COUNT = 0.5
 _WEIGHT_UNIT = 2.0**-20
 
 
-def _each_token() -> Column:
-    return F.explode(F.array_append("tokens", _EVERY_ROW)).alias("token")
+def _all_tokens() -> Column:
+    return F.array_append("tokens", _EVERY_ROW)
 
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """``evidence`` has a ``token``, a ``candidate`` label, its ``prior`` and a log ``weight``."""
+    """A fitted model. It has no ``evidence`` if there were no training rows."""
 
-    evidence: Summary
+    evidence: Evidence | None
 
     @classmethod
     def fit(cls, examples: DataFrame) -> TokenClassifier:
         """Learn from rows with a non-null ``label`` and an array of distinct ``tokens``."""
-        count, prior = F.col("count"), F.col("prior")
-        pairs = examples.select(F.col("label").alias("candidate"), _each_token())
+        count, uses, prior = F.col("count"), F.col("uses"), F.col("prior")
+        is_label_count = F.col("token") == _EVERY_ROW
+        pairs = examples.select(F.explode(_all_tokens()), "label").toDF("token", "candidate")
         counts = Summary.store(pairs.groupBy("token", "candidate").count())
-        counts = counts.with_totals(["token"], uses=F.sum(count))
 
+        labels = Summary.fetch(counts.frame.where(is_label_count).drop("token"))
+        labels = labels.with_totals([], examples=F.sum(count)).transform(
+            lambda frame: frame.select("candidate", (count / F.col("examples")).alias("prior"))
+        )
         is_common = prior >= _COMMON_SHARE
-        labels = counts.frame.where(F.col("token") == _EVERY_ROW)
-        labels = Summary.fetch(labels.select("candidate", (count / F.col("uses")).alias("prior")))
         # Of the other labels, only the commonest can win a row without evidence in its favour.
-        labels = labels.with_totals([], runner_up=best_label("candidate", F.when(~is_common, prior)))
-        is_always_scored = is_common | F.col("candidate").eqNullSafe(F.col("runner_up"))
+        runner_up = best_label("candidate", F.when(~is_common, prior))
+        labels = labels.with_totals([], runner_up=runner_up)
 
-        expected = F.col("uses") * prior
+        expected = uses * prior
         surprise = 2 * (F.sqrt(count) - F.sqrt(expected))
-        is_listed = F.when(F.col("token") == _EVERY_ROW, is_always_scored).otherwise(
-            F.when(is_common, F.abs(surprise)).otherwise(surprise) >= _SIGNIFICANT_DEVIATIONS
+        is_listed = (
+            F.when(is_label_count, is_common | F.col("candidate").eqNullSafe(F.col("runner_up")))
+            .when(is_common, F.abs(surprise) >= _SIGNIFICANT_DEVIATIONS)
+            .otherwise((surprise >= _SIGNIFICANT_DEVIATIONS) & (count >= _NOTABLE_SHARE * uses))
         )
-        listed = counts.transform(lambda c: labels.join_to(c, ["candidate"]).where(is_listed))
+        listed = (
+            labels.join_to(counts.with_totals(["token"], uses=F.sum(count)).frame, ["candidate"])
+            .where(is_listed)
+            .orderBy(is_label_count.desc(), count.desc(), "token", "candidate")
+            .limit(MAX_WEIGHTS)
+        )
+        listed = Summary(listed, is_small=True)
         listed = listed.with_totals(["token"], listed=F.sum(count), listed_due=F.sum(expected))
 
         def log_lift(seen: Column, due: Column) -> Column:
             return F.log((seen + _PSEUDO_COUNT) / (due + _PSEUDO_COUNT))
 
-        unlisted = log_lift(F.col("uses") - F.col("listed"), F.col("uses") - F.col("listed_due"))
+        unlisted = log_lift(uses - F.col("listed"), uses - F.col("listed_due"))
         weight = F.rint((log_lift(count, expected) - unlisted) / _WEIGHT_UNIT) * _WEIGHT_UNIT
-        evidence = listed.frame.select("token", "candidate", "prior", weight.alias("weight"))
-        return cls(Summary.store(evidence))
+        table = listed.frame.select("token", "candidate", "prior", weight.alias("weight")).toArrow()
+        return cls(Evidence.from_table(table) if len(table) else None)
 
+    @property
     def commonest_label(self) -> str | None:
-        """The label to answer without looking at a row; none without training rows."""
-        return self.evidence.frame.agg(best_label("candidate", "prior")).first()[0]
+        """The label to answer without looking at a row."""
+        return self.evidence and self.evidence.labels[self.evidence.priors.argmax()].as_py()
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Classify rows that have ``record_id``, ``tokens`` and a possibly null ``label``.
+        """Classify rows that have ``tokens`` and a possibly null ``label``.
 
-        Returns the id and label with ``predicted``, its probability ``confidence``, and
-        ``label_doubt``: the log of the factor by which the tokens lower the stated label's
-        probability. The stated label does not affect the prediction.
+        Adds ``predicted``, its probability ``confidence``, and ``label_doubt``: the logarithm of
+        the factor by which the tokens lower the stated label's probability. The stated label does
+        not affect the prediction.
         """
-        tokens = spread(rows, "record_id").select("record_id", "label", _each_token())
-        scores = (
-            self.evidence.join_to(tokens, ["token"], "left")
-            .groupBy("record_id", "label", "candidate", "prior")
-            .agg(F.sum("weight").alias("score"))
-        )
-        score, prior, top = F.col("score"), F.col("prior"), F.col("top")
-        # Labels without a row here have score 0. Measuring from the top score avoids overflow.
-        row = Window.partitionBy("record_id", "label")
-        unscored = F.round(1 - F.sum(prior).over(row), 12)
-        scores = scores.withColumns({"unscored": unscored, "top": F.max(score).over(row)})
-        has_unscored = F.col("unscored") > 0
-        scores = scores.withColumn("top", F.greatest(top, F.when(has_unscored, 0.0)))
-        odds = prior * F.exp(score - top)
-        other_odds = F.when(has_unscored, F.col("unscored") * F.exp(-top)).otherwise(0.0)
-        all_odds = F.sum(odds) + F.max(other_odds)
-        stated = F.zeroifnull(F.max(F.when(F.col("candidate") == F.col("label"), score)))
-        return scores.groupBy("record_id", "label").agg(
-            best_label("candidate", odds).alias("predicted"),
-            F.round(F.max(odds) / all_odds, 6).alias("confidence"),
-            F.round(F.log(all_odds) + F.max(top) - stated, 6).alias("label_doubt"),
-        )
+        evidence = self.evidence
+
+        @F.arrow_udf(VERDICT)
+        def judge(token_lists: pa.Array, stated_labels: pa.Array) -> pa.Array:
+            return evidence.judge(token_lists, stated_labels)
+
+        no_verdict = F.lit(None).cast(f"struct<{VERDICT}>")
+        verdict = judge(_all_tokens(), "label") if evidence else no_verdict
+        return rows.withColumn("_verdict", verdict).select(*rows.columns, "_verdict.*")

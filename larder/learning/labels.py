@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.learning.classifier import TokenClassifier
 from larder.learning.features import balance_trait, is_held_out, label_trait, tokens
-from larder.operators.parsing import parse
-from larder.operators.partitioning import spread_small_scan
-from larder.workspace import checkpoint
+from larder.operators.parsing import keep_where, parse
 
 log = logging.getLogger(__name__)
 
@@ -36,21 +34,22 @@ def predict_cuisine(rows: DataFrame) -> LabelPredictions:
 
 def _predict(rows: DataFrame, target: str, inputs: Column) -> LabelPredictions:
     label = F.col("label")
-    recipes = checkpoint(
-        parse(spread_small_scan(rows, "record_id")).select(
-            "record_id", F.nullif(target, F.lit("")).alias("label"), inputs.alias("tokens")
-        )
-    )
     split = F.when(label.isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
-    model = TokenClassifier.fit(recipes.where(split == "train"))
-    predicted = checkpoint(
-        model.predict(recipes).select(
-            "record_id", "label", split.alias("split"), "predicted", "confidence"
-        )
+    recipes = parse(rows).select(
+        "record_id", F.nullif(target, F.lit("")).alias("label"), inputs.alias("tokens")
     )
-    answers = (F.col("predicted"), F.lit(model.commonest_label()))
+    labelled = keep_where(recipes, label.isNotNull())
+    model = TokenClassifier.fit(labelled.where(~is_held_out()))
+
+    answers = (F.col("predicted"), F.lit(model.commonest_label))
     accuracies = (F.avg((label == answer).cast("int")) for answer in answers)
-    scores = predicted.where(F.col("split") == "test").agg(F.count("*"), *accuracies).first()
+    scores = model.predict(labelled.where(is_held_out())).agg(F.count("*"), *accuracies).first()
     log.info("%s on %d test rows: accuracy %s, baseline %s", target, *scores)
-    names = {"label": target, "predicted": f"predicted_{target.removesuffix('_type')}"}
-    return LabelPredictions(predicted.withColumnsRenamed(names), *scores)
+    predictions = model.predict(recipes).select(
+        "record_id",
+        label.alias(target),
+        split.alias("split"),
+        F.col("predicted").alias(f"predicted_{target.removesuffix('_type')}"),
+        "confidence",
+    )
+    return LabelPredictions(predictions, *scores)

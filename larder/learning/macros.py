@@ -6,21 +6,22 @@ minimizes absolute errors. The normal equations take one pass over the rows.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.concurrency import run_together
 from larder.learning.features import is_held_out, label_trait, tokens
 from larder.operators.aggregates import row_per_macro
 from larder.operators.imputation import diet_fills, diet_totals
-from larder.operators.partitioning import spread_small_scan
 from larder.schema import LABELS, MACROS
 from larder.workspace import checkpoint
 
 # The number of coefficients for words and labels, and the rows that it takes to earn one.
-VOCABULARY_SIZE = 768
+VOCABULARY_SIZE = 512
 _MIN_USES = 5
 
 # The ridge penalty, as the number of rows' worth of belief that a coefficient is 0.
@@ -42,19 +43,18 @@ def with_estimates(
 
     An estimate never looks at the cell that it estimates.
     """
-    described = spread_small_scan(parsed, "record_id")
-    described = checkpoint(described.withColumn("_tokens", tokens(*map(label_trait, labels))))
+    described = checkpoint(parsed.withColumn("_tokens", tokens(*map(label_trait, labels))))
     training = described.where(is_training)
     sizes = training.agg(*map(F.count, MACROS)).first()
     estimated = _token_encoder(training).transform(described)
-    encoded = estimated
-    for macro, size in zip(MACROS, sizes):
-        if size:
-            model = _fit(encoded.where(is_training & F.col(macro).isNotNull()), macro, size)
+    examples = estimated.where(is_training)
+    fits = (partial(_fit, examples, macro, size) for macro, size in zip(MACROS, sizes))
+    for macro, model in zip(MACROS, run_together(parsed.sparkSession, *fits)):
+        if model is None:
+            exponent = F.lit(None).cast("double")
+        else:
             estimated = model.transform(_with_features(estimated, macro))
             exponent = F.least(F.greatest("_estimate", F.lit(0.0)), F.lit(_LARGEST_EXPONENT))
-        else:
-            exponent = F.lit(None).cast("double")
         estimated = estimated.withColumn(f"predicted_{macro}", F.expm1(exponent))
         estimated = estimated.drop("_features", "_estimate")
     return checkpoint(estimated.drop("_tokens", "_encoded"))
@@ -81,9 +81,11 @@ def _with_features(encoded: DataFrame, target: str) -> DataFrame:
     return assembler.transform(encoded.withColumns(inputs)).drop(*inputs)
 
 
-def _fit(training: DataFrame, macro: str, size: int):
+def _fit(training: DataFrame, macro: str, size: int) -> LinearRegressionModel | None:
+    if not size:
+        return None
     weight = F.when(F.col(macro) > 0, 1.0).otherwise(_NON_POSITIVE_WEIGHT)
-    examples = _with_features(training, macro).select(
+    examples = _with_features(training.where(F.col(macro).isNotNull()), macro).select(
         "_features", log_grams(macro).alias("label"), weight.alias("weight")
     )
     regression = LinearRegression(

@@ -33,17 +33,17 @@ def suspect_recipes(rows: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         for macro, median in zip(MACROS, medians.first())
     ]
 
-    described = estimated.select(
-        "record_id",
-        F.nullif("diet_type", F.lit("")).alias("label"),
-        tokens(label_trait("cuisine_type"), balance_trait()).alias("tokens"),
-    ).where(F.col("label").isNotNull())
-    diets = TokenClassifier.fit(described).predict(described)
+    described = estimated.withColumns(
+        {
+            "label": F.nullif("diet_type", F.lit("")),
+            "tokens": tokens(label_trait("cuisine_type"), balance_trait()),
+        }
+    )
+    diets = TokenClassifier.fit(described.where(F.col("label").isNotNull()))
     diet_score = F.sqrt(2 * F.greatest("label_doubt", F.lit(0.0)))
-    doubted = diets.where(diet_score >= min_score)
     findings.append(_finding(diet_score, F.lit("diet_mismatch"), expected_diet=F.col("predicted")))
 
-    judged = estimated.join(doubted, "record_id", "left").select(
+    judged = diets.predict(described).select(
         "record_id", *LABELS, "recipe_name", *MACROS, F.greatest(*findings).alias("worst")
     )
     suspects = keep_where(judged, F.col("worst.score") >= min_score).select("*", "worst.*")

@@ -20,31 +20,30 @@ from larder.schema import AVG_MACROS, MACROS
 MACRO_TOTALS = tuple(f"{part}_{macro}" for part in ("coarse", "fine", "count") for macro in MACROS)
 
 
-def _coarse(value: Column) -> Column:
-    """The nearest multiple of 2**-16."""
-    return (value + 2.0**36) - 2.0**36
+def _parts(column: str) -> tuple[str, str]:
+    """SQL for a value's nearest multiple of 2**-16, and for the remainder."""
+    coarse = f"({column} + {2**36}D - {2**36}D)"
+    return coarse, f"({column} - {coarse})"
 
 
 def macro_totals() -> list[Column]:
     """``recipe_count``, and the two-part sum and the number of each macro's values."""
-    values = [F.col(macro) for macro in MACROS]
-    totals = [
-        *(F.sum(_coarse(value)) for value in values),
-        *(F.sum(value - _coarse(value)) for value in values),
-        *(F.count(value) for value in values),
-    ]
-    named = (total.alias(name) for total, name in zip(totals, MACRO_TOTALS))
-    return [F.count("*").alias("recipe_count"), *named]
+    totals = ["count(*) AS recipe_count"]
+    for macro in MACROS:
+        coarse, fine = _parts(macro)
+        totals += [f"sum({coarse}) AS coarse_{macro}", f"sum({fine}) AS fine_{macro}"]
+        totals += [f"count({macro}) AS count_{macro}"]
+    return [F.expr(total) for total in totals]
 
 
 def merged_totals() -> list[Column]:
     """The totals of a larger group, from rows of ``macro_totals``."""
-    return [F.sum(name).alias(name) for name in ("recipe_count", *MACRO_TOTALS)]
+    return [F.expr(f"sum({name}) AS {name}") for name in ("recipe_count", *MACRO_TOTALS)]
 
 
 def observed_mean(macro: str) -> Column:
     """The unrounded mean of a macro's values, from a group's totals; null without values."""
-    return F.try_divide(F.col(f"coarse_{macro}") + F.col(f"fine_{macro}"), f"count_{macro}")
+    return F.expr(f"try_divide(coarse_{macro} + fine_{macro}, count_{macro})")
 
 
 def means_from_totals() -> dict[str, Column]:
@@ -52,16 +51,19 @@ def means_from_totals() -> dict[str, Column]:
     return {f"avg_{macro}": observed_mean(macro) for macro in MACROS}
 
 
-def filled_sum(macro: str, fill: Column) -> Column:
-    """The sum of a macro if all gaps hold ``fill``, from a group's totals."""
-    gaps = gap_count(macro)
-    coarse = F.zeroifnull(f"coarse_{macro}") + gaps * _coarse(fill)
-    return coarse + (F.zeroifnull(f"fine_{macro}") + gaps * (fill - _coarse(fill)))
+def filled_sum(macro: str) -> Column:
+    """The sum of a macro if all gaps hold ``fill_<macro>``, from a group's totals."""
+    gaps = f"(recipe_count - count_{macro})"
+    coarse, fine = _parts(f"fill_{macro}")
+    return F.expr(
+        f"(zeroifnull(coarse_{macro}) + {gaps} * {coarse})"
+        f" + (zeroifnull(fine_{macro}) + {gaps} * {fine})"
+    )
 
 
 def gap_count(macro: str) -> Column:
     """How many rows of a group lack the macro, from its totals."""
-    return F.col("recipe_count") - F.col(f"count_{macro}")
+    return F.expr(f"recipe_count - count_{macro}")
 
 
 def round_means(means: DataFrame) -> DataFrame:

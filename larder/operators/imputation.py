@@ -31,16 +31,15 @@ def diet_fills(totals: DataFrame) -> Summary:
 
 def filled_means(totals: DataFrame, by: Sequence[str] = ()) -> Summary:
     """Diet totals with each gap's value ``fill_<macro>``, and ``avg_<macro>`` once it is in."""
-    rows = F.col("recipe_count")
-    weighted, fills, means = {}, {}, {}
+    weighted, fills = {}, {}
     for macro in MACROS:
-        fill = F.col(f"fill_{macro}")
-        weighted[f"_grams_{macro}"] = F.sum(fill * rows)
-        weighted[f"_rows_{macro}"] = F.sum(F.when(fill.isNotNull(), rows))
-        fills[f"fill_{macro}"] = F.coalesce(fill, F.try_divide(f"_grams_{macro}", f"_rows_{macro}"))
-        means[f"avg_{macro}"] = filled_sum(macro, fill) / rows
+        fill = f"fill_{macro}"
+        weighted[f"_grams_{macro}"] = F.sum(F.expr(f"{fill} * recipe_count"))
+        weighted[f"_rows_{macro}"] = F.sum(F.expr(f"if({fill} IS NULL, 0, recipe_count)"))
+        fills[fill] = F.expr(f"coalesce({fill}, try_divide(_grams_{macro}, _rows_{macro}))")
+    means = {f"avg_{macro}": filled_sum(macro) / F.col("recipe_count") for macro in MACROS}
     diets = diet_fills(totals).with_totals(by, **weighted)
-    return diets.transform(lambda frame: frame.withColumns(fills).withColumns(means).drop(*weighted))
+    return diets.transform(lambda f: f.withColumns(fills).withColumns(means).drop(*weighted))
 
 
 def diet_means(rows: DataFrame, by: Sequence[str] = ()) -> Summary:

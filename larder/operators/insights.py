@@ -136,12 +136,11 @@ def diet_cuisine_totals(rows: DataFrame) -> DataFrame:
     pairs = pair_totals(parse(rows, group_unknown=True)).frame
     means = filled_means(pairs.groupBy("diet_type").agg(*merged_totals()))
     means = means.transform(lambda diets: diets.select("diet_type", *(f"fill_{m}" for m in MACROS)))
-    filled_grams = {macro: filled_sum(macro, F.col(f"fill_{macro}")) for macro in MACROS}
     level = F.lit(["pair", "diet", "cuisine", "total"])[F.grouping_id().cast("int")]
     totals = means.join_to(pairs, ["diet_type"]).cube(*LABELS).agg(
         level.alias("total_level"),
         F.sum("recipe_count").alias("recipe_count"),
-        *((F.sum(g) / F.sum("recipe_count")).alias(f"avg_{m}") for m, g in filled_grams.items()),
+        *((F.sum(filled_sum(m)) / F.sum("recipe_count")).alias(f"avg_{m}") for m in MACROS),
     )
     return totals.select("total_level", *LABELS, "recipe_count", *AVG_MACROS)
 

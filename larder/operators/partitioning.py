@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.sources import files
 from larder.workspace import local_frame
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
@@ -24,8 +27,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_small_scan(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``spread``, but leave alone a table that has files enough to occupy every core."""
-    if len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
+    """Like ``spread``, but only for a table too small for its scan to occupy every core.
+
+    That is one with less than Spark's smallest file split per core. A large table is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = rows.inputFiles()
+    if len(paths) >= cores or files.total_size(spark, paths) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return spread(rows, key)
 

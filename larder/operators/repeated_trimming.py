@@ -9,22 +9,22 @@ cuts into the core, the rows are split anew, so the outcome is that of plain rep
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from larder.operators.parsing import all_of
-from larder.operators.summary import fits_one_task
+from larder.operators.summary import FETCH_ROWS, fits_one_task
 from larder.operators.trimming import Limits, cached_macros
 from larder.schema import MACROS
 
 # Limits converge about geometrically, so the core leaves room for a few more moves like the last.
-_MOVES_AHEAD = 2.5
+_MOVES_AHEAD = 4.0
+# A fringe this many times larger than what a round removes is worth narrowing.
+_WASTEFUL = 12
 
 
 class Round(NamedTuple):
@@ -58,15 +58,14 @@ class _Moments:
     def of(cls, rows: DataFrame | np.ndarray, box: _Box) -> _Moments:
         """The moments of the rows inside the box."""
         if isinstance(rows, DataFrame):
-            measures = (F.avg, F.var_pop, F.min, F.max)
-            columns = (F.array(*map(measure, MACROS)) for measure in measures)
-            count, *values = rows.where(box.holds()).agg(F.count("*"), *columns).first()
+            measures = (f"{m}({macro})" for m in ("avg", "var_pop", "min", "max") for macro in MACROS)
+            count, *values = rows.where(box.holds()).selectExpr("count(*)", *measures).first()
         else:
             inside = rows[((box.lower <= rows) & (rows <= box.upper)).all(axis=1)]
             count = len(inside)
             measures = (np.mean, np.var, np.min, np.max)
             values = [m(inside, axis=0) if count else [None] * len(MACROS) for m in measures]
-        mean, variance, least, greatest = np.array(values, dtype=float)
+        mean, variance, least, greatest = np.array(values, dtype=float).reshape(4, -1)
         return cls(count, mean, variance * count, least, greatest)
 
     def __add__(self, other: _Moments) -> _Moments:
@@ -116,53 +115,73 @@ class _Box:
 
 def trim_until_stable(parsed: DataFrame) -> tuple[list[Round], list[Limits]]:
     """Trim in rounds until one removes nothing. Returns the rounds and the final limits."""
-    box = _Box(np.full(len(MACROS), -math.inf), np.full(len(MACROS), math.inf))
-    with cached_macros(parsed) as complete:
-        left = _Moments.of(complete, box)
-        rounds = [Round(0, parsed.count() - left.count, left.count, *left.means())]
-        moves = np.zeros(len(MACROS))
-        axis = 0
+    with cached_macros(parsed) as complete, closing(_Survivors(complete)) as survivors:
+        before = parsed.count()
+        rounds = []
         while True:
-            with _split(complete, box, _expected_core(left, box, moves), left) as (core, fringe):
-                while (cut := box.cut(axis, applied := left.limits(axis))).covers(core):
-                    if not cut.covers(left):
-                        left = core + _Moments.of(fringe, cut)
-                    moves[axis] = _distance(applied, left.limits(axis))
-                    box, axis = cut, (axis + 1) % len(MACROS)
-                    if axis == 0:
-                        removed = rounds[-1].rows_left - left.count
-                        rounds.append(Round(len(rounds), removed, left.count, *left.means()))
-                        if not removed:
-                            return rounds, box.steps()
+            left = survivors.moments
+            rounds.append(Round(len(rounds), before - left.count, left.count, *left.means()))
+            if len(rounds) > 1 and left.count == before:
+                return rounds, survivors.box.steps()
+            for axis in range(len(MACROS)):
+                survivors.trim(axis)
+            before = left.count
+
+
+class _Survivors:
+    """The rows inside a shrinking box, as the moments of a core and the rows of a fringe."""
+
+    def __init__(self, complete: DataFrame):
+        self.box = _Box(np.full(len(MACROS), -math.inf), np.full(len(MACROS), math.inf))
+        self.moments = _Moments.of(complete, self.box)
+        self._complete = complete
+        self._core = _Moments.of(np.empty((0, len(MACROS))), self.box)
+        self._fringe: DataFrame | np.ndarray = complete
+        # What each macro's last step did: how far its limits moved, and how many rows went.
+        self._moves = np.zeros(len(MACROS))
+        self._removals = np.full(len(MACROS), self.moments.count)
+
+    def trim(self, axis: int) -> None:
+        """Apply one macro's current limits."""
+        before, limits = self.moments, self.moments.limits(axis)
+        box = self.box.cut(axis, limits)
+        if not box.covers(before):
+            if not box.covers(self._core) or self._is_fringe_wasteful():
+                self._split()
+            self.moments = self._core + _Moments.of(self._fringe, box)
+        self.box = box
+        self._moves[axis] = _distance(limits, self.moments.limits(axis))
+        self._removals[axis] = before.count - self.moments.count
+
+    def close(self) -> None:
+        """Free the cached fringe."""
+        if isinstance(self._fringe, DataFrame) and self._fringe is not self._complete:
+            self._fringe.unpersist()
+
+    def _is_fringe_wasteful(self) -> bool:
+        size = self.moments.count - self._core.count
+        return isinstance(self._fringe, DataFrame) and size > _WASTEFUL * self._removals.sum()
+
+    def _split(self) -> None:
+        """Choose a core that the next step surely spares, and the steps after it probably."""
+        core_box = self.box
+        for axis, margin in enumerate(_MOVES_AHEAD * np.nan_to_num(self._moves, posinf=0.0)):
+            limits = self.moments.limits(axis)
+            if limits.lower is not None:
+                limits = Limits(limits.macro, limits.lower + margin, limits.upper - margin)
+            core_box = core_box.cut(axis, limits)
+
+        self.close()
+        self._core = _Moments.of(self._complete, core_box)
+        fringe = self._complete.where(self.box.holds() & ~core_box.holds())
+        size = self.moments.count - self._core.count
+        if size < FETCH_ROWS and fits_one_task(fringe.sparkSession, size * 8 * len(MACROS)):
+            self._fringe = np.column_stack([grams.to_numpy() for grams in fringe.toArrow().columns])
+        else:
+            self._fringe = fringe.persist()
 
 
 def _distance(old: Limits, new: Limits) -> float:
     if old.lower is None or new.lower is None:
         return 0.0
     return max(abs(old.lower - new.lower), abs(old.upper - new.upper))
-
-
-def _expected_core(left: _Moments, box: _Box, moves: np.ndarray) -> _Box:
-    """A box that the next step surely spares, and the steps after it probably."""
-    for axis, margin in enumerate(_MOVES_AHEAD * np.nan_to_num(moves, posinf=0.0)):
-        limits = left.limits(axis)
-        if limits.lower is not None:
-            limits = Limits(limits.macro, limits.lower + margin, limits.upper - margin)
-        box = box.cut(axis, limits)
-    return box
-
-
-@contextmanager
-def _split(
-    complete: DataFrame, box: _Box, core_box: _Box, left: _Moments
-) -> Iterator[tuple[_Moments, DataFrame | np.ndarray]]:
-    """The core's moments, and the fringe: fetched if its known size is small, else cached."""
-    core = _Moments.of(complete, core_box)
-    fringe = complete.where(box.holds() & ~core_box.holds())
-    if fits_one_task(complete.sparkSession, (left.count - core.count) * 8 * len(MACROS)):
-        yield core, np.column_stack([column.to_numpy() for column in fringe.toArrow().columns])
-        return
-    try:
-        yield core, fringe.persist()
-    finally:
-        fringe.unpersist()

@@ -15,6 +15,7 @@ from larder.operators.parsing import keep_where
 from larder.operators.summary import Summary
 
 _HEAD_BYTES = 3
+_SHORTER_THAN_HEAD = list(range(1, _HEAD_BYTES))
 
 
 class TermIndex:
@@ -22,37 +23,40 @@ class TermIndex:
 
     def __init__(self, terms: DataFrame):
         """Index the distinct non-empty values of the column ``term``."""
-        piece = F.col("term").cast("binary").alias("_piece")
-        self._pieces = Summary.store(terms.where(F.col("term") != "").select(piece).distinct())
+        terms = terms.where(F.col("term") != "").select("term").distinct()
+        encoded = F.col("term").cast("binary")
+        # Joins on one 64-bit key are several times faster than joins on bytes.
+        self._terms = Summary.fetch(terms.withColumn("_piece_hash", F.xxhash64(encoded)))
+        lengths = F.concat(F.lit(_SHORTER_THAN_HEAD), F.collect_set(F.length(encoded)))
         self._heads = Summary.fetch(
-            self._pieces.frame.where(F.length("_piece") >= _HEAD_BYTES)
-            .groupBy(F.substring("_piece", 1, _HEAD_BYTES).alias("_head"))
-            .agg(F.collect_set(F.length("_piece")).alias("_lengths"))
+            self._terms.frame.where(F.length(encoded) >= _HEAD_BYTES)
+            .groupBy(F.xxhash64(F.substring(encoded, 1, _HEAD_BYTES)).alias("_head_hash"))
+            .agg(lengths.alias("_lengths"))
         )
 
     def matches(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Each row once for every ``term`` that its text contains. Null contains nothing."""
-        text, start, length = F.col("_text"), F.col("_start"), F.col("_length")
-        encoded = rows.withColumn("_text", F.col(text_column).cast("binary"))
-        starts = encoded.where(F.length(text) > 0).withColumn(
-            "_start", F.explode(F.sequence(F.lit(1), F.length(text)))
+        starts = (
+            rows.withColumn("_text", F.col(text_column).cast("binary"))
+            .where("length(_text) > 0")
+            .selectExpr("*", "explode(sequence(1, length(_text))) AS _start")
+            .selectExpr("*", f"xxhash64(substring(_text, _start, {_HEAD_BYTES})) AS _head_hash")
         )
-        starts = starts.withColumn("_head", F.substring(text, start, _HEAD_BYTES))
-        starts = self._heads.join_to(starts, ["_head"], "left")
-
-        short = F.lit(list(range(1, _HEAD_BYTES)))
-        lengths = F.coalesce(F.concat(short, "_lengths"), short)
         pieces = (
-            starts.withColumn("_length", F.explode(lengths))
-            .where(start + length - 1 <= F.length(text))
-            .withColumn("_piece", F.substring(text, start, length))
+            self._heads.join_to(starts, ["_head_hash"], "left")
+            .withColumn("_length", F.explode(F.coalesce("_lengths", F.lit(_SHORTER_THAN_HEAD))))
+            .where("_start + _length - 1 <= length(_text)")
+            .selectExpr("*", "substring(_text, _start, _length) AS _piece")
+            .withColumn("_piece_hash", F.xxhash64("_piece"))
         )
 
         # Keeping only a term's first occurrence removes repeats without a shuffle. The test runs
         # on the few matches after a broadcast, but before a shuffle, which then carries no texts.
-        is_first = ~F.contains(F.substring(text, 1, start + length - 2), "_piece")
-        if self._pieces.is_small:
-            found = keep_where(self._pieces.join_to(pieces, ["_piece"]), is_first)
+        is_first = F.expr("NOT contains(substring(_text, 1, _start + _length - 2), _piece)")
+        is_match = F.col("_piece") == F.col("term").cast("binary")
+        if self._terms.is_small:
+            is_match &= is_first
         else:
-            found = self._pieces.join_to(pieces.where(is_first), ["_piece"])
-        return found.select(*rows.columns, F.col("_piece").cast("string").alias("term"))
+            pieces = pieces.where(is_first)
+        found = keep_where(self._terms.join_to(pieces, ["_piece_hash"]), is_match)
+        return found.select(*rows.columns, "term")

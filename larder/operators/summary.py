@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -19,7 +19,7 @@ from larder.workspace import checkpoint
 
 SMALL_BYTES_SETTING = "spark.larder.smallSummaryBytes"
 DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
-FETCH_ROWS = 10_000
+FETCH_ROWS = 20_000
 
 SLICE = "_slice"
 
@@ -46,10 +46,10 @@ class Summary:
     @classmethod
     def store(cls, frame: DataFrame) -> Summary:
         """Checkpoint and measure a frame that grows with the data, such as a vocabulary."""
-        stored = checkpoint(frame)
-        row_bytes = sum((_field_bytes(field) for field in stored.schema), F.lit(8).cast("bigint"))
-        total_bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
-        return cls(stored, fits_one_task(frame.sparkSession, total_bytes))
+        row_bytes = " + ".join(["8L", *map(_field_bytes, frame.schema)])
+        size = Observation()
+        stored = checkpoint(frame.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
+        return cls(stored, fits_one_task(frame.sparkSession, size.get.get("bytes") or 0))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Summary:
         """Apply a step, such as a projection or filter, that leaves the frame about as large."""
@@ -89,9 +89,10 @@ def fits_one_task(spark: SparkSession, size_in_bytes: int) -> bool:
     return size_in_bytes < int(spark.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
 
 
-def _field_bytes(field: StructField) -> Column:
+def _field_bytes(field: StructField) -> str:
+    """SQL for about the size that the field's value has in a row."""
     if isinstance(field.dataType, ArrayType | MapType | StructType):
-        return 8 + F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+        return f"8 + zeroifnull(octet_length(to_json(`{field.name}`)))"
     if isinstance(field.dataType, StringType | BinaryType):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    return F.lit(8)
+        return f"8 + zeroifnull(octet_length(`{field.name}`))"
+    return "8"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import parse_decimal
-from larder.functions.text import present
+from larder.functions.text import is_missing
 from larder.operators.aggregates import row_per_macro
 from larder.operators.parsing import all_of, is_complete, keep_where, parse, parse_macros
 from larder.schema import MACROS
@@ -122,7 +122,7 @@ def rejected(rows: DataFrame) -> DataFrame:
 
     faults = []
     for macro in MACROS:
-        reason = F.when(present(macro).isNull(), "missing").otherwise("not_numeric")
+        reason = F.when(is_missing(macro), "missing").otherwise("not_numeric")
         faults.append(F.when(grams[macro].isNull(), F.array(fault(macro, reason))))
     for step in trim_limits(parse_macros(rows)):
         value = grams[step.macro]

@@ -7,15 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.concurrency import run_together
 from larder.learning import macros
 from larder.learning.features import is_held_out
 from larder.operators import archive, trimming
 from larder.operators.aggregates import merged_totals, round_means
 from larder.operators.imputation import diet_totals, fill_gaps, filled_means
 from larder.operators.parsing import parse
+from larder.operators.partitioning import spread_small_scan
 from larder.operators.repeated_trimming import ROUND_SCHEMA, trim_until_stable
 from larder.operators.summary import Summary
-from larder.plans.concurrency import run_together
 from larder.schema import AVG_MACROS, CELLS
 from larder.sources.csv_archive import Archive
 from larder.sources.exports import write_table
@@ -31,9 +32,8 @@ def quarantine_rejects(rows: DataFrame, path: str) -> DataFrame:
 
 def write_stable_survivors(rows: DataFrame, path: str) -> DataFrame:
     """Trim until nothing more goes, write the survivors, and return one row per round."""
-    parsed = parse(rows)
-    rounds, limits = trim_until_stable(parsed)
-    write_table(trimming.within(parsed, limits), path)
+    rounds, limits = trim_until_stable(parse(rows))
+    write_table(trimming.within(parse(spread_small_scan(rows, "record_id")), limits), path)
     return local_frame(rows.sparkSession, rounds, ROUND_SCHEMA)
 
 

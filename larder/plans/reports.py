@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.concurrency import run_together
 from larder.functions.times import as_utc
 from larder.operators import charts, insights, trimming
 from larder.operators.aggregates import merged_totals, round_means
@@ -17,7 +18,6 @@ from larder.operators.ordering import Ordered
 from larder.operators.parsing import parse
 from larder.operators.profiling import dataset_profile
 from larder.operators.summary import Summary
-from larder.plans.concurrency import run_together
 from larder.schema import AVG_MACROS, LABELS, MACROS, REPORT_CELLS, nutrient
 from larder.sources import exports
 from larder.sources.csv_dataset import scan_recipes, with_file_positions

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.concurrency import run_together
 from larder.functions.times import iso_text, time_literal
 from larder.operators.imputation import impute
 from larder.operators.parsing import parse
+from larder.operators.partitioning import spread_small_scan
 from larder.operators.trimming import trim
-from larder.plans.concurrency import run_together
 from larder.schema import DATASET_CONTAINER, DATASET_FILE
 from larder.sources import exports
 from larder.sources.landing import LandingZone, source_address
@@ -33,6 +34,11 @@ def raw_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "recipe_rows")
 
 
+def spread_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for jobs that write or score every row, and should use all cores at any size."""
+    return spread_small_scan(raw_recipes(spark, data_dir), "record_id")
+
+
 def parsed_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current dataset with missing labels grouped as 'nan' and nothing filled or dropped."""
     return parse(raw_recipes(spark, data_dir), group_unknown=True)
@@ -51,7 +57,7 @@ def trimmed_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_as_csv(spark: SparkSession, data_dir: str) -> str:
     """Export the current dataset, with its ``record_id``, for a job that reads CSV."""
     path = scratch_path(spark, "dataset")
-    exports.write_csv(exports.with_csv_headers(raw_recipes(spark, data_dir)), path, "error")
+    exports.write_csv(exports.with_csv_headers(spread_recipes(spark, data_dir)), path, "error")
     return path
 
 

@@ -5,14 +5,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import documents, parsing, synthetic
+from larder.operators.imputation import impute
 from larder.operators.insights import with_ratios
 from larder.queries import insights, sql
 from larder.queries.common import (
     RUN_TIME,
     dataset_as_csv,
-    imputed_recipes,
     landed_dataset,
     raw_recipes,
+    spread_recipes,
 )
 from larder.schema import DATASET_CONTAINER, DATASET_FILE, REPORT_CELLS
 from larder.sources import exports
@@ -74,7 +75,7 @@ PUBLISH_SNAPSHOT_SQL = f"""
 
 def enriched_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every cleaned recipe with its two ratios as CSV. Returns the export as read back."""
-    enriched = with_ratios(imputed_recipes(spark, data_dir)).drop("record_id")
+    enriched = with_ratios(impute(spread_recipes(spark, data_dir))).drop("record_id")
     path = scratch_path(spark, "enriched")
     exports.write_recipes_csv(enriched, path)
     return exports.read_csv_export(spark, path, enriched.schema)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.concurrency import run_together
 from larder.operators import documents, store_checks
 from larder.operators.imputation import diet_means, fill_gaps
 from larder.operators.ordering import with_positions
 from larder.operators.parsing import parse
 from larder.plans import refresh
-from larder.plans.concurrency import run_together
 from larder.queries import sql
 from larder.queries.common import (
     RUN_TIME,

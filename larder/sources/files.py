@@ -5,6 +5,8 @@ They go through Hadoop's file system, so any path that Spark can read works here
 
 import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The bytes in the files that ``DataFrame.inputFiles`` names."""
+    located = (_resolve(spark, unquote(uri)) for uri in uris)
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     system, location = _resolve(spark, folder)
