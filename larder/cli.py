@@ -5,16 +5,14 @@ import json
 import logging
 import sys
 from argparse import Namespace
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.functions.numbers import grouped_digits
-from larder.functions.text import json_text
 from larder.operators import dashboard, search, store_checks, synthetic
-from larder.plans import curation, reports
+from larder.plans import curation, reports, serving
 from larder.plans.refresh import purge_stores, refresh_stores
 from larder.queries.catalog import QUERIES
 from larder.schema import DATASET_CONTAINER, DATASET_FILE
@@ -36,10 +34,6 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
-def _json_rows(rows: DataFrame) -> Iterator[str]:
-    return (text for (text,) in rows.select(json_text(F.struct("*"))).toLocalIterator())
-
-
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Fill gaps with means, summarize every diet, and export the enriched recipes."""
     report = reports.run_analysis(spark, args.input, args.output, args.id_column, args.multiline)
@@ -62,7 +56,7 @@ def _raw_report(spark: SparkSession, args: Namespace) -> None:
     """Save the landed dataset's uncleaned diet means as one JSON document."""
     zone = LandingZone(spark, args.landing)
     saved = reports.run_raw_report(zone, args.container, args.file, args.output, args.run_time)
-    print(*_json_rows(saved))
+    print(*exports.json_rows(saved))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -100,15 +94,12 @@ def _search(spark: SparkSession, args: Namespace) -> None:
     """Print one page of matching recipes, with its totals, as JSON."""
     request = search.Search.parse(args.q, args.diet_type, args.page, args.page_size)
     recipes = Stores(spark, args.stores).recipes.read(request.diet_type or None)
-    print(*_json_rows(search.search_envelope(recipes, request)))
+    print(serving.search_json(recipes, request))
 
 
 def _recipe(spark: SparkSession, args: Namespace) -> None:
     """Print one recipe document as JSON."""
-    found = list(_json_rows(search.find_recipe(Stores(spark, args.stores).recipes.read(), args.id)))
-    if not found:
-        raise LookupError(f"no recipe has the id {args.id!r}")
-    print(found[0])
+    print(serving.recipe_json(Stores(spark, args.stores).recipes.read(), args.id))
 
 
 def _lookups(spark: SparkSession, args: Namespace) -> None:
@@ -119,8 +110,7 @@ def _lookups(spark: SparkSession, args: Namespace) -> None:
 
 def _diets(spark: SparkSession, args: Namespace) -> None:
     """Print the stored diet documents as a JSON list."""
-    diets = dashboard.select_diets(Stores(spark, args.stores).diets.read(), args.selection)
-    print(f"[{','.join(_json_rows(diets.orderBy('id')))}]")
+    print(serving.diets_json(Stores(spark, args.stores).diets.read(), args.selection))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:

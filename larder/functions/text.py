@@ -28,9 +28,10 @@ def quoted(name: str) -> Column:
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes only spaces."""
     # Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
-    ends = F.ascii(text), F.ascii(F.substring(text, -1, 1))
-    is_bare = (F.least(*ends) > ord(" ")) & (F.greatest(*ends) <= ord("~"))
-    return F.when(is_bare, as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    is_bare = (F.least(text, last_byte) >= "!") & (F.greatest(text, last_byte) <= "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold(text: Column | str) -> Column:

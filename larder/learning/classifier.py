@@ -69,13 +69,10 @@ class TokenClassifier:
             .when(is_common, F.abs(surprise) >= _SIGNIFICANT_DEVIATIONS)
             .otherwise((surprise >= _SIGNIFICANT_DEVIATIONS) & (count >= _NOTABLE_SHARE * uses))
         )
-        listed = (
-            labels.join_to(counts.with_totals(["token"], uses=F.sum(count)).frame, ["candidate"])
-            .where(is_listed)
-            .orderBy(is_label_count.desc(), count.desc(), "token", "candidate")
-            .limit(MAX_WEIGHTS)
-        )
-        listed = Summary(listed, is_small=True)
+        counts = counts.with_totals(["token"], uses=F.sum(count))
+        pairs = labels.join_to(counts.frame, ["candidate"])
+        best_supported = (is_label_count.desc(), count.desc(), "token", "candidate")
+        listed = Summary.top(pairs.where(is_listed), best_supported, MAX_WEIGHTS)
         listed = listed.with_totals(["token"], listed=F.sum(count), listed_due=F.sum(expected))
 
         def log_lift(seen: Column, due: Column) -> Column:

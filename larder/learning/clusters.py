@@ -72,8 +72,8 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the number of each point's nearest centre, and the squared distance ``gap`` to it."""
 
     def gap(centre: list[float]) -> Column:
-        offsets = [F.col(share) - value for share, value in zip(SHARES, centre)]
-        return sum(offset * offset for offset in offsets)
+        offsets = (f"({share} - {value!r}D)" for share, value in zip(SHARES, centre))
+        return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
 
     measured = points.withColumn("gaps", F.array(*map(gap, centres.tolist())))
     number = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1

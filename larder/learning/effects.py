@@ -34,7 +34,7 @@ def diet_cuisine_effects(parsed: DataFrame) -> DataFrame:
     excess = (count * (mean - overall)).alias("excess")
     links = pairs.frame.select(F.inline(ends), count.alias("weight"), excess)
     solve = _solve_in_memory if pairs.is_small else _solve_with_joins
-    effects = Summary(solve(links, _TOLERANCE * squares), pairs.is_small)
+    effects = pairs.with_frame(solve(links, _TOLERANCE * squares))
 
     def with_effects(frame: DataFrame) -> DataFrame:
         for name, label in {"diet_effect": diet, "cuisine_effect": cuisine}.items():

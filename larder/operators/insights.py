@@ -116,8 +116,7 @@ def macro_shares(means: DataFrame) -> DataFrame:
 def top_cuisines(cuisines: DataFrame, measure: str, count: int) -> DataFrame:
     """The cuisines with the largest ``measure`` and their ``place``; ties to the smallest label."""
     order = (F.desc(measure), "cuisine_type")
-    leaders = Summary(cuisines.orderBy(*order).limit(count), is_small=True)
-    return Ordered.of(leaders, *order).with_place().frame
+    return Ordered.of(Summary.top(cuisines, order, count), *order).with_place().frame
 
 
 def recipes_of_top_cuisines(cleaned: DataFrame, count: int = FREQUENT_CUISINES) -> DataFrame:

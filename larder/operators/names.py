@@ -10,6 +10,8 @@ from larder.operators.partitioning import spread
 from larder.operators.summary import Summary
 from larder.schema import AVG_MACROS, MACROS
 
+_NAME_BUCKETS = 4096
+
 
 def _named(parsed: DataFrame) -> DataFrame:
     keyed = parsed.select("diet_type", fold("recipe_name").alias("name_key"))
@@ -52,10 +54,17 @@ def word_macros(parsed: DataFrame) -> DataFrame:
 
 
 def frequent_names(parsed: DataFrame, share: float = 0.002, at_least: int = 6) -> DataFrame:
-    """The names on at least ``share`` of a diet's named rows, and on ``at_least`` rows."""
-    named = _named(parsed)
-    sizes = Summary.fetch(named.groupBy("diet_type").agg(F.count("*").alias("diet_rows")))
-    count = F.col("estimated_count")
-    counts = named.groupBy("diet_type", "name_key").agg(F.count("*").alias("estimated_count"))
-    counts = sizes.join_to(counts.where(count >= at_least), ["diet_type"])
-    return counts.where(count >= F.floor(share * F.col("diet_rows")))
+    """The names on at least ``share`` of a diet's named rows, and on ``at_least`` rows.
+
+    A first pass counts hashed buckets of names. Only a frequent bucket can hold a frequent name,
+    so the second pass counts exactly without shuffling the long tail.
+    """
+    named = _named(parsed).withColumn("bucket", F.pmod(F.hash("name_key"), F.lit(_NAME_BUCKETS)))
+    is_frequent = F.col("count") >= F.greatest(F.floor(share * F.col("diet_rows")), F.lit(at_least))
+    buckets = Summary.store(named.groupBy("diet_type", "bucket").count())
+    buckets = buckets.with_totals(["diet_type"], diet_rows=F.sum("count"))
+    buckets = buckets.transform(lambda frame: frame.where(is_frequent).drop("count"))
+    marked = buckets.join_to(named, ["diet_type", "bucket"], "left")
+    possible = keep_where(marked, F.col("diet_rows").isNotNull())
+    counts = possible.groupBy("diet_type", "name_key", "diet_rows").count().where(is_frequent)
+    return counts.selectExpr("diet_type", "name_key", "count AS estimated_count", "diet_rows")

@@ -73,9 +73,11 @@ class Ordered:
 
         # One row per slice and group, so this window is no longer than the partition count.
         totals = self.sliced.groupBy(*keys).agg(*(aggregate(v).alias(n) for n, v in values.items()))
+        if not by:
+            totals, by = single_slice(totals, "_all"), ["_all"]
         earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*(aggregate(name).over(earlier).alias(name) for name in values))
-        rows = rows.join(totals.select(*keys, before.alias("_before")), keys)
+        rows = rows.join(totals.select(*keys, before.alias("_before")), keys, "left")
         rows = rows.withColumns({n: combine(F.col(n), F.col("_before")[n]) for n in values})
         return Ordered(rows.drop("_before"), self.order, False)
 
@@ -95,7 +97,7 @@ def with_positions(
     in_block = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column)) - 1
     return (
         blocked.withColumn("row_position", in_block)
-        .join(Summary(starts, sizes.is_small).join_side, keys)
+        .join(sizes.with_frame(starts).join_side, keys)
         .withColumn("row_position", F.col("_start") + F.col("row_position"))
         .drop("_block", "_start")
     )

@@ -17,14 +17,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from larder.operators.parsing import all_of
-from larder.operators.summary import FETCH_ROWS, fits_one_task
+from larder.operators.summary import can_fetch
 from larder.operators.trimming import Limits, cached_macros
 from larder.schema import MACROS
 
 # Limits converge about geometrically, so the core leaves room for a few more moves like the last.
 _MOVES_AHEAD = 4.0
-# A fringe this many times larger than what a round removes is worth narrowing.
-_WASTEFUL = 12
+# Once rounds remove this many times fewer rows than they did, the fringe is worth narrowing.
+_SLOWDOWN = 2.5
 
 
 class Round(NamedTuple):
@@ -58,7 +58,8 @@ class _Moments:
     def of(cls, rows: DataFrame | np.ndarray, box: _Box) -> _Moments:
         """The moments of the rows inside the box."""
         if isinstance(rows, DataFrame):
-            measures = (f"{m}({macro})" for m in ("avg", "var_pop", "min", "max") for macro in MACROS)
+            functions = ("avg", "var_pop", "min", "max")
+            measures = (f"{function}({macro})" for function in functions for macro in MACROS)
             count, *values = rows.where(box.holds()).selectExpr("count(*)", *measures).first()
         else:
             inside = rows[((box.lower <= rows) & (rows <= box.upper)).all(axis=1)]
@@ -139,7 +140,8 @@ class _Survivors:
         self._fringe: DataFrame | np.ndarray = complete
         # What each macro's last step did: how far its limits moved, and how many rows went.
         self._moves = np.zeros(len(MACROS))
-        self._removals = np.full(len(MACROS), self.moments.count)
+        self._removals = np.zeros(len(MACROS))
+        self._busiest_round = 0
 
     def trim(self, axis: int) -> None:
         """Apply one macro's current limits."""
@@ -152,6 +154,7 @@ class _Survivors:
         self.box = box
         self._moves[axis] = _distance(limits, self.moments.limits(axis))
         self._removals[axis] = before.count - self.moments.count
+        self._busiest_round = max(self._busiest_round, self._removals.sum())
 
     def close(self) -> None:
         """Free the cached fringe."""
@@ -159,8 +162,8 @@ class _Survivors:
             self._fringe.unpersist()
 
     def _is_fringe_wasteful(self) -> bool:
-        size = self.moments.count - self._core.count
-        return isinstance(self._fringe, DataFrame) and size > _WASTEFUL * self._removals.sum()
+        has_slowed = _SLOWDOWN * self._removals.sum() < self._busiest_round
+        return has_slowed and isinstance(self._fringe, DataFrame)
 
     def _split(self) -> None:
         """Choose a core that the next step surely spares, and the steps after it probably."""
@@ -172,10 +175,11 @@ class _Survivors:
             core_box = core_box.cut(axis, limits)
 
         self.close()
+        self._busiest_round = 0
         self._core = _Moments.of(self._complete, core_box)
         fringe = self._complete.where(self.box.holds() & ~core_box.holds())
         size = self.moments.count - self._core.count
-        if size < FETCH_ROWS and fits_one_task(fringe.sparkSession, size * 8 * len(MACROS)):
+        if can_fetch(fringe.sparkSession, size, size * 8 * len(MACROS)):
             self._fringe = np.column_stack([grams.to_numpy() for grams in fringe.toArrow().columns])
         else:
             self._fringe = fringe.persist()

@@ -99,7 +99,10 @@ def request_pages(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     index = TermIndex(asked)
     shown = ("id", "diet_type", "recipe_name")
     documents = recipes.select(*shown, "recipe_name_lower", "row_position")
-    matches = _matches(index, Ordered.of(documents, *LISTING_ORDER).sliced)
+    # Most requests ask for the first pages, so slices are cut again wherever the position doubles.
+    doublings = F.floor(F.log2(F.greatest("row_position", F.lit(1))))
+    sliced = Ordered.of(documents, *LISTING_ORDER).sliced
+    matches = _matches(index, sliced.withColumn(SLICE, F.col(SLICE) + doublings))
 
     earlier = Window.partitionBy(*_SEARCH).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     before = F.zeroifnull(F.sum("total_count").over(earlier))

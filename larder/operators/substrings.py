@@ -54,7 +54,7 @@ class TermIndex:
         # on the few matches after a broadcast, but before a shuffle, which then carries no texts.
         is_first = F.expr("NOT contains(substring(_text, 1, _start + _length - 2), _piece)")
         is_match = F.col("_piece") == F.col("term").cast("binary")
-        if self._terms.is_small:
+        if self._terms.can_broadcast:
             is_match &= is_first
         else:
             pieces = pieces.where(is_first)

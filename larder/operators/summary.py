@@ -1,14 +1,14 @@
 """Aggregates whose size has been measured.
 
 A table of per-diet means usually has a dozen rows, but labels are free text and nothing bounds
-their number. A ``Summary`` is computed once and measured; only if it proves small is it broadcast
-or given to a single task. Every use has a distributed form for the other case.
+their number. A ``Summary`` is computed once and measured; only if it proves small enough is it
+broadcast or given to a single task. Every use has a distributed form for the other case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,11 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from larder.operators.partitioning import salted_join
 from larder.workspace import checkpoint
 
+# What one task may hold. Broadcasts may be ``_BROADCAST_FACTOR`` times as large.
 SMALL_BYTES_SETTING = "spark.larder.smallSummaryBytes"
 DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
+_BROADCAST_FACTOR = 4
+
 FETCH_ROWS = 20_000
 
 SLICE = "_slice"
@@ -26,10 +29,11 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Summary:
-    """A computed frame that is cheap to reread, and whether it fits in one task."""
+    """A frame that is cheap to reread, and whether it fits in one task or in a broadcast."""
 
     frame: DataFrame
     is_small: bool
+    can_broadcast: bool
 
     @classmethod
     def fetch(cls, frame: DataFrame) -> Summary:
@@ -39,54 +43,68 @@ class Summary:
         """
         spark = frame.sparkSession
         head = frame.limit(FETCH_ROWS).toArrow()
-        if head.num_rows < FETCH_ROWS and fits_one_task(spark, head.nbytes):
-            return cls(spark.createDataFrame(head, frame.schema), True)
+        if can_fetch(spark, head.num_rows, head.nbytes):
+            return cls(spark.createDataFrame(head, frame.schema), True, True)
         return cls.store(frame)
 
     @classmethod
     def store(cls, frame: DataFrame) -> Summary:
         """Checkpoint and measure a frame that grows with the data, such as a vocabulary."""
         row_bytes = " + ".join(["8L", *map(_field_bytes, frame.schema)])
-        size = Observation()
-        stored = checkpoint(frame.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
-        return cls(stored, fits_one_task(frame.sparkSession, size.get.get("bytes") or 0))
+        measured = Observation()
+        stored = checkpoint(frame.observe(measured, F.expr(f"sum({row_bytes}) AS bytes")))
+        size, limit = measured.get.get("bytes") or 0, _small_bytes(frame.sparkSession)
+        return cls(stored, size < limit, size < _BROADCAST_FACTOR * limit)
+
+    @classmethod
+    def top(cls, frame: DataFrame, order: Sequence[Column | str], count: int) -> Summary:
+        """The first ``count`` rows, which are few by construction."""
+        return cls(frame.orderBy(*order).limit(count), True, True)
+
+    def with_frame(self, frame: DataFrame) -> Summary:
+        """Continue with a frame that derives from this one and is about as large."""
+        return replace(self, frame=frame)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Summary:
         """Apply a step, such as a projection or filter, that leaves the frame about as large."""
-        return Summary(step(self.frame), self.is_small)
+        return self.with_frame(step(self.frame))
 
     def with_totals(self, by: Sequence[str], **aggregates: Column) -> Summary:
         """Give every row aggregates over its whole group, or over all rows if ``by`` is empty."""
         if self.is_small:
             group = Window.partitionBy(SLICE, *by)
             totals = {name: value.over(group) for name, value in aggregates.items()}
-            return Summary(single_slice(self.frame).withColumns(totals).drop(SLICE), True)
+            return self.with_frame(single_slice(self.frame).withColumns(totals).drop(SLICE))
         if not by:
             totals = {name: self.frame.agg(value).scalar() for name, value in aggregates.items()}
-            return Summary(checkpoint(self.frame.withColumns(totals)), False)
+            return self.with_frame(checkpoint(self.frame.withColumns(totals)))
         groups = self.frame.groupBy(*by).agg(*(v.alias(name) for name, v in aggregates.items()))
-        return Summary(Summary.fetch(groups).join_to(self.frame, by), False)
+        return self.with_frame(Summary.fetch(groups).join_to(self.frame, by))
 
     @property
     def join_side(self) -> DataFrame:
-        """The frame, marked for broadcast only if small. For joins on keys that cannot be hot."""
-        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
+        """The frame, marked for broadcast only if it fits. For joins on keys that cannot be hot."""
+        return F.broadcast(self.frame) if self.can_broadcast else self.frame.hint("merge")
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join onto ``rows``: without moving them if small, else by a shuffle that splits skew."""
-        if self.is_small or rows.isStreaming:
+        """Join onto ``rows``: by broadcast if it fits, else by a shuffle that splits hot keys."""
+        if self.can_broadcast or rows.isStreaming:
             return rows.join(self.join_side, list(keys), how)
         return salted_join(rows, self.frame, keys, how)
 
 
-def single_slice(small: DataFrame) -> DataFrame:
-    """Put a frame of checked size in one partition, so that its windows need no shuffle."""
-    return small.coalesce(1).withColumn(SLICE, F.spark_partition_id())
+def single_slice(small: DataFrame, name: str = SLICE) -> DataFrame:
+    """Put a frame of bounded size in one partition, so that its windows need no shuffle."""
+    return small.coalesce(1).withColumn(name, F.spark_partition_id())
+
+
+def can_fetch(spark: SparkSession, rows: int, size_in_bytes: int) -> bool:
+    """Whether data of this known size may be held in the application's own memory."""
+    return rows < FETCH_ROWS and size_in_bytes < _small_bytes(spark)
 
 
-def fits_one_task(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether data of this measured size may be broadcast, fetched or given to a single task."""
-    return size_in_bytes < int(spark.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+def _small_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
 
 
 def _field_bytes(field: StructField) -> str:

@@ -4,15 +4,16 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import as_utc, time_literal
+from larder.functions.times import as_utc, iso_text, time_literal
 from larder.operators import documents
 from larder.operators.imputation import diet_totals, fill_gaps, filled_means
 from larder.operators.parsing import parse
 from larder.sources.csv_dataset import scan_recipes, with_file_positions
 from larder.sources.stores import DocumentStore, Stores
+from larder.workspace import temporary_stashes
 
 log = logging.getLogger(__name__)
 
@@ -52,15 +53,34 @@ def refresh_stores(
     so running again completes a refresh that was stopped between its two writes.
     """
     run_time, source = as_utc(run_time), source or dataset_path
-    generated_at = f"{run_time.isoformat(timespec='seconds')}+00:00"
-    provenance = F.lit(generated_at), F.lit(source)
-
     parsed = parse(scan_recipes(spark, dataset_path, multiline=multiline), group_unknown=True)
+    with temporary_stashes(spark):
+        summary = _write_documents(parsed, stores, run_time, source, diets_only)
+
+    receipt = Receipt(
+        documents_written=summary.diet_count,
+        recipe_documents_written=0 if diets_only else summary.total_recipes,
+        total_recipes=summary.total_recipes,
+        highest_protein_diet=summary.highest_protein_diet,
+        stored_diet_count=stores.diets.read().count(),
+        stored_recipe_count=stores.recipes.read().count(),
+        generated_at=summary.generated_at,
+        source=source,
+    )
+    log.info("Refreshed: %s", receipt)
+    return receipt
+
+
+def _write_documents(
+    parsed: DataFrame, stores: Stores, run_time: datetime, source: str, diets_only: bool
+) -> Row:
+    """Upsert the documents of a parsed CSV scan, and return the run's summary."""
+    provenance = iso_text(time_literal(run_time)), F.lit(source)
     if not diets_only:
         parsed = with_file_positions(documents.document_cells(parsed))
     means = filled_means(diet_totals(parsed))
     published = documents.published_means(means).frame
-    summary = documents.run_summary(published).first()
+    summary = documents.run_summary(published).withColumn("generated_at", provenance[0]).first()
 
     writes = {stores.diets: documents.diet_documents(published, *provenance)}
     if not diets_only:
@@ -71,19 +91,7 @@ def refresh_stores(
             store.upsert(batch.withColumn("landed_at", time_literal(run_time)))
         else:
             store.create()
-
-    receipt = Receipt(
-        documents_written=summary.diet_count,
-        recipe_documents_written=0 if diets_only else summary.total_recipes,
-        total_recipes=summary.total_recipes,
-        highest_protein_diet=summary.highest_protein_diet,
-        stored_diet_count=stores.diets.read().count(),
-        stored_recipe_count=stores.recipes.read().count(),
-        generated_at=generated_at,
-        source=source,
-    )
-    log.info("Refreshed: %s", receipt)
-    return receipt
+    return summary
 
 
 def purge_stores(stores: Stores) -> DataFrame:

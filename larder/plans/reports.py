@@ -22,7 +22,7 @@ from larder.schema import AVG_MACROS, LABELS, MACROS, REPORT_CELLS, nutrient
 from larder.sources import exports
 from larder.sources.csv_dataset import scan_recipes, with_file_positions
 from larder.sources.landing import LandingZone
-from larder.workspace import stash
+from larder.workspace import local_frame, stash
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,15 @@ def _identified(parsed: DataFrame) -> DataFrame:
     return with_file_positions(parsed).withColumnRenamed("row_position", "record_id")
 
 
+def _report(few_rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Compute a finding of a handful of rows once, log it, and save it as CSV."""
+    rows = few_rows.collect()
+    log.info("%s: %s", name, [row.asDict() for row in rows])
+    finding = local_frame(few_rows.sparkSession, rows, few_rows.schema)
+    exports.write_csv(finding.coalesce(1), f"{output_dir}/{name}")
+    return finding
+
+
 def run_analysis(
     spark: SparkSession,
     input_path: str,
@@ -69,8 +78,12 @@ def run_analysis(
 
     # Unlike the stored documents, this report picks its leader before rounding.
     diets = round_means(flag_leader(means).frame)
-    run_together(
+    profile = dataset_profile(means.frame, len(cells.drop("record_id").columns))
+    preview = insights.ratio_preview(named).drop("record_id")
+    profile, preview, *_ = run_together(
         spark,
+        lambda: _report(profile, output_dir, "profile"),
+        lambda: _report(preview, output_dir, "ratio_preview"),
         lambda: exports.write_recipes_csv(enriched, f"{output_dir}/enriched_recipes"),
         lambda: exports.write_means_csv(diets, f"{output_dir}/avg_macros_by_diet"),
         lambda: exports.write_csv(charts.macro_series(diets), f"{output_dir}/macro_series"),
@@ -82,10 +95,10 @@ def run_analysis(
     diets = diets.join(insights.common_cuisines(pairs), "diet_type").join(best, "diet_type")
     facts = ("common_cuisine", "top_record_id", "is_highest_protein")
     return Analysis(
-        dataset_profile(means.frame, len(cells.drop("record_id").columns)),
+        profile,
         diets.select("diet_type", "recipe_count", *AVG_MACROS, *facts).orderBy("diet_type"),
         top.orderBy("diet_type", "place"),
-        insights.ratio_preview(named).drop("record_id"),
+        preview,
     )
 
 
@@ -111,8 +124,9 @@ def run_trimmed_report(
         "cuisine_heatmap": charts.macro_series(frequent, "cuisine_type"),
         "scatter_plot": charts.protein_fat_points(trimmed),
     }
-    run_together(
+    audit, *_ = run_together(
         spark,
+        lambda: _report(trimming.audit(parsed, limits), output_dir, "cleaning_audit"),
         *(
             functools.partial(exports.write_csv, rows, f"{output_dir}/{name}")
             for name, rows in chart_data.items()
@@ -129,8 +143,7 @@ def run_trimmed_report(
         _section("cuisine_carbs", richest("avg_carbs_g")),
         _section("cuisine_frequent", frequent),
     ]
-    stacked = functools.reduce(DataFrame.union, sections)
-    return TrimmedReport(trimming.audit(parsed, limits), stacked)
+    return TrimmedReport(audit, functools.reduce(DataFrame.union, sections))
 
 
 def _section(name: str, groups: DataFrame, measures: tuple[str, ...] = AVG_MACROS) -> DataFrame:

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import dashboard
+from larder.plans import serving
 from larder.queries import sql, stores
+from larder.sources import files
 from larder.sources.tables import read_table
+from larder.workspace import scratch_path
 
 _WIDTHS = sql.each_macro(
     "round(avg_{m}_g / nullif(max(avg_{m}_g) OVER shown, 0) * 70)::BIGINT AS {m}_width"
@@ -46,8 +49,11 @@ OVERVIEW_KPIS_SQL = _overview_sql(f"({stores.DIET_DOCUMENTS_SQL})")
 
 
 def dashboard_diet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored diet documents with their bar widths, for every setting of the diet filter."""
-    return dashboard.diet_table(read_table(spark, data_dir, "stored_diets"))
+    """Deliver the stored diet documents as JSON. Returns their table under every filter setting."""
+    diets = read_table(spark, data_dir, "stored_diets")
+    path = f"{scratch_path(spark, 'dashboard')}/diets.json"
+    files.write_text(spark, path, serving.diets_json(diets))
+    return dashboard.diet_table(diets)
 
 
 DASHBOARD_DIET_TABLE_SQL = f"""

@@ -1,9 +1,11 @@
 """Searches and lookups against the stored recipes: one at a time, and whole logs of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import search, search_log
 from larder.operators.search import Search
+from larder.plans import serving
 from larder.queries import sql
 from larder.sources.tables import read_table
 
@@ -60,8 +62,10 @@ PAGE_TOTALS_SQL = f"WITH {_VEGAN_BOWLS_SQL} FROM totals"
 
 
 def search_recipes(spark: SparkSession, data_dir: str, request: Search = _VEGAN_BOWLS) -> DataFrame:
-    """The answer to one search: the documents on its page, each with the totals."""
-    return search.envelope_rows(search.search_envelope(_recipes(spark, data_dir), request))
+    """One search's JSON answer as a client reads it: the page's documents, with the totals."""
+    answer = F.lit(serving.search_json(_recipes(spark, data_dir), request))
+    envelope = F.from_json(answer, serving.SEARCH_ENVELOPE).alias("envelope")
+    return search.envelope_rows(spark.range(1).select(envelope).select("envelope.*"))
 
 
 SEARCH_RECIPES_SQL = f"""

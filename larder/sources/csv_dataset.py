@@ -4,7 +4,7 @@ import csv
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +19,9 @@ from larder.workspace import stash
 _IRREGULAR = "_irregular_line"
 _OWN_COLUMNS = {"record_id", "row_position", "upload_id", _IRREGULAR}
 
+# ``monotonically_increasing_id`` counts in its low bits and holds the task's number above them.
+_COUNTER_BITS = 33
+
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The cells of the dataset's first line."""
@@ -105,9 +108,16 @@ def with_file_positions(scanned: DataFrame, path_column: str | None = None) -> D
         *split,
     )
     ends = Ordered.of(sizes, *file_order).with_running_sums((), _end="_rows").frame
-    shifts = ends.select(*split, (F.col("_end") - F.col("_rows") - F.col("_first")).alias("_shift"))
-    rows = Summary(shifts, sizes.is_small).join_to(rows, split)
+
+    # Without the paths, the table of splits is small enough to broadcast for a million of them.
+    def split_key(counter: str) -> dict[str, Column]:
+        return {"_task": F.shiftright(counter, _COUNTER_BITS), "_split": F.xxhash64(*split)}
+
+    shifts = ends.withColumns(split_key("_first"))
+    shifts = shifts.selectExpr("_task", "_split", "_end - _rows - _first AS _shift")
+    shifts = sizes.with_frame(shifts) if sizes.can_broadcast else Summary.store(shifts)
+    rows = rows.withColumns(split_key("_counter")).join(shifts.join_side, ["_task", "_split"])
     rows = rows.withColumn("row_position", F.col("_counter") + F.col("_shift"))
     if path_column:
         rows = rows.withColumn(path_column, F.col("_path"))
-    return rows.drop(*split, "_counter", "_shift")
+    return rows.drop(*split, "_counter", *shifts.frame.columns)

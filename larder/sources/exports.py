@@ -1,8 +1,12 @@
 """Writing results as CSV, JSON and Parquet. Each write replaces the same job's earlier output."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.functions.text import json_text
 from larder.schema import CELL_HEADERS, MACROS, RATIO_HEADERS
 
 # Standard CSV that keeps every character. Spark's defaults trim cells and escape with backslashes.
@@ -46,6 +50,16 @@ def write_json(documents: DataFrame, path: str) -> DataFrame:
     return documents.sparkSession.read.json(path, schema=documents.schema)
 
 
+def json_rows(rows: DataFrame) -> Iterator[str]:
+    """Each row as JSON text with explicit nulls, for an answer that a client receives whole."""
+    return (text for (text,) in rows.select(json_text(F.struct("*"))).toLocalIterator())
+
+
+def json_list(rows: DataFrame) -> str:
+    """The rows as one JSON list, in their order."""
+    return f"[{','.join(json_rows(rows))}]"
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return what was written."""
     rows.write.parquet(path, mode="overwrite")

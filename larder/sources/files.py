@@ -5,7 +5,8 @@ They go through Hadoop's file system, so any path that Spark can read works here
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove it when the block ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def literal(path: str) -> str:
     """The path in a form that Spark's readers do not take for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

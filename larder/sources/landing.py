@@ -176,4 +176,6 @@ def _notice_name(notice: Notice) -> str:
 def _folder_name(name: str) -> str:
     """The name if it is safe as one path segment anywhere; otherwise a readable stand-in."""
     safe = re.sub(r"[^\w.-]+", "-", name, flags=re.ASCII).lstrip("._-")[:100]
-    return name if name and safe == name else f"{safe}~{hashlib.sha256(name.encode()).hexdigest():.16}"
+    if name and safe == name:
+        return name
+    return f"{safe}~{hashlib.sha256(name.encode()).hexdigest()[:16]}"

@@ -1,5 +1,7 @@
 """The diet store and the recipe store: documents keyed by (diet_type, id), partitioned by diet."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,8 @@ from larder.operators.ordering import top_per_group
 from larder.schema import DIET_DOCUMENT, DOCUMENT_KEY, RECIPE_DOCUMENT
 from larder.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # Kept beside each document: which upload wrote it. ``generated_at`` is too coarse to order them.
 REVISION = {"landed_at": "timestamp_ntz", "upload_id": "bigint"}
 
@@ -59,7 +63,9 @@ class DocumentStore:
         survivors = self.table.read().join(documents.hint("merge"), [*DOCUMENT_KEY], "left_anti")
         counted = documents.observe(written, F.count("*").alias("documents"))
         self._replace(survivors.unionByName(counted, allowMissingColumns=True))
-        return written.get.get("documents", 0)
+        count = written.get.get("documents", 0)
+        log.info("Wrote %d documents to %s", count, self.table.path)
+        return count
 
     def upsert_newer(self, documents: DataFrame) -> None:
         """Merge documents of any uploads, which carry the ``REVISION`` columns.

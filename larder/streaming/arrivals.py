@@ -30,7 +30,7 @@ from larder.sources.csv_dataset import scan_recipes, with_file_positions
 from larder.sources.landing import LandingZone, Notice, collect_notices
 from larder.sources.stores import REVISION, Stores
 from larder.streaming.running import for_each_batch
-from larder.workspace import local_frame
+from larder.workspace import local_frame, temporary_stashes
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,8 @@ class UploadWatcher:
     def _process(self, notices: DataFrame) -> None:
         pending = collect_notices(notices.join(self.receipts(), "upload_id", "left_anti"))
         for uploads in itertools.batched(pending, UPLOADS_PER_PASS):
-            self._refresh(uploads)
+            with temporary_stashes(self.spark):
+                self._refresh(uploads)
 
     def _refresh(self, notices: Sequence[Notice]) -> None:
         by = list(REVISION)

@@ -6,7 +6,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stash_folder: ContextVar[str | None] = ContextVar("stash_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -54,11 +60,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stash(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now into Parquet. Best for wide rows of which most passes need a part."""
     spark = frame.sparkSession
-    path = scratch_path(spark, "stash")
+    path = f"{_stash_folder.get() or shared_folder(spark)}/stash-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stashes(spark: SparkSession) -> Iterator[None]:
+    """Put the stashes made inside the block in a new folder, and remove that folder afterwards.
+
+    For jobs that have written all their results by then.
+    """
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _stash_folder.set(folder)
+        try:
+            yield
+        finally:
+            _stash_folder.reset(token)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

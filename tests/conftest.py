@@ -10,8 +10,6 @@ from larder.operators.summary import SMALL_BYTES_SETTING
 from larder.session import build_session
 from tests.tables import write_odd_tables, write_tables
 
-pytest.register_assert_rewrite("tests.comparison")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -41,10 +41,10 @@ _DIETS = ["keto"] * 6 + [
 _CUISINES = ["thai"] * 3 + ["Thai\n", "greek", "ÉTÉ", "\x1f", "null", None, "a=b", "nordic"]
 _NAMES = ["House Special"] * 5 + [
     "house special ", "Bean Bowl", "BOWL bowl Bowl", 'Egg, "Deviled"', "100% Tofu", "a_b\\", "#1",
-    "two\nlines", "cr\rlf\r\n", "Борщ 家常", "café crème", " ", "NA", None, "stew " * 700,
+    "two\nlines", "cr\rlf\r\n", "Борщ 家常", "cafe\u0301 crème", " ", "NA", None, "stew " * 700,
 ]
 _ODD_NUMBERS = [
-    None, "", "NaN", "inf", "1e999", "14g", "1,250", "2d", "0x1p4", "2_000", "４２", ".", "7 ",
+    None, "", "NaN", "inf", "1e999", "14g", "1,250", "2d", "0x1p4", "2_000", "４２", ".", "7\u2028",
     "0", "-0", "-3", "36.", ".5", " 7.5\t", "007.50", "+1e2", "-1e-9", "9000",
 ]
 _DAYS = [
@@ -53,13 +53,13 @@ _DAYS = [
 ]
 _HEADERS = [
     f"{HEADER},Extraction_day,Extraction_time",
-    '﻿"Diet_type", FAT ( G ),carbs_g,"Servings, about",Protein(g),',
+    '\ufeff"Diet_type", FAT ( G ),carbs_g,"Servings, about",Protein(g),',
     "Diet_type,Recipe name,Cuisine_type,Protein(g),Carbs(g),Fat(g)",
     f"{HEADER},protein_g,fat_g",
     f'{HEADER},"broken',
     HEADER.replace(",", ";"),
     " \t",
-    "﻿",
+    "\ufeff",
     None,
 ]
 _ODD_LINES = [
@@ -140,8 +140,9 @@ def write_odd_tables(folder: Path) -> str:
         for upload, delay in seconds.items()
     ]
     uploads += [(7, "_in box", "../café [1]*.csv", _START), (9, "staging", "empty.csv", _START)]
-    snapshots = {1: recipes[:80], 5: recipes[:80], 4: recipes[3:90], 3: recipes[390:], 7: recipes[:9]}
-    snapshots |= {2: [[*row[:5], None, *row[6:]] for row in recipes[:40]], 8: recipes[:5]}
+    without_fat = [[*row[:5], None, *row[6:]] for row in recipes[:40]]
+    snapshots = {1: recipes[:80], 5: recipes[:80], 4: recipes[3:90], 3: recipes[390:]}
+    snapshots |= {7: recipes[:9], 2: without_fat, 8: recipes[:5]}
     upload_rows = [(upload, *row) for upload, rows in snapshots.items() for row in rows]
 
     def line(cells: list) -> str:

@@ -42,7 +42,8 @@ def test_header_errors_name_the_columns(spark):
 
 
 def test_numeric_columns_lose_nan_and_infinity(spark):
-    rows = local_frame(spark, [(math.nan, math.inf, 3)], "protein_g double, carbs_g double, fat_g int")
+    layout = "protein_g double, carbs_g double, fat_g int"
+    rows = local_frame(spark, [(math.nan, math.inf, 3)], layout)
     assert tuple(parsing.parse_macros(rows).first()) == (None, None, 3.0)
 
 
@@ -62,7 +63,11 @@ def test_a_diet_without_values_gets_the_mean_after_the_first_fill(dirty):
 def test_uncleaned_means_skip_gaps_and_missing_diets(dirty):
     assert_same_rows(
         insights.average_macros(parsing.parse(dirty)).collect(),
-        [("keto", 3, 60.0, 10.0, 80.0), ("paleo", 1, None, 60.0, 50.0), ("vegan", 3, 30.0, 120.0, 10.0)],
+        [
+            ("keto", 3, 60.0, 10.0, 80.0),
+            ("paleo", 1, None, 60.0, 50.0),
+            ("vegan", 3, 30.0, 120.0, 10.0),
+        ],
     )
 
 
@@ -71,7 +76,8 @@ def test_origins_of_filled_values(spark):
         spark, ("a", "", "", 2, 4, None), ("a", "", "", None, 6, None), ("b", "", "", 5, "?", None)
     )
     cleaned = imputation.impute(rows, with_origins=True).orderBy("record_id")
-    assert cleaned.select(*MACROS, "protein_origin", "carbs_origin", "fat_origin").collect()[1:] == [
+    origins = ("protein_origin", "carbs_origin", "fat_origin")
+    assert cleaned.select(*MACROS, *origins).collect()[1:] == [
         (2.0, 6.0, None, "diet_mean", "observed", "none"),
         (5.0, 5.0, None, "observed", "column_mean", "none"),
     ]
@@ -86,7 +92,8 @@ def test_rounded_means_do_not_depend_on_row_order(spark):
     }
     for partitions in (1, 5):
         rng.shuffle(rows)
-        means = insights.average_macros(parsing.parse(recipe_rows(spark, *rows).coalesce(partitions)))
+        shuffled = recipe_rows(spark, *rows).coalesce(partitions)
+        means = insights.average_macros(parsing.parse(shuffled))
         assert {row.diet_type: row.avg_protein_g for row in means.collect()} == exact
 
 

@@ -63,7 +63,8 @@ def test_bad_input_is_explained(larder, tmp_path):
     (tmp_path / "plain.csv").write_text("Diet_type,Protein(g),Carbs(g),Fat(g)\n")
     message = larder("trimmed-report", tmp_path / "plain.csv", tmp_path / "out", status=1)
     assert "missing columns: ['cuisine_type']; found: ['diet_type'" in message
-    assert "blob://datasets/recipes.csv" in larder("raw-report", tmp_path, "--landing", tmp_path, status=1)
+    message = larder("raw-report", tmp_path / "out", "--landing", tmp_path, status=1)
+    assert "blob://datasets/recipes.csv" in message
     assert "page is not an integer" in larder("search", tmp_path, "--page", "x", status=1)
     assert "--upload" in larder("refresh", "--landing", tmp_path, status=1)
     assert not (tmp_path / "out").exists()
@@ -73,7 +74,9 @@ def test_trimmed_report(larder, dataset, tmp_path):
     assert "cuisine_frequent" in larder("trimmed-report", dataset, tmp_path)
     assert exported(tmp_path / "scatter_plot").record_id.tolist() == [0, 1, 3, 5]
     assert len(exported(tmp_path / "bar_chart")) == 6
-    assert set(exported(tmp_path / "cuisine_heatmap").cuisine_type) == {"american", "italian", "mexican"}
+    heatmap = exported(tmp_path / "cuisine_heatmap")
+    assert exported(tmp_path / "cleaning_audit").rows_removed.tolist() == [3, 0, 0, 0]
+    assert set(heatmap.cuisine_type) == {"american", "italian", "mexican"}
 
 
 def test_raw_report(larder, dataset, tmp_path):
@@ -83,8 +86,10 @@ def test_raw_report(larder, dataset, tmp_path):
     (saved,) = (tmp_path / "results").glob("*.json")
     document = json.loads(saved.read_text())
     assert document == json.loads(printed)
-    assert (document["generated_at"], document["total_recipes_processed"]) == ("2024-07-01 00:00:00", 8)
-    assert document["results"][1] == {"Diet_type": "paleo", "Protein(g)": None, "Carbs(g)": 60, "Fat(g)": 50}
+    assert document["generated_at"] == "2024-07-01 00:00:00"
+    assert document["total_recipes_processed"] == 8
+    paleo = {"Diet_type": "paleo", "Protein(g)": None, "Carbs(g)": 60, "Fat(g)": 50}
+    assert document["results"][1] == paleo
 
 
 def test_from_upload_to_search(larder, dataset, tmp_path):
@@ -96,7 +101,7 @@ def test_from_upload_to_search(larder, dataset, tmp_path):
 
     def found(*arguments):
         page = json.loads(larder("search", stores, *arguments))
-        return [document["id"] for document in page["data"]], page["total_count"], page["total_pages"]
+        return [recipe["id"] for recipe in page["data"]], page["total_count"], page["total_pages"]
 
     assert found("--q", " BOWL ") == (["keto-0", "vegan-3"], 2, 1)
     assert found("--q", "%", "--diet-type", "Vegan") == (["vegan-4"], 1, 1)
@@ -110,7 +115,8 @@ def test_from_upload_to_search(larder, dataset, tmp_path):
     larder("lookups", stores, tmp_path / "asked", tmp_path / "answers")
     assert sorted(pd.read_parquet(tmp_path / "answers").status) == [200, 404]
 
-    assert [d["id"] for d in json.loads(larder("diets", stores))] == ["keto", "nan", "paleo", "vegan"]
+    diets = json.loads(larder("diets", stores))
+    assert [diet["id"] for diet in diets] == ["keto", "nan", "paleo", "vegan"]
     assert json.loads(larder("diets", stores, "--selection", "unknown")) == []
     assert "protein_width" in larder("dashboard", stores)
     assert larder("reconcile", stores).count("counts_agree") == 4
@@ -128,5 +134,6 @@ def test_generate_land_and_watch(larder, tmp_path):
 
 def test_consolidate_and_query(larder, dataset, tmp_path, small_tables):
     assert "40.29" in larder("consolidate", dataset, tmp_path / "out")
-    assert pd.read_parquet(tmp_path / "out" / "recipes").source.str.endswith("recipes.csv").sum() == 8
+    consolidated = pd.read_parquet(tmp_path / "out" / "recipes")
+    assert consolidated.source.str.endswith("recipes.csv").sum() == 8
     assert "is_highest_protein" in larder("query", "diet_documents", small_tables)

@@ -36,7 +36,7 @@ def test_only_exact_tokens_are_missing(spark):
 
 
 def test_words_are_runs_of_letters(spark):
-    cases = {"pie2go pie": ["pie", "go"], "café борщ_x": ["cafe", "борщ", "x"], None: []}
+    cases = {"pie2go pie": ["pie", "go"], "cafe\u0301 борщ_x": ["cafe", "борщ", "x"], None: []}
     assert_cases(spark, text.words, cases)
 
 
@@ -92,6 +92,9 @@ def test_times_ignore_the_session_zone(spark):
 
 
 def test_cells_match_a_strict_csv_reader(spark):
+    def split(line):
+        return F.transform(csv_cells.split_cells(line), csv_cells.unquote)
+
     def strictly(line):
         try:
             return next(csv.reader([line], strict=True))
@@ -101,12 +104,11 @@ def test_cells_match_a_strict_csv_reader(spark):
     rng = random.Random(2)
     lines = ["".join(rng.choices('a ,,""\\é', k=rng.randint(1, 9))) for _ in range(4000)]
     lines += ['"' + 'a""' * 30_000 + '",b', '"a",' * 30_000]
-    split = evaluate(spark, lambda v: F.transform(csv_cells.split_cells(v), csv_cells.unquote), lines)
-    assert split == [strictly(line) for line in lines]
+    assert evaluate(spark, split, lines) == [strictly(line) for line in lines]
 
 
 def test_draws_are_independent_and_ignore_partitioning(spark):
-    columns = draws.normal(1, "a", "id"), draws.normal(1, "b", "id"), draws.integer(1, "c", "id", 1, 6)
+    columns = *(draws.normal(1, purpose, "id") for purpose in "ab"), draws.integer(1, "c", "id", 1, 6)
     rows = spark.range(0, 20_000, 1, 1).select(*columns).collect()
     assert rows == spark.range(0, 20_000, 1, 7).select(*columns).collect()
     first, second, dice = zip(*rows)

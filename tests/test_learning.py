@@ -58,10 +58,8 @@ def test_overwhelming_evidence_does_not_overflow(spark):
     # Made-up names of a thousand words, each of which gives the cuisine away.
     names = {c: " ".join(c + chr(0x4E00 + n) for n in range(1000)) for c in ("thai", "greek")}
     rows = recipe_rows(spark, *[("keto", name, c, 1, 1, 1) for c, name in names.items()] * 40)
-    assert {tuple(row) for row in labels.predict_cuisine(rows).rows.drop("record_id", "split").collect()} == {
-        ("thai", "thai", 1.0),
-        ("greek", "greek", 1.0),
-    }
+    answers = labels.predict_cuisine(rows).rows.drop("record_id", "split")
+    assert set(answers.collect()) == {("thai", "thai", 1.0), ("greek", "greek", 1.0)}
 
 
 def test_nothing_is_predicted_without_training_rows(spark):
@@ -166,7 +164,8 @@ def test_points_closer_than_the_grid_still_get_their_own_clusters(spark, distinc
 
 def test_effects_match_least_squares(either_spark):
     rng = random.Random(10)
-    rows = [(rng.choice("aaabc"), "", rng.choice("aawxyz"), rng.uniform(0, 99), 1, 1) for _ in range(200)]
+    pairs = zip(rng.choices("aaabc", k=200), rng.choices("aawxyz", k=200))
+    rows = [(diet, "", cuisine, rng.uniform(0, 99), 1, 1) for diet, cuisine in pairs]
     # Two labels that meet no others, so that their effects are not unique.
     rows += [("island", "", "remote", 500, 1, 1), ("gap", "", "a", None, 1, 1)]
     parsed = parse(recipe_rows(either_spark, *rows), group_unknown=True)

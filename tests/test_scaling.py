@@ -12,6 +12,7 @@ from larder.operators.ordering import Ordered, with_positions
 from larder.operators.partitioning import salted_join
 from larder.operators.summary import FETCH_ROWS, SLICE, SMALL_BYTES_SETTING, Summary
 from larder.queries.catalog import QUERIES
+from larder.sources import files
 from larder.workspace import local_frame
 from tests.comparison import assert_same_rows
 
@@ -77,10 +78,11 @@ def test_salted_join_splits_a_hot_key(spark):
 
 def test_only_measured_small_summaries_are_broadcast(spark, capsys):
     session = spark.newSession()
-    session.conf.set(SMALL_BYTES_SETTING, "100000")
+    session.conf.set(SMALL_BYTES_SETTING, "30000")
     rows = session.range(10)
     few_but_wide = rows.withColumn("text", F.repeat(F.lit("x"), 20_000))
-    for frame, is_small in [(rows, True), (session.range(2 * FETCH_ROWS), False), (few_but_wide, False)]:
+    many = session.range(2 * FETCH_ROWS)
+    for frame, is_small in [(rows, True), (many, False), (few_but_wide, False)]:
         summary = Summary.fetch(frame)
         assert (summary.is_small, summary.frame.count()) == (is_small, frame.count())
         assert ("SortMergeJoin" in physical_plan(summary.join_to(rows, ["id"]), capsys)) != is_small
@@ -100,7 +102,9 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         workspace.scratch_path(spark, "anything")
 
 
-@pytest.mark.parametrize("name", ["impute_recipes", "trim_outliers", "macro_ratios", "inject_nulls"])
+@pytest.mark.parametrize(
+    "name", ["impute_recipes", "trim_outliers", "macro_ratios", "inject_nulls"]
+)
 def test_cleaning_never_shuffles_the_recipes(spark, small_tables, capsys, name):
     plan = physical_plan(QUERIES[name].run(spark, small_tables), capsys)
     assert not re.search(r"\bExchange\b", plan)
@@ -116,3 +120,12 @@ def test_search_filters_reach_the_scan(spark, small_tables, capsys):
     plan = physical_plan(QUERIES["page_totals"].run(spark, small_tables), capsys)
     assert "EqualTo(diet_type,vegan)" in plan and "StringContains(recipe_name_lower,bowl)" in plan
     assert "ReadSchema: struct<diet_type:string,recipe_name_lower:string>" in plan
+
+
+def test_temporary_stashes_remove_only_themselves(spark):
+    kept = workspace.stash(spark.range(3))
+    with workspace.temporary_stashes(spark):
+        temporary = workspace.stash(spark.range(3)).inputFiles()
+        assert files.exists(spark, temporary[0])
+    assert not files.exists(spark, temporary[0])
+    assert kept.count() == 3

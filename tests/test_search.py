@@ -26,7 +26,8 @@ def edit_distance(source: str, target: str) -> int:
     for row, letter in enumerate(source, start=1):
         above, costs = costs, [row]
         for column, other in enumerate(target):
-            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1))
+            substitution = above[column] + (letter != other)
+            costs.append(min(substitution, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 
@@ -98,7 +99,8 @@ def test_suggestions_equal_brute_force(either_spark):
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_unmatched_terms_equal_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    names = [r.recipe_name_lower or "" for r in read_table(spark, data_dir, "stored_recipes").collect()]
+    recipes = read_table(spark, data_dir, "stored_recipes").collect()
+    names = [recipe.recipe_name_lower or "" for recipe in recipes]
     searches = read_table(spark, data_dir, "search_requests").distinct().collect()
     demand = Counter((row.q or "").strip().lower() for row in searches)
     vocabulary = Counter(word for name in names for word in set(re.findall(r"[^\W\d_]+", name)))

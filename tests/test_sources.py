@@ -33,7 +33,7 @@ def names(rows) -> list[str]:
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_blank_lines_are_skipped_and_short_records_padded(spark, tmp_path, multiline):
-    text = f'﻿{HEADER},A.b`\r\n\r\n \t\r\nketo,"a ""b"", c\\"\r\n ,,,,,,NA\r\n'
+    text = f'\ufeff{HEADER},A.b`\r\n\r\n \t\r\nketo,"a ""b"", c\\"\r\n ,,,,,,NA\r\n'
     rows = scan_recipes(spark, write(tmp_path / "a.csv", text), multiline=multiline)
     assert rows.count() == 2
     assert parse(rows).collect() == [("keto", 'a "b", c\\', *[None] * 5), ("", *[None] * 6)]
@@ -120,16 +120,15 @@ def test_an_upload_is_published_once_even_without_rows(spark, tmp_path):
 
 def test_an_archive_of_real_files(spark, tmp_path):
     folder = tmp_path / "inbox"
-    good = write(folder / "café [1]+.csv", "﻿Fat(g),diet_type,carbs_g,protein_g\n1,a,2,3\n\n\"\n4,b")
+    text = "\ufeffFat(g),diet_type,carbs_g,protein_g\n1,a,2,3\n\n\"\n4,b"
+    good = write(folder / "café [1]+.csv", text)
     write(folder / "deep" / "semicolons.csv", f"{HEADER.replace(',', ';')}\na;b;c;1;2;3\n")
     write(folder / "zero.csv", "")
     output = tmp_path / "out"
 
     loaded = curation.load_archive(archive_from_paths(spark, [str(folder)]), str(output))
-    assert loaded.orderBy("row_position").select("row_position", "diet_type", "fat_g").collect() == [
-        (0, "a", 1.0),
-        (1, "b", 4.0),
-    ]
+    records = loaded.select("row_position", "diet_type", "fat_g").collect()
+    assert sorted(records) == [(0, "a", 1.0), (1, "b", 4.0)]
     assert loaded.first().source.endswith(good)
     unusable = spark.read.parquet(str(output / "unusable_files")).collect()
     assert sorted(Path(row.source).name for row in unusable) == ["semicolons.csv", "zero.csv"]
@@ -138,7 +137,8 @@ def test_an_archive_of_real_files(spark, tmp_path):
 
     zone = LandingZone(spark, str(tmp_path))
     by_name = archive_from_landing(zone, [("inbox", "café [1]+.csv")])
-    assert (by_name.files.first().source, by_name.lines.count()) == ("blob://inbox/café [1]+.csv", 4)
+    assert by_name.files.first().source == "blob://inbox/café [1]+.csv"
+    assert by_name.lines.count() == 4
     with pytest.raises(FileNotFoundError):
         archive_from_paths(spark, [good, str(folder / "absent.csv")])
     with pytest.raises(FileNotFoundError):
