@@ -103,5 +103,5 @@ def _solve_with_joins(links: DataFrame, tolerance: float) -> DataFrame:
         )
         error, previous = total(moved, residual * residual / rows), error
         moved = moved.withColumn("direction", residual / rows + error / previous * direction)
-        state = Summary(moved.drop("pull"), state.is_small)
+        state = state.with_frame(moved.drop("pull"))
     return state.frame.select("label", "effect")

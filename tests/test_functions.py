@@ -108,7 +108,7 @@ def test_cells_match_a_strict_csv_reader(spark):
 
 
 def test_draws_are_independent_and_ignore_partitioning(spark):
-    columns = *(draws.normal(1, purpose, "id") for purpose in "ab"), draws.integer(1, "c", "id", 1, 6)
+    columns = *(draws.normal(1, name, "id") for name in "ab"), draws.integer(1, "c", "id", 1, 6)
     rows = spark.range(0, 20_000, 1, 1).select(*columns).collect()
     assert rows == spark.range(0, 20_000, 1, 7).select(*columns).collect()
     first, second, dice = zip(*rows)
