@@ -1,5 +1,7 @@
 """Entry errors that global limits miss: values and labels that do not suit their own recipe."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ from larder.operators.parsing import keep_where, parse
 from larder.operators.summary import Summary
 from larder.schema import LABELS, MACROS, nutrient
 
-# Scores are in standard deviations. A label as unlikely as a normal value z deviations out gets z.
+# A macro's score is its distance from the expected value in standard deviations.
 MIN_SCORE = 3.5
+# A diet gets that score if the rest of its recipe makes it this many times less likely.
+_DOUBTFUL_FACTOR = 50.0
 
 _NEGATIVE_GRAMS_SCORE = 100.0
+# Zero often stands for "a trace", and would bury other errors if taken at its logarithm.
+_ZERO_GRAMS_DISCOUNT = 0.5
 _DEVIATIONS_PER_MEDIAN_ERROR = 1.4826
 _SMALLEST_DEVIATION = 0.05
 
@@ -40,7 +46,8 @@ def suspect_recipes(rows: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         }
     )
     diets = TokenClassifier.fit(described.where(F.col("label").isNotNull()))
-    diet_score = F.sqrt(2 * F.greatest("label_doubt", F.lit(0.0)))
+    doubt = F.greatest("label_doubt", F.lit(0.0)) / math.log(_DOUBTFUL_FACTOR)
+    diet_score = MIN_SCORE * F.sqrt(doubt)
     findings.append(_finding(diet_score, F.lit("diet_mismatch"), expected_diet=F.col("predicted")))
 
     judged = diets.predict(described).select(
@@ -54,12 +61,17 @@ def suspect_recipes(rows: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 def _macro_finding(macro: str, residual: Column, median_error: float) -> Column:
     # The sketched median is rounded, so that scores do not move with the partitioning.
     deviation = max(round(median_error * _DEVIATIONS_PER_MEDIAN_ERROR, 2), _SMALLEST_DEVIATION)
-    is_negative = F.col(macro) < 0
-    fault = F.when(is_negative, "negative").when(residual > 0, "too_high").otherwise("too_low")
-    return _finding(
-        F.when(is_negative, _NEGATIVE_GRAMS_SCORE).otherwise(F.abs(residual) / deviation),
-        F.concat(F.lit(f"{nutrient(macro)}_"), fault),
-        expected_g=F.round(f"predicted_{macro}", 2),
+    grams, score = F.col(macro), F.abs(residual) / deviation
+
+    def fault(kind: str, score: Column) -> Column:
+        reason = F.lit(f"{nutrient(macro)}_{kind}")
+        return _finding(score, reason, expected_g=F.round(f"predicted_{macro}", 2))
+
+    return (
+        F.when(grams < 0, fault("negative", F.lit(_NEGATIVE_GRAMS_SCORE)))
+        .when(grams == 0, fault("zero", score * _ZERO_GRAMS_DISCOUNT))
+        .when(residual > 0, fault("too_high", score))
+        .otherwise(fault("too_low", score))
     )
 
 

@@ -134,6 +134,23 @@ def test_planted_errors_are_the_top_suspects(spark):
     assert sorted(row.place for row in found) == [1, 2, 3, 4]
 
 
+def test_most_errors_planted_among_real_recipes_are_found(spark, medium_tables):
+    # A few rows are corrupted on purpose: a slipped decimal point, or keto relabelled as vegan.
+    lot, protein = F.col("record_id") % 100, F.col("protein_g").try_cast("double")
+    slipped = F.when(protein > 5, F.when(lot == 1, protein * 10).when(lot == 2, protein / 10))
+    relabelled = F.when((lot == 3) & (F.col("diet_type") == "keto"), "vegan")
+    rows = read_table(spark, medium_tables, "recipe_rows").withColumns(
+        {
+            "protein_g": F.coalesce(slipped.cast("string"), "protein_g"),
+            "diet_type": F.coalesce(relabelled, "diet_type"),
+            "error": F.when(slipped.isNotNull(), "slip").when(relabelled.isNotNull(), "label"),
+        }
+    )
+    judged = rows.join(suspect_recipes(rows).select("record_id", "score"), "record_id", "left")
+    flagged = dict(judged.groupBy("error").agg(F.count("score") / F.count("*")).collect())
+    assert flagged["slip"] > 0.9 and flagged["label"] > 0.6 and flagged[None] < 0.05
+
+
 def assert_is_settled(clustered: pd.DataFrame, clusters: int) -> None:
     points = clustered[list(SHARES)].to_numpy()
     centres = clustered.drop_duplicates(["cluster_no", *CENTRE]).sort_values("cluster_no")
