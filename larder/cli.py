@@ -7,6 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +19,30 @@ from larder.queries.catalog import QUERIES
 from larder.schema import DATASET_CONTAINER, DATASET_FILE
 from larder.session import build_session
 from larder.sources import exports
-from larder.sources.csv_archive import archive_from_landing, archive_from_paths
+from larder.sources.csv_archive import archive_from_landing, archive_from_paths, archive_from_tables
 from larder.sources.csv_dataset import scan_recipes, with_file_positions
 from larder.sources.landing import LandingZone, source_address
 from larder.sources.stores import Stores
+from larder.sources.tables import follow_table, read_table
 from larder.streaming.arrivals import UploadWatcher, snapshots_in_zone
+from larder.streaming.recipes import CsvIngest, DietAverages, OutlierAlerts, ProteinBoard
+from larder.streaming.requests import RecipeViews, SearchTraffic
+from larder.streaming.running import await_all
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
 
+# Each job, the table whose rows it follows, and how to read what it needs at rest.
+_STREAMING_JOBS = {
+    "diet-averages": (DietAverages, "recipe_rows", None),
+    "protein-board": (ProteinBoard, "recipe_rows", None),
+    "search-traffic": (SearchTraffic, "search_requests", None),
+    "recipe-views": (RecipeViews, "lookup_requests", partial(read_table, name="stored_recipes")),
+    "outlier-alerts": (OutlierAlerts, "upload_rows", partial(read_table, name="recipe_rows")),
+    "csv-ingest": (CsvIngest, "csv_lines", lambda *folder: archive_from_tables(*folder).files),
+}
+
 
 def _show(title: str, rows: DataFrame) -> None:
     print(title)
@@ -90,6 +105,15 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     watcher.start(zone.notice_stream(), args.interval).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    job_type, streamed, at_rest = _STREAMING_JOBS[args.job]
+    if at_rest and not args.tables:
+        raise ValueError(f"{args.job} needs --tables")
+    job = job_type(at_rest(spark, args.tables) if at_rest else spark, args.output)
+    await_all(job.start(follow_table(spark, args.input, streamed), args.interval))
+
+
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Print one page of matching recipes, with its totals, as JSON."""
     request = search.Search.parse(args.q, args.diet_type, args.page, args.page_size)
@@ -146,7 +170,7 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
 def _generate(spark: SparkSession, args: Namespace) -> None:
     """Write a seeded synthetic dataset as CSV, to a new path."""
     recipes = synthetic.generate_recipes(spark, args.rows_per_diet, args.seed)
-    exports.write_recipes_csv(recipes.drop("sample_id"), args.output, mode="error")
+    exports.write_recipes_csv(recipes.drop("sample_id"), args.output, replace=False)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -165,6 +189,8 @@ _ARGUMENTS = {
     "files": {"nargs": "+", "help": "paths, or CONTAINER/FILE names with --from-landing"},
     "id": {"help": "recipe id, like keto-7"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "job": {"choices": list(_STREAMING_JOBS)},
+    "--tables": {"help": "folder of Parquet tables, for the jobs that consult one"},
     "data_dir": {"help": "folder of Parquet tables"},
     "--output": {"help": "write the result as Parquet to this new path instead of showing it"},
     "--id-column": {"help": "header of a column of unique integer ids, instead of positions"},
@@ -204,6 +230,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
         f"{_LANDED} --stores --upload --run --dry-run --diets-only --run-time --splittable",
     ),
     "watch": (_watch, f"stores {_LANDED} --interval"),
+    "follow": (_follow, "job input output --tables --interval"),
     "search": (_search, "stores --q --diet-type --page --page-size"),
     "recipe": (_recipe, "stores id"),
     "lookups": (_lookups, "stores input output"),
@@ -235,7 +262,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("larder").setLevel(logging.INFO)
     try:
         args.handler(spark or build_session(), args)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
         print(f"larder: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,12 +5,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.text import as_column, strip
+from larder.functions.text import as_column, last_byte, strip
 
 # Spark's own cast also accepts Java literals such as "2d" and "0x1p4", which are not grams.
 DECIMAL_PATTERN = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-# What nearly all cells look like: quicker to match, and always finite.
-_PLAIN_DECIMAL_PATTERN = r"\A[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
 # Fifteen digits leave room to multiply a page number by a page size in 64 bits.
 INTEGER_PATTERN = r"[+-]?[0-9]{1,15}"
 
@@ -20,15 +18,17 @@ RATIO_EPSILON = 1e-9
 
 def finite(value: Column | str) -> Column:
     """The value as a double; null for NaN and the infinities."""
-    value = as_column(value).try_cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    # The remainder leaves a finite value as it is and turns the rest into NaN, with one cast.
+    return F.nanvl(as_column(value).try_cast("double") % math.inf, F.lit(None))
 
 
 def parse_decimal(cell: Column | str) -> Column:
     """The finite number that a text cell spells in plain or scientific notation, else null."""
     cell = as_column(cell)
-    plain = F.when(cell.rlike(_PLAIN_DECIMAL_PATTERN), cell.try_cast("double"))
-    return plain.when(cell.rlike(DECIMAL_PATTERN), finite(cell))
+    # From a non-zero digit to a digit, the cast accepts only decimals: no need for the pattern.
+    end = last_byte(cell)
+    is_safe_to_cast = (cell >= "1") & (end >= "0") & (F.greatest(cell, end) < ":")
+    return F.when(is_safe_to_cast | cell.rlike(DECIMAL_PATTERN), finite(cell))
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -25,12 +25,17 @@ def quoted(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def last_byte(text: Column) -> Column:
+    """The text's last byte, which compares as its last character does if that is ASCII."""
+    return F.substring(text.cast("binary"), -1, 1).cast("string")
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes only spaces."""
-    # Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
     text = as_column(text)
-    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
-    is_bare = (F.least(text, last_byte) >= "!") & (F.greatest(text, last_byte) <= "~")
+    # Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
+    ends = text, last_byte(text)
+    is_bare = (F.least(*ends) >= "!") & (F.greatest(*ends) <= "~")
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

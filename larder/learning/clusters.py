@@ -84,18 +84,16 @@ def _refine(points: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
     """Lloyd's iteration over all points. A missing cluster starts at the worst-served point."""
     while True:
         centres = np.unique(centres, axis=0)
-        farthest = F.max(F.struct("gap", *SHARES))
+        assigned = _assign(points, centres)
         is_mixed = F.greatest(*(F.max(share) - F.min(share) for share in SHARES)) > 0
-        clusters = _assign(points, centres).groupBy("cluster_no").agg(
-            F.array(*map(F.avg, SHARES)).alias("mean"), is_mixed.alias("is_mixed")
-        )
-        clusters = sorted(clusters.collect())
-        means = np.array([cluster.mean for cluster in clusters])
-        mixed = [cluster.cluster_no for cluster in clusters if cluster.is_mixed]
-        if len(clusters) < count and mixed:
-            divisible = _assign(points, centres).where(F.col("cluster_no").isin(mixed))
-            _, *point = divisible.agg(farthest).first()[0]
-            means = np.vstack([means, point])
-        elif means.shape == centres.shape and np.abs(means - centres).max() < _SETTLED:
+        clusters = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, SHARES)), is_mixed)
+        numbers, means, mixed = map(np.array, zip(*sorted(clusters.collect())))
+        centres = centres[numbers]
+        if len(centres) < count and mixed.any():
+            divisible = assigned.where(F.col("cluster_no").isin(numbers[mixed].tolist()))
+            _, *point = divisible.agg(F.max(F.struct("gap", *SHARES))).first()[0]
+            centres = np.vstack([centres, point])
+        elif np.abs(means - centres).max() < _SETTLED:
             return centres
-        centres = means
+        else:
+            centres = means

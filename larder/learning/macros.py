@@ -18,7 +18,7 @@ from larder.learning.features import is_held_out, label_trait, tokens
 from larder.operators.aggregates import row_per_macro
 from larder.operators.imputation import diet_fills, diet_totals
 from larder.schema import LABELS, MACROS
-from larder.workspace import checkpoint
+from larder.workspace import stash
 
 # The number of coefficients for words and labels, and the rows that it takes to earn one.
 VOCABULARY_SIZE = 512
@@ -43,7 +43,7 @@ def with_estimates(
 
     An estimate never looks at the cell that it estimates.
     """
-    described = checkpoint(parsed.withColumn("_tokens", tokens(*map(label_trait, labels))))
+    described = stash(parsed.withColumn("_tokens", tokens(*map(label_trait, labels))))
     training = described.where(is_training)
     sizes = training.agg(*map(F.count, MACROS)).first()
     estimated = _token_encoder(training).transform(described)
@@ -57,7 +57,7 @@ def with_estimates(
             exponent = F.least(F.greatest("_estimate", F.lit(0.0)), F.lit(_LARGEST_EXPONENT))
         estimated = estimated.withColumn(f"predicted_{macro}", F.expm1(exponent))
         estimated = estimated.drop("_features", "_estimate")
-    return checkpoint(estimated.drop("_tokens", "_encoded"))
+    return stash(estimated.drop("_tokens", "_encoded"))
 
 
 def _token_encoder(training: DataFrame) -> CountVectorizerModel:

@@ -8,7 +8,7 @@ then shifted by the total of the slices before it. Grouping columns must not be
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,13 @@ _ID_BLOCK_BITS = 13
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows cut into consecutive slices of an order that has no ties within a group."""
+    """Rows cut into consecutive slices of an order that has no ties within a group.
+
+    ``sliced`` is the input with its slice numbers, and ``result`` has the columns added since.
+    """
 
     sliced: DataFrame
+    result: DataFrame
     order: tuple[Column | str, ...]
     is_single_slice: bool
 
@@ -34,16 +38,20 @@ class Ordered:
         """Slice the rows into even ranges, or into one if they are a small summary."""
         if isinstance(rows, Summary):
             if rows.is_small:
-                return cls(single_slice(rows.frame), order, True)
+                whole = single_slice(rows.frame)
+                return cls(whole, whole, order, True)
             rows = rows.frame
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+        slices = shuffle_partitions(rows.sparkSession)
+        ranges = rows.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
         # Range bounds are sampled anew in every job, so the assignment has to be fixed.
-        return cls(checkpoint(ranges.withColumn(SLICE, F.spark_partition_id())), order, False)
+        sliced = checkpoint(ranges)
+        # Left to hash the slice numbers, a window would put several slices in some tasks.
+        return cls(sliced, sliced.repartitionById(slices, SLICE), order, False)
 
     @property
     def frame(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(SLICE)
+        return self.result.drop(SLICE)
 
     def with_place(self, name: str = "place", by: Sequence[str] = ()) -> Ordered:
         """Number the rows of each group from 1."""
@@ -67,9 +75,9 @@ class Ordered:
         keys = [SLICE, *by]
         so_far = Window.partitionBy(*keys).orderBy(*self.order)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.sliced.withColumns({n: aggregate(v).over(so_far) for n, v in values.items()})
+        rows = self.result.withColumns({n: aggregate(v).over(so_far) for n, v in values.items()})
         if self.is_single_slice:
-            return Ordered(rows, self.order, True)
+            return replace(self, result=rows)
 
         # One row per slice and group, so this window is no longer than the partition count.
         totals = self.sliced.groupBy(*keys).agg(*(aggregate(v).alias(n) for n, v in values.items()))
@@ -77,9 +85,10 @@ class Ordered:
             totals, by = single_slice(totals, "_all"), ["_all"]
         earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*(aggregate(name).over(earlier).alias(name) for name in values))
-        rows = rows.join(totals.select(*keys, before.alias("_before")), keys, "left")
+        offsets = Summary.fetch(totals.select(*keys, before.alias("_before")))
+        rows = rows.join(offsets.join_side, keys, "left").select(*rows.columns, "_before")
         rows = rows.withColumns({n: combine(F.col(n), F.col("_before")[n]) for n in values})
-        return Ordered(rows.drop("_before"), self.order, False)
+        return replace(self, result=rows.drop("_before"))
 
 
 def with_positions(

@@ -27,7 +27,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_small_scan(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``spread``, but only for a table too small for its scan to occupy every core.
+    """Partition a table by a unique key if it is too small for its scan to occupy every core.
 
     That is one with less than Spark's smallest file split per core. A large table is not shuffled.
     """
@@ -36,7 +36,7 @@ def spread_small_scan(rows: DataFrame, key: str) -> DataFrame:
     paths = rows.inputFiles()
     if len(paths) >= cores or files.total_size(spark, paths) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return spread(rows, key)
+    return rows.repartition(cores, key)
 
 
 def salted_join(

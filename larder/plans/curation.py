@@ -25,15 +25,16 @@ from larder.workspace import local_frame
 log = logging.getLogger(__name__)
 
 
-def quarantine_rejects(rows: DataFrame, path: str) -> DataFrame:
+def quarantine_rejects(rows: DataFrame, output_dir: str) -> DataFrame:
     """Write the raw rows that the strict cleaning removes, with the reason, for correction."""
-    return write_table(trimming.rejected(rows), path)
+    return write_table(trimming.rejected(rows), f"{output_dir}/quarantine")
 
 
-def write_stable_survivors(rows: DataFrame, path: str) -> DataFrame:
+def write_stable_survivors(rows: DataFrame, output_dir: str) -> DataFrame:
     """Trim until nothing more goes, write the survivors, and return one row per round."""
     rounds, limits = trim_until_stable(parse(rows))
-    write_table(trimming.within(parse(spread_small_scan(rows, "record_id")), limits), path)
+    survivors = trimming.within(parse(spread_small_scan(rows, "record_id")), limits)
+    write_table(survivors, f"{output_dir}/survivors")
     return local_frame(rows.sparkSession, rounds, ROUND_SCHEMA)
 
 

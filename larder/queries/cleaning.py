@@ -115,8 +115,8 @@ CLEANING_AUDIT_SQL = f"""
 
 def rejected_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the strict cleaning: each removed row with the cell at fault."""
-    path = scratch_path(spark, "quarantine")
-    rejects = curation.quarantine_rejects(raw_recipes(spark, data_dir), path)
+    output_dir = scratch_path(spark, "rejects")
+    rejects = curation.quarantine_rejects(raw_recipes(spark, data_dir), output_dir)
     diet = label("diet_type").alias("diet_type")
     return rejects.select("record_id", diet, "macro", "reason", "cell_text")
 
@@ -143,8 +143,8 @@ REJECTED_RECIPES_SQL = f"""
 
 def trim_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds of trimming it takes until none removes a row. The survivors are written."""
-    path = scratch_path(spark, "survivors")
-    return curation.write_stable_survivors(raw_recipes(spark, data_dir), path)
+    output_dir = scratch_path(spark, "stable")
+    return curation.write_stable_survivors(raw_recipes(spark, data_dir), output_dir)
 
 
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def trimmed_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_as_csv(spark: SparkSession, data_dir: str) -> str:
     """Export the current dataset, with its ``record_id``, for a job that reads CSV."""
     path = scratch_path(spark, "dataset")
-    exports.write_csv(exports.with_csv_headers(spread_recipes(spark, data_dir)), path, "error")
+    exports.write_csv(exports.with_csv_headers(spread_recipes(spark, data_dir)), path)
     return path
 
 

@@ -19,7 +19,7 @@ from larder.schema import DATASET_CONTAINER, DATASET_FILE, REPORT_CELLS
 from larder.sources import exports
 from larder.sources.csv_dataset import scan_recipes
 from larder.sources.landing import LandingZone, collect_notices
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, read_table_as_stored
 from larder.workspace import scratch_path
 
 _PRESENT_CELLS = ", ".join(f"{sql.present(cell)} AS {cell}" for cell in sql.CELLS)
@@ -36,7 +36,7 @@ NORMALIZE_HEADERS_SQL = f"SELECT record_id, {_PRESENT_CELLS} FROM recipe_rows"
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the reports need, after checking that the stored table really has them."""
-    stored = parsing.normalize_headers(spark.read.parquet(f"{data_dir}/recipe_rows.parquet"))
+    stored = parsing.normalize_headers(read_table_as_stored(spark, data_dir, "recipe_rows"))
     return parsing.require_columns(stored, REPORT_CELLS).select("record_id", *REPORT_CELLS)
 
 

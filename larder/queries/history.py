@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import history
 from larder.operators.summary import Summary
+from larder.plans import backfill
 from larder.queries import sql
-from larder.sources.exports import write_table
 from larder.sources.tables import read_table
 from larder.workspace import scratch_path
 
 
-def _uploads_and_rows(spark: SparkSession, data_dir: str) -> tuple[Summary, DataFrame]:
+def _notices_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     notices = history.notices_about(read_table(spark, data_dir, "uploads"))
-    return history.distinct_uploads(notices), read_table(spark, data_dir, "upload_rows")
+    return notices, read_table(spark, data_dir, "upload_rows")
+
+
+def _uploads_and_rows(spark: SparkSession, data_dir: str) -> tuple[Summary, DataFrame]:
+    notices, rows = _notices_and_rows(spark, data_dir)
+    return history.distinct_uploads(notices), rows
 
 
 def backfill_diet_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the diet documents of all uploads as one history table, and return it."""
-    diets = history.diet_history(*_uploads_and_rows(spark, data_dir))
-    return write_table(diets, scratch_path(spark, "diet-history"))
+    output_dir = scratch_path(spark, "history")
+    return backfill.write_diet_history(*_notices_and_rows(spark, data_dir), output_dir)
 
 
 BACKFILL_DIET_HISTORY_SQL = f"""
@@ -30,8 +35,8 @@ BACKFILL_DIET_HISTORY_SQL = f"""
 
 def recipe_document_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of every positional recipe id as a history table, and return it."""
-    versions = history.document_versions(*_uploads_and_rows(spark, data_dir))
-    return write_table(versions, scratch_path(spark, "recipe-history"))
+    output_dir = scratch_path(spark, "history")
+    return backfill.write_recipe_history(*_notices_and_rows(spark, data_dir), output_dir)
 
 
 RECIPE_DOCUMENT_HISTORY_SQL = f"""

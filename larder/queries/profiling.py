@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import names, profiling
 from larder.operators.imputation import diet_totals
+from larder.operators.parsing import parse
 from larder.queries import sql
 from larder.queries.common import parsed_recipes, raw_recipes, trimmed_recipes
+from larder.sources.tables import read_table_as_stored
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, diets, and the gaps in each macro before and after filling."""
-    parsed = parsed_recipes(spark, data_dir)
+    parsed = parse(read_table_as_stored(spark, data_dir, "recipe_rows"), group_unknown=True)
     return profiling.dataset_profile(diet_totals(parsed), len(parsed.drop("record_id").columns))
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.text import json_text
 from larder.schema import CELL_HEADERS, MACROS, RATIO_HEADERS
+from larder.sources import files
 
 # Standard CSV that keeps every character. Spark's defaults trim cells and escape with backslashes.
 CSV_OPTIONS = {
@@ -18,19 +19,26 @@ CSV_OPTIONS = {
 }
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier export, but refuses a path that holds anything else."""
+    if files.has_foreign_content(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that no export wrote")
+    return rows.write.mode("overwrite")
+
+
 def with_csv_headers(recipes: DataFrame) -> DataFrame:
     """Give cells and ratios the names that they have in CSV files."""
     return recipes.withColumnsRenamed(CELL_HEADERS | RATIO_HEADERS)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
     """Write a folder of headed CSV parts, which keep the order of a sorted frame."""
-    rows.write.csv(path, mode=mode, **CSV_OPTIONS)
+    (_replacing(rows, path) if replace else rows.write).csv(path, **CSV_OPTIONS)
 
 
-def write_recipes_csv(recipes: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_recipes_csv(recipes: DataFrame, path: str, replace: bool = True) -> None:
     """Write recipes under the original headers, without ids or positions."""
-    write_csv(with_csv_headers(recipes.drop("record_id", "row_position")), path, mode)
+    write_csv(with_csv_headers(recipes.drop("record_id", "row_position")), path, replace)
 
 
 def write_means_csv(means: DataFrame, path: str, key: str = "diet_type") -> None:
@@ -46,7 +54,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def write_json(documents: DataFrame, path: str) -> DataFrame:
     """Write one JSON document per row, with explicit nulls, and return what was written."""
-    documents.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _replacing(documents, path).json(path, ignoreNullFields=False)
     return documents.sparkSession.read.json(path, schema=documents.schema)
 
 
@@ -62,5 +70,5 @@ def json_list(rows: DataFrame) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return what was written."""
-    rows.write.parquet(path, mode="overwrite")
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -43,6 +43,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def has_foreign_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with more than Spark's part and marker files."""
+    return is_file(spark, path) or any(
+        not name.startswith(("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary"))
+        for name in child_names(spark, path)
+    )
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all."""
     folder = path.rpartition("/")[0]

@@ -23,3 +23,13 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns that it really has, for checking and profiling it."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def follow_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, with the declared schema of a table."""
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(inbox)

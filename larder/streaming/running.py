@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from larder.functions import draws
 from larder.workspace import scratch_path
 
+Started = StreamingQuery | Sequence[StreamingQuery]
+
 
 def _writer(stream: DataFrame, progress_dir: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -37,11 +39,13 @@ def append_to_table(
     return _writer(stream, progress_dir, interval).format("parquet").start(path)
 
 
-def replay(
-    rows: DataFrame,
-    start: Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]],
-    instalments: int = 2,
-) -> None:
+def await_all(started: Started) -> None:
+    """Wait for a job's query, or for each of its queries."""
+    for query in started if isinstance(started, Sequence) else [started]:
+        query.awaitTermination()
+
+
+def replay(rows: DataFrame, start: Callable[[DataFrame], Started], instalments: int = 2) -> None:
     """Backfill a streaming job with all the rows, in instalments drawn by their first column.
 
     The job ends after each instalment and is started anew for the next, as under a scheduler.
@@ -51,6 +55,4 @@ def replay(
     instalment = draws.integer(0, "instalment", rows.columns[0], 1, instalments)
     for number in range(1, instalments + 1):
         rows.where(instalment == number).write.parquet(inbox, mode="append")
-        started = start(spark.readStream.schema(rows.schema).parquet(inbox))
-        for query in started if isinstance(started, Sequence) else [started]:
-            query.awaitTermination()
+        await_all(start(spark.readStream.schema(rows.schema).parquet(inbox)))

@@ -137,3 +137,22 @@ def test_consolidate_and_query(larder, dataset, tmp_path, small_tables):
     consolidated = pd.read_parquet(tmp_path / "out" / "recipes")
     assert consolidated.source.str.endswith("recipes.csv").sum() == 8
     assert "is_highest_protein" in larder("query", "diet_documents", small_tables)
+
+
+def test_an_export_never_replaces_other_files(larder, dataset, tmp_path):
+    (tmp_path / "bar_chart").mkdir()
+    (tmp_path / "bar_chart" / "notes.txt").write_text("mine")
+    assert "no export wrote" in larder("trimmed-report", dataset, tmp_path, status=1)
+    assert (tmp_path / "bar_chart" / "notes.txt").read_text() == "mine"
+
+
+def test_following_an_inbox(larder, tmp_path, small_tables):
+    (tmp_path / "inbox").mkdir()
+    lines = pd.read_parquet(f"{small_tables}/csv_lines.parquet")
+    lines.to_parquet(tmp_path / "inbox" / "first.parquet")
+    follow = ("follow", "csv-ingest", tmp_path / "inbox", tmp_path / "out")
+    assert "--tables" in larder(*follow, status=1)
+    for _ in range(2):
+        larder(*follow, "--tables", small_tables)
+    written = sum(len(pd.read_parquet(tmp_path / "out" / n)) for n in ("recipes", "quarantine"))
+    assert written == (lines.line_text.str.strip(" \t") != "").sum()

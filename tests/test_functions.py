@@ -1,6 +1,7 @@
 """Column functions against plain Python."""
 
 import csv
+import math
 import random
 import statistics
 from datetime import date, datetime, timedelta, timezone
@@ -51,6 +52,19 @@ def test_decimals(spark):
     assert_cases(spark, numbers.parse_decimal, cases)
 
 
+def test_decimals_match_python_on_random_text(spark):
+    def strictly(cell):
+        try:
+            value = float(cell)
+        except ValueError:
+            return None
+        return value if math.isfinite(value) and "_" not in cell else None
+
+    rng = random.Random(0)
+    cells = ["".join(rng.choices("0011999..eE+- xpd_", k=rng.randint(1, 6))) for _ in range(20_000)]
+    assert evaluate(spark, numbers.parse_decimal, cells) == [strictly(cell) for cell in cells]
+
+
 def test_integers(spark):
     cases = {" +02\xa0": 2, "9" * 15: 10**15 - 1, **dict.fromkeys(["9" * 16, "", "2.0", "２", None])}
     assert_cases(spark, numbers.parse_integer, cases)

@@ -179,6 +179,12 @@ def test_points_closer_than_the_grid_still_get_their_own_clusters(spark, distinc
     assert_is_settled(clustered, min(distinct, 6))
 
 
+def test_shares_that_differ_only_by_rounding_errors_settle(spark):
+    rows = [("keto", "", "", 0.1 * size, 0.2 * size, 0.7 * size) for size in range(1, 200)]
+    clustered = macro_clusters(parse(recipe_rows(spark, *rows))).toPandas()
+    assert_is_settled(clustered, min(len(clustered.drop_duplicates(list(SHARES))), 6))
+
+
 def test_effects_match_least_squares(either_spark):
     rng = random.Random(10)
     pairs = zip(rng.choices("aaabc", k=200), rng.choices("aawxyz", k=200))

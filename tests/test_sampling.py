@@ -5,6 +5,7 @@ import pytest
 
 from larder.operators import charts, history, synthetic
 from larder.operators.parsing import parse
+from larder.plans.backfill import write_diet_history
 from larder.queries import distributions
 from larder.queries.common import parsed_recipes, trimmed_recipes
 from larder.queries.history import approx_distinct_recipes, backfill_diet_history
@@ -107,3 +108,9 @@ def test_generated_recipes_follow_their_distributions(spark):
         assert np.allclose(of_diet.mean(), target, rtol=0.04)
         assert np.allclose(of_diet.std(), target / 2, rtol=0.08)
         assert np.abs(of_diet.corr() - np.eye(3)).max().max() < 0.07
+
+
+def test_a_backfill_can_be_rerun(spark, odd_tables, tmp_path):
+    tables = [read_table(spark, odd_tables, name) for name in ("uploads", "upload_rows")]
+    first, second = (write_diet_history(*tables, str(tmp_path)).collect() for _ in range(2))
+    assert first and sorted(first) == sorted(second)
