@@ -215,7 +215,7 @@ _ARGUMENTS = {
     "--diet-type": {"help": "only this diet"},
     "--page": {"help": "default: 1"},
     "--page-size": {"help": f"1 to {search.MAX_PAGE_SIZE}; default: {search.DEFAULT_PAGE_SIZE}"},
-    "--selection": {"default": dashboard.ALL_DIETS, "help": "a diet; default: %(default)s"},
+    "--selection": {"default": dashboard.SHOW_ALL, "help": "a diet; default: %(default)s"},
     "--seed": {"type": int, "default": synthetic.DEFAULT_SEED, "help": "default: %(default)s"},
     "--rows-per-diet": {"type": int, "default": synthetic.MIN_ROWS_PER_DIET},
 }

@@ -28,6 +28,8 @@ _EVERY_ROW = ""
 _COMMON_SHARE = 0.05
 # Any other label needs this share of a token's rows, so that a token lists few labels at any size.
 _NOTABLE_SHARE = 0.02
+# A pair on less than this share of all examples is not worth a weight.
+_SMALLEST_SUPPORT = 1e-6
 _SIGNIFICANT_DEVIATIONS = 2.5
 _PSEUDO_COUNT = 0.5
 
@@ -55,7 +57,7 @@ class TokenClassifier:
 
         labels = Summary.fetch(counts.frame.where(is_label_count).drop("token"))
         labels = labels.with_totals([], examples=F.sum(count)).transform(
-            lambda frame: frame.select("candidate", (count / F.col("examples")).alias("prior"))
+            lambda frame: frame.withColumn("prior", count / F.col("examples")).drop("count")
         )
         is_common = prior >= _COMMON_SHARE
         # Of the other labels, only the commonest can win a row without evidence in its favour.
@@ -66,6 +68,7 @@ class TokenClassifier:
         surprise = 2 * (F.sqrt(count) - F.sqrt(expected))
         is_listed = (
             F.when(is_label_count, is_common | F.col("candidate").eqNullSafe(F.col("runner_up")))
+            .when(count < _SMALLEST_SUPPORT * F.col("examples"), False)
             .when(is_common, F.abs(surprise) >= _SIGNIFICANT_DEVIATIONS)
             .otherwise((surprise >= _SIGNIFICANT_DEVIATIONS) & (count >= _NOTABLE_SHARE * uses))
         )
@@ -98,9 +101,9 @@ class TokenClassifier:
         evidence = self.evidence
 
         @F.arrow_udf(VERDICT)
-        def judge(token_lists: pa.Array, stated_labels: pa.Array) -> pa.Array:
-            return evidence.judge(token_lists, stated_labels)
+        def classify(token_lists: pa.Array, stated_labels: pa.Array) -> pa.Array:
+            return evidence.classify(token_lists, stated_labels)
 
         no_verdict = F.lit(None).cast(f"struct<{VERDICT}>")
-        verdict = judge(_all_tokens(), "label") if evidence else no_verdict
+        verdict = classify(_all_tokens(), "label") if evidence else no_verdict
         return rows.withColumn("_verdict", verdict).select(*rows.columns, "_verdict.*")

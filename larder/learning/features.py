@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.text import words
+from larder.functions.text import or_empty, words
 
 TEST_ONE_IN = 5
 
@@ -16,14 +16,14 @@ def is_held_out() -> Column:
 
 
 def tokens(*traits: Column) -> Column:
-    """The words of the name, whatever their case, and those of the traits that are not null."""
+    """The words of the name, whatever their case, and the given traits."""
     name_words = words(F.lower("recipe_name"))
-    return F.concat(name_words, F.array_compact(F.array(*traits))) if traits else name_words
+    return F.concat(name_words, F.array(*traits)) if traits else name_words
 
 
 def label_trait(column: str) -> Column:
     """A diet or cuisine as a token. The colon keeps it apart from any word."""
-    return F.concat(F.lit(f"{column}:"), column)
+    return F.concat(F.lit(f"{column}:"), or_empty(column))
 
 
 def balance_trait() -> Column:
@@ -34,4 +34,4 @@ def balance_trait() -> Column:
         return F.concat(F.lit(f"{macro}/{other}:"), F.floor(ratio * _BANDS_PER_DOUBLING))
 
     carbs = F.coalesce(band("carbs_g", "fat_g"), band("carbs_g", "protein_g"))
-    return F.nullif(F.concat_ws(" ", band("protein_g", "fat_g"), carbs), F.lit(""))
+    return F.concat_ws(" ", F.lit("balance:"), band("protein_g", "fat_g"), carbs)

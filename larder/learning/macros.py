@@ -23,6 +23,7 @@ from larder.workspace import stash
 # The number of coefficients for words and labels, and the rows that it takes to earn one.
 VOCABULARY_SIZE = 512
 _MIN_USES = 5
+_MIN_SHARE = 1e-5
 
 # The ridge penalty, as the number of rows' worth of belief that a coefficient is 0.
 _PRIOR_ROWS = 3.0
@@ -46,7 +47,7 @@ def with_estimates(
     described = stash(parsed.withColumn("_tokens", tokens(*map(label_trait, labels))))
     training = described.where(is_training)
     sizes = training.agg(*map(F.count, MACROS)).first()
-    estimated = _token_encoder(training).transform(described)
+    estimated = _token_encoder(training, max(sizes)).transform(described)
     examples = estimated.where(is_training)
     fits = (partial(_fit, examples, macro, size) for macro, size in zip(MACROS, sizes))
     for macro, model in zip(MACROS, run_together(parsed.sparkSession, *fits)):
@@ -60,9 +61,10 @@ def with_estimates(
     return stash(estimated.drop("_tokens", "_encoded"))
 
 
-def _token_encoder(training: DataFrame) -> CountVectorizerModel:
+def _token_encoder(training: DataFrame, size: int) -> CountVectorizerModel:
     uses = training.select(F.explode("_tokens").alias("token")).groupBy("token").count()
-    frequent = uses.where(F.col("count") >= _MIN_USES).orderBy(F.desc("count"), "token")
+    fewest = max(_MIN_USES, _MIN_SHARE * size)
+    frequent = uses.where(F.col("count") >= fewest).orderBy(F.desc("count"), "token")
     vocabulary = [row.token for row in frequent.take(VOCABULARY_SIZE)] or [""]
     return CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_encoded", binary=True)
 

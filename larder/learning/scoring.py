@@ -40,7 +40,7 @@ class Evidence:
             table["weight"].to_numpy(),
         )
 
-    def judge(self, token_lists: pa.Array, stated_labels: pa.Array) -> pa.StructArray:
+    def classify(self, token_lists: pa.Array, stated_labels: pa.Array) -> pa.StructArray:
         """The ``VERDICT`` on each row. Every row must have at least one known token."""
         row, label, score = self._scores(token_lists)
         rows = np.flatnonzero(np.diff(row, prepend=-1))

@@ -28,7 +28,7 @@ _SMALLEST_DEVIATION = 0.05
 def suspect_recipes(rows: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The implausible recipes, worst first, each with its ``reason`` and what was expected.
 
-    A macro is judged by its distance from the value that the name, the cuisine and the other
+    A macro is scored by its distance from the value that the name, the cuisine and the other
     macros predict; a diet by how much the name, the cuisine and the macros speak against it.
     """
     estimated = with_estimates(parse(rows), is_training=F.lit(True), labels=["cuisine_type"])
@@ -50,10 +50,10 @@ def suspect_recipes(rows: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     diet_score = MIN_SCORE * F.sqrt(doubt)
     findings.append(_finding(diet_score, F.lit("diet_mismatch"), expected_diet=F.col("predicted")))
 
-    judged = diets.predict(described).select(
+    scored = diets.predict(described).select(
         "record_id", *LABELS, "recipe_name", *MACROS, F.greatest(*findings).alias("worst")
     )
-    suspects = keep_where(judged, F.col("worst.score") >= min_score).select("*", "worst.*")
+    suspects = keep_where(scored, F.col("worst.score") >= min_score).select("*", "worst.*")
     ranking = Ordered.of(Summary.store(suspects.drop("worst")), F.desc("score"), "record_id")
     return ranking.with_place().frame.select("place", *ranking.frame.columns)
 

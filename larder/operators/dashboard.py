@@ -11,7 +11,7 @@ from larder.operators.summary import Summary
 from larder.schema import MACROS, nutrient
 
 # The filter setting that shows every diet, the longest bar in pixels, and the explorer's page size.
-ALL_DIETS = "all"
+SHOW_ALL = "all"
 BAR_WIDTH = 70
 LISTING_PAGE_SIZE = 15
 
@@ -26,9 +26,9 @@ def overview(diets: DataFrame) -> DataFrame:
     )
 
 
-def select_diets(diets: DataFrame, selection: str = ALL_DIETS) -> DataFrame:
+def select_diets(diets: DataFrame, selection: str = SHOW_ALL) -> DataFrame:
     """The documents that one setting of the diet filter shows."""
-    return diets if selection == ALL_DIETS else diets.where(F.col("diet_type") == selection)
+    return diets if selection == SHOW_ALL else diets.where(F.col("diet_type") == selection)
 
 
 def with_bar_widths(shown: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -45,7 +45,7 @@ def with_bar_widths(shown: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def diet_table(diets: DataFrame) -> DataFrame:
     """The diet table with its bars, for every ``selection`` that the filter offers."""
-    selections = F.array_distinct(F.array(F.lit(ALL_DIETS), "diet_type"))
+    selections = F.array_distinct(F.array(F.lit(SHOW_ALL), "diet_type"))
     shown = diets.select(F.explode(selections).alias("selection"), "*")
     return with_bar_widths(shown, by=("selection",))
 

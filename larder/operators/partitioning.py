@@ -1,13 +1,12 @@
 """Spreading rows evenly over tasks, also when one key holds a large share of them."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.sources import files
-from larder.workspace import local_frame
+from larder.workspace import checkpoint
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -44,18 +43,14 @@ def salted_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key; both can be large.
 
-    With P shuffle partitions, only the P most frequent keys can overfill one. Each of them is
-    split in proportion to its count, and only its lookup rows are copied. The salt is the input
-    partition of a row, which is the same when a task is retried. ``how`` is ``inner`` or a left
-    join.
+    Each key that would overfill a shuffle partition is split in proportion to its count, and only
+    its lookup rows are copied. The salt is the input partition of a row, which is the same when a
+    task is retried. ``how`` is ``inner`` or a left join.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    frequent = rows.groupBy(key_hash).count().orderBy(F.desc("count")).take(partitions)
-    fair_share = sum(key["count"] for key in frequent) / partitions
-    hot_keys = [(hashed, math.ceil(count / fair_share)) for hashed, count in frequent]
-    splits = F.broadcast(local_frame(spark, hot_keys, "_key_hash bigint, _ways int"))
+    # Equal keys of different types hash differently.
+    typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    key_hash = F.xxhash64(*typed_keys).alias("_key_hash")
+    splits = F.broadcast(_hot_keys(rows.select(key_hash)))
     ways = F.coalesce("_ways", F.lit(1))
 
     left = rows.select("*", key_hash).join(splits, "_key_hash", "left")
@@ -63,3 +58,16 @@ def salted_join(
     right = lookup.select("*", key_hash).join(splits, "_key_hash", "left")
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return left.join(right.drop(*splits.columns).hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The keys with more than a partition's share of the rows, and the ``_ways`` to split each.
+
+    There are fewer of them than shuffle partitions, whatever the data.
+    """
+    seen = Observation()
+    counts = keys.groupBy(keys.columns).count().observe(seen, F.sum("count").alias("rows"))
+    repeated = checkpoint(counts.where("count > 1"))
+    fair_share = (seen.get.get("rows") or 1) / shuffle_partitions(keys.sparkSession)
+    ways = F.ceil(F.col("count") / fair_share).cast("int").alias("_ways")
+    return repeated.select(*keys.columns, ways).where("_ways > 1")

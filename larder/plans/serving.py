@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from larder.operators.dashboard import ALL_DIETS, select_diets
+from larder.operators.dashboard import SHOW_ALL, select_diets
 from larder.operators.search import Search, find_recipe, search_envelope
 from larder.schema import RECIPE_DOCUMENT
 from larder.sources.exports import json_list, json_rows
@@ -27,6 +27,6 @@ def recipe_json(recipes: DataFrame, recipe_id: str) -> str:
     return found[0]
 
 
-def diets_json(diets: DataFrame, selection: str = ALL_DIETS) -> str:
+def diets_json(diets: DataFrame, selection: str = SHOW_ALL) -> str:
     """The list of the diet documents that a setting of the diet filter shows."""
     return json_list(select_diets(diets, selection).orderBy("id"))

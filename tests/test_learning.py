@@ -146,8 +146,8 @@ def test_most_errors_planted_among_real_recipes_are_found(spark, medium_tables):
             "error": F.when(slipped.isNotNull(), "slip").when(relabelled.isNotNull(), "label"),
         }
     )
-    judged = rows.join(suspect_recipes(rows).select("record_id", "score"), "record_id", "left")
-    flagged = dict(judged.groupBy("error").agg(F.count("score") / F.count("*")).collect())
+    scored = rows.join(suspect_recipes(rows).select("record_id", "score"), "record_id", "left")
+    flagged = dict(scored.groupBy("error").agg(F.count("score") / F.count("*")).collect())
     assert flagged["slip"] > 0.9 and flagged["label"] > 0.6 and flagged[None] < 0.05
 
 

@@ -61,7 +61,7 @@ def test_slices_stay_even_when_one_value_leads_the_order(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 90)
-    rows = spark.range(0, 900, 1, 6).withColumn("key", key)
+    rows = spark.range(0, 900, 1, 6).withColumn("key", key.cast("int"))
     lookup = spark.range(120).select((F.col("id") % 60).alias("key"), F.col("id").alias("value"))
     assert_same_rows(
         salted_join(rows, lookup, ["key"], how).collect(), rows.join(lookup, "key", how).collect()
