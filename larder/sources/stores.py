@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 REVISION = {"landed_at": "timestamp_ntz", "upload_id": "bigint"}
 
 _PARTITION = "diet"
+_IS_NEW = "_is_new"
 
 
 def diet_folder(diet_type: Column | str) -> Column:
@@ -55,27 +56,16 @@ class DocumentStore:
         return documents.select(*self.fields)
 
     def upsert(self, documents: DataFrame) -> int:
-        """Insert or replace documents with unique keys, keep all others, and return their number.
+        """Insert or replace documents by key, keep all others, and return the number written."""
+        return self._merge(documents, [F.desc(_IS_NEW)])
 
-        Of the new documents only the keys are shuffled.
-        """
-        written = Observation()
-        survivors = self.table.read().join(documents.hint("merge"), [*DOCUMENT_KEY], "left_anti")
-        counted = documents.observe(written, F.count("*").alias("documents"))
-        self._replace(survivors.unionByName(counted, allowMissingColumns=True))
-        count = written.get.get("documents", 0)
-        log.info("Wrote %d documents to %s", count, self.table.path)
-        return count
-
-    def upsert_newer(self, documents: DataFrame) -> None:
-        """Merge documents of any uploads, which carry the ``REVISION`` columns.
+    def upsert_newer(self, documents: DataFrame) -> int:
+        """The same for documents of any uploads, which carry the ``REVISION`` columns.
 
         Each key ends up as of the latest upload that has it, so the outcome does not depend on
         the order of calls or on repeating one. A document without a revision loses to any upload.
         """
-        versions = self.table.read().unionByName(documents, allowMissingColumns=True)
-        newest_first = [F.desc_nulls_last(name) for name in REVISION]
-        self._replace(top_per_group(versions, DOCUMENT_KEY, newest_first, 1))
+        return self._merge(documents, [F.desc_nulls_last(name) for name in (*REVISION, _IS_NEW)])
 
     def purge_stale(self) -> str | None:
         """Delete the documents that the latest refresh did not write, and return its time."""
@@ -85,8 +75,21 @@ class DocumentStore:
             self.table.replace(stored.where(F.col("generated_at") == latest))
         return latest
 
-    def _replace(self, documents: DataFrame) -> None:
-        self.table.replace(documents.withColumn(_PARTITION, diet_folder("diet_type")))
+    def _merge(self, documents: DataFrame, precedence: list[Column]) -> int:
+        """Keep each key's first document by ``precedence``, with a single shuffle.
+
+        That shuffle is by ranges of the key. A large diet is thus spread over many tasks, each task
+        writes about one file instead of one per diet, and a lookup by id can skip most row groups.
+        """
+        incoming = documents.withColumns({_PARTITION: diet_folder("diet_type"), _IS_NEW: F.lit(1)})
+        versions = self.table.read().unionByName(incoming, allowMissingColumns=True)
+        key = [_PARTITION, *DOCUMENT_KEY]
+        merged = top_per_group(versions.repartitionByRange(*key), key, precedence, 1)
+        written = Observation()
+        self.table.replace(merged.observe(written, F.count(_IS_NEW).alias("documents")))
+        count = written.get.get("documents", 0)
+        log.info("Wrote %d documents to %s", count, self.table.path)
+        return count
 
 
 class Stores:
