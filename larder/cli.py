@@ -20,7 +20,7 @@ from larder.schema import DATASET_CONTAINER, DATASET_FILE
 from larder.session import build_session
 from larder.sources import exports
 from larder.sources.csv_archive import archive_from_landing, archive_from_paths, archive_from_tables
-from larder.sources.csv_dataset import scan_recipes, with_file_positions
+from larder.sources.csv_dataset import CsvDataset
 from larder.sources.landing import LandingZone, source_address
 from larder.sources.stores import Stores
 from larder.sources.tables import follow_table, read_table
@@ -51,7 +51,7 @@ def _show(title: str, rows: DataFrame) -> None:
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Fill gaps with means, summarize every diet, and export the enriched recipes."""
-    report = reports.run_analysis(spark, args.input, args.output, args.id_column, args.multiline)
+    report = reports.run_analysis(spark, args.input, args.output, args.id_column)
     _show("Size and gaps", report.profile)
     _show("Diets", report.diets)
     _show("Most protein-rich recipes", report.top_protein)
@@ -60,9 +60,7 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
 
 def _trimmed_report(spark: SparkSession, args: Namespace) -> None:
     """Drop incomplete recipes and outliers, then rank diets and cuisines."""
-    report = reports.run_trimmed_report(
-        spark, args.input, args.output, args.id_column, args.multiline
-    )
+    report = reports.run_trimmed_report(spark, args.input, args.output, args.id_column)
     _show("Cleaning stages", report.audit)
     _show("Diets and cuisines", report.sections.orderBy("section", "place"))
 
@@ -82,11 +80,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         raise ValueError("--run and --dry-run need --stores")
     zone, location = LandingZone(spark, args.landing), (args.container, args.file)
     if args.upload:
-        rows = with_file_positions(scan_recipes(spark, args.upload, multiline=args.multiline))
+        rows = CsvDataset(spark, args.upload).load()
         notice = zone.publish(rows, *location, args.run_time, order_by="row_position")
         log.info("Landed %s as upload %d of %s", args.upload, notice.upload_id, notice.source)
     if args.dry_run:
-        rows = with_file_positions(scan_recipes(spark, zone.locate(*location)))
+        rows = CsvDataset(spark, zone.locate(*location)).load()
         stored = Stores(spark, args.stores).recipes.read()
         _show("A refresh would do this", store_checks.refresh_preview(rows, stored))
     if args.run:
@@ -194,11 +192,6 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of Parquet tables"},
     "--output": {"help": "write the result as Parquet to this new path instead of showing it"},
     "--id-column": {"help": "header of a column of unique integer ids, instead of positions"},
-    "--splittable": {
-        "dest": "multiline",
-        "action": "store_false",
-        "help": "no cell holds a line break, so one large file can be read in parallel",
-    },
     "--landing": {"required": True, "help": "root folder of the landing zone"},
     "--from-landing": {"dest": "landing", "help": "root folder of the landing zone"},
     "--container": {"default": DATASET_CONTAINER, "help": "default: %(default)s"},
@@ -222,13 +215,10 @@ _ARGUMENTS = {
 
 _LANDED = "--landing --container --file"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "analyze": (_analyze, "input output --id-column --splittable"),
-    "trimmed-report": (_trimmed_report, "input output --id-column --splittable"),
+    "analyze": (_analyze, "input output --id-column"),
+    "trimmed-report": (_trimmed_report, "input output --id-column"),
     "raw-report": (_raw_report, f"output {_LANDED} --run-time"),
-    "refresh": (
-        _refresh,
-        f"{_LANDED} --stores --upload --run --dry-run --diets-only --run-time --splittable",
-    ),
+    "refresh": (_refresh, f"{_LANDED} --stores --upload --run --dry-run --diets-only --run-time"),
     "watch": (_watch, f"stores {_LANDED} --interval"),
     "follow": (_follow, "job input output --tables --interval"),
     "search": (_search, "stores --q --diet-type --page --page-size"),

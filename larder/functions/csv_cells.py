@@ -28,6 +28,11 @@ def split_cells(line: Column | str) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column | str) -> Column:
+    """Whether the line's last cell opens a quote that it does not close."""
+    return as_column(line).rlike(rf'\A(?:(?:{_CELL}),)*+"(?:[^"]++|"")*+\z')
+
+
 def unquote(cell: Column) -> Column:
     """The text of one cell of ``split_cells``."""
     inside = cell.substr(F.lit(2), F.length(cell) - 2)

@@ -13,6 +13,7 @@ MISSING_TOKENS = (
 
 # Everything that ``str.strip`` removes; U+3000 is the last such character.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 def as_column(value: Column | str) -> Column:

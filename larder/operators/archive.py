@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.csv_cells import is_blank, split_cells, unquote
-from larder.functions.text import fold, label
+from larder.functions.text import BYTE_ORDER_MARK, fold, label
 from larder.operators import documents
 from larder.operators.imputation import diet_totals, fill_gaps, filled_means
 from larder.operators.ordering import with_positions
@@ -30,7 +30,7 @@ BLANK, UNUSABLE_FILE, MALFORMED, LOADED = "blank", "unusable_file", "malformed",
 
 def _with_header_columns(files: DataFrame) -> DataFrame:
     """Add ``found``, all header cells, and ``known``, the cell name of each or null."""
-    line = F.regexp_replace("header_line", "\\A\ufeff", "")
+    line = F.regexp_replace("header_line", f"^{BYTE_ORDER_MARK}", "")
     cells = F.coalesce(F.when(~is_blank(line), split_cells(line)), F.array().cast("array<string>"))
     spellings = F.create_map(*(F.lit(text) for pair in HEADER_SPELLINGS.items() for text in pair))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import or_unknown
 from larder.operators.aggregates import best_label, round_means, sum_or_zero
 from larder.operators.summary import Summary
-from larder.schema import AVG_MACROS, CELL_HEADERS, LABELS, MACROS
+from larder.schema import AVG_MACROS, CELL_HEADERS, MACROS
 
 
 def flag_leader(means: Summary, by: Sequence[str] = ()) -> Summary:
@@ -43,11 +43,6 @@ def diet_documents(
     )
 
 
-def document_cells(rows: DataFrame) -> DataFrame:
-    """Only the cells that documents are made of, as far as the dataset has them."""
-    return rows.select(*(c for c in (*LABELS, "recipe_name", *MACROS) if c in rows.columns))
-
-
 def recipe_id() -> Column:
     """A recipe's id: its diet and its position in the whole file, like ``keto-2``."""
     return F.concat_ws("-", "diet_type", "row_position")

@@ -41,11 +41,16 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*column_names(rows.columns))
 
 
-def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Return the rows, or raise an error that names the missing and the found columns."""
-    missing = [name for name in required if name not in rows.columns]
+def check_columns(found: Sequence[str], required: Sequence[str]) -> None:
+    """Raise an error that names the missing and the found columns, if any is missing."""
+    missing = [name for name in required if name not in found]
     if missing:
-        raise HeaderError(f"missing columns: {missing}; found: {rows.columns}")
+        raise HeaderError(f"missing columns: {missing}; found: {list(found)}")
+
+
+def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The rows, provided that they have the required columns."""
+    check_columns(rows.columns, required)
     return rows
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import quotient
+from larder.operators.parsing import keep_where
 from larder.operators.partitioning import spread
 from larder.operators.summary import Summary
 
@@ -65,7 +66,9 @@ def suggest(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     term_keys = Summary.store(_term_keys(terms.select("term")))
     pairs = term_keys.join_to(_word_keys(spread(vocabulary, "word")), ["key"])
+    # A pair can share many keys, and measuring long texts is costly.
     edits = F.levenshtein("term", "word", MAX_EDITS)
-    candidate = F.struct(edits.alias("edits"), -F.col("count"), F.col("word").alias("suggestion"))
-    best = pairs.where(edits >= 0).groupBy("term").agg(F.min(candidate).alias("best"))
+    close = keep_where(pairs.drop("key").distinct().withColumn("edits", edits), F.col("edits") >= 0)
+    candidate = F.struct("edits", -F.col("count"), F.col("word").alias("suggestion"))
+    best = close.groupBy("term").agg(F.min(candidate).alias("best"))
     return best.select("term", "best.suggestion", "best.edits")

@@ -11,7 +11,8 @@ from larder.functions.times import as_utc, iso_text, time_literal
 from larder.operators import documents
 from larder.operators.imputation import diet_totals, fill_gaps, filled_means
 from larder.operators.parsing import parse
-from larder.sources.csv_dataset import scan_recipes, with_file_positions
+from larder.schema import REPORT_CELLS
+from larder.sources.csv_dataset import CsvDataset
 from larder.sources.stores import DocumentStore, Stores
 from larder.workspace import temporary_stashes
 
@@ -45,7 +46,6 @@ def refresh_stores(
     run_time: datetime | None = None,
     source: str | None = None,
     diets_only: bool = False,
-    multiline: bool = True,
 ) -> Receipt:
     """Recompute the documents from a CSV dataset and upsert them, the diets first.
 
@@ -53,9 +53,9 @@ def refresh_stores(
     so running again completes a refresh that was stopped between its two writes.
     """
     run_time, source = as_utc(run_time), source or dataset_path
-    parsed = parse(scan_recipes(spark, dataset_path, multiline=multiline), group_unknown=True)
+    dataset = CsvDataset(spark, dataset_path)
     with temporary_stashes(spark):
-        summary = _write_documents(parsed, stores, run_time, source, diets_only)
+        summary = _write_documents(dataset, stores, run_time, source, diets_only)
 
     receipt = Receipt(
         documents_written=summary.diet_count,
@@ -71,13 +71,22 @@ def refresh_stores(
     return receipt
 
 
+def load_for_documents(dataset: CsvDataset) -> DataFrame:
+    """The dataset parsed and numbered, with just the cells that recipe documents are made of."""
+    unused = set(dataset.columns) - {"recipe_name", *REPORT_CELLS}
+    parsed = dataset.load(lambda cells: parse(cells.drop(*unused), group_unknown=True))
+    return documents.with_absent_cells(parsed)
+
+
 def _write_documents(
-    parsed: DataFrame, stores: Stores, run_time: datetime, source: str, diets_only: bool
+    dataset: CsvDataset, stores: Stores, run_time: datetime, source: str, diets_only: bool
 ) -> Row:
-    """Upsert the documents of a parsed CSV scan, and return the run's summary."""
+    """Upsert the dataset's documents, and return the run's summary."""
     provenance = iso_text(time_literal(run_time)), F.lit(source)
-    if not diets_only:
-        parsed = with_file_positions(documents.document_cells(parsed))
+    if diets_only:
+        parsed = parse(dataset.scan(), group_unknown=True)
+    else:
+        parsed = load_for_documents(dataset)
     means = filled_means(diet_totals(parsed))
     published = documents.published_means(means).frame
     summary = documents.run_summary(published).withColumn("generated_at", provenance[0]).first()

@@ -2,6 +2,7 @@
 
 import functools
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from larder.operators.profiling import dataset_profile
 from larder.operators.summary import Summary
 from larder.schema import AVG_MACROS, LABELS, MACROS, REPORT_CELLS, nutrient
 from larder.sources import exports
-from larder.sources.csv_dataset import scan_recipes, with_file_positions
+from larder.sources.csv_dataset import CsvDataset
 from larder.sources.landing import LandingZone
 from larder.workspace import local_frame, stash
 
@@ -43,11 +44,11 @@ class TrimmedReport(NamedTuple):
     sections: DataFrame
 
 
-def _identified(parsed: DataFrame) -> DataFrame:
-    """Stash parsed records for several passes, with their position as id unless they have one."""
-    if "record_id" in parsed.columns:
-        return stash(parsed)
-    return with_file_positions(parsed).withColumnRenamed("row_position", "record_id")
+def _identified(dataset: CsvDataset, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stash prepared records for several passes, with their position as id unless they have one."""
+    if "record_id" in dataset.columns:
+        return stash(prepare(dataset.scan()))
+    return dataset.load(prepare).withColumnRenamed("row_position", "record_id")
 
 
 def _report(few_rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -60,15 +61,11 @@ def _report(few_rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def run_analysis(
-    spark: SparkSession,
-    input_path: str,
-    output_dir: str,
-    id_column: str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, input_path: str, output_dir: str, id_column: str | None = None
 ) -> Analysis:
     """Impute a CSV dataset, summarize its diets, and export recipes, means and chart data."""
-    cells = scan_recipes(spark, input_path, REPORT_CELLS, id_column, multiline)
-    parsed = _identified(parse(cells, group_unknown=True))
+    dataset = CsvDataset(spark, input_path, REPORT_CELLS, id_column)
+    parsed = _identified(dataset, lambda cells: parse(cells, group_unknown=True))
     pairs = insights.pair_totals(parsed).frame
     means = filled_means(pairs.groupBy("diet_type").agg(*merged_totals()))
     named = enriched = insights.with_ratios(fill_gaps(parsed, means))
@@ -78,7 +75,7 @@ def run_analysis(
 
     # Unlike the stored documents, this report picks its leader before rounding.
     diets = round_means(flag_leader(means).frame)
-    profile = dataset_profile(means.frame, len(cells.drop("record_id").columns))
+    profile = dataset_profile(means.frame, len(set(dataset.columns) - {"record_id"}))
     preview = insights.ratio_preview(named).drop("record_id")
     profile, preview, *_ = run_together(
         spark,
@@ -103,16 +100,12 @@ def run_analysis(
 
 
 def run_trimmed_report(
-    spark: SparkSession,
-    input_path: str,
-    output_dir: str,
-    id_column: str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, input_path: str, output_dir: str, id_column: str | None = None
 ) -> TrimmedReport:
     """Clean a CSV dataset strictly, rank its diets and cuisines, and export the chart data."""
-    cells = scan_recipes(spark, input_path, REPORT_CELLS, id_column, multiline)
-    needed = [name for name in ("record_id", *LABELS, *MACROS) if name in cells.columns]
-    parsed = _identified(parse(cells).select(*needed))
+    dataset = CsvDataset(spark, input_path, REPORT_CELLS, id_column)
+    unused = set(dataset.columns) - {"record_id", *REPORT_CELLS}
+    parsed = _identified(dataset, lambda cells: parse(cells.drop(*unused)))
     limits = trimming.trim_limits(parsed)
     trimmed = trimming.within(parsed, limits)
     pairs = insights.pair_totals(trimmed).frame
@@ -164,7 +157,7 @@ def run_raw_report(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Save a landed dataset's uncleaned diet means as one JSON document, and return it as saved."""
-    parsed = parse(scan_recipes(zone.spark, zone.locate(container, blob_name)))
+    parsed = parse(CsvDataset(zone.spark, zone.locate(container, blob_name)).scan())
     generated_at = as_utc(run_time).isoformat(sep=" ", timespec="seconds")
     envelope = results_envelope(parsed, container, blob_name, generated_at)
     return exports.write_json(envelope, f"{output_dir}/results")

@@ -17,7 +17,7 @@ from larder.queries.common import (
 )
 from larder.schema import DATASET_CONTAINER, DATASET_FILE, REPORT_CELLS
 from larder.sources import exports
-from larder.sources.csv_dataset import scan_recipes
+from larder.sources.csv_dataset import CsvDataset
 from larder.sources.landing import LandingZone, collect_notices
 from larder.sources.tables import read_table, read_table_as_stored
 from larder.workspace import scratch_path
@@ -27,8 +27,8 @@ _PRESENT_CELLS = ", ".join(f"{sql.present(cell)} AS {cell}" for cell in sql.CELL
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset read from CSV, its headers matched to cell names and its missing cells null."""
-    cells = scan_recipes(spark, dataset_as_csv(spark, data_dir), id_column="record_id")
-    return parsing.blank_missing(cells)
+    dataset = CsvDataset(spark, dataset_as_csv(spark, data_dir), id_column="record_id")
+    return parsing.blank_missing(dataset.scan())
 
 
 NORMALIZE_HEADERS_SQL = f"SELECT record_id, {_PRESENT_CELLS} FROM recipe_rows"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from larder.functions.text import blob_address
 from larder.operators.summary import Summary
 from larder.sources import files
-from larder.sources.csv_dataset import with_file_positions
 from larder.sources.landing import LandingZone, source_address
 from larder.sources.tables import read_table
+from larder.sources.text_files import with_file_positions
 from larder.workspace import local_frame
 
 

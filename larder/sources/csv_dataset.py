@@ -1,30 +1,131 @@
-"""Reading one recipe dataset: a headed CSV file, or a folder of parts that share a header."""
+"""Reading one recipe dataset: a headed CSV file, or a folder of parts that share a header.
+
+Headers are matched loosely and unknown columns pass through. Blank lines are skipped and short
+records padded with nulls; a record with too many cells fails the job.
+
+Cells may hold line breaks, which Spark's reader allows only by giving each file to one task. That
+suits parts of ordinary size. A larger file is read as lines by many tasks, and the records that
+span several lines are then put together again.
+"""
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from larder.functions.csv_cells import is_blank, split_cells
-from larder.functions.text import quoted
-from larder.operators.ordering import Ordered
-from larder.operators.parsing import HeaderError, column_names, require_columns
+from larder.functions.csv_cells import ends_inside_quotes, is_blank, split_cells, unquote
+from larder.functions.text import BYTE_ORDER_MARK, quoted
+from larder.operators.line_breaks import join_broken_records
+from larder.operators.ordering import with_positions
+from larder.operators.parsing import HeaderError, check_columns, column_names
 from larder.operators.summary import Summary
 from larder.schema import DOCUMENT_CELLS
+from larder.sources.text_files import with_file_positions
 from larder.workspace import stash
 
+LARGEST_FILE_SETTING = "spark.larder.largestUnsplitFileBytes"
+DEFAULT_LARGEST_FILE = 512 * 1024 * 1024
+
 _IRREGULAR = "_irregular_line"
 _OWN_COLUMNS = {"record_id", "row_position", "upload_id", _IRREGULAR}
-
-# ``monotonically_increasing_id`` counts in its low bits and holds the task's number above them.
-_COUNTER_BITS = 33
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The cells of the dataset's first line."""
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _IRREGULAR}
+
+
+class CsvDataset:
+    """A dataset whose header has been checked. Its ``id_column`` is read as ``record_id``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        required: Sequence[str] = DOCUMENT_CELLS,
+        id_column: str | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self._headers = _read_header(spark, path)
+        self.columns = column_names(self._headers, reserved=_OWN_COLUMNS)
+        if id_column is not None:
+            check_columns(self._headers, [id_column])
+            self.columns[self._headers.index(id_column)] = "record_id"
+        check_columns(self.columns, required)
+
+    def scan(self) -> DataFrame:
+        """The records as unchanged text cells, for a job that reads them once."""
+        scanned = self._scan_directly()
+        return self._scan_lines().drop("_line") if scanned is None else scanned
+
+    def load(self, prepare: Callable[[DataFrame], DataFrame] = lambda cells: cells) -> DataFrame:
+        """The records with their 0-based ``row_position``, stashed for any number of passes.
+
+        ``prepare`` is applied first. It may parse and drop cells, but must keep all rows and pass
+        on any other columns.
+        """
+        scanned = self._scan_directly()
+        if scanned is not None:
+            return with_file_positions(prepare(scanned))
+        return with_positions(stash(prepare(self._scan_lines())), "_line").drop("_line")
+
+    def _scan_directly(self) -> DataFrame | None:
+        """Spark's own scan, unless that would have to give a large file to one task."""
+        sizes = self.spark.read.format("binaryFile").load(self.path)
+        limit = int(self.spark.conf.get(LARGEST_FILE_SETTING, str(DEFAULT_LARGEST_FILE)))
+        needs_splitting = sizes.agg(F.max("length")).first()[0] > limit
+        open_lines = self.spark.read.text(self.path).where(ends_inside_quotes("value"))
+        if needs_splitting and not open_lines.isEmpty():
+            return None
+
+        # Spark checks every part's header against the schema, but only if its names are unique.
+        is_checkable = len({header.lower() for header in self._headers} - {""}) == len(self.columns)
+        records = self.spark.read.csv(
+            self.path,
+            schema=_text_schema(self._headers if is_checkable else self.columns),
+            header=True,
+            enforceSchema=not is_checkable,
+            multiLine=not needs_splitting,
+            **_DIALECT,
+        )
+        return self._regular(records.toDF(*self.columns, _IRREGULAR))
+
+    def _scan_lines(self) -> DataFrame:
+        """The records, read line by line in parallel, with ``_line`` rising in file order."""
+        lines = with_file_positions(self.spark.read.text(self.path, lineSep="\n"), "file")
+        lines = lines.withColumnsRenamed({"value": "text", "row_position": "number"})
+        text = F.regexp_replace("text", r"\r\z", "")
+        first_lines = lines.where(~is_blank(text)).groupBy("file").agg(F.min("number"))
+        first_lines = Summary.fetch(first_lines.toDF("header_of", "number")).join_side
+
+        headers = lines.join(first_lines, "number")
+        is_expected = F.transform(split_cells(text), unquote).eqNullSafe(F.lit(self._headers))
+        if other := headers.where(~is_expected).first():
+            raise HeaderError(f"{other.file} has another header: {other.text}")
+
+        records = join_broken_records(lines.join(first_lines, "number", "left_anti"))
+        layout = _text_schema([f"cell_{index}" for index in range(len(self.columns))])
+        cells = F.inline(F.array(F.from_csv(text, layout.simpleString(), _DIALECT)))
+        records = records.where(~is_blank(text)).select("number", cells)
+        return self._regular(records.toDF("_line", *self.columns, _IRREGULAR))
+
+    def _regular(self, records: DataFrame) -> DataFrame:
+        """Handle the lines whose cell count is not the header's; Spark would cut or pad all."""
+        # Spark refuses a scan that reads no column but the irregular line, hence the first cell.
+        line, first_cell, width = F.col(_IRREGULAR), quoted(self.columns[0]), len(self.columns)
+        too_long = F.raise_error(F.concat(F.lit(f"Expected at most {width} cells in: "), line))
+        is_record = (
+            F.when(line.isNull(), True)
+            .when(F.array_size(split_cells(line)) > width, too_long)
+            .otherwise(~(is_blank(line) & is_blank(F.coalesce(first_cell, line))))
+        )
+        records = records.where(is_record).drop(_IRREGULAR)
+        if "record_id" in self.columns:
+            records = records.withColumn("record_id", F.col("record_id").cast("bigint"))
+        return records
+
+
+def _read_header(spark: SparkSession, path: str) -> list[str]:
     try:
         line = spark.read.text(path).where(~is_blank("value")).first()
     except AnalysisException as error:
@@ -33,91 +134,8 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
         raise
     if line is None:
         raise HeaderError(f"The dataset at {path} has no header")
-    return next(csv.reader([line.value.removeprefix("\ufeff")]))
-
-
-def scan_recipes(
-    spark: SparkSession,
-    path: str,
-    required: Sequence[str] = DOCUMENT_CELLS,
-    id_column: str | None = None,
-    multiline: bool = True,
-) -> DataFrame:
-    """The dataset's records as unchanged text cells, with loosely matched headers.
-
-    Unknown columns pass through, and ``id_column`` becomes ``record_id``. Blank lines are skipped
-    and short records padded with nulls; a record with too many cells fails the job. Quoted line
-    breaks make each file one task, so pass ``multiline=False`` for huge files that have none.
-    """
-    headers = read_header(spark, path)
-    if id_column is not None and id_column not in headers:
-        raise HeaderError(f"missing columns: {[id_column]}; found: {headers}")
-    names = column_names(headers, reserved=_OWN_COLUMNS)
-    if id_column is not None:
-        names[headers.index(id_column)] = "record_id"
-
-    # Spark checks every part's header against the schema, which it can only do for unique names.
-    is_checkable = len({header.lower() for header in headers} - {""}) == len(headers)
-    fields = [*(headers if is_checkable else names), _IRREGULAR]
-    records = spark.read.csv(
-        path,
-        schema=StructType([StructField(field, StringType()) for field in fields]),
-        header=True,
-        enforceSchema=not is_checkable,
-        escape='"',
-        multiLine=multiline,
-        columnNameOfCorruptRecord=_IRREGULAR,
-    ).toDF(*names, _IRREGULAR)
-    records = require_columns(_without_irregular_lines(records, len(names)), required)
-    if id_column is not None:
-        records = records.withColumn("record_id", F.col("record_id").cast("bigint"))
-    return records
-
-
-def _without_irregular_lines(records: DataFrame, width: int) -> DataFrame:
-    """Handle the lines whose cell count differs from the header's; Spark would cut or pad all."""
-    # Spark refuses a scan that reads no column but the irregular line, hence the first cell.
-    line, first_cell = F.col(_IRREGULAR), quoted(records.columns[0])
-    too_long = F.raise_error(F.concat(F.lit(f"Expected at most {width} cells in: "), line))
-    is_record = (
-        F.when(line.isNull(), True)
-        .when(F.array_size(split_cells(line)) > width, too_long)
-        .otherwise(~(is_blank(line) & is_blank(F.coalesce(first_cell, line))))
-    )
-    return records.where(is_record).drop(_IRREGULAR)
-
-
-def with_file_positions(scanned: DataFrame, path_column: str | None = None) -> DataFrame:
-    """Add ``row_position``, 0-based in file order, to a projection of a CSV or text scan.
-
-    Text formats have no row index. The rows are stashed with a counter that is consecutive within
-    each file split; adding up the split sizes then numbers them without a shuffle. Later passes
-    read the stash instead of parsing the text again. ``path_column`` keeps each row's file.
-    """
-    metadata = scanned.metadataColumn("_metadata")
-    split = {"_path": metadata["file_path"], "_offset": metadata["file_block_start"]}
-    rows = stash(scanned.withColumns({**split, "_counter": F.monotonically_increasing_id()}))
-    sizes = rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.min("_counter").alias("_first"))
-    sizes = Summary.fetch(sizes)
-
-    # Spark pads part numbers to five digits only, so "part-100000" must not sort as text.
-    part = r"/part-(\d{1,18})[^/]*\z"
-    file_order = (
-        F.regexp_replace("_path", part, "/part-"),
-        F.regexp_extract("_path", part, 1).try_cast("bigint"),
-        *split,
-    )
-    ends = Ordered.of(sizes, *file_order).with_running_sums((), _end="_rows").frame
-
-    # Without the paths, the table of splits is small enough to broadcast for a million of them.
-    def split_key(counter: str) -> dict[str, Column]:
-        return {"_task": F.shiftright(counter, _COUNTER_BITS), "_split": F.xxhash64(*split)}
-
-    shifts = ends.withColumns(split_key("_first"))
-    shifts = shifts.selectExpr("_task", "_split", "_end - _rows - _first AS _shift")
-    shifts = sizes.with_frame(shifts) if sizes.can_broadcast else Summary.store(shifts)
-    rows = rows.withColumns(split_key("_counter")).join(shifts.join_side, ["_task", "_split"])
-    rows = rows.withColumn("row_position", F.col("_counter") + F.col("_shift"))
-    if path_column:
-        rows = rows.withColumn(path_column, F.col("_path"))
-    return rows.drop(*split, "_counter", *shifts.frame.columns)
+    return next(csv.reader([line.value.removeprefix(BYTE_ORDER_MARK)]))
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR)])

@@ -28,7 +28,7 @@ from larder.operators.ordering import top_per_group
 from larder.operators.parsing import blank_missing
 from larder.schema import CELLS, DATASET_CONTAINER, DATASET_FILE, NOTICE
 from larder.sources import files
-from larder.sources.csv_dataset import scan_recipes, with_file_positions
+from larder.sources.csv_dataset import CsvDataset
 from larder.sources.exports import CSV_OPTIONS, with_csv_headers
 from larder.workspace import local_frame
 
@@ -153,7 +153,7 @@ class LandingZone:
 
     def read(self, notice: Notice) -> DataFrame:
         """A snapshot's records as unchanged text cells, with ``row_position`` and ``upload_id``."""
-        records = with_file_positions(scan_recipes(self.spark, self.path_of(notice), required=()))
+        records = CsvDataset(self.spark, self.path_of(notice), required=()).load()
         return records.withColumn("upload_id", F.lit(notice.upload_id).cast("bigint"))
 
     def read_current(self) -> DataFrame:

@@ -24,9 +24,10 @@ from larder.operators.history import notices_about
 from larder.operators.imputation import diet_totals, fill_gaps, filled_means
 from larder.operators.ordering import with_positions
 from larder.operators.parsing import parse
+from larder.plans.refresh import load_for_documents
 from larder.schema import DATASET_CONTAINER, DATASET_FILE
 from larder.sources import files
-from larder.sources.csv_dataset import scan_recipes, with_file_positions
+from larder.sources.csv_dataset import CsvDataset
 from larder.sources.landing import LandingZone, Notice, collect_notices
 from larder.sources.stores import REVISION, Stores
 from larder.streaming.running import for_each_batch
@@ -48,8 +49,7 @@ def snapshots_in_zone(zone: LandingZone) -> SnapshotReader:
     """Read uploads from the CSV snapshots of a landing zone."""
 
     def read(notice: Notice) -> DataFrame:
-        cells = documents.document_cells(scan_recipes(zone.spark, zone.path_of(notice)))
-        records = documents.with_absent_cells(with_file_positions(parse(cells, group_unknown=True)))
+        records = load_for_documents(CsvDataset(zone.spark, zone.path_of(notice)))
         return records.withColumn("upload_id", F.lit(notice.upload_id).cast("bigint"))
 
     return lambda notices: functools.reduce(DataFrame.unionByName, map(read, notices))

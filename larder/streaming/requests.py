@@ -1,7 +1,7 @@
 """Traffic tables kept current from the logs of searches and lookups.
 
 A request can be logged twice and any number of days late, so no watermark is set and the ids seen
-stay in Spark's state, spread evenly by hash. For long logs, use the RocksDB state store.
+stay in Spark's state, spread evenly by hash. ``build_session`` keeps that state on disk.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,7 +10,7 @@ from larder.operators import documents, imputation, insights, parsing, trimming
 from larder.operators.repeated_trimming import trim_until_stable
 from larder.plans import curation
 from larder.schema import AVG_MACROS, CELLS, MACROS, REPORT_CELLS
-from larder.sources.csv_dataset import scan_recipes
+from larder.sources.csv_dataset import CsvDataset
 from larder.workspace import local_frame
 from tests.comparison import assert_same_rows
 from tests.tables import DIRTY_CSV, recipe_rows
@@ -19,7 +19,7 @@ from tests.tables import DIRTY_CSV, recipe_rows
 @pytest.fixture
 def dirty(spark, tmp_path):
     (tmp_path / "dirty.csv").write_text(DIRTY_CSV)
-    return scan_recipes(spark, str(tmp_path / "dirty.csv"))
+    return CsvDataset(spark, str(tmp_path / "dirty.csv")).scan()
 
 
 def of_macros(spark, macros):

@@ -52,7 +52,7 @@ def test_analysis(larder, dataset, tmp_path):
 def test_analysis_passes_unknown_columns_through(larder, tmp_path):
     header = "Serves 2.5`,Diet_type,Cuisine_type,Protein(g),Carbs(g),Fat(g),recipe_count"
     (tmp_path / "extra.csv").write_text(f"{header}\nyes,Keto,Thai,4,2,1,7\n")
-    larder("analyze", tmp_path / "extra.csv", tmp_path / "out", "--splittable")
+    larder("analyze", tmp_path / "extra.csv", tmp_path / "out")
     enriched = exported(tmp_path / "out" / "enriched_recipes")
     assert ",".join(enriched).startswith(header)
     assert enriched.iloc[0].tolist() == ["yes", "keto", "thai", 4, 2, 1, 7, 2, 2]

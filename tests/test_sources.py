@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import io
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -11,10 +13,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from larder.operators.parsing import HeaderError, parse
+from larder.operators.summary import SMALL_BYTES_SETTING
 from larder.plans import curation
 from larder.sources import exports
 from larder.sources.csv_archive import archive_from_landing, archive_from_paths
-from larder.sources.csv_dataset import scan_recipes, with_file_positions
+from larder.sources.csv_dataset import LARGEST_FILE_SETTING, CsvDataset
 from larder.sources.landing import LandingZone, Notice
 from tests.tables import DIRTY_CSV, HEADER, recipe_rows
 
@@ -31,10 +34,9 @@ def names(rows) -> list[str]:
     return [row.recipe_name for row in rows.orderBy("row_position").collect()]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_blank_lines_are_skipped_and_short_records_padded(spark, tmp_path, multiline):
+def test_blank_lines_are_skipped_and_short_records_padded(either_spark, tmp_path):
     text = f'\ufeff{HEADER},A.b`\r\n\r\n \t\r\nketo,"a ""b"", c\\"\r\n ,,,,,,NA\r\n'
-    rows = scan_recipes(spark, write(tmp_path / "a.csv", text), multiline=multiline)
+    rows = CsvDataset(either_spark, write(tmp_path / "a.csv", text)).scan()
     assert rows.count() == 2
     assert parse(rows).collect() == [("keto", 'a "b", c\\', *[None] * 5), ("", *[None] * 6)]
     assert rows.columns[-1] == "A.b`"
@@ -43,41 +45,84 @@ def test_blank_lines_are_skipped_and_short_records_padded(spark, tmp_path, multi
 def test_compressed_files_and_repeated_unknown_headers(spark, tmp_path):
     path = tmp_path / "a.csv.gz"
     path.write_bytes(gzip.compress(f"{HEADER},note,Note,\nketo,a,b,1,2,3,x,y,z\n".encode()))
-    assert tuple(scan_recipes(spark, str(path)).first())[-3:] == ("x", "y", "z")
+    assert tuple(CsvDataset(spark, str(path)).scan().first())[-3:] == ("x", "y", "z")
 
 
 def test_unreadable_datasets_stop_the_job(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
-        scan_recipes(spark, str(tmp_path / "absent.csv"))
+        CsvDataset(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(HeaderError, match="no header"):
-        scan_recipes(spark, write(tmp_path / "empty.csv", ""))
+        CsvDataset(spark, write(tmp_path / "empty.csv", ""))
     with pytest.raises(HeaderError, match=r"missing columns: \['fat_g'\]"):
-        scan_recipes(spark, write(tmp_path / "lean.csv", HEADER.removesuffix(",Fat(g)")))
+        CsvDataset(spark, write(tmp_path / "lean.csv", HEADER.removesuffix(",Fat(g)")))
     with pytest.raises(SPARK_FAILURE, match="at most 6 cells"):
-        scan_recipes(spark, write(tmp_path / "long.csv", f"{HEADER}\na,b,c,1,2,3,4\n")).count()
+        CsvDataset(spark, write(tmp_path / "long.csv", f"{HEADER}\na,b,c,1,2,3,4\n")).scan().count()
 
 
 def test_parts_with_other_headers_are_not_misread(spark, tmp_path):
     write(tmp_path / "a.csv", DIRTY_CSV)
     write(tmp_path / "b.csv", "Fat(g),Recipe_name,Cuisine_type,Protein(g),Carbs(g),Diet_type\n")
     with pytest.raises(SPARK_FAILURE):
-        scan_recipes(spark, str(tmp_path)).collect()
+        CsvDataset(spark, str(tmp_path)).scan().collect()
 
 
-def test_positions_follow_files_and_splits(spark, tmp_path):
+@pytest.fixture
+def splitting_spark(spark):
+    """A session that reads even these small files in many splits."""
     session = spark.newSession()
+    session.conf.set(LARGEST_FILE_SETTING, "0")
     session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session
+
+
+def test_positions_follow_files_and_splits(splitting_spark, tmp_path):
     spans = {"00002": range(1500), "99999": range(1500, 1510), "100000": range(1510, 4000)}
     for part, numbers in spans.items():
         lines = (f"keto,{number},thai,1,2,3" for number in numbers)
         write(tmp_path / f"part-{part}-x.csv", "\n".join([HEADER, *lines]))
-    rows = with_file_positions(scan_recipes(session, str(tmp_path), multiline=False))
+    rows = CsvDataset(splitting_spark, str(tmp_path)).load()
     assert sorted((r.row_position, int(r.recipe_name)) for r in rows.collect()) == [
         (number, number) for number in range(4000)
     ]
 
 
+@pytest.mark.parametrize(("line_end", "small_bytes"), [("\n", "0"), ("\r\n", "1000000")])
+def test_split_files_with_line_breaks_read_like_whole_ones(
+    splitting_spark, tmp_path, line_end, small_bytes
+):
+    splitting_spark.conf.set(SMALL_BYTES_SETTING, small_bytes)
+    rng, expected = random.Random(11), []
+    for name in ("a.csv", "b.csv"):
+        text = io.StringIO()
+        text.write(f"{chr(0xFEFF)}{HEADER}{line_end}")
+        for number in range(1500):
+            cells = ["".join(rng.choices('aaé ,"\n\n\r\\', k=rng.randrange(5))) for _ in range(5)]
+            csv.writer(text, lineterminator=line_end).writerow([number, *cells])
+            expected.append((str(number), *(cell or None for cell in cells)))
+            if number % 50 == 0:
+                # A quote inside an unquoted cell is ordinary text, and upsets mere counting.
+                text.write(f'keto,9" pan{line_end}{line_end} {line_end}')
+                expected.append(("keto", '9" pan', None, None, None, None))
+        write(tmp_path / name, text.getvalue())
+    rows = CsvDataset(splitting_spark, str(tmp_path)).load().orderBy("row_position").collect()
+    assert rows == [(*cells, position) for position, cells in enumerate(expected)]
+
+
+def test_faults_in_split_files_stop_the_job(splitting_spark, tmp_path):
+    def read(name: str, text: str):
+        write(tmp_path / name / "a.csv", f'{HEADER}\nketo,"two\nlines",thai,1,2,3\n' + "x\n" * 99)
+        write(tmp_path / name / "b.csv", text)
+        return CsvDataset(splitting_spark, str(tmp_path / name)).scan().collect()
+
+    with pytest.raises(ValueError, match="still open"):
+        read("open", f'{HEADER}\nketo,"never\nclosed')
+    with pytest.raises(HeaderError, match="another header"):
+        read("header", "Fat(g),Diet_type\n")
+    with pytest.raises(SPARK_FAILURE, match="at most 6 cells"):
+        read("long", f"{HEADER}\na,b,c,1,2,3,4\n")
+
+
 def test_exports_are_standard_csv_and_replace_earlier_ones(spark, tmp_path):
     texts = ["a\rb", "a\r\nb", "\n", " x\t", "#c", "a\x00b", '"', 'a\\"b,', "家常", "x" * 30_000]
     rows = recipe_rows(spark, *((text, text, None, 1, 2, 3) for text in texts)).coalesce(1)
@@ -88,7 +133,7 @@ def test_exports_are_standard_csv_and_replace_earlier_ones(spark, tmp_path):
         header, *records = csv.reader(file)
     assert ",".join(header) == f"{HEADER},Extraction_day,Extraction_time"
     assert [record[0] for record in records] == texts
-    assert scan_recipes(spark, str(part)).collect() == rows.drop("record_id").collect()
+    assert CsvDataset(spark, str(part)).scan().collect() == rows.drop("record_id").collect()
 
 
 def snapshot(spark, *recipe_names):
