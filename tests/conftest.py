@@ -20,9 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "larder-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # The tables are tiny, so the JVM's quick compiler is all that pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
