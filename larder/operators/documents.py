@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import or_unknown
-from larder.operators.aggregates import best_label, round_means, sum_or_zero
+from larder.operators.aggregates import best_label, means_from_totals, round_means, sum_or_zero
+from larder.operators.imputation import diet_totals
 from larder.operators.summary import Summary
 from larder.schema import AVG_MACROS, CELL_HEADERS, MACROS
 
@@ -96,8 +97,7 @@ def results_envelope(
 
     Rows without a diet count as processed but form no entry.
     """
-    means = (F.avg(macro).alias(f"avg_{macro}") for macro in MACROS)
-    diets = round_means(parsed.groupBy("diet_type").agg(F.count("*").alias("rows"), *means))
+    diets = round_means(diet_totals(parsed).withColumns(means_from_totals()))
     entry = F.struct(
         F.col("diet_type").alias(CELL_HEADERS["diet_type"]),
         *(F.col(f"avg_{macro}").alias(CELL_HEADERS[macro]) for macro in MACROS),
@@ -107,7 +107,7 @@ def results_envelope(
         F.lit(generated_at).alias("generated_at"),
         F.lit(blob_name).alias("source_file"),
         F.lit(container).alias("source_container"),
-        sum_or_zero("rows").alias("total_recipes_processed"),
+        sum_or_zero("recipe_count").alias("total_recipes_processed"),
         F.sort_array(F.collect_list(F.when(F.col("diet_type").isNotNull(), entry))).alias(
             "results"
         ),

@@ -92,9 +92,10 @@ def test_rounded_means_do_not_depend_on_row_order(spark):
     }
     for partitions in (1, 5):
         rng.shuffle(rows)
-        shuffled = recipe_rows(spark, *rows).coalesce(partitions)
-        means = insights.average_macros(parsing.parse(shuffled))
-        assert {row.diet_type: row.avg_protein_g for row in means.collect()} == exact
+        parsed = parsing.parse(recipe_rows(spark, *rows).coalesce(partitions))
+        envelope = documents.results_envelope(parsed, "datasets", "recipes.csv", "now")
+        for means in (insights.average_macros(parsed), documents.envelope_entries(envelope)):
+            assert {row.diet_type: row.avg_protein_g for row in means.collect()} == exact
 
 
 def test_documents_pick_their_leader_after_rounding(spark):
