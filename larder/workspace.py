@@ -57,12 +57,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stash(frame: DataFrame) -> DataFrame:
+def stash(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` now into Parquet. Best for wide rows of which most passes need a part."""
     spark = frame.sparkSession
     path = f"{_stash_folder.get() or shared_folder(spark)}/stash-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.parquet(path, compression=compression)
+    return spark.read.schema(frame.schema).parquet(files.literal(path))
 
 
 @contextmanager
