@@ -117,13 +117,14 @@ def _search(
     texts = texts.withColumn("text_key", F.xxhash64("text"))
 
     def search_shards(batches: Iterator[pa.RecordBatch], items: Broadcast) -> Iterator[Columns]:
+        item_ids, item_texts = (items.value[name].combine_chunks() for name in ("item_id", "text"))
+        item_words = split_words(item_texts, ASCII_NON_ALPHANUMERIC, lower=True)
         for rows in text_slices(batches, sizes.shard_bytes):
-            yield from step(_Shard(rows, *items.value))
+            yield from step(_Shard(rows, item_ids, item_words))
 
     passes = []
     for block in _benchmark_blocks(benchmark, sizes.benchmark_bytes):
-        words = split_words(block["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC, lower=True)
-        items = docs.sparkSession.sparkContext.broadcast((block["item_id"].to_numpy(), words))
+        items = docs.sparkSession.sparkContext.broadcast(block)
         passes.append(stash(map_batches(texts, partial(search_shards, items=items), schema)))
         items.destroy()
     return reduce(DataFrame.union, passes)
@@ -143,7 +144,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
 class _Shard:
     """The suffix array of some documents, and the longest match of every test suffix in it."""
 
-    def __init__(self, rows: pa.RecordBatch, item_ids: np.ndarray, items: Words):
+    def __init__(self, rows: pa.RecordBatch, item_ids: pa.Array, items: Words):
         words = split_words(rows["text"], ASCII_NON_ALPHANUMERIC, lower=True)
         self.rows, self.item_ids, self.items, self.n_words = rows, item_ids, items, words.counts
         # A 0 ends each document, so that no match runs on into the next.
@@ -182,7 +183,7 @@ def _locate_windows(shard: _Shard, width: int) -> Iterator[Columns]:
         starts, ends = arrays.merge_spans(hits, hits + widths[hits >> 32])
         rows, offsets = shard.locate(starts & 0xFFFFFFFF)
         document = (ids.take(rows), keys.take(rows), shard.n_words[rows])
-        yield *document, shard.item_ids[starts >> 32], offsets, offsets + ends - starts
+        yield *document, shard.item_ids.take(starts >> 32), offsets, offsets + ends - starts
 
 
 def _longest_per_item(shard: _Shard) -> Iterator[Columns]:
@@ -190,5 +191,5 @@ def _longest_per_item(shard: _Shard) -> Iterator[Columns]:
     best = best[shard.longest[best] > 0]
     items = shard.item_of[best]
     rows, offsets = shard.locate(shard.found_at[best])
-    in_item = (shard.item_ids[items], shard.longest[best], best - shard.items.bounds[items])
+    in_item = (shard.item_ids.take(items), shard.longest[best], best - shard.items.bounds[items])
     yield *in_item, shard.rows["doc_id"].take(rows), offsets

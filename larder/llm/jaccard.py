@@ -1,9 +1,10 @@
 """An exact Jaccard self-join on word shingles, with a token-group matrix.
 
 1. Exact copies are set aside, and shingles (the *tokens*) are counted over the corpus. A text keeps
-   those that another text has too; one with too few of them can link to nothing.
-2. The others are sorted by min-hash and cut into groups of similar texts, of bounded size. Each
-   group stores the union of its members' tokens: its row of the token-group matrix.
+   those that another text has too; one with too few of them can link to nothing. *Twins*, texts of
+   equal size that keep the same tokens, go on as one: a filled-in form, however often it occurs.
+2. The rest are dealt by min-hash into groups of similar texts, of bounded size. Each group stores
+   the union of its members' tokens: its row of the token-group matrix.
 3. Linked texts share one of their rarest tokens, so these tokens name the groups worth a look.
 4. A query's overlap with a group's union bounds its overlap with every member. The group is opened
    only for the queries whose bound reaches the threshold.
@@ -30,7 +31,8 @@ from larder.llm.blocks import BLOCK_BYTES, Block, Blocks, Frequencies, first_in_
 from larder.llm.components import connected_components, least_connected
 from larder.llm.corpus import keep_documents
 from larder.llm.words import WHITE_SPACE, split_words, text_slices
-from larder.operators.partitioning import salted_join, shuffle_partitions
+from larder.operators.partitioning import salted_join, spread
+from larder.operators.summary import Summary
 from larder.workspace import stash
 
 GROUP_TOKENS = 1 << 17
@@ -41,7 +43,7 @@ _MULTIPLIED_AT_ONCE = 4096
 
 _SET = (
     "doc_id bigint, text_key bigint, n_shingles bigint, "
-    "tokens binary, n_probes int, sketch bigint, second_sketch bigint"
+    "twin_key binary, twins_link boolean, tokens binary, n_probes int, sketch bigint"
 )
 _MEMBER = np.dtype([("doc_id", "i8"), ("copies", "i8"), ("size", "i8"), ("tokens", "i8")])
 _SETS = "struct<tokens: binary, members: binary, columns: binary>"
@@ -64,8 +66,8 @@ def link_near_duplicates(
 
     A text of fewer words than a shingle is one shingle. A null or wordless text has none and links
     to nothing, and neither does a row without an id, whose component is null. A repeated row is a
-    copy like any other; different texts under one id pool their links. Texts of any length are read
-    whole, and an empty table gives no rows.
+    copy like any other, and different texts whose smallest id is the same pool their links. Texts
+    of any length are read whole, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word, and the percentage must be from 1 to 100")
@@ -74,11 +76,13 @@ def link_near_duplicates(
     describe = partial(_describe, words=shingle_words, percent=percent, block_count=blocks.count)
     sets = stash(blocks.visit(counts, describe, _SET))
 
-    originals = blocks.copies.where("doc_id = first_id AND n_copies > 1").distinct()
-    linkable = sets.where("tokens IS NOT NULL").join(originals, ["doc_id", "text_key"], "left")
-    groups = _token_group_matrix(linkable.fillna({"n_copies": 1}), group_tokens)
+    rows = _with_text_facts(blocks.copies, sets)
+    linkable = rows.where("twin_key IS NOT NULL")
+    twins = linkable.groupBy("twin_key")
+    twins = stash(twins.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_twins")))
+    groups = _token_group_matrix(sets, twins, group_tokens)
     links = stash(_search(groups, _candidates(groups), percent))
-    return _per_document(blocks.copies, sets, links)
+    return _per_document(rows, twins, links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -91,17 +95,30 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return leaders.dropDuplicates(["doc_id"])
 
 
-def _token_group_matrix(sets: DataFrame, group_tokens: int) -> DataFrame:
-    """Store the groups. Ranges of the order spread a large family of near copies over tasks."""
-    order = ("sketch", "second_sketch", "n_probes", "doc_id", "text_key")
-    ordered = sets.repartitionByRange(shuffle_partitions(sets.sparkSession), *order)
-    form = partial(_form_groups, group_tokens=group_tokens)
-    groups = map_batches(ordered.sortWithinPartitions(*order), form, _GROUP)
+def _with_text_facts(copies: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give every document the size and ``twin_key`` that were found for its text's first copy."""
+    facts = ("text_key", "n_shingles", "twin_key", "twins_link")
+    # The hash stands in for an id that may be null.
+    texts = sets.select(F.xxhash64("doc_id").alias("original"), *facts)
+    rows = copies.withColumn("original", F.xxhash64("first_id"))
+    rows = salted_join(rows, texts, ["original", "text_key"]).drop("original", "text_key")
+    return stash(rows.withColumn("twin_key", F.expr("if(doc_id IS NULL, NULL, twin_key)")))
+
+
+def _token_group_matrix(sets: DataFrame, twins: DataFrame, group_tokens: int) -> DataFrame:
+    """Store the groups. A large family of near copies is split by hash, a group's worth apiece."""
+    sets = sets.where("twin_key IS NOT NULL").join(twins, ["doc_id", "twin_key"])
+    load = F.greatest(F.sum("n_shingles") / group_tokens, F.count("*") / _MOST_MEMBERS)
+    families = sets.groupBy("sketch").agg(F.ceil(1.1 * load).alias("parts"))
+    sets = Summary.store(families.where("parts > 1")).join_to(sets, ["sketch"], "left")
+    sets = sets.withColumn("part", F.pmod(F.hash("twin_key"), F.coalesce("parts", F.lit(1))))
+    ordered = spread(sets, "sketch", "part").sortWithinPartitions("sketch", "n_probes", "twin_key")
+    groups = map_batches(ordered, partial(_form_groups, group_tokens=group_tokens), _GROUP)
     return stash(groups.withColumn("group", F.monotonically_increasing_id()))
 
 
 def _candidates(groups: DataFrame) -> DataFrame:
-    """Each ``asker`` and later ``group`` whose members have one of their rarest tokens in common."""
+    """Each ``asker`` and later ``group`` whose members share one of their rarest tokens."""
     probes = groups.select("group", F.explode("probes").alias("token"))
     pairs = probes.toDF("asker", "token").join(probes, "token").where("asker < group")
     return stash(pairs.select("asker", "group").distinct())
@@ -120,20 +137,24 @@ def _search(groups: DataFrame, candidates: DataFrame, percent: int) -> DataFrame
     return map_batches(opened, compare, "node bigint, root bigint, links bigint")
 
 
-def _per_document(copies: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+def _per_document(rows: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links.select("node", "root"))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = degrees.join(roots, "node", "left").withColumnRenamed("node", "doc_id")
-    original = F.xxhash64("doc_id").alias("original")
-    sizes = sets.select("doc_id", original, "text_key", "n_shingles")
-    texts = stash(sizes.join(nodes, "doc_id", "left").drop("doc_id"))
-
-    rows = copies.withColumn("original", F.xxhash64("first_id"))
-    can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    component = F.when(can_link, F.coalesce("root", "first_id")).otherwise(F.col("doc_id"))
-    n_links = F.when(can_link, F.zeroifnull("links") + F.col("n_copies") - 1).otherwise(0)
-    return salted_join(rows, texts, ["original", "text_key"]).select(
-        "doc_id", "n_shingles", component.alias("component_id"), n_links.alias("n_links")
+    nodes = twins.withColumnRenamed("doc_id", "node").join(degrees, "node", "left")
+    nodes = nodes.join(roots, "node", "left")
+    linkable = salted_join(rows.where("twin_key IS NOT NULL"), nodes, ["twin_key"])
+    rows = linkable.unionByName(rows.where("twin_key IS NULL"), allowMissingColumns=True)
+
+    is_alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
+    # Twins that do not link to each other still all link to whatever one of them links to.
+    twins_meet = F.col("twins_link") | F.col("links").isNotNull()
+    component = F.when(is_alone, F.col("doc_id")).when(twins_meet, F.coalesce("root", "node"))
+    alike = F.when(F.col("twins_link"), F.col("n_twins")).otherwise(F.col("n_copies"))
+    return rows.select(
+        "doc_id",
+        "n_shingles",
+        component.otherwise(F.col("first_id")).alias("component_id"),
+        F.when(is_alone, 0).otherwise(F.zeroifnull("links") + alike - 1).alias("n_links"),
     )
 
 
@@ -166,18 +187,25 @@ def _describe(
     keys = zip(block.originals["doc_id"].to_pylist(), block.originals["text_key"].to_pylist())
     rows = {}
     for index, (doc_id, text_key) in enumerate(keys):
-        details = (None,) * 4
-        if probes[index] > 0 and sizes[index] and doc_id is not None:
+        details = (None,) * 5
+        if probes[index] > 0 and sizes[index]:
             own = slice(bounds[index], bounds[index + 1])
-            is_shared = frequencies[own] > 1
-            tokens = shingles[own][is_shared]
-            tokens = tokens[np.lexsort((tokens, frequencies[own][is_shared]))]
-            sketches = (int(hashes.min() >> 1) for hashes in (tokens, arrays.mix(tokens)))
-            details = (tokens.tobytes(), probes[index], *sketches)
+            details = _shared_part(shingles[own], frequencies[own], probes[index], percent)
         rows[doc_id, text_key] = (doc_id, text_key, sizes[index], *details)
     return transposed(rows.values())
 
 
+def _shared_part(shingles: np.ndarray, frequencies: np.ndarray, probes: int, percent: int) -> tuple:
+    size, is_shared = len(shingles), frequencies > 1
+    tokens = shingles[is_shared]
+    tokens = tokens[np.lexsort((tokens, frequencies[is_shared]))]
+    twin_key = xxhash.xxh3_128_digest(tokens.tobytes(), seed=size)
+    twins_link = 100 * len(tokens) >= percent * (2 * size - len(tokens))
+    # The rarest tokens are where near copies differ, so the min-hash leaves them out.
+    sketch = int(arrays.mix(tokens[probes - 1 :]).min() >> 1)
+    return twin_key, twins_link, tokens.tobytes(), probes, sketch
+
+
 @dataclass(frozen=True)
 class _Sets:
     """Token sets as ``columns``, member after member, of the sorted union of their ``tokens``."""
@@ -242,7 +270,7 @@ def _form_groups(batches: Iterator[pa.RecordBatch], group_tokens: int) -> Iterat
 
 def _group(rows: list[dict]) -> tuple:
     tokens = [np.frombuffer(row["tokens"], np.int64) for row in rows]
-    facts = [(r["doc_id"], r["n_copies"], r["n_shingles"], len(t)) for r, t in zip(rows, tokens)]
+    facts = [(r["doc_id"], r["n_twins"], r["n_shingles"], len(t)) for r, t in zip(rows, tokens)]
     members = np.array(facts, _MEMBER)
     probes = np.unique(np.concatenate([t[: row["n_probes"]] for row, t in zip(rows, tokens)]))
     sets = _Sets.of(members, np.concatenate(tokens))
