@@ -13,6 +13,7 @@ A very common anchor would overfill its shard. Each block first resolves such se
 documents, and spreads the windows that remain over all shards by their own hashes.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,19 +24,13 @@ from pyspark.sql import DataFrame
 
 from larder.llm import arrays
 from larder.llm.batches import Columns, transposed
-from larder.llm.blocks import (
-    BLOCK_BYTES,
-    PARCEL,
-    Block,
-    Blocks,
-    Frequencies,
-    first_in_text,
-    pack,
-    unpack,
-)
+from larder.llm.blocks import PARCEL, Block, Blocks, Frequencies, first_in_text, pack, unpack
 from larder.llm.suffixes import longest_previous_factors
 from larder.llm.words import flat_bytes
 
+# The segments of a block in which everything repeats take about twenty times its size.
+BLOCK_BYTES = 8 * 1024 * 1024
+
 _RESULT = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
@@ -120,8 +115,10 @@ class _Steps:
     def match(self, shard: int, parcels: pa.Table) -> list[tuple]:
         """Tell the blocks which of their windows occur earlier, and pass their own notes on."""
         senders, segments = unpack("segment", parcels, self._dtype)
-        owners, places, is_repeat = self._repeats(segments)
-        blocks, matches = _runs(senders[owners[is_repeat]], places[is_repeat])
+        blocks, matches = _runs(
+            senders[owners[is_repeat]].astype(np.int64) << 32 | places[is_repeat]
+            for owners, places, is_repeat in self._repeats(segments)
+        )
         notes = parcels.filter(parcels["topic"].to_numpy() != "segment")
         return pack("match", shard, blocks, matches) + [(*n.values(),) for n in notes.to_pylist()]
 
@@ -192,36 +189,36 @@ class _Steps:
         content["bytes"] = following * (np.arange(self._width) < windows[:, None] + self.window - 1)
         return records
 
-    def _repeats(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every window: its segment, its place, and whether a smaller id has it too."""
+    def _repeats(self, segments: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each window's segment, its place, and whether a smaller id has it too.
+
+        The suffixes are sorted a few routes at a time, which keeps them in the processor's cache.
+        """
         order = np.argsort(segments["route"])
-        content = segments["content"]
-        windows = content["windows"][order].astype(np.int64)
-        window_bounds = arrays.bounds_of(windows)
-        is_repeat = np.zeros(window_bounds[-1], bool)
         routes = arrays.run_bounds(segments["route"][order])
         for first, last in arrays.cuts(routes, _SORTED_AT_ONCE):
-            part = slice(routes[first], routes[last])
-            some, counts = content[order[part]], windows[part]
-            owners, shifts = arrays.owners_of(counts), arrays.ranges(0, counts)
-            padded = np.pad(some["bytes"], ((0, 0), (0, self._most_windows)))
+            chosen = order[routes[first] : routes[last]]
+            content = segments["content"][chosen]
+            windows = content["windows"].astype(np.int64)
+            owners, shifts = arrays.owners_of(windows), arrays.ranges(0, windows)
+            padded = np.pad(content["bytes"], ((0, 0), (0, self._most_windows)))
             suffixes = sliding_window_view(padded, self._width, axis=1)[owners, shifts]
-            lengths = counts[owners] - shifts + self.window - 1
-            ids = some["doc_id"][owners]
+            lengths = windows[owners] - shifts + self.window - 1
+            ids = content["doc_id"][owners]
             factors = longest_previous_factors(suffixes, lengths, ids, self.window)
-            is_repeat[window_bounds[part.start] : window_bounds[part.stop]] = factors > 0
-        places = arrays.ranges(segments["place"][order], windows)
-        return np.repeat(order, windows), places, is_repeat
+            yield chosen[owners], segments["place"][chosen][owners] + shifts, factors > 0
 
     def _resolve_locally(self, data: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The matches among a block's own segments, and the other windows as single segments."""
-        owners, places, is_repeat = self._repeats(hot)
-        _, matches = _runs(np.zeros(is_repeat.sum(), np.int64), places[is_repeat])
-        ids, places = hot["content"]["doc_id"][owners[~is_repeat]], places[~is_repeat]
+        repeated, firsts = [], [np.empty((2, 0), np.int64)]
+        for owners, places, is_repeat in self._repeats(hot):
+            repeated.append(places[is_repeat])
+            firsts.append([hot["content"]["doc_id"][owners[~is_repeat]], places[~is_repeat]])
+        ids, places = np.hstack(firsts)
         singles = self._records(data, ids, places, np.ones(len(places), np.int64))
         weights = arrays.mix(np.arange(self._width))
         singles["route"] = arrays.mix(np.einsum("ij,j", singles["content"]["bytes"], weights))
-        return matches, singles
+        return _runs(repeated)[1], singles
 
     def _without(self, text: np.ndarray, repeats: np.ndarray) -> tuple[int, list, bytes]:
         """A text's size, the spans that its repeated windows cover, and the bytes outside them."""
@@ -233,8 +230,8 @@ class _Steps:
         return len(raw), list(zip(starts, ends)), kept
 
 
-def _runs(blocks: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Single windows as runs of consecutive ones: the block of each run, and the runs."""
-    addresses = np.sort(blocks.astype(np.int64) << 32 | places)
-    starts, ends = arrays.merge_spans(addresses, addresses + 1)
+def _runs(batches: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows, each as ``block << 32 | place``, in runs: the block of each run, and the runs."""
+    spans = [arrays.merge_spans(windows, windows + 1) for windows in map(np.sort, batches)]
+    starts, ends = arrays.merge_spans(*np.sort(np.hstack([np.empty((2, 0), np.int64), *spans])))
     return starts >> 32, np.rec.fromarrays([starts & 0xFFFFFFFF, ends - starts], dtype=_MATCH)
