@@ -3,7 +3,7 @@
 Neither the vocabulary nor the set of labels is bounded, so no dense matrix of them is ever built.
 The model lists a token with a label only where the two occur together clearly more or less often
 than by chance; towards all other labels the token is neutral. Training is one aggregation over the
-examples, and prediction needs no shuffle.
+examples. A model that is measured small travels to the rows, and a larger one is joined to them.
 """
 
 from __future__ import annotations
@@ -11,16 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.learning.scoring import VERDICT, Evidence
 from larder.operators.aggregates import best_label
 from larder.operators.summary import Summary
 
-# The model's capacity. It bounds what is sent to the executors, whatever the training data.
-MAX_WEIGHTS = 100_000
-
 # A token that every row has. Its counts are those of the labels.
 _EVERY_ROW = ""
 
@@ -28,8 +25,6 @@ _EVERY_ROW = ""
 _COMMON_SHARE = 0.05
 # Any other label needs this share of a token's rows, so that a token lists few labels at any size.
 _NOTABLE_SHARE = 0.02
-# A pair on less than this share of all examples is not worth a weight.
-_SMALLEST_SUPPORT = 1e-6
 _SIGNIFICANT_DEVIATIONS = 2.5
 _PSEUDO_COUNT = 0.5
 
@@ -43,9 +38,10 @@ def _all_tokens() -> Column:
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """A fitted model. It has no ``evidence`` if there were no training rows."""
+    """A fitted model. Without training rows it has no weights and no commonest label."""
 
-    evidence: Evidence | None
+    weights: Summary
+    commonest_label: str | None
 
     @classmethod
     def fit(cls, examples: DataFrame) -> TokenClassifier:
@@ -68,14 +64,12 @@ class TokenClassifier:
         surprise = 2 * (F.sqrt(count) - F.sqrt(expected))
         is_listed = (
             F.when(is_label_count, is_common | F.col("candidate").eqNullSafe(F.col("runner_up")))
-            .when(count < _SMALLEST_SUPPORT * F.col("examples"), False)
             .when(is_common, F.abs(surprise) >= _SIGNIFICANT_DEVIATIONS)
             .otherwise((surprise >= _SIGNIFICANT_DEVIATIONS) & (count >= _NOTABLE_SHARE * uses))
         )
         counts = counts.with_totals(["token"], uses=F.sum(count))
         pairs = labels.join_to(counts.frame, ["candidate"])
-        best_supported = (is_label_count.desc(), count.desc(), "token", "candidate")
-        listed = Summary.top(pairs.where(is_listed), best_supported, MAX_WEIGHTS)
+        listed = Summary.store(pairs.where(is_listed))
         listed = listed.with_totals(["token"], listed=F.sum(count), listed_due=F.sum(expected))
 
         def log_lift(seen: Column, due: Column) -> Column:
@@ -83,27 +77,52 @@ class TokenClassifier:
 
         unlisted = log_lift(uses - F.col("listed"), uses - F.col("listed_due"))
         weight = F.rint((log_lift(count, expected) - unlisted) / _WEIGHT_UNIT) * _WEIGHT_UNIT
-        table = listed.frame.select("token", "candidate", "prior", weight.alias("weight")).toArrow()
-        return cls(Evidence.from_table(table) if len(table) else None)
-
-    @property
-    def commonest_label(self) -> str | None:
-        """The label to answer without looking at a row."""
-        return self.evidence and self.evidence.labels[self.evidence.priors.argmax()].as_py()
+        table = listed.frame.select("token", "candidate", "prior", weight.alias("weight"))
+        (commonest,) = labels.frame.agg(best_label("candidate", prior)).first()
+        return cls(Summary.store(table), commonest)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Classify rows that have ``tokens`` and a possibly null ``label``.
+        """Classify rows that have a unique ``record_id``, ``tokens`` and a possibly null ``label``.
 
         Adds ``predicted``, its probability ``confidence``, and ``label_doubt``: the logarithm of
         the factor by which the tokens lower the stated label's probability. The stated label does
         not affect the prediction.
         """
-        evidence = self.evidence
-
-        @F.arrow_udf(VERDICT)
-        def classify(token_lists: pa.Array, stated_labels: pa.Array) -> pa.Array:
-            return evidence.classify(token_lists, stated_labels)
-
-        no_verdict = F.lit(None).cast(f"struct<{VERDICT}>")
-        verdict = classify(_all_tokens(), "label") if evidence else no_verdict
+        if self.commonest_label is None:
+            verdict = F.lit(None).cast(f"struct<{VERDICT}>")
+        elif self.weights.is_small:
+            evidence = Evidence.from_table(self.weights.frame.toArrow())
+
+            @F.arrow_udf(VERDICT)
+            def classify(token_lists: pa.Array, stated_labels: pa.Array) -> pa.Array:
+                return evidence.classify(token_lists, stated_labels)
+
+            verdict = classify(_all_tokens(), "label")
+        else:
+            return rows.join(self._verdicts_by_join(rows), "record_id")
         return rows.withColumn("_verdict", verdict).select(*rows.columns, "_verdict.*")
+
+    def _verdicts_by_join(self, rows: DataFrame) -> DataFrame:
+        """What ``Evidence.classify`` computes, for a model of any size."""
+        uses = rows.select("record_id", "label", F.explode(_all_tokens()).alias("token"))
+        weighted = self.weights.join_to(uses, ["token"]).repartition("record_id")
+        scores = weighted.groupBy("record_id", "label", "candidate", "prior").sum("weight")
+        score = F.col("sum(weight)")
+        log_odds = F.log("prior") + score
+        log_best = F.max(log_odds).over(Window.partitionBy("record_id"))
+        scores = scores.withColumn("log_best", log_best)
+        totals = scores.groupBy("record_id", "label", "log_best").agg(
+            best_label("candidate", log_odds).alias("predicted"),
+            F.sum(F.exp(log_odds - F.col("log_best"))).alias("scored"),
+            F.greatest(F.round(1 - F.sum("prior"), 12), F.lit(0.0)).alias("unscored"),
+            F.sum(score * (F.col("candidate") == F.col("label")).cast("int")).alias("stated"),
+        )
+        log_scored, log_unscored = F.col("log_best") + F.log("scored"), F.log("unscored")
+        smaller_share = F.zeroifnull(F.exp(-F.abs(log_scored - log_unscored)))
+        log_total = F.greatest(log_scored, log_unscored) + F.log1p(smaller_share)
+        return totals.select(
+            "record_id",
+            "predicted",
+            F.round(F.exp(F.col("log_best") - log_total), 6).alias("confidence"),
+            (log_total - F.col("stated")).alias("label_doubt"),
+        )

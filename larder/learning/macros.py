@@ -2,13 +2,13 @@
 
 Ingredients and portion size act on grams as factors, so each model is a ridge regression on a
 logarithmic scale. That also blunts slipped decimal points, and aims at the median, which is what
-minimizes absolute errors. The normal equations take one pass over the rows.
+minimizes absolute errors. Every word and label is hashed to a coefficient, and L-BFGS fits them.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,11 @@ from larder.operators.imputation import diet_fills, diet_totals
 from larder.schema import LABELS, MACROS
 from larder.workspace import stash
 
-# The number of coefficients for words and labels, and the rows that it takes to earn one.
-VOCABULARY_SIZE = 512
-_MIN_USES = 5
-_MIN_SHARE = 1e-5
+# The hash space grows with the vocabulary. Beyond its limit tokens share coefficients more often,
+# but none is left out.
+_COEFFICIENTS_PER_TOKEN = 4
+_MOST_COEFFICIENT_BITS = 22
+_PASSES = 25
 
 # The ridge penalty, as the number of rows' worth of belief that a coefficient is 0.
 _PRIOR_ROWS = 3.0
@@ -47,7 +48,7 @@ def with_estimates(
     described = stash(parsed.withColumn("_tokens", tokens(*map(label_trait, labels))))
     training = described.where(is_training)
     sizes = training.agg(*map(F.count, MACROS)).first()
-    estimated = _token_encoder(training, max(sizes)).transform(described)
+    estimated = _token_encoder(training).transform(described)
     examples = estimated.where(is_training)
     fits = (partial(_fit, examples, macro, size) for macro, size in zip(MACROS, sizes))
     for macro, model in zip(MACROS, run_together(parsed.sparkSession, *fits)):
@@ -61,12 +62,11 @@ def with_estimates(
     return stash(estimated.drop("_tokens", "_encoded"))
 
 
-def _token_encoder(training: DataFrame, size: int) -> CountVectorizerModel:
-    uses = training.select(F.explode("_tokens").alias("token")).groupBy("token").count()
-    fewest = max(_MIN_USES, _MIN_SHARE * size)
-    frequent = uses.where(F.col("count") >= fewest).orderBy(F.desc("count"), "token")
-    vocabulary = [row.token for row in frequent.take(VOCABULARY_SIZE)] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_encoded", binary=True)
+def _token_encoder(training: DataFrame) -> HashingTF:
+    uses = training.select(F.explode("_tokens").alias("token"))
+    (vocabulary,) = uses.agg(F.approx_count_distinct("token")).first()
+    bits = min(max((vocabulary * _COEFFICIENTS_PER_TOKEN).bit_length(), 12), _MOST_COEFFICIENT_BITS)
+    return HashingTF(numFeatures=2**bits, binary=True, inputCol="_tokens", outputCol="_encoded")
 
 
 def _with_features(encoded: DataFrame, target: str) -> DataFrame:
@@ -94,7 +94,8 @@ def _fit(training: DataFrame, macro: str, size: int) -> LinearRegressionModel |
         featuresCol="_features",
         predictionCol="_estimate",
         weightCol="weight",
-        solver="normal",
+        solver="l-bfgs",
+        maxIter=_PASSES,
         standardization=False,
         regParam=_PRIOR_ROWS / size,
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.learning import labels, macros
+from larder.learning.classifier import TokenClassifier
 from larder.learning.clusters import SHARES, macro_clusters
 from larder.learning.effects import diet_cuisine_effects
 from larder.learning.features import is_held_out
@@ -62,6 +63,30 @@ def test_overwhelming_evidence_does_not_overflow(spark):
     assert set(answers.collect()) == {("thai", "thai", 1.0), ("greek", "greek", 1.0)}
 
 
+def test_scoring_by_join_equals_scoring_in_place(spark, spark_at_scale, small_tables):
+    in_place, joined = (
+        labels.predict_diet(read_table(session, small_tables, "recipe_rows")).rows.collect()
+        for session in (spark, spark_at_scale)
+    )
+    assert_same_rows(in_place, joined)
+
+
+def test_a_classifier_keeps_the_weights_of_a_large_vocabulary(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(1199)), lambda n: F.concat_ws(":", "label", n))
+    examples = spark.range(500).selectExpr("id AS record_id", "string(id % 100) AS label")
+    model = TokenClassifier.fit(examples.withColumn("tokens", words))
+    assert model.weights.frame.count() > 120_000
+    answers = model.predict(examples.withColumn("tokens", F.slice(words, 1000, 1)))
+    assert answers.where("predicted = label").count() == 500
+
+
+def test_every_word_of_a_large_vocabulary_moves_an_estimate(spark):
+    dishes = [("keto", chr(0x4E00 + n), "thai", 200 if n % 2 else 5, 1, 1) for n in range(900)]
+    estimated = macros.with_estimates(parse(recipe_rows(spark, *dishes * 6)), F.lit(True))
+    is_right = (F.col("predicted_protein_g") > 33) == (F.col("protein_g") > 33)
+    assert estimated.where(is_right).count() > 0.9 * 900 * 6
+
+
 def test_nothing_is_predicted_without_training_rows(spark):
     rows = recipe_rows(spark, ("keto", "Stew", "thai", 5, 6, 7), (" ", None, None, -2, "x", None))
     assert sorted(labels.predict_diet(rows).rows.collect()) == [
