@@ -66,8 +66,9 @@ def suggest(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     term_keys = Summary.store(_term_keys(terms.select("term")))
     pairs = term_keys.join_to(_word_keys(spread(vocabulary, "word")), ["key"])
-    # A pair can share many keys, and measuring long texts is costly.
+    # A pair can share many keys. Short ones are measured at once, and long ones when distinct.
     edits = F.levenshtein("term", "word", MAX_EDITS)
+    pairs = pairs.where((F.length("term") > _LONGEST_SHORT_TERM) | (edits >= 0))
     close = keep_where(pairs.drop("key").distinct().withColumn("edits", edits), F.col("edits") >= 0)
     candidate = F.struct("edits", -F.col("count"), F.col("word").alias("suggestion"))
     best = close.groupBy("term").agg(F.min(candidate).alias("best"))

@@ -4,13 +4,19 @@ A join on ``contains`` would test every pair. Instead, each position of a text l
 few bytes to learn the lengths of the terms that start that way, and then looks up the pieces of
 just those lengths. The work grows with the texts, not with texts times terms.
 
+Terms that outgrow a broadcast are looked up in a Bloom filter first, so that hardly any piece is
+shuffled unless it matches.
+
 Pieces are cut from UTF-8 bytes. That finds the same matches as cutting characters, and takes
 constant time at any position.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.bloom import BloomFilter
 from larder.operators.parsing import keep_where
 from larder.operators.summary import Summary
 
@@ -27,27 +33,14 @@ class TermIndex:
         encoded = F.col("term").cast("binary")
         # Joins on one 64-bit key are several times faster than joins on bytes.
         self._terms = Summary.fetch(terms.withColumn("_piece_hash", F.xxhash64(encoded)))
-        lengths = F.concat(F.lit(_SHORTER_THAN_HEAD), F.collect_set(F.length(encoded)))
-        self._heads = Summary.fetch(
-            self._terms.frame.where(F.length(encoded) >= _HEAD_BYTES)
-            .groupBy(F.xxhash64(F.substring(encoded, 1, _HEAD_BYTES)).alias("_head_hash"))
-            .agg(lengths.alias("_lengths"))
-        )
+        self._cut = (_cut_by_heads if self._terms.can_broadcast else _cut_by_filter)(self._terms)
 
     def matches(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Each row once for every ``term`` that its text contains. Null contains nothing."""
-        starts = (
+        pieces = self._cut(
             rows.withColumn("_text", F.col(text_column).cast("binary"))
             .where("length(_text) > 0")
             .selectExpr("*", "explode(sequence(1, length(_text))) AS _start")
-            .selectExpr("*", f"xxhash64(substring(_text, _start, {_HEAD_BYTES})) AS _head_hash")
-        )
-        pieces = (
-            self._heads.join_to(starts, ["_head_hash"], "left")
-            .withColumn("_length", F.explode(F.coalesce("_lengths", F.lit(_SHORTER_THAN_HEAD))))
-            .where("_start + _length - 1 <= length(_text)")
-            .selectExpr("*", "substring(_text, _start, _length) AS _piece")
-            .withColumn("_piece_hash", F.xxhash64("_piece"))
         )
 
         # Keeping only a term's first occurrence removes repeats without a shuffle. The test runs
@@ -60,3 +53,48 @@ class TermIndex:
             pieces = pieces.where(is_first)
         found = keep_where(self._terms.join_to(pieces, ["_piece_hash"]), is_match)
         return found.select(*rows.columns, "term")
+
+
+def _pieces(starts: DataFrame, lengths: Column) -> DataFrame:
+    return (
+        starts.withColumn("_length", F.explode(lengths))
+        .where("_start + _length - 1 <= length(_text)")
+        .selectExpr("*", "substring(_text, _start, _length) AS _piece")
+        .withColumn("_piece_hash", F.xxhash64("_piece"))
+    )
+
+
+def _cut_by_heads(terms: Summary) -> Callable[[DataFrame], DataFrame]:
+    """For terms that fit a broadcast, as the table of their first bytes then does too."""
+    encoded = F.col("term").cast("binary")
+    lengths = F.concat(F.lit(_SHORTER_THAN_HEAD), F.collect_set(F.length(encoded)))
+    heads = Summary.fetch(
+        terms.frame.where(F.length(encoded) >= _HEAD_BYTES)
+        .groupBy(F.xxhash64(F.substring(encoded, 1, _HEAD_BYTES)).alias("_head_hash"))
+        .agg(lengths.alias("_lengths"))
+    )
+
+    def cut(starts: DataFrame) -> DataFrame:
+        head = F.expr(f"xxhash64(substring(_text, _start, {_HEAD_BYTES}))")
+        starts = heads.join_to(starts.withColumn("_head_hash", head), ["_head_hash"], "left")
+        return _pieces(starts, F.coalesce("_lengths", F.lit(_SHORTER_THAN_HEAD)))
+
+    return cut
+
+
+def _cut_by_filter(terms: Summary) -> Callable[[DataFrame], DataFrame]:
+    """For any number of terms. A term's head is its longest prefix whose length is a power of 2."""
+    encoded = F.col("term").cast("binary")
+    headed = terms.frame.selectExpr("*", "shiftleft(1, length(bin(octet_length(term))) - 1) _head")
+    sizes = sorted(size for (size,) in headed.select("_head").distinct().collect()) or [1]
+    head_hash = F.xxhash64("_head", F.substring(encoded, 1, "_head"))
+    known = BloomFilter(headed.select(F.explode(F.array("_piece_hash", head_hash))))
+
+    def cut(starts: DataFrame) -> DataFrame:
+        heads = starts.withColumn("_head", F.explode(F.lit(sizes)))
+        heads = heads.selectExpr("*", "xxhash64(_head, substring(_text, _start, _head)) _head_hash")
+        heads = heads.where(known.might_contain(F.col("_head_hash")))
+        pieces = _pieces(heads, F.expr("sequence(_head, 2 * _head - 1)"))
+        return pieces.where(known.might_contain(F.col("_piece_hash")))
+
+    return cut
