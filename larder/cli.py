@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Results go to standard output, logs do not."""
 
 import argparse
+import csv
 import json
 import logging
 import sys
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.numbers import grouped_digits
 from larder.operators import dashboard, search, store_checks, synthetic
-from larder.plans import curation, reports, serving
+from larder.plans import backlog, backup, curation, reports, serving
 from larder.plans.refresh import purge_stores, refresh_stores
 from larder.queries.catalog import QUERIES
 from larder.schema import DATASET_CONTAINER, DATASET_FILE
@@ -25,28 +26,31 @@ from larder.sources.landing import LandingZone, source_address
 from larder.sources.stores import Stores
 from larder.sources.tables import follow_table, read_table
 from larder.streaming.arrivals import UploadWatcher, snapshots_in_zone
+from larder.streaming.file_drops import FileWatcher
 from larder.streaming.recipes import CsvIngest, DietAverages, OutlierAlerts, ProteinBoard
 from larder.streaming.requests import RecipeViews, SearchTraffic
 from larder.streaming.running import await_all
+from larder.workspace import temporary_stashes
 
 log = logging.getLogger(__name__)
 
-_SHOWN_ROWS = 100
-
 # Each job, the table whose rows it follows, and how to read what it needs at rest.
 _STREAMING_JOBS = {
     "diet-averages": (DietAverages, "recipe_rows", None),
     "protein-board": (ProteinBoard, "recipe_rows", None),
     "search-traffic": (SearchTraffic, "search_requests", None),
-    "recipe-views": (RecipeViews, "lookup_requests", partial(read_table, name="stored_recipes")),
+    "recipe-views": (RecipeViews, "lookup_requests", lambda *root: Stores(*root).recipes),
     "outlier-alerts": (OutlierAlerts, "upload_rows", partial(read_table, name="recipe_rows")),
     "csv-ingest": (CsvIngest, "csv_lines", lambda *folder: archive_from_tables(*folder).files),
 }
 
 
 def _show(title: str, rows: DataFrame) -> None:
+    """Print every row in full, with tabs between cells, holding one partition at a time."""
     print(title)
-    rows.show(_SHOWN_ROWS, truncate=60)
+    print(*rows.columns, sep="\t")
+    csv.writer(sys.stdout, delimiter="\t", lineterminator="\n").writerows(rows.toLocalIterator())
+    print()
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
@@ -61,6 +65,7 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
 def _trimmed_report(spark: SparkSession, args: Namespace) -> None:
     """Drop incomplete recipes and outliers, then rank diets and cuisines."""
     report = reports.run_trimmed_report(spark, args.input, args.output, args.id_column)
+    _show("Loaded", report.loaded)
     _show("Cleaning stages", report.audit)
     _show("Diets and cuisines", report.sections.orderBy("section", "place"))
 
@@ -103,12 +108,53 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     watcher.start(zone.notice_stream(), args.interval).awaitTermination()
 
 
+def _watch_file(spark: SparkSession, args: Namespace) -> None:
+    """Refresh both stores whenever a plain file is dropped or overwritten in the landing zone."""
+    zone, stores = LandingZone(spark, args.landing), Stores(spark, args.stores)
+    watcher = FileWatcher(zone, f"{args.stores}/watcher", stores, args.container, args.file)
+    if args.seconds:
+        watcher.run(args.seconds)
+    elif receipt := watcher.poll():
+        print(json.dumps(receipt._asdict()))
+
+
+def _backlog(spark: SparkSession, args: Namespace) -> None:
+    """Refresh both stores from CSV files in order, rejecting each broken one by itself."""
+    waiting = [backlog.WaitingFile(path, path, not args.single_lines) for path in args.paths]
+    stores, state_dir = Stores(spark, args.stores), f"{args.stores}/watcher"
+    _show("Outcomes", backlog.work_off(spark, waiting, stores, state_dir, args.run_time))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write both stores as JSON documents."""
+    print(json.dumps(backup.export_stores(spark, Stores(spark, args.stores), args.output)))
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the documents of an export into the stores."""
+    print(json.dumps(backup.restore_stores(spark, args.input, Stores(spark, args.stores))))
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the stores no longer use, for a retention job to delete."""
+    for store in Stores(spark, args.stores).by_name().values():
+        for path in store.table.superseded_paths():
+            print(path)
+
+
+def _correct_diets(spark: SparkSession, args: Namespace) -> None:
+    """Write a dataset anew with its misspelt diets corrected."""
+    rows = CsvDataset(spark, args.input).load()
+    _show("Labels", curation.write_corrected_diets(rows, args.output, "row_position").sort("label"))
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     job_type, streamed, at_rest = _STREAMING_JOBS[args.job]
-    if at_rest and not args.tables:
-        raise ValueError(f"{args.job} needs --tables")
-    job = job_type(at_rest(spark, args.tables) if at_rest else spark, args.output)
+    option = "stores" if job_type is RecipeViews else "tables"
+    if at_rest and not getattr(args, option):
+        raise ValueError(f"{args.job} needs --{option}")
+    job = job_type(at_rest(spark, getattr(args, option)) if at_rest else spark, args.output)
     await_all(job.start(follow_table(spark, args.input, streamed), args.interval))
 
 
@@ -185,6 +231,9 @@ _ARGUMENTS = {
     "input": {"help": "file or folder to read"},
     "output": {"help": "folder to write to"},
     "files": {"nargs": "+", "help": "paths, or CONTAINER/FILE names with --from-landing"},
+    "paths": {"nargs": "+", "help": "plain CSV files, oldest first"},
+    "--single-lines": {"action": "store_true", "help": "take a line break in a cell for an error"},
+    "--seconds": {"type": float, "help": "keep watching at this interval; default: look once"},
     "id": {"help": "recipe id, like keto-7"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": list(_STREAMING_JOBS)},
@@ -220,7 +269,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "raw-report": (_raw_report, f"output {_LANDED} --run-time"),
     "refresh": (_refresh, f"{_LANDED} --stores --upload --run --dry-run --diets-only --run-time"),
     "watch": (_watch, f"stores {_LANDED} --interval"),
-    "follow": (_follow, "job input output --tables --interval"),
+    "watch-file": (_watch_file, f"stores {_LANDED} --seconds"),
+    "backlog": (_backlog, "stores paths --single-lines --run-time"),
+    "follow": (_follow, "job input output --tables --stores --interval"),
     "search": (_search, "stores --q --diet-type --page --page-size"),
     "recipe": (_recipe, "stores id"),
     "lookups": (_lookups, "stores input output"),
@@ -228,6 +279,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "dashboard": (_dashboard, "stores --selection"),
     "reconcile": (_reconcile, "stores"),
     "purge": (_purge, "stores"),
+    "superseded": (_superseded, "stores"),
+    "export": (_export, "stores output"),
+    "restore": (_restore, "stores input"),
+    "correct-diets": (_correct_diets, "input output"),
     "consolidate": (_consolidate, "files output --from-landing"),
     "generate": (_generate, "output --seed --rows-per-diet"),
     "query": (_query, "name data_dir --output"),
@@ -250,8 +305,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        args.handler(spark or build_session(), args)
+        with temporary_stashes(spark):
+            args.handler(spark, args)
     except (FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
         print(f"larder: {error}", file=sys.stderr)
         return 1

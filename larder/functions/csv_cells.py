@@ -4,6 +4,8 @@
 neither tell a malformed line from a good one nor read files with differing headers in one pass.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,19 @@ def is_blank(line: Column | str) -> Column:
     return as_column(line).rlike(r"\A[ \t]*+\z")
 
 
+def without_return(line: Column | str) -> Column:
+    """A line that was cut at LF, without the CR of a CRLF."""
+    line = as_column(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def join_cells(cells: Iterable[Column | str]) -> Column:
+    """The record that holds these cells, each quoted unless it is null."""
+    quote = F.lit('"')
+    enclosed = (F.concat(quote, F.replace(cell, quote, F.lit('""')), quote) for cell in cells)
+    return F.array_join(F.array(*enclosed), ",", "")
+
+
 def split_cells(line: Column | str) -> Column:
     """The line's cells, still quoted; null if a quoted cell does not close at its end."""
     line = as_column(line)

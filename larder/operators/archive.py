@@ -125,6 +125,13 @@ def typed_records(lines: DataFrame, layouts: Summary) -> DataFrame:
 
 def file_documents(lines: DataFrame, layouts: Summary, generated_at: Column) -> DataFrame:
     """Recipe documents for every usable file, each imputed and numbered as a dataset of its own."""
+    return file_stores(lines, layouts, generated_at)[1]
+
+
+def file_stores(
+    lines: DataFrame, layouts: Summary, generated_at: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The diet documents and the recipe documents that each usable file would store by itself."""
     parsed = parse(records(read_lines(lines, layouts)), group_unknown=True)
     parsed = checkpoint(
         parsed.select("file_id", "line_id", "diet_type", "recipe_name", "cuisine_type", *MACROS)
@@ -138,7 +145,11 @@ def file_documents(lines: DataFrame, layouts: Summary, generated_at: Column) ->
             for cell, default in documents.absent_cell_defaults().items()
         }
     )
-    return documents.recipe_documents(cleaned, generated_at, F.col("source"), keep=by)
+    published = documents.published_means(means, by).frame.join(layouts.join_side, by)
+    return (
+        documents.diet_documents(published, generated_at, F.col("source"), keep=by),
+        documents.recipe_documents(cleaned, generated_at, F.col("source"), keep=by),
+    )
 
 
 def file_quality(lines: DataFrame, layouts: Summary) -> DataFrame:

@@ -6,7 +6,7 @@ cases and so settles it. The state after a line is therefore that of the last se
 once for each flipping line since. Running totals give both.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.csv_cells import ends_inside_quotes
@@ -14,40 +14,45 @@ from larder.operators.ordering import Ordered
 from larder.operators.summary import Summary
 
 
-def join_broken_records(lines: DataFrame) -> DataFrame:
-    """Turn lines (consecutive ``number``, ``text``) into records, numbered by their last line.
+def quote_effects() -> dict[str, Column]:
+    """Whether a line's ``text`` ends inside quotes if it begins outside, and if it begins inside."""
+    text = F.col("text")
+    has_quote = text.contains('"')
+    return {
+        "opens": has_quote & ends_inside_quotes(text),
+        "stays_open": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text)),
+    }
 
-    Records of one line stay where they are. Raises ``ValueError`` if a quoted cell never closes.
+
+def join_broken_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that stand alone, which are not moved, and the records that span several lines.
+
+    Lines have a ``file``, a consecutive ``number``, a ``text`` and its ``quote_effects``. A record
+    has the first three, as of its first line. Lines whose quote never closes are left alone.
     """
-    spans = _spans(lines)
-    if not spans.frame.where(F.col("last").isNull()).isEmpty():
-        raise ValueError("A quoted cell is still open at the end of the dataset")
     number = F.explode(F.sequence("first", "last")).alias("number")
-    pieces = Summary.store(spans.frame.select("last", number)).join_side
+    pieces = Summary.fetch(_spans(lines).select("first", number)).join_side
     in_order = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
-    rejoined = lines.join(pieces, "number").groupBy("last").agg(F.array_join(in_order, "\n"))
-    return lines.join(pieces, "number", "left_anti").select("number", "text").union(rejoined)
+    records = lines.join(pieces, "number").groupBy("file", "first")
+    records = records.agg(F.array_join(in_order, "\n")).toDF("file", "number", "text")
+    return lines.join(pieces, "number", "left_anti"), Summary.fetch(records).frame
 
 
-def _spans(lines: DataFrame) -> Summary:
+def _spans(lines: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` line of each record that has several."""
-    text, opens, stays_open = F.col("text"), F.col("opens"), F.col("stays_open")
-    effects = lines.where(text.contains('"')).select(
-        "number",
-        ends_inside_quotes(text).alias("opens"),
-        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("stays_open"),
-    )
-    changes = Summary.store(effects.where(opens | ~stays_open))
+    opens, stays_open, by = F.col("opens"), F.col("stays_open"), ["file"]
+    changes = lines.where(opens | ~stays_open).withColumn("file", F.xxhash64("file"))
+    changes = Summary.store(changes.select("file", "number", opens, stays_open))
 
     flips = (opens != stays_open).cast("int")
-    counted = Ordered.of(changes, "number").with_running_sums((), flips=flips).frame
+    counted = Ordered.of(changes, "number").with_running_sums(by, flips=flips).frame
     is_flipped = F.col("flips") % 2 == 1
     settles = F.when(opens == stays_open, F.struct("number", (opens != is_flipped).alias("state")))
     states = Ordered.of(changes.with_frame(counted), "number")
-    states = states.with_running_maxima((), settled=settles).frame
+    states = states.with_running_maxima(by, settled=settles).frame
     is_open = F.coalesce("settled.state", F.lit(False)) != is_flipped
 
     backwards = Ordered.of(changes.with_frame(states), F.desc("number"))
-    ends = backwards.with_running_maxima((), closed=F.when(~is_open, -F.col("number"))).frame
-    broken = ends.where(is_open).groupBy((-F.col("closed")).alias("last"))
-    return Summary.store(broken.agg(F.min("number").alias("first")))
+    ends = backwards.with_running_maxima(by, closed=F.when(~is_open, -F.col("number"))).frame
+    broken = ends.where(is_open & F.col("closed").isNotNull())
+    return broken.groupBy((-F.col("closed")).alias("last")).agg(F.min("number").alias("first"))

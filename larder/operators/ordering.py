@@ -100,7 +100,7 @@ def with_positions(
     """
     keys = [*by, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(id_column, _ID_BLOCK_BITS))
-    sizes = Summary.fetch(blocked.groupBy(*keys).count())
+    sizes = Summary.store(blocked.groupBy(*keys).count())
     starts = Ordered.of(sizes, *keys).with_running_sums(by, _end="count").frame
     starts = starts.select(*keys, (F.col("_end") - F.col("count")).alias("_start"))
     in_block = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column)) - 1

@@ -1,5 +1,7 @@
 """First looks at a raw dataset: its size, gaps, labels, repeats and extraction days."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,3 +93,14 @@ def extraction_day_trend(rows: DataFrame, window_days: int = 7) -> DataFrame:
         F.try_divide("grams", "values").alias("avg_protein_g"),
         F.when(F.col("extraction_date").isNotNull(), week_mean).alias("week_avg_protein_g"),
     )
+
+
+def load_report(parsed: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """One row on a file before anything is filled or dropped: its records, columns and diets."""
+    return parsed.groupBy("diet_type").count().agg(
+        F.zeroifnull(F.sum("count")).alias("row_count"),
+        F.lit(len(headers)).cast("bigint").alias("column_count"),
+        F.lit("|".join(headers)).alias("column_names"),
+        F.count("diet_type").alias("diet_count"),
+        F.array_join(F.sort_array(F.collect_list("diet_type")), "|").alias("diets"),
+    )

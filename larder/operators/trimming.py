@@ -125,8 +125,9 @@ def rejected(rows: DataFrame) -> DataFrame:
         reason = F.when(is_missing(macro), "missing").otherwise("not_numeric")
         faults.append(F.when(grams[macro].isNull(), F.array(fault(macro, reason))))
     for step in trim_limits(parse_macros(rows)):
-        value = grams[step.macro]
-        reason = F.when(value < step.bounds()["lower_bound"], "too_low").otherwise("too_high")
+        value, lowest = grams[step.macro], step.bounds()["lower_bound"]
+        side = F.when(value < lowest, "too_low").otherwise("too_high")
+        reason = F.when(lowest.isNull(), "no_limits").otherwise(side)
         faults.append(F.when(~step.admit(value), F.array(fault(step.macro, reason))))
     parsed = rows.withColumns({f"_{macro}": parse_decimal(macro) for macro in MACROS})
     return parsed.select("*", F.inline(F.coalesce(*faults))).drop(*grams.values())

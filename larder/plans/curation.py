@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.concurrency import run_together
+from larder.functions.text import is_missing, label, or_unknown, quoted
 from larder.learning import macros
 from larder.learning.features import is_held_out
 from larder.operators import archive, trimming
 from larder.operators.aggregates import merged_totals, round_means
+from larder.operators.documents import flag_leader
 from larder.operators.imputation import diet_totals, fill_gaps, filled_means
+from larder.operators.misspellings import corrections
 from larder.operators.parsing import parse
 from larder.operators.partitioning import spread_small_scan
 from larder.operators.repeated_trimming import ROUND_SCHEMA, trim_until_stable
 from larder.operators.summary import Summary
 from larder.schema import AVG_MACROS, CELLS
 from larder.sources.csv_archive import Archive
-from larder.sources.exports import write_table
+from larder.sources.exports import write_recipes_csv, write_table
 from larder.workspace import local_frame
 
 log = logging.getLogger(__name__)
@@ -54,6 +57,30 @@ def write_learned_fill(rows: DataFrame, output_dir: str) -> DataFrame:
     return macros.held_out_estimates(estimated)
 
 
+def write_corrected_diets(
+    rows: DataFrame, output_dir: str, order_by: str = "record_id"
+) -> DataFrame:
+    """Write raw rows as a CSV dataset with misspelt diets corrected and other cells unchanged.
+
+    Returns each original label with its corrected diet, and that whole diet's filled means.
+    """
+    totals = diet_totals(parse(rows, group_unknown=True)).withColumnRenamed("diet_type", "label")
+    labels = corrections(Summary.fetch(totals.withColumn("label_rows", F.col("recipe_count"))))
+
+    # Padding keeps a label such as the empty one from being read back as a missing cell.
+    cell = F.when(is_missing("diet_type"), F.concat("diet_type", F.lit(" ")))
+    cells = labels.frame.select("label", F.coalesce(cell, "diet_type")).toDF("_label", "_cell")
+    labelled = rows.withColumn("_label", or_unknown(label("diet_type")))
+    corrected = labels.with_frame(cells).join_to(labelled, ["_label"])
+    corrected = corrected.withColumn("diet_type", F.col("_cell")).select(*map(quoted, rows.columns))
+    write_recipes_csv(corrected.orderBy(order_by), f"{output_dir}/recipes")
+
+    means = flag_leader(filled_means(labels.frame.groupBy("diet_type").agg(*merged_totals())))
+    own = ("label", "label_rows", "diet_type")
+    report = means.join_to(labels.frame.select(*own), ["diet_type"])
+    return report.select(*own, "recipe_count", *AVG_MACROS, "is_highest_protein")
+
+
 def load_archive(source: Archive, output_dir: str) -> DataFrame:
     """The typed records of all usable files. Unusable files and unreadable lines are written."""
     layouts = archive.file_layouts(source.files)

@@ -52,11 +52,20 @@ def refresh_stores(
     The whole dataset is read and checked before either store is touched. Upserts can be repeated,
     so running again completes a refresh that was stopped between its two writes.
     """
-    run_time, source = as_utc(run_time), source or dataset_path
     dataset = CsvDataset(spark, dataset_path)
     with temporary_stashes(spark):
-        summary = _write_documents(dataset, stores, run_time, source, diets_only)
+        if diets_only:
+            parsed = parse(dataset.scan(), group_unknown=True)
+        else:
+            parsed = load_for_documents(dataset)
+        return store_documents(parsed, stores, as_utc(run_time), source or dataset_path, diets_only)
+
 
+def store_documents(
+    parsed: DataFrame, stores: Stores, run_time: datetime, source: str, diets_only: bool = False
+) -> Receipt:
+    """The second half of a refresh, for a dataset that has been read and parsed."""
+    summary = _write_documents(parsed, stores, run_time, source, diets_only)
     receipt = Receipt(
         documents_written=summary.diet_count,
         recipe_documents_written=0 if diets_only else summary.total_recipes,
@@ -79,14 +88,10 @@ def load_for_documents(dataset: CsvDataset) -> DataFrame:
 
 
 def _write_documents(
-    dataset: CsvDataset, stores: Stores, run_time: datetime, source: str, diets_only: bool
+    parsed: DataFrame, stores: Stores, run_time: datetime, source: str, diets_only: bool
 ) -> Row:
     """Upsert the dataset's documents, and return the run's summary."""
     provenance = iso_text(time_literal(run_time)), F.lit(source)
-    if diets_only:
-        parsed = parse(dataset.scan(), group_unknown=True)
-    else:
-        parsed = load_for_documents(dataset)
     means = filled_means(diet_totals(parsed))
     published = documents.published_means(means).frame
     summary = documents.run_summary(published).withColumn("generated_at", provenance[0]).first()

@@ -17,9 +17,9 @@ from larder.operators.documents import flag_leader, results_envelope
 from larder.operators.imputation import fill_gaps, filled_means
 from larder.operators.ordering import Ordered
 from larder.operators.parsing import parse
-from larder.operators.profiling import dataset_profile
+from larder.operators.profiling import dataset_profile, load_report
 from larder.operators.summary import Summary
-from larder.schema import AVG_MACROS, LABELS, MACROS, REPORT_CELLS, nutrient
+from larder.schema import AVG_MACROS, CELL_HEADERS, LABELS, MACROS, REPORT_CELLS, nutrient
 from larder.sources import exports
 from larder.sources.csv_dataset import CsvDataset
 from larder.sources.landing import LandingZone
@@ -38,8 +38,9 @@ class Analysis(NamedTuple):
 
 
 class TrimmedReport(NamedTuple):
-    """The stages of the strict cleaning, and the diet and cuisine sections that follow from it."""
+    """What was loaded, the stages of the strict cleaning, and the diet and cuisine sections."""
 
+    loaded: DataFrame
     audit: DataFrame
     sections: DataFrame
 
@@ -117,8 +118,9 @@ def run_trimmed_report(
         "cuisine_heatmap": charts.macro_series(frequent, "cuisine_type"),
         "scatter_plot": charts.protein_fat_points(trimmed),
     }
-    audit, *_ = run_together(
+    loaded, audit, *_ = run_together(
         spark,
+        lambda: _report(load_report(parsed, dataset.headers), output_dir, "load_report"),
         lambda: _report(trimming.audit(parsed, limits), output_dir, "cleaning_audit"),
         *(
             functools.partial(exports.write_csv, rows, f"{output_dir}/{name}")
@@ -136,7 +138,7 @@ def run_trimmed_report(
         _section("cuisine_carbs", richest("avg_carbs_g")),
         _section("cuisine_frequent", frequent),
     ]
-    return TrimmedReport(audit, functools.reduce(DataFrame.union, sections))
+    return TrimmedReport(loaded, audit, functools.reduce(DataFrame.union, sections))
 
 
 def _section(name: str, groups: DataFrame, measures: tuple[str, ...] = AVG_MACROS) -> DataFrame:
@@ -160,4 +162,8 @@ def run_raw_report(
     parsed = parse(CsvDataset(zone.spark, zone.locate(container, blob_name)).scan())
     generated_at = as_utc(run_time).isoformat(sep=" ", timespec="seconds")
     envelope = results_envelope(parsed, container, blob_name, generated_at)
-    return exports.write_json(envelope, f"{output_dir}/results")
+    saved = exports.write_json(envelope, f"{output_dir}/results")
+    if log.isEnabledFor(logging.INFO):
+        diets = F.col("results")[CELL_HEADERS["diet_type"]]
+        log.info("Read %d rows; diets: %s", *saved.select("total_recipes_processed", diets).first())
+    return saved

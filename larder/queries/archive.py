@@ -1,15 +1,22 @@
 """CSV files from several exporters: checking, reading and consolidating them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import archive
-from larder.plans import curation
+from larder.operators.history import notices_about
+from larder.operators.ordering import with_positions
+from larder.plans import backlog, curation
 from larder.queries import sql
-from larder.queries.common import provenance
+from larder.queries.common import RUN_TIME, provenance, restored_stores
+from larder.schema import DATASET_CONTAINER, DATASET_FILE
 from larder.sources.csv_archive import archive_from_tables
+from larder.sources.landing import collect_notices
+from larder.sources.plain_files import write_files, write_upload_files
+from larder.sources.tables import read_table
 from larder.streaming.recipes import CsvIngest
 from larder.streaming.running import replay
-from larder.workspace import scratch_path
+from larder.workspace import local_frame, scratch_path
 
 _HEADER = r"regexp_replace(header_line, '^\x{feff}', '')"
 _BLANK = r"'[ \t]*'"
@@ -149,3 +156,64 @@ STREAM_CSV_INGEST_SQL = f"""
     FROM csv_lines c LEFT JOIN lines l USING (line_id)
     LEFT JOIN {sql.parsed("records", "NULL")} USING (line_id)
     WHERE NOT regexp_full_match(c.line_text, {_BLANK})"""
+
+
+def _waiting_files(spark: SparkSession, data_dir: str) -> dict[tuple, backlog.WaitingFile]:
+    """The exporters' files and then the dataset uploads as plain files, by origin and id."""
+    source = archive_from_tables(spark, data_dir)
+    paths = write_files(*source, scratch_path(spark, "files"))
+    waiting = {
+        ("file", file_id): backlog.WaitingFile(paths[file_id], address, has_line_breaks=False)
+        for file_id, address in sorted(source.files.select("file_id", "source").collect())
+    }
+    uploads, rows = (read_table(spark, data_dir, name) for name in ("uploads", "upload_rows"))
+    uploads = notices_about(uploads, DATASET_CONTAINER, DATASET_FILE)
+    paths = write_upload_files(uploads, rows, scratch_path(spark, "uploads"))
+    return waiting | {
+        ("upload", notice.upload_id): backlog.WaitingFile(paths[notice.upload_id], notice.source)
+        for notice in collect_notices(uploads)
+    }
+
+
+def refresh_past_bad_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all files and uploads, storing or rejecting each. Returns what became of them."""
+    waiting = _waiting_files(spark, data_dir)
+    stores = restored_stores(spark, data_dir, "diets", "recipes")
+    state_dir = scratch_path(spark, "backlog")
+    outcomes = backlog.work_off(spark, list(waiting.values()), stores, state_dir, RUN_TIME)
+
+    origins = ((*origin, entry.path) for origin, entry in waiting.items())
+    origins = local_frame(spark, origins, "origin string, origin_id bigint, path string")
+    lines = read_table(spark, data_dir, "csv_lines").select("file_id", "line_id")
+    line_ids = with_positions(lines, "line_id", ["file_id"]).select(
+        F.col("file_id").alias("origin_id"),
+        (F.col("row_position") + 2).alias("first_bad_line"),
+        F.col("line_id").alias("first_bad_line_id"),
+    )
+    entries = origins.join(outcomes, "path").join(line_ids, ["origin_id", "first_bad_line"], "left")
+    counts = outcomes.drop("path", "source", "outcome", "first_bad_line").columns
+    return entries.select("origin", "origin_id", "outcome", "first_bad_line_id", *counts)
+
+
+REFRESH_PAST_BAD_UPLOADS_SQL = f"""
+    WITH {_ARCHIVE}, {sql.UPLOADED},
+    waiting AS (
+        SELECT 'file' AS origin, file_id AS origin_id, NULL AS landed_at, is_usable,
+            min(line_id) FILTER (kind = 'malformed') AS first_bad_line_id
+        FROM files LEFT JOIN lines USING (file_id, is_usable) GROUP BY ALL
+        UNION ALL SELECT 'upload', upload_id, landed_at, true, NULL FROM dataset_uploads),
+    entries AS (
+        SELECT *, row_number() OVER (ORDER BY origin, landed_at, origin_id) AS turn FROM waiting),
+    contents AS (
+        SELECT 'file' AS origin, file_id AS origin_id, line_id AS record_id, diet_type
+        FROM {sql.parsed("records")}
+        UNION ALL SELECT 'upload', upload_id, record_id, diet_type FROM {sql.parsed("uploaded")}),
+    written AS (
+        FROM {sql.numbered("contents", "origin, origin_id")} JOIN entries USING (origin, origin_id)
+        WHERE first_bad_line_id IS NULL)
+    SELECT origin, origin_id,
+        CASE WHEN NOT is_usable THEN 'bad_header'
+            WHEN first_bad_line_id IS NOT NULL THEN 'malformed'
+            WHEN turn IN (SELECT turn FROM written) THEN 'refreshed' ELSE 'empty' END AS outcome,
+        first_bad_line_id, {sql.WRITTEN_IN_TURN}, {sql.STORED_AFTER_TURN}
+    FROM entries e"""

@@ -134,6 +134,7 @@ REJECTED_RECIPES_SQL = f"""
     SELECT record_id, v.diet_type, macro, CASE
             WHEN {sql.present("c.grams")} IS NULL THEN 'missing'
             WHEN v.grams IS NULL THEN 'not_numeric'
+            WHEN lower_bound IS NULL THEN 'no_limits'
             WHEN v.grams < lower_bound THEN 'too_low' ELSE 'too_high' END AS reason,
         c.grams AS cell_text
     FROM faults JOIN limits USING (macro)
@@ -141,6 +142,39 @@ REJECTED_RECIPES_SQL = f"""
     JOIN {sql.by_macro("recipe_rows")} c USING (record_id, macro)"""
 
 
+def merge_misspelt_diets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each diet label with the diet that it means. The corrected dataset is written."""
+    output_dir = scratch_path(spark, "corrected")
+    return curation.write_corrected_diets(raw_recipes(spark, data_dir), output_dir)
+
+
+MERGE_MISSPELT_DIETS_SQL = f"""
+    WITH RECURSIVE {sql.PARSED},
+    labels AS (SELECT diet_type AS label, count(*) AS label_rows FROM parsed GROUP BY ALL),
+    spelled AS (SELECT label AS s, label_rows AS n FROM labels WHERE label NOT IN ('', 'nan')),
+    steps AS (
+        SELECT a.s AS typo, first(b.s ORDER BY b.n DESC, b.s) AS meant
+        FROM spelled a JOIN spelled b ON b.n >= 20 * a.n
+        WHERE list_bool_or([left(a.s, i) = left(b.s, i) AND (
+            a.s[i + 2:] IN (b.s[i + 2:], b.s[i + 1:]) OR a.s[i + 1:] = b.s[i + 2:])
+            FOR i IN range(len(a.s) + 1)])
+        GROUP BY ALL),
+    chains(label, meant) AS (
+        SELECT label, label FROM labels
+        UNION SELECT label, steps.meant FROM chains JOIN steps ON typo = chains.meant),
+    ends AS (FROM chains ANTI JOIN steps ON typo = chains.meant),
+    corrected AS (
+        SELECT r.* REPLACE (meant || ' ' AS diet_type)
+        FROM recipe_rows r JOIN parsed p USING (record_id) JOIN ends ON label = p.diet_type),
+    diets AS (
+        SELECT *, {sql.is_leader()} FROM (
+            SELECT diet_type, count(*) AS recipe_count,
+                {sql.each_macro(sql.exact_mean("{m}_g") + " AS avg_{m}_g")}
+            FROM {sql.imputed("corrected")} GROUP BY ALL))
+    SELECT label, label_rows, diets.*
+    FROM labels JOIN ends USING (label) JOIN diets ON diet_type = meant"""
+
+
 def trim_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds of trimming it takes until none removes a row. The survivors are written."""
     output_dir = scratch_path(spark, "stable")

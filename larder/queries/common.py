@@ -71,9 +71,8 @@ def landed_dataset(spark: SparkSession, data_dir: str) -> LandingZone:
 def restored_stores(spark: SparkSession, data_dir: str, *names: str) -> Stores:
     """New writable stores; those named (``diets``, ``recipes``) start as their exported tables."""
     stores = Stores(spark, scratch_path(spark, "stores"))
-    by_name = {"diets": stores.diets, "recipes": stores.recipes}
     loads = (
-        partial(by_name[name].upsert, read_table(spark, data_dir, f"stored_{name}"))
+        partial(stores.by_name()[name].upsert, read_table(spark, data_dir, f"stored_{name}"))
         for name in names
     )
     run_together(spark, *loads)

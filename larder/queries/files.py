@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import documents, parsing, synthetic
+from larder.operators import documents, parsing, profiling, synthetic
 from larder.operators.imputation import impute
 from larder.operators.insights import with_ratios
 from larder.queries import insights, sql
@@ -55,6 +55,21 @@ OBJECT_SCAN_SQL = f"""
     FROM recipe_rows"""
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a report loads from the landed dataset: its records, its columns and its diets."""
+    dataset = CsvDataset(spark, landed_dataset(spark, data_dir).locate())
+    return profiling.load_report(parsing.parse(dataset.scan()), dataset.headers)
+
+
+LOAD_REPORT_SQL = f"""
+    SELECT count(*) AS row_count, 8::BIGINT AS column_count,
+        'Diet_type|Recipe_name|Cuisine_type|Protein(g)|Carbs(g)|Fat(g)|'
+            || 'Extraction_day|Extraction_time' AS column_names,
+        count(DISTINCT diet_type) AS diet_count,
+        coalesce(string_agg(DISTINCT diet_type, '|' ORDER BY diet_type), '') AS diets
+    FROM {sql.parsed("recipe_rows", "NULL")}"""
+
+
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every announced upload as CSV. Returns what a reader then finds at each location."""
     zone = LandingZone(spark, scratch_path(spark, "landing"))

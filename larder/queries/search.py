@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.text import json_text
 from larder.operators import search, search_log
 from larder.operators.search import Search
 from larder.plans import serving
@@ -63,9 +64,9 @@ PAGE_TOTALS_SQL = f"WITH {_VEGAN_BOWLS_SQL} FROM totals"
 
 def search_recipes(spark: SparkSession, data_dir: str, request: Search = _VEGAN_BOWLS) -> DataFrame:
     """One search's JSON answer as a client reads it: the page's documents, with the totals."""
-    answer = F.lit(serving.search_json(_recipes(spark, data_dir), request))
-    envelope = F.from_json(answer, serving.SEARCH_ENVELOPE).alias("envelope")
-    return search.envelope_rows(spark.range(1).select(envelope).select("envelope.*"))
+    answer = search.search_envelope(_recipes(spark, data_dir), request)
+    envelope = F.from_json(json_text(F.struct("*")), serving.SEARCH_ENVELOPE)
+    return search.envelope_rows(answer.select(F.inline(F.array(envelope))))
 
 
 SEARCH_RECIPES_SQL = f"""

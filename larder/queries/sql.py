@@ -140,6 +140,17 @@ RECIPE_FIELDS = """id, diet_type, coalesce(recipe_name, 'nan') AS recipe_name,
     lower(coalesce(recipe_name, 'nan')) AS recipe_name_lower, cuisine_type,
     protein_g, carbs_g, fat_g"""
 
+# Counts for an entry ``e`` of a sequence of refreshes, from the recipes ``written`` in each turn.
+WRITTEN_IN_TURN = """
+    (SELECT count(DISTINCT diet_type) FROM written WHERE turn = e.turn) AS documents_written,
+    (SELECT count(*) FROM written WHERE turn = e.turn) AS recipe_documents_written"""
+STORED_AFTER_TURN = ", ".join(
+    f"""(SELECT count(DISTINCT id) FROM (
+        SELECT id, 0 AS turn FROM stored_{store}s UNION ALL SELECT {key}, turn FROM written)
+    WHERE turn <= e.turn) AS stored_{store}_count"""
+    for store, key in (("diet", "diet_type"), ("recipe", "id"))
+)
+
 # parsed
 PARSED = f"parsed AS {parsed('recipe_rows')}"
 # imputed

@@ -1,13 +1,14 @@
 """Documents, and refreshing, checking and purging the stores that hold them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.concurrency import run_together
 from larder.operators import documents, store_checks
 from larder.operators.imputation import diet_means, fill_gaps
 from larder.operators.ordering import with_positions
 from larder.operators.parsing import parse
-from larder.plans import refresh
+from larder.plans import backup, refresh
 from larder.queries import sql
 from larder.queries.common import (
     RUN_TIME,
@@ -185,6 +186,26 @@ PURGE_STALE_DOCUMENTS_SQL = """
     GROUP BY ALL"""
 
 
+def export_restore_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both stores as JSON and rebuild them elsewhere. Returns them as read back."""
+    folder, rebuilt = scratch_path(spark, "export"), Stores(spark, scratch_path(spark, "stores"))
+    backup.export_stores(spark, restored_stores(spark, data_dir, "diets", "recipes"), folder)
+    backup.restore_stores(spark, folder, rebuilt)
+    diets, recipes = (
+        store.read().select(F.lit(name).alias("store"), "*")
+        for name, store in rebuilt.by_name().items()
+    )
+    both, stamps = recipes.unionByName(diets, allowMissingColumns=True), ("generated_at", "source")
+    return both.select(*both.drop(*stamps).columns, *stamps)
+
+
+EXPORT_RESTORE_STORES_SQL = """
+    SELECT * EXCLUDE (generated_at, source), generated_at, source
+    FROM (
+        SELECT 'recipes' AS store, * FROM stored_recipes
+        UNION ALL BY NAME SELECT 'diets' AS store, * FROM stored_diets)"""
+
+
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each diet document agrees with the recipe documents of its diet."""
     return store_checks.reconcile(

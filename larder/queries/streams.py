@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.queries import sql
 from larder.queries.common import raw_recipes, restored_stores
 from larder.schema import LABELS, MACROS
+from larder.sources import files
+from larder.sources.landing import LandingZone, collect_notices
+from larder.sources.plain_files import write_upload_files
 from larder.sources.stores import Stores
 from larder.sources.tables import read_table
 from larder.streaming.arrivals import UploadWatcher, snapshots_in_table
+from larder.streaming.file_drops import FileWatcher
 from larder.streaming.recipes import DietAverages, OutlierAlerts, ProteinBoard
 from larder.streaming.requests import RecipeViews, SearchTraffic
 from larder.streaming.running import replay
@@ -60,6 +64,34 @@ REFRESH_AFTER_RESTART_SQL = _final_store_sql(
 )
 
 
+def refresh_on_file_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop every upload as a plain file, unannounced, under a watcher. Returns its receipts."""
+    stores = restored_stores(spark, data_dir, "diets", "recipes")
+    uploads, rows = (read_table(spark, data_dir, name) for name in ("uploads", "upload_rows"))
+    paths = write_upload_files(uploads, rows, scratch_path(spark, "uploads"))
+    zone = LandingZone(spark, scratch_path(spark, "landing"))
+    watcher = FileWatcher(zone, scratch_path(spark, "watcher"), stores)
+    for upload in collect_notices(uploads):
+        location = zone.plain_path(upload.container, upload.blob_name)
+        files.copy_file(spark, paths[upload.upload_id], location)
+        watcher.poll()
+    return watcher.receipts.read().drop("upload", "total_recipes", "generated_at")
+
+
+REFRESH_ON_FILE_DROP_SQL = f"""
+    WITH {sql.UPLOAD_DIETS},
+    entries AS (
+        SELECT upload_id, row_number() OVER (ORDER BY landed_at, upload_id) AS turn
+        FROM dataset_uploads),
+    written AS (
+        FROM {sql.numbered(sql.parsed("uploaded"), "upload_id")} JOIN entries USING (upload_id))
+    SELECT turn AS refresh_no, {sql.WRITTEN_IN_TURN},
+        (SELECT diet_type FROM upload_diets WHERE upload_id = e.upload_id AND is_highest_protein)
+            AS highest_protein_diet,
+        {sql.STORED_AFTER_TURN}, 'blob://datasets/recipes.csv' AS source
+    FROM entries e"""
+
+
 def stream_refresh_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of run summaries, one per upload however often its notice came."""
     return _watch_uploads(spark, data_dir, stores=None, instalments=2).receipts()
@@ -143,7 +175,8 @@ STREAM_SEARCH_TRAFFIC_SQL = f"""
 
 def stream_recipe_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most viewed recipes per diet."""
-    job = RecipeViews(read_table(spark, data_dir, "stored_recipes"), scratch_path(spark, "views"))
+    store = restored_stores(spark, data_dir, "recipes").recipes
+    job = RecipeViews(store, scratch_path(spark, "views"))
     replay(read_table(spark, data_dir, "lookup_requests"), job.start)
     return job.table.read()
 

@@ -1,13 +1,15 @@
 """Loading CSV files from many exporters as two tables: their headers and their unparsed lines."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.csv_cells import without_return
 from larder.functions.text import blob_address
+from larder.operators.line_breaks import join_broken_records, quote_effects
 from larder.operators.summary import Summary
 from larder.sources import files
 from larder.sources.landing import LandingZone, source_address
@@ -32,17 +34,26 @@ def archive_from_tables(spark: SparkSession, data_dir: str) -> Archive:
 
 def archive_from_paths(spark: SparkSession, paths: Iterable[str]) -> Archive:
     """Files, and all files below folders, each with its own address as its source."""
-    return _load(spark, dict.fromkeys(paths))
+    return archive_from_files(spark, dict.fromkeys(paths))
 
 
 def archive_from_landing(zone: LandingZone, names: Iterable[tuple[str, str]]) -> Archive:
     """Files of a landing zone, given by container and file name."""
-    return _load(zone.spark, {zone.locate(*name): source_address(*name) for name in names})
+    sources = {zone.locate(*name): source_address(*name) for name in names}
+    return archive_from_files(zone.spark, sources)
 
 
-def _load(spark: SparkSession, sources: Mapping[str, str | None]) -> Archive:
+def archive_from_files(
+    spark: SparkSession, sources: Mapping[str, str | None], spanning: Collection[int] = ()
+) -> Archive:
+    """Paths with their sources. Files are numbered from 0, and lines also get their ``line_no``.
+
+    Each line stands alone, except that quoted cells may span lines in the files of ``spanning``.
+    """
+
     def text(*paths: str) -> DataFrame:
-        return spark.read.text([files.literal(path) for path in paths], recursiveFileLookup=True)
+        literals = [files.literal(path) for path in paths]
+        return spark.read.text(literals, lineSep="\n", recursiveFileLookup=True)
 
     listing = {}
     for path, source in sources.items():
@@ -56,19 +67,23 @@ def _load(spark: SparkSession, sources: Mapping[str, str | None]) -> Archive:
     catalog = local_frame(spark, entries, "file_id bigint, uri string, source string")
 
     lines = with_file_positions(text(*sources), path_column="uri").withColumnsRenamed(
-        {"row_position": "line_id", "value": "line_text"}
+        {"row_position": "number", "value": "text"}
     )
-    starts = lines.groupBy("uri").agg(F.min("line_id").alias("header_id"))
+    starts = lines.groupBy("uri").agg(F.min("number").alias("header_id"))
     listed = catalog.select("file_id", _plain_address().alias("address"))
     starts = Summary.fetch(starts.withColumn("address", _plain_address()).join(listed, "address"))
 
-    lines = starts.join_to(lines, ["uri"])
-    is_header = F.col("line_id") == F.col("header_id")
-    headers = lines.where(is_header).select("file_id", F.col("line_text").alias("header_line"))
-    return Archive(
-        catalog.drop("uri").join(headers, "file_id", "left"),
-        lines.where(~is_header).select("line_id", "file_id", "line_text"),
-    )
+    lines = starts.join_to(lines, ["uri"]).withColumn("file", F.struct("file_id", "header_id"))
+    if spanning:
+        may_span = F.col("file_id").isin(*spanning) & (F.col("number") > F.col("header_id"))
+        single, rejoined = join_broken_records(lines.where(may_span).withColumns(quote_effects()))
+        lines = lines.where(~may_span).unionByName(single, allowMissingColumns=True)
+        lines = lines.unionByName(rejoined, allowMissingColumns=True)
+    line_no = F.col("number") - F.col("file.header_id") + 1
+    lines = lines.select("number", "file.file_id", without_return("text"), line_no)
+    lines = lines.toDF("line_id", "file_id", "line_text", "line_no")
+    headers = lines.where("line_no = 1").select("file_id", F.col("line_text").alias("header_line"))
+    return Archive(catalog.drop("uri").join(headers, "file_id", "left"), lines.where("line_no > 1"))
 
 
 def _plain_address() -> Column:

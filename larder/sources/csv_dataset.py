@@ -1,41 +1,46 @@
 """Reading one recipe dataset: a headed CSV file, or a folder of parts that share a header.
 
 Headers are matched loosely and unknown columns pass through. Blank lines are skipped and short
-records padded with nulls; a record with too many cells fails the job.
+records padded with nulls. A record ends at LF or CRLF, and line breaks inside quotes are kept as
+they are. A broken quote or a cell too many makes the whole dataset unreadable.
 
-Cells may hold line breaks, which Spark's reader allows only by giving each file to one task. That
-suits parts of ordinary size. A larger file is read as lines by many tasks, and the records that
-span several lines are then put together again.
+Spark's CSV reader repairs such records silently, and allows line breaks in cells only by giving a
+file to one task. So files of every size are read as lines, by many tasks, and the records that span
+several lines are then put together again.
 """
 
 import csv
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from larder.functions.csv_cells import ends_inside_quotes, is_blank, split_cells, unquote
-from larder.functions.text import BYTE_ORDER_MARK, quoted
-from larder.operators.line_breaks import join_broken_records
+from larder.functions.csv_cells import (
+    ends_inside_quotes,
+    is_blank,
+    split_cells,
+    unquote,
+    without_return,
+)
+from larder.functions.text import BYTE_ORDER_MARK
+from larder.operators.line_breaks import join_broken_records, quote_effects
 from larder.operators.ordering import with_positions
 from larder.operators.parsing import HeaderError, check_columns, column_names
 from larder.operators.summary import Summary
 from larder.schema import DOCUMENT_CELLS
+from larder.sources import files
 from larder.sources.text_files import with_file_positions
 from larder.workspace import stash
 
-LARGEST_FILE_SETTING = "spark.larder.largestUnsplitFileBytes"
-DEFAULT_LARGEST_FILE = 512 * 1024 * 1024
+_OWN_COLUMNS = {"record_id", "row_position", "upload_id", "_line"}
 
-_IRREGULAR = "_irregular_line"
-_OWN_COLUMNS = {"record_id", "row_position", "upload_id", _IRREGULAR}
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _IRREGULAR}
+
+class MalformedRecordError(ValueError):
+    """A record has a broken quote, or more cells than the header."""
 
 
 class CsvDataset:
-    """A dataset whose header has been checked. Its ``id_column`` is read as ``record_id``."""
+    """A dataset whose ``headers`` have been checked. Its ``id_column`` is read as ``record_id``."""
 
     def __init__(
         self,
@@ -46,96 +51,80 @@ class CsvDataset:
     ):
         self.spark = spark
         self.path = path
-        self._headers = _read_header(spark, path)
-        self.columns = column_names(self._headers, reserved=_OWN_COLUMNS)
+        self.headers = _read_header(spark, path)
+        self.columns = column_names(self.headers, reserved=_OWN_COLUMNS)
         if id_column is not None:
-            check_columns(self._headers, [id_column])
-            self.columns[self._headers.index(id_column)] = "record_id"
+            check_columns(self.headers, [id_column])
+            self.columns[self.headers.index(id_column)] = "record_id"
         check_columns(self.columns, required)
 
     def scan(self) -> DataFrame:
-        """The records as unchanged text cells, for a job that reads them once."""
-        scanned = self._scan_directly()
-        return self._scan_lines().drop("_line") if scanned is None else scanned
+        """The records as unchanged text cells. The files are read, and checked in full, now."""
+        return self._records().drop("_line")
 
     def load(self, prepare: Callable[[DataFrame], DataFrame] = lambda cells: cells) -> DataFrame:
-        """The records with their 0-based ``row_position``, stashed for any number of passes.
+        """The same with each record's 0-based ``row_position``, for any number of passes.
 
-        ``prepare`` is applied first. It may parse and drop cells, but must keep all rows and pass
-        on any other columns.
+        ``prepare`` is applied once. It may parse and drop cells, but must keep all rows and pass on
+        any other columns.
         """
-        scanned = self._scan_directly()
-        if scanned is not None:
-            return with_file_positions(prepare(scanned))
-        return with_positions(stash(prepare(self._scan_lines())), "_line").drop("_line")
-
-    def _scan_directly(self) -> DataFrame | None:
-        """Spark's own scan, unless that would have to give a large file to one task."""
-        sizes = self.spark.read.format("binaryFile").load(self.path)
-        limit = int(self.spark.conf.get(LARGEST_FILE_SETTING, str(DEFAULT_LARGEST_FILE)))
-        needs_splitting = sizes.agg(F.max("length")).first()[0] > limit
-        open_lines = self.spark.read.text(self.path).where(ends_inside_quotes("value"))
-        if needs_splitting and not open_lines.isEmpty():
-            return None
-
-        # Spark checks every part's header against the schema, but only if its names are unique.
-        is_checkable = len({header.lower() for header in self._headers} - {""}) == len(self.columns)
-        records = self.spark.read.csv(
-            self.path,
-            schema=_text_schema(self._headers if is_checkable else self.columns),
-            header=True,
-            enforceSchema=not is_checkable,
-            multiLine=not needs_splitting,
-            **_DIALECT,
-        )
-        return self._regular(records.toDF(*self.columns, _IRREGULAR))
-
-    def _scan_lines(self) -> DataFrame:
-        """The records, read line by line in parallel, with ``_line`` rising in file order."""
-        lines = with_file_positions(self.spark.read.text(self.path, lineSep="\n"), "file")
-        lines = lines.withColumnsRenamed({"value": "text", "row_position": "number"})
-        text = F.regexp_replace("text", r"\r\z", "")
-        first_lines = lines.where(~is_blank(text)).groupBy("file").agg(F.min("number"))
-        first_lines = Summary.fetch(first_lines.toDF("header_of", "number")).join_side
-
-        headers = lines.join(first_lines, "number")
-        is_expected = F.transform(split_cells(text), unquote).eqNullSafe(F.lit(self._headers))
-        if other := headers.where(~is_expected).first():
-            raise HeaderError(f"{other.file} has another header: {other.text}")
-
-        records = join_broken_records(lines.join(first_lines, "number", "left_anti"))
-        layout = _text_schema([f"cell_{index}" for index in range(len(self.columns))])
-        cells = F.inline(F.array(F.from_csv(text, layout.simpleString(), _DIALECT)))
-        records = records.where(~is_blank(text)).select("number", cells)
-        return self._regular(records.toDF("_line", *self.columns, _IRREGULAR))
-
-    def _regular(self, records: DataFrame) -> DataFrame:
-        """Handle the lines whose cell count is not the header's; Spark would cut or pad all."""
-        # Spark refuses a scan that reads no column but the irregular line, hence the first cell.
-        line, first_cell, width = F.col(_IRREGULAR), quoted(self.columns[0]), len(self.columns)
-        too_long = F.raise_error(F.concat(F.lit(f"Expected at most {width} cells in: "), line))
-        is_record = (
-            F.when(line.isNull(), True)
-            .when(F.array_size(split_cells(line)) > width, too_long)
-            .otherwise(~(is_blank(line) & is_blank(F.coalesce(first_cell, line))))
+        return with_positions(stash(prepare(self._records())), "_line").drop("_line")
+
+    def _records(self) -> DataFrame:
+        """The checked records, with ``_line`` rising in file order."""
+        scanned = self.spark.read.text(files.literal(self.path), lineSep="\n").toDF("text")
+        lines = with_file_positions(scanned.withColumns(quote_effects() | self._flags()), "file")
+        lines = lines.withColumnRenamed("row_position", "number")
+        single, rejoined = join_broken_records(lines)
+        records = single.unionByName(rejoined.withColumns(self._flags()), allowMissingColumns=True)
+
+        starts = lines.where(~F.col("is_blank")).groupBy("file").agg(F.min("number").alias("number"))
+        starts = Summary.fetch(starts.select("number", F.lit(True).alias("is_header")))
+        records = records.where(~F.col("is_blank")).join(starts.join_side, "number", "left")
+        self._check(records)
+
+        cells = {
+            name: F.nullif(unquote(F.get("cells", index)), F.lit(""))
+            for index, name in enumerate(self.columns)
+        }
+        if "record_id" in cells:
+            cells["record_id"] = cells["record_id"].cast("bigint")
+        # As a generator's output, a line is split once however its cells are used.
+        split = F.explode(F.array(split_cells(without_return("text")))).alias("cells")
+        return (
+            records.where("is_header IS NULL")
+            .select(F.col("number").alias("_line"), split)
+            .select("_line", *(cell.alias(name) for name, cell in cells.items()))
         )
-        records = records.where(is_record).drop(_IRREGULAR)
-        if "record_id" in self.columns:
-            records = records.withColumn("record_id", F.col("record_id").cast("bigint"))
-        return records
+
+    def _flags(self) -> dict[str, Column]:
+        """What is noted while a line is read, so that checking it takes no second parse."""
+        text = without_return("text")
+        return {"is_blank": is_blank(text), "width": F.array_size(split_cells(text))}
+
+    def _check(self, records: DataFrame) -> None:
+        """Raise an error about the first header or record that cannot be read."""
+        text, width = without_return("text"), len(self.columns)
+        is_expected = F.transform(split_cells(text), unquote) == F.lit(self.headers)
+        is_sound = F.when(F.col("is_header"), is_expected).otherwise(F.col("width") <= width)
+        faults = records.where(~is_sound.eqNullSafe(True)).orderBy("number").limit(1)
+        for fault in faults.withColumn("is_open", ends_inside_quotes(text)).collect():
+            excerpt = repr(fault.text[:200])
+            if fault.is_header:
+                raise HeaderError(f"{fault.file} has another header: {excerpt}")
+            problem = f"expected at most {width} cells" if fault.width else "a quote is broken"
+            problem = "a quoted cell is still open" if fault.is_open else problem
+            place = f"Line {fault.number + 1} of {self.path}"
+            raise MalformedRecordError(f"{place}: {problem} in {excerpt}")
 
 
 def _read_header(spark: SparkSession, path: str) -> list[str]:
-    try:
-        line = spark.read.text(path).where(~is_blank("value")).first()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"No dataset at {path}") from error
-        raise
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"No dataset at {path}")
+    line = spark.read.text(files.literal(path)).where(~is_blank("value")).first()
     if line is None:
         raise HeaderError(f"The dataset at {path} has no header")
-    return next(csv.reader([line.value.removeprefix(BYTE_ORDER_MARK)]))
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR)])
+    try:
+        return next(csv.reader([line.value.removeprefix(BYTE_ORDER_MARK)], strict=True))
+    except csv.Error as error:
+        raise HeaderError(f"The header of {path} cannot be read: {error}") from error

@@ -49,13 +49,13 @@ def write_means_csv(means: DataFrame, path: str, key: str = "diet_type") -> None
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back by column position. Only empty cells are null."""
-    return spark.read.csv(path, schema=schema, multiLine=True, **CSV_OPTIONS)
+    return spark.read.csv(files.literal(path), schema=schema, multiLine=True, **CSV_OPTIONS)
 
 
 def write_json(documents: DataFrame, path: str) -> DataFrame:
     """Write one JSON document per row, with explicit nulls, and return what was written."""
     _replacing(documents, path).json(path, ignoreNullFields=False)
-    return documents.sparkSession.read.json(path, schema=documents.schema)
+    return documents.sparkSession.read.json(files.literal(path), schema=documents.schema)
 
 
 def json_rows(rows: DataFrame) -> Iterator[str]:
@@ -71,4 +71,4 @@ def json_list(rows: DataFrame) -> str:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return what was written."""
     _replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))

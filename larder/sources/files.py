@@ -7,13 +7,22 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+class FileState(NamedTuple):
+    """What changes when a file is written: its time, in UTC, and perhaps its size."""
+
+    modified_at: datetime
+    size: int
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -35,6 +44,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def file_state(spark: SparkSession, path: str) -> FileState | None:
+    """The state of the plain file at the path, if there is one."""
+    if not is_file(spark, path):
+        return None
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    age = timedelta(milliseconds=status.getModificationTime())
+    return FileState(datetime(1970, 1, 1) + age, status.getLen())
+
+
 def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
     """The bytes in the files that ``DataFrame.inputFiles`` names."""
     located = (_resolve(spark, unquote(uri)) for uri in uris)
@@ -57,6 +76,29 @@ def has_foreign_content(spark: SparkSession, path: str) -> bool:
     )
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a plain file, over the target if that exists."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    ends = (*_resolve(spark, source), *_resolve(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, True, settings)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself created in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all."""
     folder = path.rpartition("/")[0]
@@ -80,7 +122,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system.delete(location, True)
+        remove_own(spark, folder)
 
 
 def literal(path: str) -> str:

@@ -1,7 +1,8 @@
 """The landing zone: where dataset snapshots are published and announced.
 
-    <root>/<container>/<file name>/<attempt>/upload_id=<n>/part-*.csv
+    <root>/@snapshots/<container>/<file name>/<attempt>/upload_id=<n>/part-*.csv
     <root>/@notices/<landing time>-<n>.json
+    <root>/<container>/<file name>, for plain files that other programs put there
 
 A snapshot is never changed. Its notice is written last, and readers find snapshots only through
 notices, so they see the old dataset or the new one and never a mix. Spark's file source ignores
@@ -108,7 +109,7 @@ class LandingZone:
     def _write_snapshots(
         self, location: tuple[str, str], uploads: list[Notice], rows: DataFrame, order_by: str
     ) -> list[Notice]:
-        attempt = "/".join([*map(_folder_name, location), uuid.uuid4().hex])
+        attempt = "/".join(["@snapshots", *map(_folder_name, location), uuid.uuid4().hex])
         records = rows.where(F.col("upload_id").isin([upload.upload_id for upload in uploads]))
         records = with_csv_headers(records.orderBy("upload_id", order_by).drop(order_by))
         records.write.partitionBy("upload_id").csv(f"{self.root}/{attempt}", **CSV_OPTIONS)
@@ -123,16 +124,21 @@ class LandingZone:
         """The folder of an announced snapshot."""
         return f"{self.root}/{notice.snapshot}"
 
+    def plain_path(self, container: str, blob_name: str) -> str:
+        """Where a plain file of this name lies. No name leads out of the zone."""
+        segments = f"{container}/{blob_name}".split("/")
+        return "/".join([self.root, *(_folder_name(s) if s == ".." else s for s in segments)])
+
     def notices(self) -> DataFrame:
         """All notices so far."""
         if not files.exists(self.spark, self._notice_folder):
             return local_frame(self.spark, [], _NOTICE_FILE)
-        return self.spark.read.json(self._notice_folder, schema=_NOTICE_FILE)
+        return self.spark.read.json(files.literal(self._notice_folder), schema=_NOTICE_FILE)
 
     def notice_stream(self, per_batch: int = 32) -> DataFrame:
         """All notices, past and future, as a stream."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", per_batch)
-        return reader.json(f"{self._notice_folder}/*.json", schema=_NOTICE_FILE)
+        return reader.json(f"{files.literal(self._notice_folder)}/*.json", schema=_NOTICE_FILE)
 
     def latest_notices(self) -> DataFrame:
         """The notice of each location's current snapshot."""
@@ -141,14 +147,14 @@ class LandingZone:
         return latest.drop("place")
 
     def locate(self, container: str = DATASET_CONTAINER, blob_name: str = DATASET_FILE) -> str:
-        """The path of the location's current snapshot, or of a plain file that was put there."""
+        """The path of the location's latest snapshot or plain file, whichever is newer."""
         here = (F.col("container") == container) & (F.col("blob_name") == blob_name)
         latest = self.notices().where(here).sort(F.desc("landed_at"), F.desc("upload_id")).first()
+        plain = files.file_state(self.spark, self.plain_path(container, blob_name))
+        if plain and (latest is None or plain.modified_at > latest.landed_at):
+            return self.plain_path(container, blob_name)
         if latest is not None:
             return self.path_of(Notice(**latest.asDict()))
-        plain_file = f"{self.root}/{container}/{blob_name}"
-        if files.is_file(self.spark, plain_file):
-            return plain_file
         raise FileNotFoundError(f"{source_address(container, blob_name)} is not in {self.root}")
 
     def read(self, notice: Notice) -> DataFrame:

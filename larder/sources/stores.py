@@ -1,22 +1,32 @@
-"""The diet store and the recipe store: documents keyed by (diet_type, id), partitioned by diet."""
+"""The diet store and the recipe store: documents keyed by (diet_type, id).
+
+They are partitioned by diet, and within a diet by ranges of the position that ends an id. A write
+costs only the partitions that its keys fall in, and no partition grows with the size of its diet.
+"""
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.text import as_column
 from larder.operators.ordering import top_per_group
+from larder.operators.partitioning import spread
 from larder.schema import DIET_DOCUMENT, DOCUMENT_KEY, RECIPE_DOCUMENT
 from larder.sources.versioned import VersionedTable
+from larder.workspace import local_frame
 
 log = logging.getLogger(__name__)
 
 # Kept beside each document: which upload wrote it. ``generated_at`` is too coarse to order them.
 REVISION = {"landed_at": "timestamp_ntz", "upload_id": "bigint"}
 
+# The positions that share a partition. Existing stores depend on this number.
+BUCKET_POSITIONS = 2**23
+
 _PARTITION = "diet"
+_BUCKET = "bucket"
 _IS_NEW = "_is_new"
 
 
@@ -29,14 +39,22 @@ def diet_folder(diet_type: Column | str) -> Column:
     return F.when(diet_type.rlike(r"\A[a-z0-9-]{1,64}\z"), diet_type).otherwise(F.md5(diet_type))
 
 
+def _located(documents: DataFrame) -> DataFrame:
+    """Add the partition columns, which follow from the key."""
+    position = F.zeroifnull(F.substring_index("id", "-", -1).try_cast("bigint"))
+    bucket = F.floor(position / BUCKET_POSITIONS)
+    return documents.withColumns({_PARTITION: diet_folder("diet_type"), _BUCKET: bucket})
+
+
 class DocumentStore:
     """One collection of documents. Each change takes effect whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str, document: str):
+        self.document = document
         self.fields = StructType.fromDDL(document).names
         revision = ", ".join(f"{name} {kind}" for name, kind in REVISION.items())
-        layout = f"{document}, {revision}, {_PARTITION} string"
-        self.table = VersionedTable(spark, path, layout, [_PARTITION])
+        layout = f"{document}, {revision}, {_PARTITION} string, {_BUCKET} bigint"
+        self.table = VersionedTable(spark, path, layout, [_PARTITION, _BUCKET])
 
     def exists(self) -> bool:
         """Whether the store has been created."""
@@ -55,9 +73,20 @@ class DocumentStore:
             documents = documents.where(in_partition & (F.col("diet_type") == diet_type))
         return documents.select(*self.fields)
 
+    def read_near(self, recipe_ids: DataFrame) -> DataFrame:
+        """The documents of just the partitions in which the positional ids in ``id`` would be."""
+        keys = recipe_ids.select("id", F.regexp_replace("id", r"-[0-9]+\z", "").alias("diet_type"))
+        wanted = _located(keys).select(self.table.partition_name()).distinct()
+        stored = local_frame(self.table.spark, zip(self.table.partitions()), "partition string")
+        found = {name for (name,) in wanted.join(stored, "partition").collect()}
+        return self.table.read(found).select(*self.fields)
+
     def upsert(self, documents: DataFrame) -> int:
-        """Insert or replace documents by key, keep all others, and return the number written."""
-        return self._merge(documents, [F.desc(_IS_NEW)])
+        """Insert or replace documents by key, keep all others, and return the number written.
+
+        If documents share a key, the one with the largest ``upload_id`` stays.
+        """
+        return self._merge(documents, [F.desc(_IS_NEW), F.desc("upload_id")])
 
     def upsert_newer(self, documents: DataFrame) -> int:
         """The same for documents of any uploads, which carry the ``REVISION`` columns.
@@ -76,18 +105,17 @@ class DocumentStore:
         return latest
 
     def _merge(self, documents: DataFrame, precedence: list[Column]) -> int:
-        """Keep each key's first document by ``precedence``, with a single shuffle.
+        """Keep each key's first document by ``precedence``, in the partitions that change.
 
-        That shuffle is by ranges of the key. A large diet is thus spread over many tasks, each task
-        writes about one file instead of one per diet, and a lookup by id can skip most row groups.
+        Each is written by one task as one file in key order, so a lookup can skip most row groups.
         """
-        incoming = documents.withColumns({_PARTITION: diet_folder("diet_type"), _IS_NEW: F.lit(1)})
-        versions = self.table.read().unionByName(incoming, allowMissingColumns=True)
-        key = [_PARTITION, *DOCUMENT_KEY]
-        merged = top_per_group(versions.repartitionByRange(*key), key, precedence, 1)
-        written = Observation()
-        self.table.replace(merged.observe(written, F.count(_IS_NEW).alias("documents")))
-        count = written.get.get("documents", 0)
+        incoming = _located(documents).withColumn(_IS_NEW, F.lit(1))
+        touched = dict(incoming.groupBy(self.table.partition_name()).count().collect())
+        versions = self.table.read(touched).unionByName(incoming, allowMissingColumns=True)
+        place = [_PARTITION, _BUCKET]
+        merged = top_per_group(spread(versions, *place), [*place, *DOCUMENT_KEY], precedence, 1)
+        self.table.replace(merged, keep_others=True)
+        count = sum(touched.values())
         log.info("Wrote %d documents to %s", count, self.table.path)
         return count
 
@@ -98,3 +126,7 @@ class Stores:
     def __init__(self, spark: SparkSession, root: str):
         self.diets = DocumentStore(spark, f"{root}/diets", DIET_DOCUMENT)
         self.recipes = DocumentStore(spark, f"{root}/recipes", RECIPE_DOCUMENT)
+
+    def by_name(self) -> dict[str, DocumentStore]:
+        """Both stores, in the order in which they are written."""
+        return {"diets": self.diets, "recipes": self.recipes}

@@ -1,14 +1,19 @@
-"""A Parquet table that can be replaced while it is being read."""
+"""A Parquet table that can be replaced, whole or by partition, while it is being read."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.sources import files
 from larder.workspace import local_frame
 
+# Readers have until this many later writes to finish.
+KEPT_VERSIONS = 4
+
 _COMPLETE = "_COMPLETE"
 
 
@@ -16,8 +21,12 @@ class VersionedTable:
     """Every write goes to a new numbered folder, and readers take the newest complete one.
 
     Plain Parquet can neither merge nor overwrite what it reads. This way a stopped write leaves
-    the previous version in force. There must be one writer at a time. Nothing is deleted here:
-    ``superseded_paths`` lists what a retention job may remove.
+    the previous version in force. A version's marker names the folder of each of its partitions, so
+    unchanged ones are not copied. Partitions are named like ``diet=keto/bucket=0``, and their
+    values must need no escaping. There must be one writer at a time.
+
+    A writer frees the superseded data that it wrote itself, and nothing else. ``superseded_paths``
+    lists what earlier writers have left.
     """
 
     def __init__(
@@ -31,33 +40,90 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._written: set[str] = set()
 
     def current_path(self) -> str | None:
         """The folder of the version in force; none before the first write."""
-        newest_first = (self._folder(number) for number in reversed(self._numbers()))
-        return next((f for f in newest_first if files.exists(self.spark, f"{f}/{_COMPLETE}")), None)
+        return next((f"{self.path}/{version}" for version in self._latest(1)), None)
 
-    def superseded_paths(self) -> list[str]:
-        """The folders of the versions before the one in force."""
-        current = self.current_path() or ""
-        return [folder for folder in map(self._folder, self._numbers()) if folder < current]
-
-    def read(self) -> DataFrame:
-        """The version in force, which later writes do not change; empty before the first write."""
-        current = self.current_path()
-        if current is None:
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs in."""
+        parts = (F.concat_ws("=", F.lit(column), column) for column in self.partition_by)
+        return F.concat_ws("/", *parts).alias("partition")
+
+    def partitions(self) -> dict[str, str]:
+        """Each partition in force, with the version that wrote it."""
+        return next(iter(self._latest(1).values()), {})
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The version in force, or some of its partitions; empty before the first write."""
+        folders = [
+            files.literal(self._folder(version, name))
+            for name, version in self.partitions().items()
+            if partitions is None or name in partitions
+        ]
+        if not folders:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(files.literal(current))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, keep_others: bool = False) -> None:
+        """Make the rows, which may derive from ``read``, the table's content.
+
+        With ``keep_others``, the partitions for which there are no rows stay as they are.
+        """
+        newest = max((int(name.partition("=")[2]) for name in self._versions()), default=0)
+        version = f"version={newest + 1:012d}"
+        rows.to(self.schema).write.partitionBy(self.partition_by).parquet(self._folder(version))
+        written = dict.fromkeys(self._stored_partitions(version), version)
+        self._written.update(self._folder(version, name) for name in written)
+        content = json.dumps(self.partitions() | written if keep_others else written)
+        files.write_text(self.spark, self._folder(version, _COMPLETE), content)
+        self.release()
+
+    def release(self, kept_versions: int = KEPT_VERSIONS) -> None:
+        """Delete the data that this object wrote and that none of the latest versions uses."""
+        for folder in self._written - self._in_use(max(kept_versions, 1)):
+            files.remove_own(self.spark, folder)
+            self._written.remove(folder)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of data from before the version in force that it does not use."""
+        current, in_use = max(self._latest(1), default=""), self._in_use(1)
+        earlier = (version for version in self._versions() if version < current)
+        folders = (self._folder(v, name) for v in earlier for name in self._stored_partitions(v))
+        return [folder for folder in folders if folder not in in_use]
+
+    def _in_use(self, versions: int) -> set[str]:
+        markers = self._latest(versions).values()
+        return {self._folder(v, name) for marker in markers for name, v in marker.items()}
+
+    def _latest(self, count: int) -> dict[str, dict[str, str]]:
+        """The markers of the newest complete versions."""
+        markers = {}
+        for version in reversed(self._versions()):
+            if files.exists(self.spark, marker := self._folder(version, _COMPLETE)):
+                markers[version] = json.loads(files.read_text(self.spark, marker))
+                if len(markers) == count:
+                    break
+        return markers
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows, which may derive from ``read``, the table's content."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        rows.to(self.schema).write.partitionBy(self.partition_by).parquet(folder)
-        files.write_text(self.spark, f"{folder}/{_COMPLETE}", "")
+    def _stored_partitions(self, version: str) -> list[str]:
+        names = [""]
+        for column in self.partition_by:
+            names = [
+                f"{parent}/{child}".lstrip("/")
+                for parent in names
+                for child in files.child_names(self.spark, self._folder(version, parent))
+                if child.startswith(f"{column}=")
+            ]
+        return names
 
-    def _numbers(self) -> list[int]:
+    def _versions(self) -> list[str]:
         names = files.child_names(self.spark, self.path)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v\d{12}", name)]
+        if any(re.fullmatch(r"v\d{12}", name) for name in names):
+            raise ValueError(f"{self.path} has an older layout; load its rows into a new table")
+        return [name for name in names if re.fullmatch(r"version=\d{12}", name)]
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:012d}"
+    def _folder(self, version: str, name: str = "") -> str:
+        return f"{self.path}/{version}/{name}".rstrip("/")

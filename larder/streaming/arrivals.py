@@ -6,7 +6,7 @@ The uploads of one micro-batch share their passes, so a backlog rewrites each st
 For each batch the diet store is written, then the recipe store, then the receipts. An upload with
 a receipt is never processed again. One without is processed in full, which is harmless because a
 document only ever yields to that of a later upload. Notices may therefore come late or repeatedly,
-and the job may be stopped anywhere.
+and the job may be stopped anywhere. An unreadable upload is logged as rejected and holds up nothing.
 """
 
 import functools
@@ -26,8 +26,8 @@ from larder.operators.ordering import with_positions
 from larder.operators.parsing import parse
 from larder.plans.refresh import load_for_documents
 from larder.schema import DATASET_CONTAINER, DATASET_FILE
-from larder.sources import files
 from larder.sources.csv_dataset import CsvDataset
+from larder.sources.journal import Journal, rejected_uploads
 from larder.sources.landing import LandingZone, Notice, collect_notices
 from larder.sources.stores import REVISION, Stores
 from larder.streaming.running import for_each_batch
@@ -41,26 +41,34 @@ RECEIPT_LOG = (
 )
 UPLOADS_PER_PASS = 32
 
-# Gives the parsed records of some uploads, with ``upload_id`` and ``row_position``.
-SnapshotReader = Callable[[Sequence[Notice]], DataFrame]
+# Gives the parsed records of the readable ones of some uploads, if any, with ``upload_id`` and
+# ``row_position``, and what is wrong with each of the others.
+SnapshotReader = Callable[[Sequence[Notice]], tuple[DataFrame | None, dict[Notice, str]]]
 
 
 def snapshots_in_zone(zone: LandingZone) -> SnapshotReader:
-    """Read uploads from the CSV snapshots of a landing zone."""
+    """Read uploads from the CSV snapshots of a landing zone, checking each by itself."""
+
+    def read(notices: Sequence[Notice]) -> tuple[DataFrame | None, dict[Notice, str]]:
+        sound, faults = [], {}
+        for notice in notices:
+            try:
+                records = load_for_documents(CsvDataset(zone.spark, zone.path_of(notice)))
+            except (FileNotFoundError, ValueError) as error:
+                faults[notice] = str(error)
+            else:
+                sound.append(records.withColumn("upload_id", F.lit(notice.upload_id).cast("long")))
+        return functools.reduce(DataFrame.unionByName, sound) if sound else None, faults
 
-    def read(notice: Notice) -> DataFrame:
-        records = load_for_documents(CsvDataset(zone.spark, zone.path_of(notice)))
-        return records.withColumn("upload_id", F.lit(notice.upload_id).cast("bigint"))
-
-    return lambda notices: functools.reduce(DataFrame.unionByName, map(read, notices))
+    return read
 
 
 def snapshots_in_table(upload_rows: DataFrame) -> SnapshotReader:
     """Read uploads from one table of raw cells that has ``upload_id`` and ``record_id``."""
 
-    def read(notices: Sequence[Notice]) -> DataFrame:
+    def read(notices: Sequence[Notice]) -> tuple[DataFrame, dict[Notice, str]]:
         wanted = upload_rows.where(F.col("upload_id").isin([n.upload_id for n in notices]))
-        return parse(with_positions(wanted, by=["upload_id"]), group_unknown=True)
+        return parse(with_positions(wanted, by=["upload_id"]), group_unknown=True), {}
 
     return read
 
@@ -82,7 +90,8 @@ class UploadWatcher:
         self.state_dir = state_dir
         self.stores = stores
         self.location = container, blob_name
-        self._log_path = f"{state_dir}/receipts"
+        self.rejected = rejected_uploads(spark, state_dir)
+        self._receipts = Journal(spark, f"{state_dir}/receipts", RECEIPT_LOG)
 
     def start(self, notices: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of notices."""
@@ -91,23 +100,28 @@ class UploadWatcher:
 
     def receipts(self) -> DataFrame:
         """One row per finished upload."""
-        if not files.exists(self.spark, self._log_path):
-            return local_frame(self.spark, [], RECEIPT_LOG)
-        return self.spark.read.schema(RECEIPT_LOG).parquet(self._log_path)
+        return self._receipts.read()
 
     def _process(self, notices: DataFrame) -> None:
-        pending = collect_notices(notices.join(self.receipts(), "upload_id", "left_anti"))
+        refused = self.rejected.read().select(F.col("upload").try_cast("bigint"))
+        handled = self.receipts().select("upload_id").union(refused)
+        pending = collect_notices(notices.join(handled, "upload_id", "left_anti"))
         for uploads in itertools.batched(pending, UPLOADS_PER_PASS):
             with temporary_stashes(self.spark):
-                self._refresh(uploads)
-
-    def _refresh(self, notices: Sequence[Notice]) -> None:
+                records, faults = self.read_snapshots(uploads)
+                for notice, fault in faults.items():
+                    log.warning("Rejected upload %d: %s", notice.upload_id, fault)
+                self.rejected.append((str(n.upload_id), n.source, faults[n]) for n in faults)
+                if records is not None:
+                    self._refresh([notice for notice in uploads if notice not in faults], records)
+
+    def _refresh(self, notices: Sequence[Notice], records: DataFrame) -> None:
         by = list(REVISION)
         times = [(notice.landed_at, notice.upload_id) for notice in notices]
         uploads = local_frame(self.spark, times, "landed_at timestamp_ntz, upload_id bigint")
         generated_at, source = iso_text("landed_at"), F.lit(notices[0].source)
 
-        parsed = self.read_snapshots(notices).join(F.broadcast(uploads), "upload_id")
+        parsed = records.join(F.broadcast(uploads), "upload_id")
         means = filled_means(diet_totals(parsed, by), by)
         published = documents.published_means(means, by).frame
         summaries = uploads.join(documents.run_summary(published, by), by, "left")
@@ -128,7 +142,6 @@ class UploadWatcher:
                 else:
                     store.create()
 
-        entries = local_frame(self.spark, receipts, RECEIPT_LOG)
-        entries.coalesce(1).write.parquet(self._log_path, mode="append")
+        self._receipts.append(receipts)
         for receipt in receipts:
             log.info("Upload %d: %d recipe and %d diet documents, led by %s (%s, %s)", *receipt)

@@ -12,6 +12,7 @@ from larder.functions.times import iso_hour
 from larder.operators.ordering import top_per_group
 from larder.operators.search_log import normalize_requests
 from larder.operators.summary import Summary
+from larder.sources.stores import DocumentStore
 from larder.sources.versioned import VersionedTable
 from larder.streaming.running import for_each_batch
 
@@ -55,7 +56,7 @@ class SearchTraffic:
 
 
 class RecipeViews:
-    """Each day's most viewed recipes per diet."""
+    """Each day's most viewed recipes per diet. A batch costs only the days and ids that it has."""
 
     KEY = ["view_date", "diet_type"]
     LAYOUT = (
@@ -63,10 +64,11 @@ class RecipeViews:
         "view_count bigint"
     )
 
-    def __init__(self, recipes: DataFrame, folder: str):
-        self.recipes = recipes.select("id", "diet_type", "recipe_name")
+    def __init__(self, recipes: DocumentStore, folder: str):
+        self.recipes = recipes
         self.progress_dir = f"{folder}/progress"
-        self.table = VersionedTable(recipes.sparkSession, f"{folder}/ranking", self.LAYOUT)
+        spark = recipes.table.spark
+        self.table = VersionedTable(spark, f"{folder}/ranking", self.LAYOUT, ["view_date"])
 
     def start(self, lookups: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of lookups. They are counted before the join, so a hot id is one row."""
@@ -80,13 +82,17 @@ class RecipeViews:
 
     def _merge(self, views: DataFrame) -> None:
         # Counts only rise, so a recipe can enter the ranking only in a batch that changes its own.
-        changed = self.recipes.join(Summary.store(views).join_side, "id")
+        counts = Summary.store(views)
+        recipes = self.recipes.read_near(counts.frame).select("id", "diet_type", "recipe_name")
+        changed = recipes.join(counts.join_side, "id")
+        days = counts.frame.select(self.table.partition_name()).distinct().collect()
         contenders = (
-            self.table.read()
+            self.table.read({name for (name,) in days})
             .drop("place")
             .unionByName(changed)
             .groupBy(*self.KEY, "id", "recipe_name")
             .agg(F.max("view_count").alias("view_count"))
         )
         order = [F.desc("view_count"), "id"]
-        self.table.replace(top_per_group(contenders, self.KEY, order, MOST_VIEWED))
+        ranking = top_per_group(contenders, self.KEY, order, MOST_VIEWED)
+        self.table.replace(ranking, keep_others=True)

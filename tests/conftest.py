@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from larder.operators.summary import SMALL_BYTES_SETTING
 from larder.session import build_session
-from larder.sources.csv_dataset import LARGEST_FILE_SETTING
 from tests.tables import write_odd_tables, write_tables
 
 
@@ -37,7 +36,6 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
     """A session for which nothing is small, so that every operator takes its distributed form."""
     session = spark.newSession()
     session.conf.set(SMALL_BYTES_SETTING, "0")
-    session.conf.set(LARGEST_FILE_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -1,6 +1,7 @@
 """The jobs as a user runs them, from CSV files to printed and written results."""
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -156,3 +157,24 @@ def test_following_an_inbox(larder, tmp_path, small_tables):
         larder(*follow, "--tables", small_tables)
     written = sum(len(pd.read_parquet(tmp_path / "out" / n)) for n in ("recipes", "quarantine"))
     assert written == (lines.line_text.str.strip(" \t") != "").sum()
+
+
+def test_a_report_is_printed_whole_and_leaves_no_copy_behind(spark, larder, tmp_path):
+    diets = [f"diet {number:03} {'x' * 80}" for number in range(150)]
+    (tmp_path / "many.csv").write_text("\n".join([HEADER, *(f"{d},a,b,1,2,3" for d in diets)]))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("stash-*"))
+    printed = larder("trimmed-report", tmp_path / "many.csv", tmp_path / "out")
+    assert all(f"diet_share\t{diet}\t" in printed for diet in diets)
+    assert f"150\t6\t{HEADER.replace(',', '|')}\t150" in printed
+    assert set(shared.rglob("stash-*")) == before
+
+
+def test_misspelt_diets_are_followed_to_the_end_of_their_chain(larder, tmp_path):
+    counts = {"Végan": 400, "vegan": 20, "vega": 1, "végans": 21, " ": 1, "xvégan": 1}
+    lines = [f"{diet},a,b,1,2,N/A" for diet, count in counts.items() for _ in range(count)]
+    (tmp_path / "typos.csv").write_text("\n".join([HEADER, *lines]))
+    larder("correct-diets", tmp_path / "typos.csv", tmp_path)
+    corrected = exported(tmp_path / "recipes")
+    assert corrected.Diet_type.tolist() == ["végan"] * 421 + ["végans"] * 21 + [" ", "végan"]
+    assert set(corrected["Fat(g)"]) == {"N/A"}

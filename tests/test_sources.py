@@ -17,7 +17,7 @@ from larder.operators.summary import SMALL_BYTES_SETTING
 from larder.plans import curation
 from larder.sources import exports
 from larder.sources.csv_archive import archive_from_landing, archive_from_paths
-from larder.sources.csv_dataset import LARGEST_FILE_SETTING, CsvDataset
+from larder.sources.csv_dataset import CsvDataset, MalformedRecordError
 from larder.sources.landing import LandingZone, Notice
 from tests.tables import DIRTY_CSV, HEADER, recipe_rows
 
@@ -55,14 +55,14 @@ def test_unreadable_datasets_stop_the_job(spark, tmp_path):
         CsvDataset(spark, write(tmp_path / "empty.csv", ""))
     with pytest.raises(HeaderError, match=r"missing columns: \['fat_g'\]"):
         CsvDataset(spark, write(tmp_path / "lean.csv", HEADER.removesuffix(",Fat(g)")))
-    with pytest.raises(SPARK_FAILURE, match="at most 6 cells"):
+    with pytest.raises(MalformedRecordError, match="at most 6 cells"):
         CsvDataset(spark, write(tmp_path / "long.csv", f"{HEADER}\na,b,c,1,2,3,4\n")).scan().count()
 
 
 def test_parts_with_other_headers_are_not_misread(spark, tmp_path):
     write(tmp_path / "a.csv", DIRTY_CSV)
     write(tmp_path / "b.csv", "Fat(g),Recipe_name,Cuisine_type,Protein(g),Carbs(g),Diet_type\n")
-    with pytest.raises(SPARK_FAILURE):
+    with pytest.raises(HeaderError, match="another header"):
         CsvDataset(spark, str(tmp_path)).scan().collect()
 
 
@@ -70,7 +70,6 @@ def test_parts_with_other_headers_are_not_misread(spark, tmp_path):
 def splitting_spark(spark):
     """A session that reads even these small files in many splits."""
     session = spark.newSession()
-    session.conf.set(LARGEST_FILE_SETTING, "0")
     session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     return session
@@ -119,10 +118,27 @@ def test_faults_in_split_files_stop_the_job(splitting_spark, tmp_path):
         read("open", f'{HEADER}\nketo,"never\nclosed')
     with pytest.raises(HeaderError, match="another header"):
         read("header", "Fat(g),Diet_type\n")
-    with pytest.raises(SPARK_FAILURE, match="at most 6 cells"):
+    with pytest.raises(MalformedRecordError, match="at most 6 cells"):
         read("long", f"{HEADER}\na,b,c,1,2,3,4\n")
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_a_file_has_one_outcome_however_it_is_split_or_projected(request, tmp_path, session):
+    def scan(name: str, record: str):
+        text = f"{HEADER}\n{record}\r\n" + "vegan,Stew,thai,1,2,3\r\n" * 999
+        return CsvDataset(request.getfixturevalue(session), write(tmp_path / name, text)).scan()
+
+    with pytest.raises(MalformedRecordError, match="Line 2 .* still open"):
+        scan("open.csv", 'keto,"Egg,thai,90,2,3')
+    with pytest.raises(MalformedRecordError, match="Line 2 .* at most 6 cells"):
+        scan("long.csv", "keto,Egg, Deviled,thai,90,2,3").select("protein_g")
+    rows = scan("r [1].csv", 'keto,"Egg\r\nPie",thai,90,2,3')
+    expected = [("keto", "Egg\r\nPie", "thai", "90", "2", "3")]
+    expected += [("vegan", "Stew", "thai", "1", "2", "3")] * 999
+    assert sorted(rows.collect()) == expected
+    assert rows.select("fat_g").collect() == [("3",)] * 1000
+
+
 def test_exports_are_standard_csv_and_replace_earlier_ones(spark, tmp_path):
     texts = ["a\rb", "a\r\nb", "\n", " x\t", "#c", "a\x00b", '"', 'a\\"b,', "家常", "x" * 30_000]
     rows = recipe_rows(spark, *((text, text, None, 1, 2, 3) for text in texts)).coalesce(1)

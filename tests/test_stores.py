@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.parsing import HeaderError
+from larder.plans.backup import export_stores, restore_stores
 from larder.plans.refresh import purge_stores, refresh_stores
 from larder.sources import files
-from larder.sources.stores import Stores
+from larder.sources.csv_dataset import MalformedRecordError
+from larder.sources.stores import BUCKET_POSITIONS, Stores
 from tests.tables import stored_recipes
 
 MONDAY, TUESDAY = datetime(2024, 7, 1), datetime(2024, 7, 2)
@@ -59,6 +61,9 @@ def test_upserts_never_delete(stores, refresh):
 def test_bad_or_empty_input_writes_no_documents(stores, refresh):
     with pytest.raises(HeaderError):
         refresh([("keto", 90)], MONDAY, header="Diet type,Protein(g),Carbs(g),Fat(g)")
+    for broken in ('"keto', "keto,extra"):
+        with pytest.raises(MalformedRecordError):
+            refresh([("vegan", 20), (broken, 90), ("dash", 5)], MONDAY)
     assert not stores.diets.exists()
     assert refresh([], MONDAY)[:6] == (0, 0, 0, None, 0, 0)
     created = stores.recipes.table.current_path()
@@ -92,7 +97,7 @@ def test_a_stopped_write_leaves_the_previous_version(stores, refresh, monkeypatc
     assert (ids(stores.diets), ids(stores.recipes)) == (["vegan"], ["vegan-0"])
     current = stores.recipes.table.current_path()
     assert [path.name for path in Path(current).glob("diet=*")] == ["diet=vegan"]
-    assert len(stores.recipes.table.superseded_paths()) == 3
+    assert len(stores.recipes.table.superseded_paths()) == 4
     assert purge_stores(stores).agg(F.sum("deleted_count")).first()[0] == 0
     assert stores.recipes.table.current_path() == current
 
@@ -107,3 +112,53 @@ def test_any_label_survives_partitioning(spark, stores, capsys):
         assert [row.diet_type for row in stores.recipes.read(label).collect()] == [label]
     stores.recipes.read("keto").explain("formatted")
     assert "PartitionFilters: [isnotnull(diet" in capsys.readouterr().out
+
+
+def test_an_upsert_rewrites_only_the_bucket_of_its_key(spark, stores):
+    stews = stored_recipes(spark, *[("keto", "Stew", "", 1.0, 2.0, 3.0)] * 6)
+    position = F.col("row_position") * (BUCKET_POSITIONS // 2)
+    stews = stews.withColumn("id", F.concat_ws("-", "diet_type", position))
+    stores.recipes.upsert(stews)
+    stores.recipes.upsert(stews.where("row_position = 3").withColumn("fat_g", F.lit(9.0)))
+    (written,) = Path(stores.recipes.table.current_path()).rglob("*.parquet")
+    assert written.parent.name == "bucket=1"
+    assert sorted(row.fat_g for row in stores.recipes.read().collect()) == [3.0] * 5 + [9.0]
+    assert stores.recipes.read_near(stews.where("row_position = 0")).count() == 2
+
+
+def test_a_writer_frees_purged_documents_but_only_if_it_wrote_them(spark, stores, tmp_path):
+    def write(target, diet, day):
+        documents = stored_recipes(spark, (diet, "Stew", "", 1.0, 2.0, 3.0))
+        target.recipes.upsert(documents.withColumn("generated_at", F.lit(day.isoformat())))
+
+    write(Stores(spark, str(tmp_path / "stores")), "dash", MONDAY)
+    write(stores, "keto", MONDAY)
+    write(stores, "vegan", TUESDAY)
+    stores.recipes.purge_stale()
+    stores.recipes.table.release(kept_versions=1)
+    on_disk = sorted(path.parent.parent.name for path in tmp_path.rglob("*.parquet"))
+    assert on_disk == ["diet=dash", "diet=vegan"] and ids(stores.recipes) == ["vegan-0"]
+    assert [Path(p).parent.name for p in stores.recipes.table.superseded_paths()] == ["diet=dash"]
+
+
+def test_only_a_whole_and_sound_export_is_restored(spark, stores, tmp_path, monkeypatch):
+    stores.recipes.upsert(stored_recipes(spark, ("a/b", 'nan "\\\n', None, 0.1 + 0.2, None, 1e-300)))
+    folder, rebuilt = str(tmp_path / "export"), Stores(spark, str(tmp_path / "rebuilt"))
+    assert export_stores(spark, stores, folder) == {"diets": 0, "recipes": 1}
+    # The export is corrupted on purpose.
+    extra = tmp_path / "export" / "recipes" / "part-extra.json"
+    for line in ("{broken", '{"id": "x"}', '{"id": "x", "diet_type": "y"}'):
+        extra.write_text(line)
+        with pytest.raises(ValueError, match="unreadable|were exported"):
+            restore_stores(spark, folder, rebuilt)
+    assert not rebuilt.diets.exists()
+
+    extra.write_text("")
+    for _ in range(2):
+        assert restore_stores(spark, folder, rebuilt) == {"diets": 0, "recipes": 1}
+        assert rebuilt.recipes.read().collect() == stores.recipes.read().collect()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(stores.recipes, "read", stop)
+        export_stores(spark, stores, folder)
+    with pytest.raises(ValueError, match="no finished export"):
+        restore_stores(spark, folder, rebuilt)

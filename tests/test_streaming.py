@@ -6,17 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from larder.plans.backlog import WaitingFile, work_off
 from larder.plans.refresh import refresh_stores
 from larder.queries import streams
+from larder.sources.journal import rejected_uploads
 from larder.sources.landing import LandingZone
 from larder.sources.stores import Stores
 from larder.sources.tables import TABLE_SCHEMAS, read_table
 from larder.streaming.arrivals import UploadWatcher, snapshots_in_table, snapshots_in_zone
+from larder.streaming.file_drops import FileWatcher
 from larder.streaming.recipes import DietAverages, ProteinBoard
 from larder.streaming.requests import RecipeViews, SearchTraffic
 from larder.workspace import local_frame
 from tests.comparison import assert_matches_sql
-from tests.tables import recipe_rows
+from tests.tables import HEADER, recipe_rows, stored_recipes
 
 
 class Inbox:
@@ -109,7 +112,10 @@ def test_notices_in_reverse_order_give_the_same_stores(spark, odd_tables, tmp_pa
 def test_a_batch_written_but_not_committed_counts_once(
     spark, odd_tables, tmp_path, monkeypatch, job_type, table, statement
 ):
-    context = read_table(spark, odd_tables, "stored_recipes") if job_type is RecipeViews else spark
+    context = spark
+    if job_type is RecipeViews:
+        context = Stores(spark, f"{tmp_path}/stores").recipes
+        context.upsert(read_table(spark, odd_tables, "stored_recipes"))
     job = job_type(context, str(tmp_path / "job"))
     rows = read_table(spark, odd_tables, table).collect()
     inbox = Inbox(spark, tmp_path, table)
@@ -117,7 +123,7 @@ def test_a_batch_written_but_not_committed_counts_once(
 
     # The request logs end with copies of their first rows, which thus come after the restart.
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(job.table, "replace", lambda content: stop(write(content)))
+        patch.setattr(job.table, "replace", lambda content, **how: stop(write(content, **how)))
         job.start(inbox.deliver(rows[:200])).awaitTermination()
     assert job.table.read().count() > 0
     job.start(inbox.deliver(rows[200:])).awaitTermination()
@@ -135,3 +141,60 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     finally:
         query.stop()
     assert sorted(job.table.read().select("place", "record_id").collect()) == [(1, 0), (2, 1)]
+
+
+def test_a_batch_of_views_rewrites_only_its_day(spark, tmp_path):
+    store = Stores(spark, f"{tmp_path}/stores").recipes
+    store.upsert(stored_recipes(spark, *((d, "Stew", "", 1.0, 1.0, 1.0) for d in ("keto", "dash"))))
+    job, inbox = RecipeViews(store, f"{tmp_path}/job"), Inbox(spark, tmp_path, "lookup_requests")
+    views = [(1, datetime(2024, 6, 1), "keto-0"), (2, datetime(2024, 6, 2), "dash-1")]
+    job.start(inbox.deliver(views)).awaitTermination()
+    # The other diet's file is corrupted on purpose, so the next batch fails if it reads that.
+    next(tmp_path.glob("stores/**/diet=dash/*/*.parquet")).write_text("unreadable")
+    job.start(inbox.deliver([(3, datetime(2024, 6, 1), "keto-0")])).awaitTermination()
+    rewritten = Path(job.table.current_path()).glob("view_date=*")
+    assert [folder.name for folder in rewritten] == ["view_date=2024-06-01"]
+    assert dict(job.table.read().select("id", "view_count").collect()) == {"keto-0": 2, "dash-1": 1}
+
+
+def test_a_bad_upload_is_logged_once_and_blocks_nothing(spark, tmp_path):
+    zone, stores = LandingZone(spark, f"{tmp_path}/zone"), Stores(spark, f"{tmp_path}/stores")
+    rows = recipe_rows(spark, ("keto", "Stew", "thai", 9, 1, 1))
+    for upload in (rows.drop("fat_g"), rows):
+        zone.publish(upload)
+        watcher = UploadWatcher(spark, snapshots_in_zone(zone), f"{tmp_path}/state", stores)
+        watcher.start(zone.notice_stream()).awaitTermination()
+    (rejected,) = watcher.rejected.read().collect()
+    assert "missing columns: ['fat_g']" in rejected.reason
+    assert watcher.receipts().count() == stores.recipes.read().count() == 1
+
+
+def test_every_write_of_a_plain_file_is_handled_once(spark, tmp_path):
+    zone, stores = LandingZone(spark, str(tmp_path)), Stores(spark, f"{tmp_path}/stores")
+    (tmp_path / "datasets").mkdir()
+    sound = f"{HEADER}\nketo,Stew,thai,9,1,1\n"
+    for text in (sound, f'{sound}dash,"cut', sound):
+        (tmp_path / "datasets" / "recipes.csv").write_text(text)
+        watcher = FileWatcher(zone, f"{tmp_path}/state", stores)
+        assert (watcher.poll() is not None, watcher.poll()) == (text == sound, None)
+    assert sorted(row.refresh_no for row in watcher.receipts.read().collect()) == [1, 2]
+    assert watcher.rejected.read().count() == stores.recipes.read().count() == 1
+    published = zone.publish(recipe_rows(spark, ("keto", "Stew", "thai", 9, 1, 1)))
+    assert zone.locate() == zone.path_of(published)
+
+
+def test_a_backlog_goes_on_after_a_stop_and_logs_nothing_twice(spark, tmp_path, monkeypatch):
+    texts = [f"{HEADER}\nketo,a,b,1,1,1", f'{HEADER}\n\nx,"', "", f'{HEADER}\nketo,"c\nd",e,2,2,2']
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    backlog = [WaitingFile(f"{tmp_path}/{number}.csv", f"file {number}") for number in range(4)]
+    stores, state_dir = Stores(spark, f"{tmp_path}/stores"), f"{tmp_path}/state"
+    work_off(spark, backlog[:2], stores, state_dir)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(stores.recipes, "upsert", stop)
+        work_off(spark, backlog, stores, state_dir)
+    log = sorted(work_off(spark, backlog, stores, state_dir).collect())
+    assert [row.outcome for row in log] == ["refreshed", "malformed", "bad_header", "refreshed"]
+    reasons = [row.reason for row in sorted(rejected_uploads(spark, state_dir).read().collect())]
+    assert reasons == ["malformed at line 3", "bad_header at line 1"]
+    assert stores.recipes.read().select("recipe_name", "source").collect() == [("c\nd", "file 3")]
