@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.workspace import stash
+from larder.operators.summary import Summary
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
@@ -32,12 +32,25 @@ def host_of(column: str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(column), _HOST, 1), F.lit(""))
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame, passes: Column) -> DataFrame:
+def keep_documents(
+    docs: DataFrame, verdicts: DataFrame, passes: Column, once: bool = False
+) -> DataFrame:
     """The rows of ``docs``, with their columns as they are, whose verdict passes.
 
-    Verdicts find their documents by ``doc_id``. So rows without an id go, and rows that share one
-    stay only if all of them pass.
+    There is a verdict per row, which finds it by ``doc_id``. So rows without an id go, and rows
+    that share one stay only if all of them pass; with ``once``, just one of them stays. The texts
+    are shuffled only if the ids to remove are measured too many for a broadcast.
     """
-    kept = verdicts.groupBy("doc_id").agg(F.every(passes).alias("passes")).where("passes")
-    kept = stash(kept.select("doc_id"))
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    ids = verdicts.groupBy("doc_id")
+    ids = ids.agg(F.every(passes).alias("passes"), F.count("*").alias("rows"))
+    is_repeated = F.lit(once) & (F.col("rows") > 1)
+    exceptions = Summary.store(ids.where(~F.col("passes") | is_repeated).drop("rows"))
+
+    def matched(listed: Summary, how: str) -> DataFrame:
+        return docs.join(listed.join_side, docs["doc_id"] == listed.frame["doc_id"], how)
+
+    kept = matched(exceptions, "left_anti").where("doc_id IS NOT NULL")
+    if not once:
+        return kept
+    repeated = matched(exceptions.transform(lambda frame: frame.where("passes")), "left_semi")
+    return kept.union(repeated.dropDuplicates(["doc_id"]))

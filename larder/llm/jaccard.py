@@ -91,8 +91,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Rows without an id go, and of rows with the same id one stays.
     """
     linked = link_near_duplicates(docs, shingle_words, percent)
-    leaders = keep_documents(docs, linked, F.col("doc_id") == F.col("component_id"))
-    return leaders.dropDuplicates(["doc_id"])
+    return keep_documents(docs, linked, F.col("doc_id") == F.col("component_id"), once=True)
 
 
 def _with_text_facts(copies: DataFrame, sets: DataFrame) -> DataFrame:
