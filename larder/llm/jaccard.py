@@ -162,7 +162,8 @@ def _shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     found, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for part in text_slices([block.originals], _SLICE_BYTES):
         words = split_words(part["text"], WHITE_SPACE, lower=True)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
         # Zeros after each text fill up the one shingle of a short text.
         starts = words.bounds[:-1] + np.arange(len(part)) * width
         padded = np.zeros(len(words.ids) + len(part) * width, np.uint64)
