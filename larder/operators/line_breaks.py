@@ -15,7 +15,7 @@ from larder.operators.summary import Summary
 
 
 def quote_effects() -> dict[str, Column]:
-    """Whether a line's ``text`` ends inside quotes if it begins outside, and if it begins inside."""
+    """Whether a line's ``text`` ends inside quotes if it begins outside them, and if inside."""
     text = F.col("text")
     has_quote = text.contains('"')
     return {

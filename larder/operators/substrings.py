@@ -86,15 +86,18 @@ def _cut_by_filter(terms: Summary) -> Callable[[DataFrame], DataFrame]:
     """For any number of terms. A term's head is its longest prefix whose length is a power of 2."""
     encoded = F.col("term").cast("binary")
     headed = terms.frame.selectExpr("*", "shiftleft(1, length(bin(octet_length(term))) - 1) _head")
-    sizes = sorted(size for (size,) in headed.select("_head").distinct().collect()) or [1]
+    # Terms of n different lengths take n * n / 2 bytes, so this one row stays small.
+    sizes = headed.groupBy("_head").agg(F.collect_set(F.length(encoded)).alias("_lengths"))
+    sizes = Summary.fetch(sizes.agg(F.collect_list(F.struct("*")).alias("sizes"))).frame
     head_hash = F.xxhash64("_head", F.substring(encoded, 1, "_head"))
     known = BloomFilter(headed.select(F.explode(F.array("_piece_hash", head_hash))))
 
     def cut(starts: DataFrame) -> DataFrame:
-        heads = starts.withColumn("_head", F.explode(F.lit(sizes)))
+        heads = starts.withColumn("_sizes", sizes.scalar())
+        heads = heads.select(*starts.columns, F.inline("_sizes"))
         heads = heads.selectExpr("*", "xxhash64(_head, substring(_text, _start, _head)) _head_hash")
         heads = heads.where(known.might_contain(F.col("_head_hash")))
-        pieces = _pieces(heads, F.expr("sequence(_head, 2 * _head - 1)"))
+        pieces = _pieces(heads, F.col("_lengths"))
         return pieces.where(known.might_contain(F.col("_piece_hash")))
 
     return cut

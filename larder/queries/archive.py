@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import archive
 from larder.operators.history import notices_about
-from larder.operators.ordering import with_positions
+from larder.operators.ordering import Ordered
 from larder.plans import backlog, curation
 from larder.queries import sql
 from larder.queries.common import RUN_TIME, provenance, restored_stores
@@ -162,8 +162,11 @@ def _waiting_files(spark: SparkSession, data_dir: str) -> dict[tuple, backlog.Wa
     """The exporters' files and then the dataset uploads as plain files, by origin and id."""
     source = archive_from_tables(spark, data_dir)
     paths = write_files(*source, scratch_path(spark, "files"))
+    # Lines stand alone, unless a file shows that its exporter puts line breaks in cells.
+    breaks = source.lines.where(F.col("line_text").contains("\n")).select("file_id").distinct()
+    spanning = {row.file_id for row in breaks.collect()}
     waiting = {
-        ("file", file_id): backlog.WaitingFile(paths[file_id], address, has_line_breaks=False)
+        ("file", file_id): backlog.WaitingFile(paths[file_id], address, file_id in spanning)
         for file_id, address in sorted(source.files.select("file_id", "source").collect())
     }
     uploads, rows = (read_table(spark, data_dir, name) for name in ("uploads", "upload_rows"))
@@ -184,10 +187,12 @@ def refresh_past_bad_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     origins = ((*origin, entry.path) for origin, entry in waiting.items())
     origins = local_frame(spark, origins, "origin string, origin_id bigint, path string")
-    lines = read_table(spark, data_dir, "csv_lines").select("file_id", "line_id")
-    line_ids = with_positions(lines, "line_id", ["file_id"]).select(
+    height = (F.regexp_count("line_text", F.lit("\n")) + 1).alias("height")
+    lines = read_table(spark, data_dir, "csv_lines").select("file_id", "line_id", height)
+    lines = Ordered.of(lines, "file_id", "line_id").with_running_sums(["file_id"], end="height")
+    line_ids = lines.frame.select(
         F.col("file_id").alias("origin_id"),
-        (F.col("row_position") + 2).alias("first_bad_line"),
+        (F.col("end") - F.col("height") + 2).alias("first_bad_line"),
         F.col("line_id").alias("first_bad_line_id"),
     )
     entries = origins.join(outcomes, "path").join(line_ids, ["origin_id", "first_bad_line"], "left")

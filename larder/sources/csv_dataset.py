@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.concurrency import run_together
 from larder.functions.csv_cells import (
     ends_inside_quotes,
     is_blank,
@@ -75,11 +76,13 @@ class CsvDataset:
         scanned = self.spark.read.text(files.literal(self.path), lineSep="\n").toDF("text")
         lines = with_file_positions(scanned.withColumns(quote_effects() | self._flags()), "file")
         lines = lines.withColumnRenamed("row_position", "number")
-        single, rejoined = join_broken_records(lines)
+        firsts = lines.where(~F.col("is_blank")).groupBy("file").agg(F.min("number"), F.lit(True))
+        (single, rejoined), starts = run_together(
+            self.spark,
+            lambda: join_broken_records(lines),
+            lambda: Summary.fetch(firsts.drop("file").toDF("number", "is_header")),
+        )
         records = single.unionByName(rejoined.withColumns(self._flags()), allowMissingColumns=True)
-
-        starts = lines.where(~F.col("is_blank")).groupBy("file").agg(F.min("number").alias("number"))
-        starts = Summary.fetch(starts.select("number", F.lit(True).alias("is_header")))
         records = records.where(~F.col("is_blank")).join(starts.join_side, "number", "left")
         self._check(records)
 

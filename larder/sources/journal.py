@@ -21,7 +21,7 @@ class Journal:
         return self.spark.read.schema(self.schema).parquet(files.literal(self.path))
 
     def append(self, entries: Iterable[Sequence]) -> None:
-        """Add a few entries as one file. Those already there are skipped, so this can be repeated."""
+        """Add a few entries as one file. Known ones are skipped, so this can be repeated."""
         if entries := list(entries):
             new = local_frame(self.spark, entries, self.schema)
             new = new.join(self.read(), new.columns[0], "left_anti")

@@ -6,7 +6,7 @@ The uploads of one micro-batch share their passes, so a backlog rewrites each st
 For each batch the diet store is written, then the recipe store, then the receipts. An upload with
 a receipt is never processed again. One without is processed in full, which is harmless because a
 document only ever yields to that of a later upload. Notices may therefore come late or repeatedly,
-and the job may be stopped anywhere. An unreadable upload is logged as rejected and holds up nothing.
+and the job may be stopped anywhere. An unreadable upload is logged and holds up nothing.
 """
 
 import functools

@@ -149,7 +149,8 @@ def test_exports_are_standard_csv_and_replace_earlier_ones(spark, tmp_path):
         header, *records = csv.reader(file)
     assert ",".join(header) == f"{HEADER},Extraction_day,Extraction_time"
     assert [record[0] for record in records] == texts
-    assert CsvDataset(spark, str(part)).scan().collect() == rows.drop("record_id").collect()
+    read_back = CsvDataset(spark, str(part)).load().orderBy("row_position").drop("row_position")
+    assert read_back.collect() == rows.drop("record_id").collect()
 
 
 def snapshot(spark, *recipe_names):

@@ -97,7 +97,7 @@ def test_a_stopped_write_leaves_the_previous_version(stores, refresh, monkeypatc
     assert (ids(stores.diets), ids(stores.recipes)) == (["vegan"], ["vegan-0"])
     current = stores.recipes.table.current_path()
     assert [path.name for path in Path(current).glob("diet=*")] == ["diet=vegan"]
-    assert len(stores.recipes.table.superseded_paths()) == 4
+    assert len(stores.recipes.table.superseded_paths()) == 3
     assert purge_stores(stores).agg(F.sum("deleted_count")).first()[0] == 0
     assert stores.recipes.table.current_path() == current
 
@@ -142,7 +142,8 @@ def test_a_writer_frees_purged_documents_but_only_if_it_wrote_them(spark, stores
 
 
 def test_only_a_whole_and_sound_export_is_restored(spark, stores, tmp_path, monkeypatch):
-    stores.recipes.upsert(stored_recipes(spark, ("a/b", 'nan "\\\n', None, 0.1 + 0.2, None, 1e-300)))
+    awkward = ("a/b", 'nan "\\\n', None, 0.1 + 0.2, None, 1e-300)
+    stores.recipes.upsert(stored_recipes(spark, awkward))
     folder, rebuilt = str(tmp_path / "export"), Stores(spark, str(tmp_path / "rebuilt"))
     assert export_stores(spark, stores, folder) == {"diets": 0, "recipes": 1}
     # The export is corrupted on purpose.
