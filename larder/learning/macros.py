@@ -8,10 +8,11 @@ minimizes absolute errors. Every word and label is hashed to a coefficient, and
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from larder.concurrency import run_together
 from larder.learning.features import is_held_out, label_trait, tokens
@@ -22,10 +23,13 @@ from larder.workspace import stash
 
 # The hash space grows with the vocabulary. Beyond its limit tokens share coefficients more often,
 # but none is left out.
-_COEFFICIENTS_PER_TOKEN = 4
-_MOST_COEFFICIENT_BITS = 22
+_COEFFICIENTS_PER_TOKEN = 6
+_FEWEST_COEFFICIENTS, _MOST_COEFFICIENTS = 2**12, 2**22
 _PASSES = 25
 
+# The ``type`` of a sparse vector in Spark's stored form.
+_SPARSE = 0
+
 # The ridge penalty, as the number of rows' worth of belief that a coefficient is 0.
 _PRIOR_ROWS = 3.0
 # Zero and negative grams are mostly placeholders, and lie far off on a logarithmic scale.
@@ -45,53 +49,61 @@ def with_estimates(
 
     An estimate never looks at the cell that it estimates.
     """
-    described = stash(parsed.withColumn("_tokens", tokens(*map(label_trait, labels))))
-    training = described.where(is_training)
-    sizes = training.agg(*map(F.count, MACROS)).first()
-    estimated = _token_encoder(training).transform(described)
+    estimated = _with_features(parsed, tokens(*map(label_trait, labels)), is_training)
     examples = estimated.where(is_training)
+    sizes = examples.agg(*map(F.count, MACROS)).first()
     fits = (partial(_fit, examples, macro, size) for macro, size in zip(MACROS, sizes))
     for macro, model in zip(MACROS, run_together(parsed.sparkSession, *fits)):
         if model is None:
             exponent = F.lit(None).cast("double")
         else:
-            estimated = model.transform(_with_features(estimated, macro))
+            estimated = model.transform(estimated)
             exponent = F.least(F.greatest("_estimate", F.lit(0.0)), F.lit(_LARGEST_EXPONENT))
         estimated = estimated.withColumn(f"predicted_{macro}", F.expm1(exponent))
-        estimated = estimated.drop("_features", "_estimate")
-    return stash(estimated.drop("_tokens", "_encoded"))
+        estimated = estimated.drop(f"_for_{macro}", "_estimate")
+    return stash(estimated)
+
 
+def _with_features(parsed: DataFrame, words: Column, is_training: Column) -> DataFrame:
+    """Stash the rows with a sparse vector ``_for_<macro>`` of each macro's inputs.
 
-def _token_encoder(training: DataFrame) -> HashingTF:
-    uses = training.select(F.explode("_tokens").alias("token"))
+    The vectors are written in their stored form, because ``VectorAssembler`` would put a
+    description of every single coefficient in the plan.
+    """
+    uses = parsed.where(is_training).select(F.explode(words).alias("token"))
     (vocabulary,) = uses.agg(F.approx_count_distinct("token")).first()
-    bits = min(max((vocabulary * _COEFFICIENTS_PER_TOKEN).bit_length(), 12), _MOST_COEFFICIENT_BITS)
-    return HashingTF(numFeatures=2**bits, binary=True, inputCol="_tokens", outputCol="_encoded")
+    slots = min(max(vocabulary * _COEFFICIENTS_PER_TOKEN, _FEWEST_COEFFICIENTS), _MOST_COEFFICIENTS)
+    hashed = F.transform(words, lambda token: F.pmod(F.hash(token), F.lit(slots)))
+    rows = parsed.withColumn("_slots", F.sort_array(F.array_distinct(hashed)))
+    vectors = {f"_for_{macro}": _vector(macro, slots) for macro in MACROS}
+    layout = StructType([*parsed.schema, *(StructField(name, VectorUDT()) for name in vectors)])
+    return stash(rows.withColumns(vectors).drop("_slots"), read_as=layout)
 
 
-def _with_features(encoded: DataFrame, target: str) -> DataFrame:
+def _vector(target: str, slots: int) -> Column:
     """Join the tokens with the other two macros; each has its own slope for when it is alone."""
     others = [macro for macro in MACROS if macro != target]
-    inputs = {}
+    inputs = []
     for macro, partner in (others, reversed(others)):
-        is_known = F.zeroifnull(macro) > 0
-        value = F.zeroifnull(log_grams(macro))
-        inputs[f"_has_{macro}"] = is_known.cast("double")
-        inputs[f"_log_{macro}"] = value
-        inputs[f"_only_{macro}"] = F.when(F.col(partner) > 0, 0.0).otherwise(value)
-    assembler = VectorAssembler(inputCols=["_encoded", *inputs], outputCol="_features")
-    return assembler.transform(encoded.withColumns(inputs)).drop(*inputs)
+        is_known, value = F.zeroifnull(macro) > 0, F.zeroifnull(log_grams(macro))
+        inputs += [is_known.cast("double"), value, F.when(F.col(partner) > 0, 0.0).otherwise(value)]
+    return F.struct(
+        F.lit(_SPARSE).cast("tinyint").alias("type"),
+        F.lit(slots + len(inputs)).alias("size"),
+        F.concat("_slots", F.lit(list(range(slots, slots + len(inputs))))).alias("indices"),
+        F.concat(F.array_repeat(F.lit(1.0), F.size("_slots")), F.array(*inputs)).alias("values"),
+    )
 
 
 def _fit(training: DataFrame, macro: str, size: int) -> LinearRegressionModel | None:
     if not size:
         return None
     weight = F.when(F.col(macro) > 0, 1.0).otherwise(_NON_POSITIVE_WEIGHT)
-    examples = _with_features(training.where(F.col(macro).isNotNull()), macro).select(
-        "_features", log_grams(macro).alias("label"), weight.alias("weight")
+    examples = training.where(F.col(macro).isNotNull()).select(
+        f"_for_{macro}", log_grams(macro).alias("label"), weight.alias("weight")
     )
     regression = LinearRegression(
-        featuresCol="_features",
+        featuresCol=f"_for_{macro}",
         predictionCol="_estimate",
         weightCol="weight",
         solver="l-bfgs",

@@ -57,12 +57,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stash(frame: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``frame`` now into Parquet. Best for wide rows of which most passes need a part."""
+def stash(
+    frame: DataFrame, compression: str | None = None, read_as: StructType | None = None
+) -> DataFrame:
+    """Compute ``frame`` now into Parquet. Best for wide rows of which most passes need a part.
+
+    ``read_as`` gives the columns other types that are stored the same way.
+    """
     spark = frame.sparkSession
     path = f"{_stash_folder.get() or shared_folder(spark)}/stash-{uuid.uuid4().hex}"
     frame.write.parquet(path, compression=compression)
-    return spark.read.schema(frame.schema).parquet(files.literal(path))
+    return spark.read.schema(read_as or frame.schema).parquet(files.literal(path))
 
 
 @contextmanager
