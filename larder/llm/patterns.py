@@ -16,7 +16,7 @@ Pattern = tuple[int, ...]
 # A larger capacity is fitted with its lengths rounded up to this many classes.
 _MOST_CLASSES = 1024
 # The fit ends at errors well below those that rounding then adds.
-_NEGLIGIBLE_PIECES = 0.1
+_NEGLIGIBLE_PIECES = 0.01
 _PRECISION = 1e-9
 _PRICED_AT_ONCE = 8192
 _DELAYED_UPDATES = 48
@@ -26,7 +26,8 @@ def plan_patterns(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
     """How often to repeat which pattern, so that every length is used as often as it occurs.
 
     Patterns of up to three lengths that fill a sequence get their repeat counts by non-negative
-    least squares. These are rounded as far as the pieces reach, and the rest is packed by best fit.
+    least squares. These are rounded down, since rounding up would take pieces that other patterns
+    need, and the rest is packed by best fit.
     """
     step = -(-capacity // _MOST_CLASSES)
     classes, left = capacity // step, Counter(histogram)
@@ -39,7 +40,8 @@ def plan_patterns(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
     repeats = fit_repeats(candidates, counts, tolerance=_NEGLIGIBLE_PIECES)
     plan: Counter[Pattern] = Counter()
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        wanted, stocks = round(repeats[index]), [members[c] for c in candidates[index] if c]
+        wanted = int(repeats[index] + _NEGLIGIBLE_PIECES)
+        stocks = [members[c] for c in candidates[index] if c]
         while wanted and all(stocks):
             uses = Counter(pattern := tuple(stock[-1] for stock in stocks))
             if not (times := min(wanted, *(left[length] // n for length, n in uses.items()))):
