@@ -6,6 +6,7 @@
 2. The rest are dealt by min-hash into groups of similar texts, of bounded size. Each group stores
    the union of its members' tokens: its row of the token-group matrix.
 3. Linked texts share one of their rarest tokens, so these tokens name the groups worth a look.
+   Groups of one very large family need none if ``families`` has settled their links.
 4. A query's overlap with a group's union bounds its overlap with every member. The group is opened
    only for the queries whose bound reaches the threshold.
 5. An opened group yields link counts and a spanning forest, never its pairs.
@@ -13,10 +14,6 @@
 Shingles are compared by 64-bit hashes.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,28 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm import arrays
-from larder.llm.batches import Columns, map_batches, transposed
+from larder.llm.batches import Columns, transposed
 from larder.llm.blocks import BLOCK_BYTES, Block, Blocks, Frequencies, first_in_text
-from larder.llm.components import connected_components, least_connected
+from larder.llm.components import connected_components
 from larder.llm.corpus import keep_documents
+from larder.llm.families import with_clusters
+from larder.llm.token_groups import GROUP_TOKENS, find_links
 from larder.llm.words import WHITE_SPACE, split_words, text_slices
-from larder.operators.partitioning import salted_join, spread
-from larder.operators.summary import Summary
+from larder.operators.partitioning import salted_join
 from larder.workspace import stash
 
-GROUP_TOKENS = 1 << 17
-
-_MOST_MEMBERS = 1024
 _SLICE_BYTES = 1 << 20
-_MULTIPLIED_AT_ONCE = 4096
 
 _SET = (
-    "doc_id bigint, text_key bigint, n_shingles bigint, "
-    "twin_key binary, twins_link boolean, tokens binary, n_probes int, sketch bigint"
+    "doc_id bigint, text_key bigint, n_shingles bigint, twin_key binary, twins_link boolean, "
+    "tokens binary, n_probes int, sketch bigint, second_sketch bigint"
 )
-_MEMBER = np.dtype([("doc_id", "i8"), ("copies", "i8"), ("size", "i8"), ("tokens", "i8")])
-_SETS = "struct<tokens: binary, members: binary, columns: binary>"
-_GROUP = f"sets {_SETS}, least_size bigint, most_tokens bigint, probes array<bigint>"
 
 
 def link_near_duplicates(
@@ -55,6 +46,7 @@ def link_near_duplicates(
     shingle_words: int = 5,
     percent: int = 80,
     *,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
     group_tokens: int = GROUP_TOKENS,
 ) -> DataFrame:
@@ -62,7 +54,8 @@ def link_near_duplicates(
 
     Returns a row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     that its links reach) and ``n_links`` (the other rows linked to it directly). Words end at ASCII
-    white space, and A to Z are lower-cased. The two sizes do not affect the result.
+    white space, and A to Z are lower-cased. The two sizes do not affect the result. Without
+    ``count_links`` there is no ``n_links``, which spares most comparisons in very large families.
 
     A text of fewer words than a shingle is one shingle. A null or wordless text has none and links
     to nothing, and neither does a row without an id, whose component is null. A repeated row is a
@@ -80,9 +73,12 @@ def link_near_duplicates(
     linkable = rows.where("twin_key IS NOT NULL")
     twins = linkable.groupBy("twin_key")
     twins = stash(twins.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_twins")))
-    groups = _token_group_matrix(sets, twins, group_tokens)
-    links = stash(_search(groups, _candidates(groups), percent))
-    return _per_document(rows, twins, links)
+    sets = sets.where("twin_key IS NOT NULL").join(twins, ["doc_id", "twin_key"])
+    sets = with_clusters(sets, percent, group_tokens, cliques=count_links)
+    settled = sets.where("cluster IS NOT NULL").select("doc_id", "cluster", "cluster_links")
+    links = stash(find_links(sets, percent, group_tokens).union(settled))
+    linked = _per_document(rows, twins, links)
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -90,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Rows without an id go, and of rows with the same id one stays.
     """
-    linked = link_near_duplicates(docs, shingle_words, percent)
+    linked = link_near_duplicates(docs, shingle_words, percent, count_links=False)
     return keep_documents(docs, linked, F.col("doc_id") == F.col("component_id"), once=True)
 
 
@@ -104,38 +100,6 @@ def _with_text_facts(copies: DataFrame, sets: DataFrame) -> DataFrame:
     return stash(rows.withColumn("twin_key", F.expr("if(doc_id IS NULL, NULL, twin_key)")))
 
 
-def _token_group_matrix(sets: DataFrame, twins: DataFrame, group_tokens: int) -> DataFrame:
-    """Store the groups. A large family of near copies is split by hash, a group's worth apiece."""
-    sets = sets.where("twin_key IS NOT NULL").join(twins, ["doc_id", "twin_key"])
-    load = F.greatest(F.sum("n_shingles") / group_tokens, F.count("*") / _MOST_MEMBERS)
-    families = sets.groupBy("sketch").agg(F.ceil(1.1 * load).alias("parts"))
-    sets = Summary.store(families.where("parts > 1")).join_to(sets, ["sketch"], "left")
-    sets = sets.withColumn("part", F.pmod(F.hash("twin_key"), F.coalesce("parts", F.lit(1))))
-    ordered = spread(sets, "sketch", "part").sortWithinPartitions("sketch", "n_probes", "twin_key")
-    groups = map_batches(ordered, partial(_form_groups, group_tokens=group_tokens), _GROUP)
-    return stash(groups.withColumn("group", F.monotonically_increasing_id()))
-
-
-def _candidates(groups: DataFrame) -> DataFrame:
-    """Each ``asker`` and later ``group`` whose members share one of their rarest tokens."""
-    probes = groups.select("group", F.explode("probes").alias("token"))
-    pairs = probes.toDF("asker", "token").join(probes, "token").where("asker < group")
-    return stash(pairs.select("asker", "group").distinct())
-
-
-def _search(groups: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Compare each group with itself, and with the queries for which its union qualifies it."""
-    queries = groups.select(F.col("group").alias("asker"), F.col("sets").alias("queries"))
-    unions = groups.select("group", "sets.tokens", "least_size", "most_tokens")
-    asked = candidates.join(unions, "group").join(queries, "asker")
-    bound = partial(_qualifying_queries, percent=percent)
-    qualified = map_batches(asked, bound, f"group bigint, queries {_SETS}")
-    members = groups.select("group", "sets")
-    opened = qualified.join(members, "group").unionByName(members, allowMissingColumns=True)
-    compare = partial(_open_groups, percent=percent)
-    return map_batches(opened, compare, "node bigint, root bigint, links bigint")
-
-
 def _per_document(rows: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links.select("node", "root"))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -187,7 +151,7 @@ def _describe(
     keys = zip(block.originals["doc_id"].to_pylist(), block.originals["text_key"].to_pylist())
     rows = {}
     for index, (doc_id, text_key) in enumerate(keys):
-        details = (None,) * 5
+        details = (None,) * 6
         if probes[index] > 0 and sizes[index]:
             own = slice(bounds[index], bounds[index + 1])
             details = _shared_part(shingles[own], frequencies[own], probes[index], percent)
@@ -201,110 +165,7 @@ def _shared_part(shingles: np.ndarray, frequencies: np.ndarray, probes: int, per
     tokens = tokens[np.lexsort((tokens, frequencies[is_shared]))]
     twin_key = xxhash.xxh3_128_digest(tokens.tobytes(), seed=size)
     twins_link = 100 * len(tokens) >= percent * (2 * size - len(tokens))
-    # The rarest tokens are where near copies differ, so the min-hash leaves them out.
-    sketch = int(arrays.mix(tokens[probes - 1 :]).min() >> 1)
-    return twin_key, twins_link, tokens.tobytes(), probes, sketch
-
-
-@dataclass(frozen=True)
-class _Sets:
-    """Token sets as ``columns``, member after member, of the sorted union of their ``tokens``."""
-
-    tokens: np.ndarray
-    members: np.ndarray
-    columns: np.ndarray
-
-    @classmethod
-    def of(cls, members: np.ndarray, tokens: np.ndarray) -> _Sets:
-        union, columns = np.unique(tokens, return_inverse=True)
-        return cls(union, members, columns.astype(np.int32))
-
-    @classmethod
-    def load(cls, stored: dict[str, bytes]) -> _Sets:
-        return cls(*map(np.frombuffer, stored.values(), (np.int64, _MEMBER, np.int32)))
-
-    def dump(self) -> tuple[bytes, ...]:
-        return self.tokens.tobytes(), self.members.tobytes(), self.columns.tobytes()
-
-    def only(self, wanted: np.ndarray) -> _Sets:
-        columns = self.columns[np.repeat(wanted, self.members["tokens"])]
-        return _Sets(self.tokens, self.members[wanted], columns)
-
-    def overlap_with(self, union: np.ndarray) -> np.ndarray:
-        """How many of each member's tokens are in another group's union."""
-        is_held = np.isin(self.tokens, union, assume_unique=True)
-        return arrays.sums_between(is_held[self.columns], arrays.bounds_of(self.members["tokens"]))
-
-    def overlaps(self, other: _Sets) -> np.ndarray:
-        """How many tokens each member shares with each member of ``other``."""
-        common = np.intersect1d(self.tokens, other.tokens, assume_unique=True)
-        shared = np.zeros((len(self.members), len(other.members)), np.int64)
-        for first in range(0, len(common), _MULTIPLIED_AT_ONCE):
-            tokens = common[first : first + _MULTIPLIED_AT_ONCE]
-            shared += (self._incidence(tokens) @ other._incidence(tokens).T).astype(np.int64)
-        return shared
-
-    def _incidence(self, tokens: np.ndarray) -> np.ndarray:
-        places = np.full(len(self.tokens), len(tokens))
-        places[np.searchsorted(self.tokens, tokens)] = np.arange(len(tokens))
-        matrix = np.zeros((len(self.members), len(tokens) + 1), np.float32)
-        matrix[arrays.owners_of(self.members["tokens"]), places[self.columns]] = 1
-        return matrix[:, :-1]
-
-
-def _form_groups(batches: Iterator[pa.RecordBatch], group_tokens: int) -> Iterator[Columns]:
-    members, held = [], 0
-    for batch in batches:
-        groups = []
-        for row in batch.to_pylist():
-            is_full = held >= group_tokens or len(members) == _MOST_MEMBERS
-            if members and (is_full or row["sketch"] != members[0]["sketch"]):
-                groups.append(_group(members))
-                members, held = [], 0
-            members.append(row)
-            held += row["n_shingles"]
-        yield transposed(groups)
-    if members:
-        yield transposed([_group(members)])
-
-
-def _group(rows: list[dict]) -> tuple:
-    tokens = [np.frombuffer(row["tokens"], np.int64) for row in rows]
-    facts = [(r["doc_id"], r["n_twins"], r["n_shingles"], len(t)) for r, t in zip(rows, tokens)]
-    members = np.array(facts, _MEMBER)
-    probes = np.unique(np.concatenate([t[: row["n_probes"]] for row, t in zip(rows, tokens)]))
-    sets = _Sets.of(members, np.concatenate(tokens))
-    return sets.dump(), members["size"].min(), members["tokens"].max(), probes
-
-
-def _qualifying_queries(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[Columns]:
-    for batch in batches:
-        qualified = []
-        for row in batch.to_pylist():
-            queries = _Sets.load(row["queries"])
-            overlap = queries.overlap_with(np.frombuffer(row["tokens"], np.int64))
-            overlap = np.minimum(overlap, row["most_tokens"])
-            least_union = queries.members["size"] + np.maximum(row["least_size"] - overlap, 0)
-            qualifies = 100 * overlap >= percent * least_union
-            if qualifies.any():
-                qualified.append((row["group"], queries.only(qualifies).dump()))
-        yield transposed(qualified)
-
-
-def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[Columns]:
-    """For each linked text, the least id that it reaches in the comparison, and its links there."""
-    for batch in batches:
-        found = [np.empty((3, 0), np.int64)]
-        for row in batch.to_pylist():
-            group = _Sets.load(row["sets"])
-            queries = _Sets.load(row["queries"]) if row["queries"] else group
-            askers, members = queries.members, group.members
-            shared = queries.overlaps(group)
-            linked = 100 * shared >= percent * (askers["size"][:, None] + members["size"] - shared)
-            if queries is group:
-                linked = np.triu(linked, 1)
-            asker_roots, member_roots = least_connected(linked, askers["doc_id"], members["doc_id"])
-            found.append([askers["doc_id"], asker_roots, linked @ members["copies"]])
-            found.append([members["doc_id"], member_roots, askers["copies"] @ linked])
-        nodes = np.hstack(found)
-        yield list(nodes[:, nodes[2] > 0])
+    # The rarest tokens are where near copies differ, so the min-hashes leave them out.
+    hashes = arrays.mix(tokens[probes - 1 :])
+    sketches = (int(drawn.min() >> 1) for drawn in (hashes, arrays.mix(hashes)))
+    return twin_key, twins_link, tokens.tobytes(), probes, *sketches

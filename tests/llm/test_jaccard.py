@@ -1,9 +1,14 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from larder.llm import token_groups
 from larder.llm.components import connected_components
+from larder.llm.families import is_central
 from larder.llm.jaccard import link_near_duplicates
 from larder.workspace import local_frame
 from tests.llm.corpora import documents, edited, prose
@@ -51,6 +56,49 @@ def test_links_equal_those_of_all_pairs(spark, width, percent, sizes):
     assert sorted(map(tuple, linked.collect())) == sorted(brute_force(texts, width, percent))
 
 
+def test_components_are_the_same_without_link_counts(spark):
+    texts = mixed_corpus()
+    docs = documents(spark, texts.items())
+    linked = link_near_duplicates(docs, count_links=False, group_tokens=300)
+    expected = [row[:3] for row in brute_force(texts, 5, 80)]
+    assert sorted(map(tuple, linked.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize(("count_links", "edits"), [(True, 2), (False, 4)])
+def test_the_groups_of_a_large_family_are_not_all_paired(spark, monkeypatch, count_links, edits):
+    base = prose(7, 300)
+    texts = {seed: edited(base, seed, 1 + seed % edits) for seed in range(400)}
+    find_candidates, sizes = token_groups.candidate_groups, []
+
+    def counting(groups):
+        candidates = find_candidates(groups)
+        sizes.extend([groups.count(), candidates.count()])
+        return candidates
+
+    monkeypatch.setattr(token_groups, "candidate_groups", counting)
+    docs = documents(spark, texts.items())
+    linked = link_near_duplicates(docs, count_links=count_links, group_tokens=3000)
+    expected = [row[: len(linked.columns)] for row in brute_force(texts, 5, 80)]
+    assert sorted(map(tuple, linked.collect())) == sorted(expected)
+    groups, candidates = sizes
+    assert groups > 30 and candidates < 2 * groups
+
+
+def test_candidates_join_different_clusters_once_and_no_cluster_with_itself(spark):
+    rows = [(1, 7, [1]), (2, 7, [1, 2]), (3, 5, [2]), (4, 5, [3]), (5, None, [1]), (0, None, [1])]
+    groups = local_frame(spark, rows, "group bigint, cluster bigint, probes array<bigint>")
+    pairs = [sorted(pair) for pair in token_groups.candidate_groups(groups).collect()]
+    assert sorted(pairs) == [[0, 1], [0, 2], [0, 5], [1, 5], [2, 3], [2, 5]]
+
+
+@given(st.lists(st.sets(st.integers(0, 50), max_size=6), min_size=2), st.integers(50, 100))
+def test_sets_near_one_centre_all_link(changes, percent):
+    centre = np.arange(40)
+    sets = (set(range(40)) ^ change for change in changes)
+    central = [own for own in sets if is_central(np.array([*own]), len(own), centre, percent)]
+    assert all(100 * len(a & b) >= percent * len(a | b) for a, b in combinations(central, 2))
+
+
 def test_null_and_repeated_ids(spark):
     text = prose(1, 50)
     rows = [(None, text), (None, "alone"), (4, text), (4, text), (5, "one"), (5, "two"), (6, "two")]
