@@ -33,8 +33,8 @@ _CENTRAL = "doc_id bigint, twin_key binary, cluster bigint, n_twins bigint"
 def with_clusters(sets: DataFrame, percent: int, group_tokens: int, cliques: bool) -> DataFrame:
     """Add a ``cluster``, the id of a text that all its sets are connected to, or null.
 
-    With ``cliques``, all sets of a cluster link directly, and ``cluster_links`` counts the documents
-    of its other sets. Otherwise that column is 0 in a cluster. It is null outside.
+    With ``cliques``, all sets of a cluster link directly, and ``cluster_links`` counts the
+    documents of its other sets. Otherwise that column is 0 in a cluster. It is null outside.
     """
     unknown = F.lit(None).cast("bigint")
     unsettled = sets.withColumns({"cluster": unknown, "cluster_links": unknown})

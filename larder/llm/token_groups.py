@@ -31,7 +31,9 @@ _MULTIPLIED_AT_ONCE = 4096
 
 _MEMBER = np.dtype([("doc_id", "i8"), ("copies", "i8"), ("size", "i8"), ("tokens", "i8")])
 _SETS = "struct<tokens: binary, members: binary, columns: binary>"
-_GROUP = f"sets {_SETS}, least_size bigint, most_tokens bigint, probes array<bigint>, cluster bigint"
+_GROUP = (
+    f"sets {_SETS}, least_size bigint, most_tokens bigint, probes array<bigint>, cluster bigint"
+)
 
 
 def find_links(sets: DataFrame, percent: int, group_tokens: int) -> DataFrame:
@@ -57,7 +59,7 @@ def large_families(sets: DataFrame, group_tokens: int, more_than: int = 1) -> Su
 
 
 def deal(sets: DataFrame, families: Summary, how: str) -> DataFrame:
-    """Give each set a ``part`` of its family by hash. A left join keeps the other families whole."""
+    """Give each set a ``part`` of its family by hash. A left join keeps small families too."""
     part = F.pmod(F.hash("twin_key", "sketch"), F.coalesce("parts", F.lit(1)))
     return families.join_to(sets, ["sketch"], how).withColumn("part", part).drop("parts")
 
