@@ -6,6 +6,8 @@ The pages of a host share templates. Each page's tree is aligned by simple tree
 - Text that a slot has on nearly all its pages is template; the rest varies.
 - Adverts, menus and comments vary too. A slot is therefore also template if its markup says that it
   surrounds the article, or if its text over all pages is mostly links.
+- A slot that one page fills several times with signed text holds posts. A thread of them after a
+  titled story is left out, however long it is.
 - The article is the part of the page whose slots hold most of the varying text.
 
 A large host is split by hash into cohorts of bounded size. Each induces a wrapper from all its own
@@ -14,7 +16,7 @@ pages, so every page is shuffled once and parsed once, and no host is confined t
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -37,10 +39,15 @@ _CONSTANT_SHARE = 0.8
 _FEWEST_PAGES, _FEWEST_ARTICLES = 2, 4
 _LINK_SHARE = 0.5
 _ARTICLE_SHARE = 0.6
+_BYLINE_CHARS = 48
 
 # Elements that are pieces of running text, rather than regions of a page.
 _PROSE = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
+# Elements that can be a reader's post, and those that show one to be a section of a story instead.
+_POST_TAGS = frozenset({"article", "div", "li", "section"})
+_EDITORIAL = frozenset({"figure", "h1", "h2", "h3"})
+
 
 def extract_main_text(
     pages: DataFrame, cohort_pages: int = COHORT_PAGES, cohort_bytes: int = COHORT_BYTES
@@ -112,6 +119,12 @@ class Slot:
     link_chars: int = 0
     varying_chars: int = 0
     fillings: int = 0
+    holds_posts: bool = False
+
+    @property
+    def usual_chars(self) -> float:
+        """The mean length of the varying text below it."""
+        return self.varying_chars / self.fillings
 
 
 # The slot of a shape, and the layouts of its children.
@@ -214,6 +227,28 @@ def _observe(page: _Part) -> None:
     for run in runs:
         run.slot.chars += len(run.node.text)
         run.slot.link_chars += run.node.link_chars
+    _mark_posts(page)
+
+
+def _mark_posts(part: _Part) -> None:
+    by_slot = defaultdict(list)
+    for child in part.children:
+        if child.node.tag in _POST_TAGS:
+            by_slot[child.slot].append(child)
+        if child.children:
+            _mark_posts(child)
+    for slot, siblings in by_slot.items():
+        slot.holds_posts = slot.holds_posts or len(siblings) > 1 and all(map(_is_signed, siblings))
+
+
+def _is_signed(part: _Part) -> bool:
+    """Whether it begins or ends with a short line in a slot of its own that is no subheading."""
+    runs = part.runs()
+    if not runs or any(inner.node.tag in _EDITORIAL for inner in part.walk()):
+        return False
+    body = max(runs, key=lambda run: len(run.node.text))
+    ends = (run for run in (runs[0], runs[-1]) if run.slot is not body.slot)
+    return any(len(run.node.text) <= _BYLINE_CHARS for run in ends)
 
 
 def _drop_template(part: _Part, in_article: bool) -> None:
@@ -246,10 +281,11 @@ def _weigh(part: _Part) -> int:
 def _article(part: _Part) -> _Part:
     """Descend into the region that usually holds most text, until that would split the article."""
     while part.children:
+        part.children = _without_threads(part.children)
         marked = [c for c in part.children if any(inner.node.is_article for inner in c.walk())]
         if part.node.tag == "article" or part.node.is_article and not marked:
             break
-        usual = {id(c): c.slot.varying_chars / c.slot.fillings for c in marked or part.children}
+        usual = {id(c): c.slot.usual_chars for c in marked or part.children}
         heaviest = max(marked or part.children, key=lambda child: usual[id(child)])
         rest = [child for child in part.children if child is not heaviest]
         dominates = usual[id(heaviest)] >= _ARTICLE_SHARE * sum(usual.values())
@@ -268,6 +304,28 @@ def _article(part: _Part) -> _Part:
     return part
 
 
+def _without_threads(regions: list[_Part]) -> list[_Part]:
+    """Drop what follows a titled story and is mostly posts, each usually shorter than the story."""
+    kept, story_chars = [], 0.0
+    for region in regions:
+        if story_chars and 2 * _post_chars(region, story_chars) > _chars(region):
+            continue
+        kept.append(region)
+        if region.node.tag not in _PROSE and _has_title(region) and len(region.runs()) > 1:
+            story_chars = region.slot.usual_chars
+    return kept
+
+
+def _post_chars(part: _Part, longest: float) -> int:
+    if part.slot.holds_posts and part.slot.usual_chars < longest:
+        return _chars(part)
+    return sum(_post_chars(child, longest) for child in part.children)
+
+
+def _chars(part: _Part) -> int:
+    return sum(len(run.node.text) for run in part.runs())
+
+
 def _continues(region: _Part, sibling: _Part) -> bool:
     """Whether two siblings are sections of one text. Bare containers must also share their slot."""
     if region.node.label in ("div", "table", "td", "tr"):

@@ -45,6 +45,36 @@ def test_the_article_alone_is_extracted(layout):
     assert main_texts(htmls) == list(articles)
 
 
+@pytest.mark.parametrize(
+    "post",
+    [
+        "<div><div>{name} wrote</div><p>{text}</p></div>",
+        '<li><p>{text}</p><div><a href="/u">{name}</a></div></li>',
+        "<article><h4>{name}</h4><p>{text}</p></article>",
+    ],
+)
+def test_an_unmarked_thread_is_left_out_though_it_outweighs_the_story(post):
+    htmls, articles = [], []
+    for n in range(12):
+        title, body = prose(n, 4), prose(100 + n, 90)
+        posts = (post.format(name=prose(n * k, 1), text=prose(n * k, 40)) for k in range(3 * n))
+        htmls.append(f"<div><h1>{title}</h1><p>{body}</p></div><div>{''.join(posts)}</div>")
+        articles.append(f"{title}\n\n{body}")
+    assert main_texts(htmls) == articles
+
+
+@pytest.mark.parametrize(("heading", "lead_words"), [("h2", 70), ("div", 10)])
+def test_the_sections_of_a_story_are_not_taken_for_a_thread(heading, lead_words):
+    htmls, articles = [], []
+    for n in range(12):
+        title, lead = prose(n, 4), prose(100 + n, lead_words)
+        parts = [(prose(200 + 9 * n + k, 2), prose(400 + 9 * n + k, 60)) for k in range(4)]
+        body = "".join(f"<div><{heading}>{a}</{heading}><p>{b}</p></div>" for a, b in parts)
+        htmls.append(f"<div><h1>{title}</h1><p>{lead}</p></div><div>{body}</div>")
+        articles.append("\n\n".join([title, lead, *(text for part in parts for text in part)]))
+    assert main_texts(htmls) == articles
+
+
 def test_only_other_pages_reveal_unmarked_template_text():
     htmls = [page("meaningless classes", number)[0] for number in (1, 2)]
     assert "Follow us" in main_texts(htmls[:1])[0]
