@@ -117,6 +117,22 @@ _SENTENCES = {
     "ZLIB_GRANT": "permission is granted to anyone to use this software for any purpose",
     "UNENCUMBERED": "free and unencumbered software released into the public domain",
     "DEDICATION": r"\b(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    "BOOST_GRANT": "permission is hereby granted free of charge to any person or organization",
+    "BOOST_NOTICE": "the copyright notices in the software and this entire statement",
+    "APACHE2_TITLE": r"apache license version 2\.0 january 2004",
+    "APACHE_TERMS": "terms and conditions for use reproduction and distribution$",
+    "MPL2_TITLE": r"^mozilla public license version 2\.0$",
+    "DEFINITIONS": "^definitions$",
+    "MPL_CONTRIBUTOR": "contributor means each individual or legal entity that creates",
+    "AGPL3_TITLE": "gnu affero general public license version 3 19 november 2007",
+    "GPL2_TITLE": "gnu general public license version 2 june 1991",
+    "GPL3_TITLE": "gnu general public license version 3 29 june 2007",
+    "LGPL2_TITLE": "gnu library general public license version 2 june 1991",
+    "LGPL21_TITLE": r"gnu lesser general public license version 2\.1 february 1999",
+    "LGPL3_TITLE": "gnu lesser general public license version 3 29 june 2007",
+    "GFDL13_TITLE": r"gnu free documentation license version 1\.3 3 november 2008",
+    "GNU_VERBATIM": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "HOW_TO_APPLY": "how to (?:apply these terms to your new|use this license for your documents)",
 }
 
 # Earlier rules take their sentences first.
@@ -133,10 +149,23 @@ _RULES = (
     _Rule("ISC", "permissive", "ISC_GRANT AS_IS"),
     _Rule("Zlib", "permissive", "AS_IS ZLIB_LIABILITY ZLIB_GRANT"),
     _Rule("Unlicense", "public_domain", "UNENCUMBERED DEDICATION?"),
+    _Rule("BSL-1.0", "permissive", "BOOST_GRANT BOOST_NOTICE"),
+    _Rule("Apache-2.0", "permissive", "APACHE2_TITLE APACHE_TERMS"),
+    _Rule("MPL-2.0", "copyleft", "MPL2_TITLE DEFINITIONS MPL_CONTRIBUTOR"),
+    _Rule("AGPL-3.0-only", "copyleft", "AGPL3_TITLE COPYRIGHT? GNU_VERBATIM"),
+    _Rule("GPL-2.0-only", "copyleft", "GPL2_TITLE COPYRIGHT? GNU_VERBATIM"),
+    _Rule("GPL-3.0-only", "copyleft", "GPL3_TITLE COPYRIGHT? GNU_VERBATIM"),
+    _Rule("LGPL-2.0-only", "copyleft", "LGPL2_TITLE COPYRIGHT? GNU_VERBATIM"),
+    _Rule("LGPL-2.1-only", "copyleft", "LGPL21_TITLE COPYRIGHT? GNU_VERBATIM"),
+    _Rule("LGPL-3.0-only", "copyleft", "LGPL3_TITLE COPYRIGHT? GNU_VERBATIM"),
+    _Rule("GFDL-1.3-only", "copyleft", "GFDL13_TITLE COPYRIGHT? GNU_VERBATIM"),
     _Rule("LicenseRef-Public-Domain", "public_domain", "DEDICATION"),
 )
 _ALL_RIGHTS_RESERVED = _Rule("LicenseRef-All-Rights-Reserved", "proprietary", "RESERVED")
 
+# The first grant after a licence's advice on how to apply it is only a sample.
+_SAMPLE_GRANT = r"HOW_TO_APPLY (?:(?:\.|COPYRIGHT|UNKNOWN) )*+GRANT:\S+"
+
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Recognize the licences that each row's ``text`` states.
@@ -203,7 +232,7 @@ def _identify(sentence: Column) -> Column:
 
 def _apply_rules(sequence: Column) -> Column:
     """Rewrite the runs that the rules match into ``[licence]``, and gather those."""
-    sequence = F.concat(F.lit(" "), sequence, F.lit(" "))
+    sequence = F.concat(F.lit(" "), F.regexp_replace(sequence, _SAMPLE_GRANT, PROSE), F.lit(" "))
     for rule in _RULES:
         sequence = _rewrite(sequence, f"RESERVED? {rule.sentences}", rule.license)
     sequence = F.regexp_replace(sequence, r"(?:RESERVED )?GRANT:(\S+)", "[$1]")

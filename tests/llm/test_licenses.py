@@ -18,8 +18,22 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 GNU = """You can redistribute it and/or modify it under the terms of the GNU Lesser General
 Public License as published by the Free Software Foundation; either version 2.1 of the License,
 or (at your option) any later version."""
+GNU_TEXT = f"""GNU LESSER GENERAL PUBLIC LICENSE
+Version 2.1, February 1999
+
+Copyright (C) 1991, 1999 Free Software Foundation, Inc.
+Everyone is permitted to copy and distribute verbatim copies of this license document. Some terms.
+
+How to Apply These Terms to Your New Libraries
+
+Attach this notice. {GNU}"""
+APACHE_TITLE = "Apache License\nVersion 2.0, January 2004\n\n"
+APACHE_TERMS = "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n"
 
 CASES = [
+    (GNU_TEXT, ["LGPL-2.1-only"], "copyleft"),
+    (APACHE_TITLE + APACHE_TERMS, ["Apache-2.0"], "permissive"),
+    (APACHE_TERMS + APACHE_TITLE, [], "none"),
     (BSD_GRANT + SOURCE + BINARY + ENDORSE, ["BSD-3-Clause"], "permissive"),
     (BSD_GRANT + SOURCE + BINARY, ["BSD-2-Clause"], "permissive"),
     (BSD_GRANT + BINARY + SOURCE, ["LicenseRef-All-Rights-Reserved"], "proprietary"),
