@@ -36,7 +36,8 @@ _GENDERED_ENDING = re.compile(
 )
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_NAME_OPENER = "|".join([*_TITLES, *sorted(_ALL_GIVEN)])
+_NAME_OPENERS = "|".join([*_TITLES, *sorted(_ALL_GIVEN)])
+_NAME_CUE = rf"(?:{_NAME_OPENERS})\.?[ -](?:v[ao]n |[A-Z]|[^\x00-\x7F])"
 _WORD = re.compile(r"\b[^\W\d_]++\b")
 _NEXT_NAME = re.compile(r"(?: (?:[A-Z]\. |O'|van |von )?|-)([^\W\d_]{2,}+)\b")
 _MOST_NAME_WORDS = 3
@@ -135,7 +136,7 @@ _DETECTORS = (
     ),
 )
 
-CUES = (*dict.fromkeys(detector.cue for detector in _DETECTORS), _NAME_OPENER)
+CUES = (*dict.fromkeys(detector.cue for detector in _DETECTORS), _NAME_CUE)
 
 
 def find_mentions(text: str, cues: tuple[str, ...] = CUES) -> list[Mention]:
@@ -147,7 +148,7 @@ def find_mentions(text: str, cues: tuple[str, ...] = CUES) -> list[Mention]:
         for match in re.finditer(detector.pattern, text)
         if detector.accepts(match[1])
     ]
-    if _NAME_OPENER in cues:
+    if _NAME_CUE in cues:
         found.extend(_names(text))
     taken, mentions = bytearray(len(text)), []
     for start, end, kind in found:

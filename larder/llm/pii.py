@@ -4,6 +4,10 @@ Every mention of an entity gets the same surrogate, in whatever document and spe
 entities get different ones. Proposals are checked against each other and against every real value
 of the corpus, and those that collide are drawn again. The tables in between hold keyed digests and
 shapes, never the values.
+
+A surrogate follows from the key, the entity and the number of its draw. So the pass that rewrites
+the texts need only be told of the entities that were drawn again, and the texts are shuffled only
+if the rows with such an entity are measured too many for a broadcast.
 """
 
 from collections.abc import Iterator
@@ -19,11 +23,11 @@ from pyspark.sql import functions as F
 from larder.llm.batches import Columns, arrow_schema, map_batches, to_batch, transposed
 from larder.llm.entities import CUES, Mention, find_mentions
 from larder.llm.surrogates import Surrogates, shape_of, spell_like
-from larder.operators.partitioning import salted_join
+from larder.operators.summary import Summary
 from larder.workspace import stash
 
 _MENTION = "row_key bigint, entity binary, kind string, shape string"
-_PROPOSAL = "entity binary, kind string, shape string, surrogate string, claim binary"
+_PROPOSAL = "entity binary, kind string, shape string, claim binary"
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
 _REWRITTEN = f"text string, spans {_SPANS}"
 
@@ -45,34 +49,33 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = "span
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     detect = partial(_list_entities, keyed=keyed)
     mentions = stash(map_batches(docs.select(row_key, "text"), detect, _MENTION))
-    surrogates = assign_surrogates(mentions.drop("row_key").distinct(), keyed)
-    needed = salted_join(mentions, surrogates, ["entity"]).groupBy("row_key")
-    needed = needed.agg(F.collect_set(F.struct("entity", "surrogate")).alias("surrogates"))
+    redrawn = Summary.store(resolve_collisions(mentions.drop("row_key").distinct(), keyed))
+    by_row = redrawn.join_to(mentions, ["entity"]).groupBy("row_key")
+    by_row = Summary.store(by_row.agg(F.collect_set(F.struct("entity", "attempt")).alias("draws")))
 
-    rows = docs.select(row_key, F.struct("*").alias("row")).join(needed, "row_key", "left")
+    rows = by_row.join_to(docs.select(row_key, F.struct("*").alias("row")), ["row_key"], "left")
     rewrite = partial(_rewrite, keyed=keyed, schema=arrow_schema(_REWRITTEN))
 
     @F.arrow_udf(_REWRITTEN)
-    def rewritten(texts: pa.Array, choices: pa.Array) -> pa.Array:
-        return rewrite(texts, choices)
+    def rewritten(texts: pa.Array, draws: pa.Array) -> pa.Array:
+        return rewrite(texts, draws)
 
-    affected = F.when(F.col("surrogates").isNotNull(), F.col("row.text"))
-    rows = rows.withColumn("new", rewritten(affected, "surrogates"))
+    rows = rows.withColumn("new", rewritten("row.text", "draws"))
     row = F.col("row").withField("text", F.coalesce("new.text", "row.text"))
     if spans:
         row = row.withField(spans, F.col("new.spans"))
     return rows.select(row.alias("row")).select("row.*")
 
 
-def assign_surrogates(entities: DataFrame, keyed: Surrogates) -> DataFrame:
-    """A ``surrogate`` for each distinct ``entity`` that is no other's and no real value.
+def resolve_collisions(entities: DataFrame, keyed: Surrogates) -> DataFrame:
+    """The ``attempt`` at which an ``entity`` draws a value that is no other's and no real one.
 
-    Given names are few and exchanged among themselves, so they need none and get null.
+    Those that succeed at once, at attempt 0, get no row. Nor do given names, which are few and
+    exchanged among themselves.
     """
-    entities = stash(entities)
-    is_given = F.col("kind") == "given_name"
-    settled = [entities.where(is_given).select("entity", F.lit(None).cast("string"))]
-    taken, pending = entities.select(F.col("entity").alias("claim")), entities.where(~is_given)
+    entities, settled = stash(entities), []
+    taken = entities.select(F.col("entity").alias("claim"))
+    pending = entities.where(F.col("kind") != "given_name")
     for attempt in count():
         propose = partial(_propose, keyed=keyed, attempt=attempt)
         proposals = map_batches(pending, propose, _PROPOSAL)
@@ -82,9 +85,9 @@ def assign_surrogates(entities: DataFrame, keyed: Surrogates) -> DataFrame:
         outcome, wins = Observation(), F.col("entity") == F.col("winner")
         judged = proposals.join(winners, "claim")
         judged = stash(judged.observe(outcome, F.count_if(~wins).alias("collisions")))
-        settled.append(judged.where(wins).select("entity", "surrogate"))
+        settled.append(judged.where(wins).select("entity", F.lit(attempt).alias("attempt")))
         if not outcome.get.get("collisions"):
-            return reduce(DataFrame.union, settled).toDF("entity", "surrogate")
+            return reduce(DataFrame.union, settled).where("attempt > 0")
         taken = taken.union(judged.where(wins).select("claim"))
         pending = judged.where(~wins).select(*entities.columns)
 
@@ -115,21 +118,23 @@ def _propose(
     for batch in batches:
         entities, kinds, shapes = (column.to_pylist() for column in batch.columns)
         surrogates = [keyed.propose(*entity, attempt) for entity in zip(entities, kinds, shapes)]
-        yield entities, kinds, shapes, surrogates, list(map(keyed.digest, kinds, surrogates))
+        yield entities, kinds, shapes, list(map(keyed.digest, kinds, surrogates))
 
 
-def _rewrite(texts: pa.Array, choices: pa.Array, keyed: Surrogates, schema: pa.Schema) -> pa.Array:
+def _rewrite(texts: pa.Array, draws: pa.Array, keyed: Surrogates, schema: pa.Schema) -> pa.Array:
     given_names = keyed.given_names()
     new_texts, new_spans = [None] * len(texts), [[] for _ in range(len(texts))]
     for row, text, mentions in _mentions(texts):
-        chosen = {choice["entity"]: choice["surrogate"] for choice in choices[row].as_py()}
+        attempts = {draw["entity"]: draw["attempt"] for draw in draws[row].as_py() or ()}
         pieces, done, shift = [], 0, 0
         for start, end, kind in mentions:
             value = text[start:end]
             if kind == "given_name":
                 surrogate = given_names[value]
             else:
-                surrogate = spell_like(kind, chosen[keyed.digest(kind, value)], value)
+                entity = keyed.digest(kind, value)
+                drawn = keyed.propose(entity, kind, shape_of(kind, value), attempts.get(entity, 0))
+                surrogate = spell_like(kind, drawn, value)
             pieces += [text[done:start], surrogate]
             new_spans[row].append((start + shift, start + shift + len(surrogate), kind))
             done, shift = end, shift + len(surrogate) - len(value)

@@ -78,6 +78,22 @@ def test_a_crowded_format_still_gives_distinct_surrogates_that_are_not_real(spar
     assert len(surrogates) == len(names) and surrogates.isdisjoint(names)
 
 
+def test_a_row_that_is_most_of_the_table_gets_the_same_without_broadcasts(spark, spark_at_scale):
+    names = [f"Dr. {first}{second}" for first in "BCDFGH" for second in "aeiou"]
+    rows = [*enumerate(names), *[(None, ", ".join(names))] * 60]
+    small, large = (
+        Counter((row.doc_id, row.text) for row in replace_personal_data(docs, b"k").collect())
+        for docs in (documents(spark, rows), documents(spark_at_scale, rows))
+    )
+    alone = {doc_id: text for doc_id, text in small}
+    assert small == large and small[None, ", ".join(map(alone.get, range(len(names))))] == 60
+
+
+def test_texts_are_rewritten_without_a_shuffle(spark, small_tables):
+    docs = replace_personal_data(spark.read.parquet(f"{small_tables}/documents.parquet"), b"k")
+    assert "Exchange hashpartitioning" not in docs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_ids_and_empty_tables(spark):
     rows = [(None, "a@b.test"), (1, "a@b.test"), (1, "a@b.test"), (1, "c@d.test")]
     texts = Counter(r.text for r in replace_personal_data(documents(spark, rows), b"k").collect())
