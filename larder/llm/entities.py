@@ -8,14 +8,18 @@ from typing import NamedTuple
 # Common given names by script and gender. They are both recognized and used as replacements.
 GIVEN_NAMES = {
     ("latin", "female"): (
-        "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane "
-        "Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria Marie Mary Olivia "
-        "Patricia Sabine Sarah Sophie Susan Ursula"
+        "Aisha Alice Amanda Amelia Angela Anna Barbara Camille Carmen Caroline Catherine Charlotte "
+        "Christine Claire Claudia Elena Elizabeth Emily Emma Fatima Giulia Hannah Ingrid Isabel "
+        "Jane Jennifer Jessica Julia Karen Katarzyna Laura Linda Lisa Lucía Margaret Maria María "
+        "Marie Mary Melissa Michelle Monika Nancy Natalia Nicole Olga Olivia Patricia Priya Rachel "
+        "Rebecca Sabine Sandra Sarah Sofia Sophie Stephanie Susan Ursula"
     ).split(),
     ("latin", "male"): (
-        "Andrew Antonio Bob Carlos Charles Daniel David François George Hans Jacques James Javier "
-        "John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Paul Peter Pierre Richard "
-        "Robert Stefan Thomas William Wolfgang"
+        "Ahmed Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Bob Brian Carlos "
+        "Charles Christopher Daniel David Diego Edward Francisco François George Giovanni Hans "
+        "Henry Hiroshi Ivan Jacques James Jason Javier John José Joseph Juan Jürgen Kevin Klaus "
+        "Luis Marco Matthew Michael Miguel Mohammed Nicolas Oliver Omar Pablo Patrick Paul Pedro "
+        "Peter Pierre Piotr Rahul Richard Robert Samuel Stefan Steven Thomas William Wolfgang"
     ).split(),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
@@ -30,14 +34,35 @@ _TITLES = (
     "господин госпожа κυρία κύριος"
 ).split()
 
+# Phrases that announce a name, which then need not begin with a listed one.
+_INTRODUCTIONS = (
+    "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут|"
+    "(?:First|Full|Last) [Nn]ame:|Surname:"
+)
+
+# Words for a street, by their place: after its name, before it, or as its ending.
+_STREET_AFTER = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St|Terrace"
+_STREET_BEFORE = "[Aa]venida|[Aa]venue|[Bb]oulevard|[Cc]alle|[Cc]hemin|[Pp]aseo|[Rr]ue"
+_STREET_ENDING = "allee|gasse|platz|straße|strasse|weg"
+_PARTICLES = "de|del|des|du|la|las|los"
+
+# The parts of an address that identify nobody, and stay when it is replaced.
+STREET_WORDS = re.compile(
+    rf"(?:\b(?:{_STREET_AFTER}|{_STREET_BEFORE}|{_PARTICLES})|{_STREET_ENDING})\b"
+)
+
 # Endings of family names and patronymics that show gender. They stay when the stem is replaced.
 _GENDERED_ENDING = re.compile(
     r"(?<=\w\w)(?:[ое]вич|[ое]вна|[оеё]ва?|ина?|ский|ская|ος|ου|ης|sk[ia]|ová)$"
 )
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_NAME_OPENERS = "|".join([*_TITLES, *sorted(_ALL_GIVEN)])
+_PROPER = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{2,24}"
+_ROMANCE_STREET = rf"(?:{_STREET_BEFORE})(?: (?:{_PARTICLES})){{0,2}}(?:[ -]{_PROPER}){{1,3}}"
+_NAME_OPENERS = "|".join([_INTRODUCTIONS, *_TITLES, *sorted(_ALL_GIVEN)])
 _NAME_CUE = rf"(?:{_NAME_OPENERS})\.?[ -](?:v[ao]n |[A-Z]|[^\x00-\x7F])"
+_KEY_CUE = "PRIVATE KEY|eyJ|Bearer "
+_STREET_CUE = rf"[0-9][a-zA-Z]?,? (?:[A-ZÀ-Þ]|{_STREET_BEFORE})|[a-zß-ÿ],? [0-9]"
 _WORD = re.compile(r"\b[^\W\d_]++\b")
 _NEXT_NAME = re.compile(r"(?: (?:[A-Z]\. |O'|van |von )?|-)([^\W\d_]{2,}+)\b")
 _MOST_NAME_WORDS = 3
@@ -68,6 +93,10 @@ def _is_card(value: str) -> bool:
     return len(digits) == 16 or (digits[0] in "23456" and luhn_remainder(digits) == 0)
 
 
+def _has_digit(value: str) -> bool:
+    return any(map(str.isdigit, value))
+
+
 def _is_ipv6(value: str) -> bool:
     try:
         ipaddress.IPv6Address(value)
@@ -82,25 +111,33 @@ class _Detector(NamedTuple):
     kind: str
     cue: str
     pattern: str
-    accepts: Callable[[str], bool] = bool
+    accepts: Callable[[str], object] = bool
 
 
 # Where matches overlap, the earlier detector wins.
 _DETECTORS = (
+    _Detector(
+        "secret",
+        _KEY_CUE,
+        r"PRIVATE KEY-----\s++([A-Za-z0-9+/]++(?:\s++[A-Za-z0-9+/]++)*+)[=\s]*+-----END",
+    ),
+    _Detector("secret", _KEY_CUE, r"(?a)(?<![\w-])eyJ((?:[\w-]++\.){2}[\w-]++)"),
+    _Detector("secret", _KEY_CUE, r"(?a)\bBearer ([\w+/~-]{20,}+)", _has_digit),
+    _Detector("secret", "@", r"://[^\s/:@]*+:([^\s/@]++)@", re.compile(r"[^\W_]").search),
     _Detector("email", "@", r"(?<![\w.+-])([\w.+-]++@[\w-]++(?:\.[\w-]++)*\.[^\W\d_]{2,})"),
     _Detector(
         "secret",
         "[:=]",
         r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? ?[:=] ?["']?"""
         r"([a-z0-9_+/~-]{8,}+(?:\.[a-z0-9_-]{8,}+)*+)",
-        lambda value: len(value) >= 20 or any(map(str.isdigit, value)),
+        lambda value: len(value) >= 20 or _has_digit(value),
     ),
     _Detector("secret", '"', r'"([0-9a-fA-F]{32,}+)"'),
     _Detector(
         "secret",
         "AKIA|[_-]",
         r"\b(?:AKIA|gh[opsu]_|xox[abp]-|sk-|[ps]k_live_)([A-Za-z0-9-]{16,}+)",
-        lambda value: value.isupper() or any(map(str.isdigit, value)),
+        lambda value: value.isupper() or _has_digit(value),
     ),
     _Detector(
         "iban",
@@ -134,6 +171,13 @@ _DETECTORS = (
         r"((?:\([0-9]{1,4}\) ?)?[0-9]{1,12}+(?:[ .-][0-9]{2,8}+){0,4})(?![0-9])",
         lambda value: 7 <= sum(map(str.isdigit, value)) <= 13,
     ),
+    _Detector(
+        "street",
+        _STREET_CUE,
+        rf"\b([0-9]{{1,5}}[a-zA-Z]?(?: {_PROPER}){{1,3}} (?:{_STREET_AFTER})"
+        rf"|[0-9]{{1,4}},? {_ROMANCE_STREET}"
+        rf"|(?:{_ROMANCE_STREET},?|{_PROPER}(?:{_STREET_ENDING})) [0-9]{{1,3}}[a-z]?)\b",
+    ),
 )
 
 CUES = (*dict.fromkeys(detector.cue for detector in _DETECTORS), _NAME_CUE)
@@ -159,8 +203,10 @@ def find_mentions(text: str, cues: tuple[str, ...] = CUES) -> list[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Every use of a word that is part of a full or titled name somewhere in the text."""
+    """Every use of a word that the text has somewhere in a full, titled or announced name."""
     words, parts = list(_WORD.finditer(text)), set()
+    for introduction in re.finditer(rf"\b(?:{_INTRODUCTIONS})", text):
+        parts.update(_name_words(text, introduction.end()))
     for word in words:
         if word[0] in _ALL_GIVEN and (rest := _name_words(text, word.end())):
             parts.update([word[0], *rest])

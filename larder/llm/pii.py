@@ -35,9 +35,9 @@ _REWRITTEN = f"text string, spans {_SPANS}"
 def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = "spans") -> DataFrame:
     """Rewrite each ``text``, and list its surrogates by code point in the column ``spans``, if any.
 
-    Names keep their gender and script, and e-mail addresses, phone, card, account and identity
-    numbers, IP addresses and secrets keep their format. The same ``key`` gives the same surrogates
-    in every run, except for an entity whose first choice collides in one of them.
+    Names keep their gender and script. Street, e-mail and IP addresses, phone, card, account and
+    identity numbers, and secrets keep their format. The same ``key`` gives the same surrogates in
+    every run, except for an entity whose first choice collides in one of them.
 
     Every row is kept, with null or repeated ids too. A text without personal data, null and empty
     ones included, is unchanged. Texts of any length are read whole. Other columns stay as they are,

@@ -6,13 +6,14 @@ format and script but not the value. A surrogate is drawn from the shape and a k
 
 import hashlib
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import count
 
-from larder.llm.entities import GIVEN_NAMES, iban_remainder, luhn_remainder
+from larder.llm.entities import GIVEN_NAMES, STREET_WORDS, iban_remainder, luhn_remainder
 
 # The consonants and the vowels from which words are made up, by Unicode script name.
 _LETTERS = {
@@ -25,7 +26,8 @@ _LETTERS = {
 _EXAMPLE_DOMAINS = ("example.com", "example.net", "example.org")
 _EXAMPLE_IPV6 = "2001:db8"
 
-_NUMBERS = ("card", "iban", "national_id", "phone")
+# Kinds that are the same entity however they are spaced and punctuated.
+_PUNCTUATED = ("card", "iban", "national_id", "phone", "street")
 
 # After this many collisions a surrogate grows by a character, since its format may be used up.
 _ATTEMPTS_PER_LENGTH = 3
@@ -33,9 +35,9 @@ _ATTEMPTS_PER_LENGTH = 3
 
 def canonical(kind: str, value: str) -> str:
     """The value without the case and punctuation that do not change what it names."""
-    if kind in _NUMBERS:
-        return "".join(filter(str.isalnum, value))
-    return value if kind in ("secret", "given_name") else value.lower()
+    if kind in _PUNCTUATED:
+        value = "".join(value[place] for place in _identifying_places(kind, value))
+    return value if kind in ("given_name", "iban", "secret") else value.lower()
 
 
 def shape_of(kind: str, value: str) -> str:
@@ -52,10 +54,12 @@ def shape_of(kind: str, value: str) -> str:
 
 def spell_like(kind: str, surrogate: str, mention: str) -> str:
     """The surrogate with the mention's punctuation and case."""
-    if kind in _NUMBERS:
-        characters = iter(surrogate)
-        poured = "".join(next(characters) if char.isalnum() else char for char in mention)
-        return poured + "".join(characters)
+    if kind in _PUNCTUATED:
+        spelled, places = list(mention), _identifying_places(kind, mention)
+        for place, char in zip(places, surrogate):
+            spelled[place] = char.upper() if mention[place].isupper() else char
+        spelled[places[-1]] += surrogate[len(places) :]
+        return "".join(spelled)
     if kind == "family_name":
         return surrogate.capitalize()
     return surrogate.upper() if mention.isupper() and kind != "secret" else surrogate
@@ -98,7 +102,10 @@ class Surrogates:
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
         if kind == "phone":
             return str(2 + next(draws) % 8) + _fill(shape[1:] + "0" * extra, draws)
-        return _fill(shape + shape[0] * extra, draws)
+        if kind == "street":
+            address = _fill(shape + shape[-1] * extra, draws)
+            return re.sub("(?<![0-9])0", str(1 + next(draws) % 9), address)
+        return _fill(shape + next(filter(str.isalnum, shape), "0") * extra, draws)
 
     def _draws(self, entity: bytes, attempt: int) -> Iterator[int]:
         seed = hmac.digest(self.key, entity + attempt.to_bytes(4), "sha256")
@@ -107,6 +114,12 @@ class Surrogates:
             yield from (int.from_bytes(block[at : at + 4]) for at in range(0, len(block), 4))
 
 
+def _identifying_places(kind: str, value: str) -> list[int]:
+    if kind == "street":
+        value = STREET_WORDS.sub(lambda word: " " * len(word[0]), value)
+    return [place for place, char in enumerate(value) if char.isalnum()]
+
+
 def _class_sample(char: str) -> str:
     if char.isdigit():
         return "0"

@@ -9,6 +9,8 @@ from larder.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder, luhn
 from larder.llm.pii import replace_personal_data
 from tests.llm.corpora import documents, prose
 
+KEY_BLOCK = "-----BEGIN PRIVATE KEY-----\n{}==\n-----END PRIVATE KEY-----"
+
 # A text, the kind and value of the entity in it, and the form that the text must have afterwards.
 SAMPLES = [
     ("to jo.78@mail3.corp.test.", "email", "jo.78@mail3.corp.test", r"to \w\w\.\d\d@\w{5}\.\S+\."),
@@ -22,8 +24,17 @@ SAMPLES = [
     ("id 000-12-3456", "national_id", "000-12-3456", r"id \d{3}-\d\d-\d{4}"),
     ("GB82 WEST 1234 5698 7654 32", "iban", "GB82 WEST 1234 5698 7654 32", r"GB\d\d \D{4} .{17}"),
     (f'token = "{"0a1b" * 10}"', "secret", "0a1b" * 10, 'token = "[0-9a-f]{40}"'),
+    ("Bearer made0up1made2up3made4", "secret", "made0up1made2up3made4", r"Bearer \D{4}\d\w{16}"),
+    ("eyJmade.up0.token1", "secret", "made.up0.token1", r"eyJ\w{4}\.\w{3}\.\w{6}"),
+    ("db://app:madeup@db.test/x", "secret", "madeup", r"db://app:[a-z]{6}@db\.test/x"),
+    (KEY_BLOCK.format("MadeUp0\nKey1"), "secret", "MadeUp0\nKey1", KEY_BLOCK.format(r"\w{7}\n\w+")),
+    ("at 21b Old Quill Road.", "street", "21b Old Quill Road", r"at [1-9]\d\w \w{3} \w{5} Road\."),
+    ("in der Quillstraße 7", "street", "Quillstraße 7", r"in der [A-Z][a-z]{4}straße [1-9]"),
+    ("4, rue de la Quille", "street", "4, rue de la Quille", r"[1-9], rue de la [A-Z][a-z]{5}"),
+    ("en Calle Quilla, 15", "street", "Calle Quilla, 15", r"en Calle [A-Z][a-z]{5}, [1-9]\d"),
 ]
 CLEAN = [
+    "Wall Street fell 3 points, see https://news.test:8080/a. My name is not known. Bearer bonds.",
     "Version 2.0 of 2024-02-19 at 12:30:45 costs 1,250.99, or 3.1415926535897932 for 1.2.3.4.5.",
     "A password is needed. The token: something. General Public License. Ask Anna, or std::abs.",
     None,
@@ -64,6 +75,17 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("[А-Я][а-я]+ов", cyrillic[1]) and cyrillic[4] == cyrillic[1] + "а"
 
 
+def test_an_announced_name_needs_no_listed_given_name(spark):
+    (row,) = rewritten(spark, ["My name is Zorbek Quillby and Zorbek is rare"])
+    assert re.fullmatch(r"My name is ([A-Z][a-z]{5}) [A-Z][a-z]{6} and \1 is rare", row.text)
+    assert "Zorbek" not in row.text and "Quillby" not in row.text
+
+
+def test_a_secret_of_punctuation_alone_still_gets_another_value(spark):
+    (row,) = rewritten(spark, ["password: " + "_" * 20])
+    assert re.fullmatch(r"password: _{20}\d", row.text)
+
+
 def test_one_entity_has_one_surrogate_everywhere_and_the_key_decides_which(spark):
     texts = ["(555) 555-0142 a@b.test", f"555.555.0142 A@B.TEST {prose(1, 100_000)}"]
     first, second = (row.text for row in rewritten(spark, texts))
