@@ -25,7 +25,8 @@ _CUES = (
 
 _GRANTS = (
     r"\b(?:licensed|released|distributed|available|published|provided|redistribute it|subject)\b"
-    r".{0,80}?\b(?:under|terms of)\b|\bspdx license identifier\b|^license\b|\blicense$"
+    r".{0,80}?\b(?:under|terms of)\b|\bspdx license identifier\b|^license\b"
+    r"|(?<!this )\blicense$"
 )
 _DENIES = r"\b(?:not|never|no longer) (?:\w+ ){0,2}(?:licensed|released|distributed|available)\b"
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?"

@@ -50,6 +50,7 @@ CASES = [
     ("Released under CC0. Available under CC BY-SA 3.0.", ["CC-BY-SA-3.0", "CC0-1.0"], "copyleft"),
     (f"{prose(1, 9)}. " * 5000 + "Released under the MIT License.", ["MIT"], "permissive"),
     ("This is not licensed under the MIT License.", [], "none"),
+    ("Notices may name the General Public License, version 2, for this License.", [], "none"),
     ("Er kam mit. She studied the GPL 3 at MIT.", [], "none"),
     ("", [], "none"),
     (None, [], "none"),
