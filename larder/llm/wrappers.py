@@ -10,25 +10,32 @@ The pages of a host share templates. Each page's tree is aligned by simple tree
   titled story is left out, however long it is.
 - The article is the part of the page whose slots hold most of the varying text.
 
-A large host is split by hash into cohorts of bounded size. Each induces a wrapper from all its own
-pages, so every page is shuffled once and parsed once, and no host is confined to one task.
+Pages are parsed once, in cohorts of bounded size. Only a host's distinct shapes, which hold no
+text, meet in one task to form its wrapper. The cohorts then count what their pages have in each
+slot, and the counts are summed over the host, so no text depends on how the pages were divided.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest, xxh3_128_hexdigest
 
-from larder.llm.batches import arrow_schema, to_batch
+from larder.llm.batches import Columns, map_batches, transposed
 from larder.llm.corpus import host_of
 from larder.llm.dom import HEADINGS, TEXT, Node, parse
 from larder.llm.words import utf8
+from larder.operators.ordering import top_per_group
+from larder.operators.partitioning import spread, spread_small_scan
 from larder.operators.summary import Summary
+from larder.workspace import stash
 
 COHORT_BYTES = 8 * 1024 * 1024
 COHORT_PAGES = 256
@@ -48,6 +55,18 @@ _PROSE = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 _POST_TAGS = frozenset({"article", "div", "li", "section"})
 _EDITORIAL = frozenset({"figure", "h1", "h2", "h3"})
 
+_SLOT = ["host", "slot"]
+# In the order of the fields of ``Slot``.
+_COUNTS = ("pages", "chars", "link_chars", "varying_chars", "fillings", "posts")
+_PARSED = (
+    "page_id bigint, url string, host string, layout string, shape string, content string, "
+    "outline string, texts string"
+)
+_EVIDENCE = (
+    "host string, slot int, text string, pages bigint, chars bigint, link_chars bigint, posts int"
+)
+_WEIGHTS = "host string, slot int, varying_chars bigint, fillings bigint"
+
 
 def extract_main_text(
     pages: DataFrame, cohort_pages: int = COHORT_PAGES, cohort_bytes: int = COHORT_BYTES
@@ -57,25 +76,33 @@ def extract_main_text(
     Null or empty html, and a page that is all template, give ''. A page that is alone on its host,
     or has no URL, is judged by its own markup. Copies of a page count once as evidence, and each
     gets its text. Ids are only carried along. Pages of any size are read whole, and an empty table
-    gives no rows.
+    gives no rows. The size of a cohort only bounds what a task works on at once.
     """
     draw = F.xxhash64("page_id", "url", "html")
     pages = pages.select(F.col("page_id").cast("bigint"), "url", utf8("html"))
     pages = pages.withColumn("host", F.coalesce(host_of("url"), draw.cast("string")))
-    load = F.greatest(F.count("*") / cohort_pages, F.sum(F.length("html")) / cohort_bytes)
-    hosts = pages.groupBy("host").agg(F.ceil(load).alias("cohorts"))
-    pages = Summary.store(hosts.where("cohorts > 1")).join_to(pages, ["host"], "left")
-    pages = pages.withColumn("cohort", F.pmod(draw, F.coalesce("cohorts", F.lit(1))))
 
-    schema = "page_id bigint, url string, text string"
-    typed = arrow_schema(schema)
+    def by_cohort(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for cohort in _cohorts(batches, cohort_pages, cohort_bytes):
+                yield transposed(step(cohort.to_pylist()))
+
+        return map_batches(rows, run, schema)
+
+    parsed = stash(by_cohort(spread_small_scan(pages, "page_id"), _parse_pages, _PARSED), "zstd")
+    outlines = parsed.select("host", "layout", "outline")
+    places = _align_by_host(parsed)
 
-    def extract(cohort: pa.Table) -> pa.Table:
-        cohort = cohort.sort_by([(name, "ascending") for name in ("page_id", "url", "html")])
-        texts = main_texts(html.decode(errors="replace") for html in cohort["html"].to_pylist())
-        return pa.table(to_batch([cohort["page_id"], cohort["url"], texts], typed))
+    first = [F.asc_nulls_last("page_id"), "layout", "outline"]
+    distinct = top_per_group(parsed, ["host", "content"], first, 1).select(outlines.columns)
+    slots = _sum_evidence(by_cohort(_with_slots(distinct, places), _observe_pages, _EVIDENCE))
 
-    return pages.groupBy("host", "cohort").applyInArrow(extract, schema)
+    weights = by_cohort(_with_slots(outlines, places, slots), _weigh_pages, _WEIGHTS)
+    weights = weights.groupBy(*_SLOT).agg(*_sums("varying_chars", "fillings"))
+    slots = Summary.store(weights.join(slots.frame, _SLOT, "left"))
+
+    whole = _with_slots(parsed.drop("shape", "content"), places, slots)
+    return by_cohort(whole, _extract_pages, "page_id bigint, url string, text string")
 
 
 def main_texts(pages: Iterable[str]) -> list[str]:
@@ -136,8 +163,9 @@ class _Part:
     """A node of one page, with its shape and then its slot."""
 
     node: Node
-    shape: Shape
+    shape: Shape | None
     children: list[_Part]
+    chars: int
     slot: Slot | None = None
 
     def walk(self) -> Iterator[_Part]:
@@ -182,7 +210,8 @@ def _shaped(node: Node, shapes: dict[tuple, Shape]) -> _Part:
     is_leaf = node.is_furniture and not _wraps_article(node)
     children = [] if is_leaf else [_shaped(child, shapes) for child in node.children]
     key = (node.label, tuple(dict.fromkeys(child.shape for child in children)))
-    return _Part(node, shapes.get(key) or shapes.setdefault(key, Shape(*key)), children)
+    shape = shapes.get(key) or shapes.setdefault(key, Shape(*key))
+    return _Part(node, shape, children, len(node.text))
 
 
 def _wraps_article(node: Node) -> bool:
@@ -225,7 +254,7 @@ def _observe(page: _Part) -> None:
     for slot, text in {(run.slot, run.node.text) for run in runs}:
         slot.texts[text] += 1
     for run in runs:
-        run.slot.chars += len(run.node.text)
+        run.slot.chars += run.chars
         run.slot.link_chars += run.node.link_chars
     _mark_posts(page)
 
@@ -246,9 +275,9 @@ def _is_signed(part: _Part) -> bool:
     runs = part.runs()
     if not runs or any(inner.node.tag in _EDITORIAL for inner in part.walk()):
         return False
-    body = max(runs, key=lambda run: len(run.node.text))
+    body = max(runs, key=lambda run: run.chars)
     ends = (run for run in (runs[0], runs[-1]) if run.slot is not body.slot)
-    return any(len(run.node.text) <= _BYLINE_CHARS for run in ends)
+    return any(run.chars <= _BYLINE_CHARS for run in ends)
 
 
 def _drop_template(part: _Part, in_article: bool) -> None:
@@ -272,7 +301,7 @@ def _drop_template(part: _Part, in_article: bool) -> None:
 
 
 def _weigh(part: _Part) -> int:
-    chars = len(part.node.text) + sum(map(_weigh, part.children))
+    chars = part.chars + sum(map(_weigh, part.children))
     part.slot.varying_chars += chars
     part.slot.fillings += 1
     return chars
@@ -323,7 +352,7 @@ def _post_chars(part: _Part, longest: float) -> int:
 
 
 def _chars(part: _Part) -> int:
-    return sum(len(run.node.text) for run in part.runs())
+    return sum(run.chars for run in part.runs())
 
 
 def _continues(region: _Part, sibling: _Part) -> bool:
@@ -335,3 +364,156 @@ def _continues(region: _Part, sibling: _Part) -> bool:
 
 def _has_title(part: _Part) -> bool:
     return any(inner.node.tag == "h1" for inner in part.walk())
+
+
+def _align_by_host(parsed: DataFrame) -> DataFrame:
+    """The ``slot`` of its host's wrapper for each ``place`` of each distinct ``layout``."""
+    shapes = parsed.groupBy("host", "layout", "shape").agg(F.min("page_id").alias("first"))
+    shapes = spread(shapes, "host")
+    shapes = shapes.sortWithinPartitions("host", F.asc_nulls_last("first"), "layout")
+    aligned = map_batches(shapes, _align_shapes, "host string, layout string, slots array<int>")
+    return stash(aligned).select("host", "layout", F.posexplode("slots").alias("place", "slot"))
+
+
+def _sum_evidence(evidence: DataFrame) -> Summary:
+    """Each slot's counts over its whole host, with those of its ``texts`` that can be constant."""
+    sums = evidence.groupBy(*_SLOT, "text").agg(*_sums("pages", "chars", "link_chars", "posts"))
+    sums = stash(sums.where(F.col("text").isNull() | (F.col("pages") >= _FEWEST_PAGES)))
+    slots = Summary.store(sums.where("text IS NULL").drop("text"))
+    texts = sums.where("text IS NOT NULL").selectExpr(*_SLOT, "text", "pages AS seen")
+    texts = slots.join_to(texts, _SLOT).where(F.col("seen") >= _CONSTANT_SHARE * F.col("pages"))
+    counts = F.map_from_entries(F.collect_list(F.struct("text", "seen")))
+    texts = texts.groupBy(*_SLOT).agg(F.to_json(counts).alias("texts"))
+    return Summary.store(slots.frame.join(texts, _SLOT, "left"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _with_slots(pages: DataFrame, places: DataFrame, slots: Summary | None = None) -> DataFrame:
+    """Give each page the ``slots`` of its places as JSON, with what is known of them so far."""
+    known = slots.join_to(places, _SLOT, "left") if slots else places
+    blank = {"place": 0, "slot": 0, "texts": "{}"} | dict.fromkeys(_COUNTS, 0)
+    values = (
+        F.coalesce(name, F.lit(default)) if name in known.columns else F.lit(default)
+        for name, default in blank.items()
+    )
+    entries = F.collect_list(F.concat_ws(",", *values))
+    listed = F.concat(F.lit("[["), F.array_join(entries, "],["), F.lit("]]"))
+    layouts = known.groupBy("layout").agg(listed.alias("slots"))
+    return Summary.store(layouts).join_to(pages, ["layout"])
+
+
+def _cohorts(batches: Iterable[pa.RecordBatch], rows: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Halve each batch until it has at most these rows and bytes, or is a single row."""
+    for batch in batches:
+        if (half := len(batch) // 2) and (len(batch) > rows or batch.nbytes > size):
+            yield from _cohorts([batch[:half], batch[half:]], rows, size)
+        else:
+            yield batch
+
+
+def _parse_pages(cohort: list[dict]) -> Iterator[tuple]:
+    """Split each page into its shape, its texts, and an outline that has digests for the texts."""
+    shapes, known = {}, {}
+    for page in cohort:
+        tree = _shaped(parse(page["html"].decode(errors="replace")), shapes)
+        if tree.shape not in known:
+            known[tree.shape] = _to_json(_listed(tree.shape)), _places(tree.shape, count())
+        shape, places = known[tree.shape]
+        texts = _to_json([run.node.text for run in tree.runs()])
+        layout = xxh3_128_hexdigest((shape + page["host"]).encode())
+        content, outline = xxh3_128_hexdigest(texts.encode()), _to_json(_outline(tree, places))
+        yield page["page_id"], page["url"], page["host"], layout, shape, content, outline, texts
+
+
+def _align_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Merge shapes that come host by host. Only the current host's wrapper is held."""
+    host = None
+    for batch in _cohorts(batches, COHORT_PAGES, COHORT_BYTES):
+        rows = []
+        for row in batch.to_pylist():
+            if row["host"] != host:
+                host, wrapper, numbers = row["host"], Slot("body"), {}
+            layout = _merge(wrapper, _unlisted(json.loads(row["shape"])), {})
+            slots = [numbers.setdefault(slot, len(numbers)) for slot in _slots_by_place(layout)]
+            rows.append((host, row["layout"], slots))
+        yield transposed(rows)
+
+
+def _observe_pages(cohort: list[dict]) -> Iterator[tuple]:
+    """The counts of each slot in a row without text, and a row for each of its texts."""
+    slots = {}
+    for page in _restored(cohort, slots):
+        _observe(page)
+    for key, slot in slots.items():
+        yield *key, None, slot.pages, slot.chars, slot.link_chars, int(slot.holds_posts)
+        yield from ((*key, text, pages, 0, 0, 0) for text, pages in slot.texts.items())
+
+
+def _weigh_pages(cohort: list[dict]) -> Iterator[tuple]:
+    slots = {}
+    for page in _restored(cohort, slots):
+        _drop_template(page, in_article=False)
+        _weigh(page)
+    return ((*key, slot.varying_chars, slot.fillings) for key, slot in slots.items())
+
+
+def _extract_pages(cohort: list[dict]) -> Iterator[tuple]:
+    for row, page in zip(cohort, _restored(cohort, {})):
+        texts = dict(zip((run.node.text for run in page.runs()), json.loads(row["texts"])))
+        _drop_template(page, in_article=False)
+        text = "\n\n".join(texts[run.node.text] for run in _article(page).runs())
+        yield row["page_id"], row["url"], text
+
+
+def _restored(cohort: list[dict], slots: dict[tuple[str, int], Slot]) -> Iterator[_Part]:
+    """Each page's tree from its outline. The slots that they fill are gathered in ``slots``."""
+    layouts = defaultdict(dict)
+    for row in cohort:
+        if not (places := layouts[row["layout"]]):
+            for place, number, texts, pages, *counts, posts in json.loads(row["slots"]):
+                if (key := (row["host"], number)) not in slots:
+                    slots[key] = Slot("", [], pages, Counter(texts), *counts, posts > 0)
+                places[place] = slots[key]
+        yield _from_outline(json.loads(row["outline"]), places)
+
+
+def _to_json(value: list) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+def _listed(shape: Shape) -> list:
+    return [shape.label, *map(_listed, shape.children)]
+
+
+def _unlisted(listed: list) -> Shape:
+    return Shape(listed[0], tuple(map(_unlisted, listed[1:])))
+
+
+def _places(shape: Shape, numbers: Iterator[int]) -> tuple[int, dict]:
+    """Number the nodes of a shape, each before its children."""
+    return next(numbers), {child: _places(child, numbers) for child in shape.children}
+
+
+def _slots_by_place(layout: Layout) -> Iterator[Slot]:
+    yield layout[0]
+    for child in layout[1].values():
+        yield from _slots_by_place(child)
+
+
+def _outline(part: _Part, places: tuple[int, dict]) -> list:
+    node, (place, below) = part.node, places
+    if node.tag == TEXT:
+        return [place, TEXT, xxh3_64_hexdigest(node.text.encode()), part.chars, node.link_chars]
+    return [place, node.tag, node.is_article, *(_outline(c, below[c.shape]) for c in part.children)]
+
+
+def _from_outline(outline: list, slots: dict[int, Slot]) -> _Part:
+    if outline[1] == TEXT:
+        place, tag, digest, chars, links = outline
+        return _Part(Node(tag, tag, text=digest, link_chars=links), None, [], chars, slots[place])
+    place, tag, is_article, *below = outline
+    children = [_from_outline(child, slots) for child in below]
+    return _Part(Node(tag, tag, is_article=is_article), None, children, 0, slots[place])

@@ -130,5 +130,21 @@ def test_hosts_are_induced_apart_and_a_large_one_in_cohorts(spark):
     assert Counter(map(tuple, texts.collect())) == Counter((*c[:2], c[3]) for c in cases)
 
 
+@pytest.mark.parametrize("cohort_pages", [1, 8, 256])
+def test_a_rare_layout_is_cleaned_whatever_the_size_of_the_cohorts(spark, cohort_pages):
+    layouts = ["semantic"] * 60 + ["meaningless classes"] * 4
+    cases = [(n, f"https://big.example/{n}", *page(name, n)) for n, name in enumerate(layouts, 1)]
+    texts = extract_main_text(pages(spark, [case[:3] for case in cases]), cohort_pages)
+    assert {row.page_id: row.text for row in texts.collect()} == {c[0]: c[3] for c in cases}
+
+
+def test_cohorts_give_the_texts_of_the_undivided_host(spark_at_scale):
+    htmls = [page(layout, number)[0] for number in range(1, 13) for layout in LAYOUTS]
+    htmls += [*htmls[:5], "<div>" * 5000 + "deep", ""]
+    rows = [(number, "https://big.example/", html) for number, html in enumerate(htmls)]
+    texts = extract_main_text(pages(spark_at_scale, rows), cohort_bytes=4096)
+    assert [row.text for row in sorted(texts.collect())] == main_texts(htmls)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
