@@ -20,7 +20,7 @@ UNKNOWN, DENIAL, PROSE = "UNKNOWN", "DENIAL", "."
 # Every rule needs a sentence with one of these words, so a text without any can be passed over.
 _CUES = (
     "licen", "copyright", "©", "rights", "permission", "redistribution", "commons", "domain",
-    "under",
+    "under", "terms",
 )
 
 _GRANTS = (

@@ -1,5 +1,6 @@
 """The notices are made up for the tests, around the standard wording of the licences."""
 
+from larder.llm import licenses
 from larder.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, prose
 
@@ -63,6 +64,21 @@ def test_rules_recognize_notices_by_their_sentences_and_order(spark):
     assert {row.doc_id: (row.licenses, row.category) for row in found} == expected
 
 
+def test_passing_over_texts_without_a_cue_loses_no_grant(spark, monkeypatch):
+    verbs = "licensed released distributed available published provided subject".split()
+    grants = [
+        f"{verb} {link} the {name}."
+        for verb in [*verbs, "redistribute it"]
+        for link in ("under", "according to the terms of", "to the TERMS\n * OF")
+        for name in ("MPL 2.0", "GNU GPL version 2")
+    ]
+    docs = documents(spark, enumerate([*grants, *(case[0] for case in CASES)]))
+    cued = sorted(scan_licenses(docs).drop("sentence_ids").collect())
+    monkeypatch.setattr(licenses, "_CUES", (*licenses._CUES, ""))
+    assert cued == sorted(scan_licenses(docs).drop("sentence_ids").collect())
+    assert {row.category for row in cued[: len(grants)]} == {"copyleft"}
+
+
 def test_unknown_licence_sentences_are_counted_for_every_row(spark):
     rows = [(None, "Hello. Bye. Licensed under the Cheese License. © 2021 Nobody")] * 2
     found = scan_licenses(documents(spark, rows)).select("license", "sentence_ids", "n_unknown")
