@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.queries import sql
 from larder.queries.common import raw_recipes, restored_stores
 from larder.schema import LABELS, MACROS
-from larder.sources import files
 from larder.sources.landing import LandingZone, collect_notices
-from larder.sources.plain_files import write_upload_files
+from larder.sources.plain_files import copy_file, write_upload_files
 from larder.sources.stores import Stores
 from larder.sources.tables import read_table
 from larder.streaming.arrivals import UploadWatcher, snapshots_in_table
@@ -73,7 +72,7 @@ def refresh_on_file_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     watcher = FileWatcher(zone, scratch_path(spark, "watcher"), stores)
     for upload in collect_notices(uploads):
         location = zone.plain_path(upload.container, upload.blob_name)
-        files.copy_file(spark, paths[upload.upload_id], location)
+        copy_file(spark, paths[upload.upload_id], location)
         watcher.poll()
     return watcher.receipts.read().drop("upload", "total_recipes", "generated_at")
 

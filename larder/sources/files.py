@@ -86,13 +86,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a plain file, over the target if that exists."""
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    ends = (*_resolve(spark, source), *_resolve(spark, target))
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, True, settings)
-
-
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller itself created in this run."""
     system, location = _resolve(spark, folder)

@@ -1,8 +1,10 @@
 """Writing tables of lines or cells as ordinary CSV files, for readers that cannot take parts."""
 
-from urllib.parse import unquote
+import shutil
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.csv_cells import join_cells
@@ -31,3 +33,22 @@ def write_upload_files(uploads: DataFrame, upload_rows: DataFrame, folder: str)
     headers = uploads.select("upload_id", header).distinct().toDF("file_id", "header_line")
     lines = upload_rows.select("upload_id", "record_id", join_cells(CELLS))
     return write_files(headers, lines.toDF("file_id", "line_id", "line_text"), folder)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Have a task copy a plain file, over an earlier copy if there is one.
+
+    The bytes are streamed through PyArrow, which supports fewer file systems than Spark.
+    """
+
+    def copy(uris: list[str]) -> None:
+        (origin, source_path), (destination, target_path) = map(FileSystem.from_uri, uris)
+        destination.create_dir(target_path.rpartition("/")[0])
+        with (
+            origin.open_input_stream(source_path, compression=None) as reader,
+            destination.open_output_stream(target_path, compression=None) as writer,
+        ):
+            shutil.copyfileobj(reader, writer)
+
+    ends = [quote(files.qualified(spark, path), safe="/:@") for path in (source, target)]
+    spark.sparkContext.parallelize([ends], 1).foreach(copy)

@@ -19,6 +19,7 @@ from larder.sources import exports
 from larder.sources.csv_archive import archive_from_landing, archive_from_paths
 from larder.sources.csv_dataset import CsvDataset, MalformedRecordError
 from larder.sources.landing import LandingZone, Notice
+from larder.sources.plain_files import copy_file
 from tests.tables import DIRTY_CSV, HEADER, recipe_rows
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
@@ -205,3 +206,16 @@ def test_an_archive_of_real_files(spark, tmp_path):
         archive_from_paths(spark, [good, str(folder / "absent.csv")])
     with pytest.raises(FileNotFoundError):
         archive_from_landing(zone, [("inbox", "absent.csv")])
+
+
+def test_a_task_copies_a_plain_file_over_the_one_before(spark, tmp_path):
+    context, target = spark.sparkContext, tmp_path / "café 100%" / "recipes.csv"
+    for turn, text in enumerate(["a,b\n" * 100_000, "short\n"]):
+        source = write(tmp_path / f"file_id={turn}" / "part.txt", text)
+        context.setLocalProperty("spark.jobGroup.id", f"copy-{turn}")
+        try:
+            copy_file(spark, source, str(target))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert target.read_text() == Path(source).read_text() == text
+        assert context.statusTracker().getJobIdsForGroup(f"copy-{turn}")
