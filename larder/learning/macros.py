@@ -5,21 +5,24 @@ logarithmic scale. That also blunts slipped decimal points, and aims at the medi
 minimizes absolute errors. Every word and label is hashed to a coefficient, and L-BFGS fits them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from larder.concurrency import run_together
+from larder.functions.text import quoted
 from larder.learning.features import is_held_out, label_trait, tokens
+from larder.learning.slots import Slots
 from larder.operators.aggregates import row_per_macro
 from larder.operators.imputation import diet_fills, diet_totals
 from larder.schema import LABELS, MACROS
-from larder.workspace import stash
+from larder.workspace import checkpoint, stash
 
 # The hash space grows with the vocabulary. Beyond its limit tokens share coefficients more often,
 # but none is left out.
@@ -27,9 +30,6 @@ _COEFFICIENTS_PER_TOKEN = 6
 _FEWEST_COEFFICIENTS, _MOST_COEFFICIENTS = 2**12, 2**22
 _PASSES = 25
 
-# The ``type`` of a sparse vector in Spark's stored form.
-_SPARSE = 0
-
 # The ridge penalty, as the number of rows' worth of belief that a coefficient is 0.
 _PRIOR_ROWS = 3.0
 # Zero and negative grams are mostly placeholders, and lie far off on a logarithmic scale.
@@ -49,69 +49,93 @@ def with_estimates(
 
     An estimate never looks at the cell that it estimates.
     """
-    estimated = _with_features(parsed, tokens(*map(label_trait, labels)), is_training)
-    examples = estimated.where(is_training)
+    described = parsed.withColumn("_tokens", tokens(*map(label_trait, labels)))
+    hashes = F.transform("_tokens", lambda token: F.hash(token))
+    described = stash(described.withColumn("_hashes", hashes))
+    examples = described.where(is_training)
     sizes = examples.agg(*map(F.count, MACROS)).first()
-    fits = (partial(_fit, examples, macro, size) for macro, size in zip(MACROS, sizes))
-    for macro, model in zip(MACROS, run_together(parsed.sparkSession, *fits)):
-        if model is None:
-            exponent = F.lit(None).cast("double")
-        else:
-            estimated = model.transform(estimated)
-            exponent = F.least(F.greatest("_estimate", F.lit(0.0)), F.lit(_LARGEST_EXPONENT))
-        estimated = estimated.withColumn(f"predicted_{macro}", F.expm1(exponent))
-        estimated = estimated.drop(f"_for_{macro}", "_estimate")
-    return stash(estimated)
+    slots = _slots_in_use(examples)
+    fits = (partial(_fit, examples, m, slots[m], size) for m, size in zip(MACROS, sizes))
+    models = dict(zip(MACROS, run_together(parsed.sparkSession, *fits)))
+    return stash(described.select(*map(quoted, parsed.columns), *_estimates(models, slots)))
 
 
-def _with_features(parsed: DataFrame, words: Column, is_training: Column) -> DataFrame:
-    """Stash the rows with a sparse vector ``_for_<macro>`` of each macro's inputs.
+def _slots_in_use(training: DataFrame) -> dict[str, Slots]:
+    """For each macro, the slots of the hash space that its training rows use.
 
-    The vectors are written in their stored form, because ``VectorAssembler`` would put a
-    description of every single coefficient in the plan.
+    Only these get a coefficient. Spark would keep a model of mostly zeros as a sparse vector, and
+    then walk through the whole vocabulary for every row that it scores while fitting.
     """
-    uses = parsed.where(is_training).select(F.explode(words).alias("token"))
+    uses = training.select(F.explode("_tokens").alias("token"), *MACROS)
+    uses = uses.groupBy("token").agg(*(F.max(F.col(m).isNotNull()).alias(m) for m in MACROS))
+    uses = checkpoint(uses)
     (vocabulary,) = uses.agg(F.approx_count_distinct("token")).first()
-    slots = min(max(vocabulary * _COEFFICIENTS_PER_TOKEN, _FEWEST_COEFFICIENTS), _MOST_COEFFICIENTS)
-    hashed = F.transform(words, lambda token: F.pmod(F.hash(token), F.lit(slots)))
-    rows = parsed.withColumn("_slots", F.sort_array(F.array_distinct(hashed)))
-    vectors = {f"_for_{macro}": _vector(macro, slots) for macro in MACROS}
-    layout = StructType([*parsed.schema, *(StructField(name, VectorUDT()) for name in vectors)])
-    return stash(rows.withColumns(vectors).drop("_slots"), read_as=layout)
+    size = min(max(vocabulary * _COEFFICIENTS_PER_TOKEN, _FEWEST_COEFFICIENTS), _MOST_COEFFICIENTS)
+    slots = uses.groupBy(F.pmod(F.hash("token"), F.lit(size)).alias("slot"))
+    slots = slots.agg(*(F.max(macro).alias(macro) for macro in MACROS)).toArrow()
+    return {m: Slots.of(size, slots["slot"].filter(slots[m]).to_numpy()) for m in MACROS}
 
 
-def _vector(target: str, slots: int) -> Column:
-    """Join the tokens with the other two macros; each has its own slope for when it is alone."""
+def _other_macros(target: str) -> list[Column]:
+    """The inputs beside the tokens. Each macro has its own slope for when it is alone."""
     others = [macro for macro in MACROS if macro != target]
     inputs = []
     for macro, partner in (others, reversed(others)):
         is_known, value = F.zeroifnull(macro) > 0, F.zeroifnull(log_grams(macro))
         inputs += [is_known.cast("double"), value, F.when(F.col(partner) > 0, 0.0).otherwise(value)]
-    return F.struct(
-        F.lit(_SPARSE).cast("tinyint").alias("type"),
-        F.lit(slots + len(inputs)).alias("size"),
-        F.concat("_slots", F.lit(list(range(slots, slots + len(inputs))))).alias("indices"),
-        F.concat(F.array_repeat(F.lit(1.0), F.size("_slots")), F.array(*inputs)).alias("values"),
-    )
+    return inputs
 
 
-def _fit(training: DataFrame, macro: str, size: int) -> LinearRegressionModel | None:
+def _fit(training: DataFrame, macro: str, slots: Slots, size: int) -> LinearRegressionModel | None:
     if not size:
         return None
-    weight = F.when(F.col(macro) > 0, 1.0).otherwise(_NON_POSITIVE_WEIGHT)
+
+    # ``VectorAssembler`` would put a description of every single coefficient in the plan.
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, weight, hashes, *inputs = batch.columns
+            features = slots.vectors(hashes, inputs)
+            yield pa.record_batch({"label": label, "weight": weight, "features": features})
+
     examples = training.where(F.col(macro).isNotNull()).select(
-        f"_for_{macro}", log_grams(macro).alias("label"), weight.alias("weight")
+        log_grams(macro).alias("label"),
+        F.when(F.col(macro) > 0, 1.0).otherwise(_NON_POSITIVE_WEIGHT).alias("weight"),
+        "_hashes",
+        *(value.alias(f"input_{n}") for n, value in enumerate(_other_macros(macro))),
     )
+    layout = StructType().add("label", "double").add("weight", "double")
+    layout = layout.add("features", VectorUDT())
     regression = LinearRegression(
-        featuresCol=f"_for_{macro}",
-        predictionCol="_estimate",
         weightCol="weight",
         solver="l-bfgs",
         maxIter=_PASSES,
         standardization=False,
         regParam=_PRIOR_ROWS / size,
     )
-    return regression.fit(examples)
+    return regression.fit(examples.mapInArrow(assemble, layout))
+
+
+def _estimates(
+    models: dict[str, LinearRegressionModel | None], slots: dict[str, Slots]
+) -> Iterator[Column]:
+    """Each ``predicted_<macro>``, at the cost of one lookup per token of a row."""
+    weights = {macro: model.coefficients.toArray() for macro, model in models.items() if model}
+
+    def add_up(hashes: pa.Array) -> pa.Array:
+        sums = [slots[macro].sums(hashes, weights[macro]) for macro in weights]
+        return pa.StructArray.from_arrays(sums, list(weights))
+
+    fields = ", ".join(f"{macro}: double" for macro in weights)
+    of_tokens = F.arrow_udf(add_up, f"struct<{fields}>")("_hashes")
+    for macro, model in models.items():
+        if model is None:
+            exponent = F.lit(None).cast("double")
+        else:
+            slopes = weights[macro][slots[macro].used :].tolist()
+            terms = (value * slope for value, slope in zip(_other_macros(macro), slopes))
+            estimate = sum(terms, of_tokens[macro]) + model.intercept
+            exponent = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(_LARGEST_EXPONENT))
+        yield F.expm1(exponent).alias(f"predicted_{macro}")
 
 
 def held_out_estimates(estimated: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from larder.learning import labels, macros
@@ -87,6 +89,26 @@ def test_every_word_of_a_large_vocabulary_moves_an_estimate(spark):
     assert estimated.where(is_right).count() > 0.9 * 900 * 6
 
 
+@pytest.fixture
+def fitted_coefficients(monkeypatch) -> list:
+    """Those of every regression fitted. Scoring a row with sparse ones walks through them all."""
+    fit, coefficients = LinearRegression.fit, []
+
+    def recording_fit(regression, examples):
+        model = fit(regression, examples)
+        coefficients.append(model.coefficients)
+        return model
+
+    monkeypatch.setattr(LinearRegression, "fit", recording_fit)
+    return coefficients
+
+
+def test_scoring_a_suspect_does_not_walk_through_the_vocabulary(spark, fitted_coefficients):
+    dishes = [("keto", chr(0x4E00 + n), "thai", n % 7 + 1, n % 5 + 1, n % 3 + 1) for n in range(90)]
+    suspect_recipes(recipe_rows(spark, *dishes))
+    assert list(map(type, fitted_coefficients)) == [DenseVector] * 3
+
+
 def test_nothing_is_predicted_without_training_rows(spark):
     rows = recipe_rows(spark, ("keto", "Stew", "thai", 5, 6, 7), (" ", None, None, -2, "x", None))
     assert sorted(labels.predict_diet(rows).rows.collect()) == [
