@@ -109,6 +109,14 @@ def test_scoring_a_suspect_does_not_walk_through_the_vocabulary(spark, fitted_co
     assert list(map(type, fitted_coefficients)) == [DenseVector] * 3
 
 
+def test_a_rarely_known_macro_has_coefficients_only_for_its_own_words(spark, fitted_coefficients):
+    dishes = [("keto", chr(0x4E00 + n), "x", n if n < 9 else None, None, None) for n in range(90)]
+    estimated = macros.with_estimates(parse(recipe_rows(spark, *dishes)), F.lit(True))
+    words, traits, other_macros = 9, 2, 6
+    assert list(map(len, fitted_coefficients)) == [words + traits + other_macros]
+    assert estimated.where("predicted_protein_g >= 0").count() == len(dishes)
+
+
 def test_nothing_is_predicted_without_training_rows(spark):
     rows = recipe_rows(spark, ("keto", "Stew", "thai", 5, 6, 7), (" ", None, None, -2, "x", None))
     assert sorted(labels.predict_diet(rows).rows.collect()) == [
