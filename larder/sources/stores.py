@@ -5,6 +5,8 @@ costs only the partitions that its keys fall in, and no partition grows with the
 """
 
 import logging
+import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions.text import as_column
 from larder.operators.ordering import top_per_group
-from larder.operators.partitioning import spread
+from larder.operators.partitioning import shuffle_partitions
 from larder.schema import DIET_DOCUMENT, DOCUMENT_KEY, RECIPE_DOCUMENT
 from larder.sources.versioned import VersionedTable
 from larder.workspace import local_frame
@@ -25,9 +27,14 @@ REVISION = {"landed_at": "timestamp_ntz", "upload_id": "bigint"}
 # The positions that share a partition. Existing stores depend on this number.
 BUCKET_POSITIONS = 2**23
 
+# About how many documents, old and new, one task merges and writes as one file.
+TASK_DOCUMENTS_SETTING = "spark.larder.documentsPerTask"
+DEFAULT_TASK_DOCUMENTS = 250_000
+
 _PARTITION = "diet"
 _BUCKET = "bucket"
 _IS_NEW = "_is_new"
+_TASK = "_task"
 
 
 def diet_folder(diet_type: Column | str) -> Column:
@@ -107,18 +114,44 @@ class DocumentStore:
     def _merge(self, documents: DataFrame, precedence: list[Column]) -> int:
         """Keep each key's first document by ``precedence``, in the partitions that change.
 
-        Each is written by one task as one file in key order, so a lookup can skip most row groups.
+        Every file is in key order. A large partition is written as several, by as many tasks.
         """
         incoming = _located(documents).withColumn(_IS_NEW, F.lit(1))
-        touched = dict(incoming.groupBy(self.table.partition_name()).count().collect())
-        versions = self.table.read(touched).unionByName(incoming, allowMissingColumns=True)
-        place = [_PARTITION, _BUCKET]
-        merged = top_per_group(spread(versions, *place), [*place, *DOCUMENT_KEY], precedence, 1)
+        touched = self._partition_sizes(incoming)
+        stored = self.table.read(touched)
+        versions = stored.unionByName(incoming, allowMissingColumns=True)
+        versions = self._dealt(versions, touched + self._partition_sizes(stored))
+        merged = top_per_group(versions, [_PARTITION, _BUCKET, *DOCUMENT_KEY, _TASK], precedence, 1)
         self.table.replace(merged, keep_others=True)
-        count = sum(touched.values())
+        count = touched.total()
         log.info("Wrote %d documents to %s", count, self.table.path)
         return count
 
+    def _partition_sizes(self, documents: DataFrame) -> Counter[str]:
+        return Counter(dict(documents.groupBy(self.table.partition_name()).count().collect()))
+
+    def _dealt(self, versions: DataFrame, sizes: Counter[str]) -> DataFrame:
+        """Deal the documents to tasks of bounded size, with all versions of a key in one.
+
+        A large partition is split by key in proportion to its size, and small ones share a task.
+        """
+        spark = self.table.spark
+        most = int(spark.conf.get(TASK_DOCUMENTS_SETTING, str(DEFAULT_TASK_DOCUMENTS)))
+        fair_share = min(sizes.total() / shuffle_partitions(spark), most)
+        plan, tasks, room = [], 0, 0
+        for name, size in sizes.most_common():
+            ways = math.ceil(size / most)
+            if size > room:
+                tasks, room = tasks + ways, fair_share
+            plan.append((name, tasks - ways, ways))
+            room -= size
+        plan = F.broadcast(local_frame(spark, plan, "_name string, _first int, _ways int"))
+        task = F.col("_first") + F.pmod(F.hash(*DOCUMENT_KEY), "_ways")
+        dealt = versions.withColumn("_name", self.table.partition_name())
+        dealt = dealt.join(plan, "_name", "left")
+        dealt = dealt.withColumn(_TASK, F.zeroifnull(task)).drop(*plan.columns)
+        return dealt.repartitionById(max(tasks, 1), _TASK)
+
 
 class Stores:
     """The two stores below one root folder. They share no transaction."""
