@@ -51,3 +51,20 @@ def test_a_backlog_of_one_diet_is_merged_in_parts(session, stores, tmp_path):
     waiting = [WaitingFile(keto_file(tmp_path / f"{n}.csv", n), "test", False) for n in (1, 2)]
     work_off(session, waiting, stores, str(tmp_path / "state"))
     assert_merged_in_parts(stores, protein=2)
+
+
+def watch_two_uploads(session, stores: Stores, state: Path, instalments: int) -> None:
+    rows = session.range(2 * RECORDS).selectExpr(
+        "id AS record_id",
+        "id % 2 + 1 AS upload_id",
+        "'keto' AS diet_type",
+        *(f"string(id % 2 + 1) AS {macro}" for macro in ("protein_g", "carbs_g", "fat_g")),
+    )
+    notices = [(n, "datasets", "recipes.csv", datetime(2024, 7, n)) for n in (1, 2)]
+    watcher = UploadWatcher(session, snapshots_in_table(rows), str(state), stores)
+    replay(local_frame(session, notices, NOTICE), watcher.start, instalments)
+
+
+def test_uploads_that_arrive_together_are_merged_in_parts(session, stores, tmp_path):
+    watch_two_uploads(session, stores, tmp_path / "state", instalments=1)
+    assert_merged_in_parts(stores, protein=2)
