@@ -68,3 +68,8 @@ def watch_two_uploads(session, stores: Stores, state: Path, instalments: int) ->
 def test_uploads_that_arrive_together_are_merged_in_parts(session, stores, tmp_path):
     watch_two_uploads(session, stores, tmp_path / "state", instalments=1)
     assert_merged_in_parts(stores, protein=2)
+
+
+def test_uploads_after_a_restart_are_merged_in_parts(session, stores, tmp_path):
+    watch_two_uploads(session, stores, tmp_path / "state", instalments=2)
+    assert_merged_in_parts(stores, protein=2)
