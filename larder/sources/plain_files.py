@@ -1,6 +1,10 @@
 """Writing tables of lines or cells as ordinary CSV files, for readers that cannot take parts."""
 
+import re
 import shutil
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import chain
 from urllib.parse import quote, unquote
 
 from pyarrow.fs import FileSystem
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.csv_cells import join_cells
+from larder.operators.summary import Summary
 from larder.schema import CELL_HEADERS, CELLS
 from larder.sources import files
 
@@ -15,16 +20,29 @@ from larder.sources import files
 def write_files(headers: DataFrame, lines: DataFrame, folder: str) -> dict[int, str]:
     """Write a file per ``file_id`` and ``header_line`` below a new folder, and return the paths.
 
-    ``lines`` has ``file_id``, ``line_id`` and ``line_text``. A single file has a single writer, so
-    datasets that may come in parts are better published through the landing zone.
+    ``lines`` has ``file_id``, ``line_id`` and ``line_text``. A large file is sorted and written in
+    parts by many tasks. One task then streams the parts into the file as ``copy_file`` does, so
+    datasets that may stay in parts are better published through the landing zone.
     """
+    spark = lines.sparkSession
     first = headers.select("file_id", F.coalesce("header_line", F.lit("")).alias("line_text"))
-    listed = lines.join(first, "file_id", "left_semi")
-    ordered = first.unionByName(listed, allowMissingColumns=True).repartition("file_id")
-    ordered = ordered.sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
+    listed = Summary.fetch(first.select("file_id")).join_to(lines, ["file_id"], "left_semi")
+    ordered = first.unionByName(listed, allowMissingColumns=True)
+    ordered = ordered.orderBy("file_id", F.asc_nulls_first("line_id"))
     ordered.select("file_id", "line_text").write.partitionBy("file_id").text(folder)
-    written = map(unquote, lines.sparkSession.read.text(files.literal(folder)).inputFiles())
-    return {int(path.split("/")[-2].removeprefix("file_id=")): path for path in written}
+
+    parts = defaultdict(list)
+    written = map(unquote, spark.read.text(files.literal(folder)).inputFiles())
+    for path in sorted(written, key=lambda path: int(re.findall(r"/part-(\d+)", path)[-1])):
+        parts[int(path.split("/")[-2].removeprefix("file_id="))].append(path)
+    joined = {
+        file_id: f"{paths[0].rpartition('/')[0]}/whole.txt"
+        for file_id, paths in parts.items()
+        if len(paths) > 1
+    }
+    if joined:
+        _concatenate(spark, {target: parts[file_id] for file_id, target in joined.items()})
+    return {file_id: paths[0] for file_id, paths in parts.items()} | joined
 
 
 def write_upload_files(uploads: DataFrame, upload_rows: DataFrame, folder: str) -> dict[int, str]:
@@ -40,15 +58,25 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
 
     The bytes are streamed through PyArrow, which supports fewer file systems than Spark.
     """
+    _concatenate(spark, {target: [source]})
+
+
+def _concatenate(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> None:
+    """Write each target from its sources in order, by a task that holds only a buffer of them."""
 
     def copy(uris: list[str]) -> None:
-        (origin, source_path), (destination, target_path) = map(FileSystem.from_uri, uris)
+        (destination, target_path), *origins = map(FileSystem.from_uri, uris)
         destination.create_dir(target_path.rpartition("/")[0])
-        with (
-            origin.open_input_stream(source_path, compression=None) as reader,
-            destination.open_output_stream(target_path, compression=None) as writer,
-        ):
-            shutil.copyfileobj(reader, writer)
-
-    ends = [quote(files.qualified(spark, path), safe="/:@") for path in (source, target)]
-    spark.sparkContext.parallelize([ends], 1).foreach(copy)
+        readers = (origin.open_input_stream(path, compression=None) for origin, path in origins)
+        # An absent source must fail before an earlier copy is overwritten.
+        readers = chain([next(readers)], readers)
+        with destination.open_output_stream(target_path, compression=None) as writer:
+            for reader in readers:
+                with reader:
+                    shutil.copyfileobj(reader, writer)
+
+    jobs = [
+        [quote(files.qualified(spark, path), safe="/:@") for path in (target, *paths)]
+        for target, paths in sources.items()
+    ]
+    spark.sparkContext.parallelize(jobs, len(jobs)).foreach(copy)

@@ -73,3 +73,16 @@ def test_uploads_that_arrive_together_are_merged_in_parts(session, stores, tmp_p
 def test_uploads_after_a_restart_are_merged_in_parts(session, stores, tmp_path):
     watch_two_uploads(session, stores, tmp_path / "state", instalments=2)
     assert_merged_in_parts(stores, protein=2)
+
+
+def test_a_plain_file_is_sorted_in_parts(session, tmp_path):
+    headers = local_frame(session, [(1, "n"), (2, "empty")], "file_id long, header_line string")
+    lines = session.range(RECORDS).selectExpr("1L file_id", "-id line_id", "string(id) line_text")
+    paths, folder = {}, str(tmp_path / "files")
+    moved = shuffles_of(session, lambda: paths.update(write_files(headers, lines, folder)))
+    assert Path(paths[1].removeprefix("file://")).read_text().split() == [
+        "n",
+        *map(str, reversed(range(RECORDS))),
+    ]
+    assert Path(paths[2].removeprefix("file://")).read_text() == "empty\n"
+    assert moved.most_rows_in_a_task < 0.4 * RECORDS
