@@ -86,3 +86,9 @@ def test_a_plain_file_is_sorted_in_parts(session, tmp_path):
     ]
     assert Path(paths[2].removeprefix("file://")).read_text() == "empty\n"
     assert moved.most_rows_in_a_task < 0.4 * RECORDS
+
+
+def test_a_refresh_of_one_diet_is_merged_in_parts(session, stores, tmp_path):
+    receipt = refresh_stores(session, keto_file(tmp_path / "recipes.csv", 5), stores)
+    assert receipt.stored_recipe_count == RECORDS
+    assert_merged_in_parts(stores, protein=5)
