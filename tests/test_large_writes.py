@@ -92,3 +92,11 @@ def test_a_refresh_of_one_diet_is_merged_in_parts(session, stores, tmp_path):
     receipt = refresh_stores(session, keto_file(tmp_path / "recipes.csv", 5), stores)
     assert receipt.stored_recipe_count == RECORDS
     assert_merged_in_parts(stores, protein=5)
+
+
+def test_a_small_upsert_into_a_large_diet_is_merged_in_parts(session, stores):
+    stews = stored_recipes(session, *[("keto", "Stew", "", 7.0, 1.0, 1.0)] * RECORDS)
+    stores.recipes.upsert(stews)
+    moved = shuffles_of(session, lambda: stores.recipes.upsert(stews.where("id = 'keto-0'")))
+    assert moved.most_rows_in_a_task < 0.4 * RECORDS
+    assert_merged_in_parts(stores, protein=7)
