@@ -3,24 +3,31 @@
 Ingredients and portion size act on grams as factors, so each model is a ridge regression on a
 logarithmic scale. That also blunts slipped decimal points, and aims at the median, which is what
 minimizes absolute errors. Every word and label is hashed to a coefficient, and L-BFGS fits them.
+
+The solver keeps its rows in memory and passes over them at every step. So the rows of a large table
+that have only common words are condensed first, and just the others reach it one by one.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.concurrency import run_together
 from larder.functions.text import quoted
 from larder.learning.features import is_held_out, label_trait, tokens
+from larder.learning.moments import StandIns, summed_products
 from larder.learning.slots import Slots
 from larder.operators.aggregates import row_per_macro
 from larder.operators.imputation import diet_fills, diet_totals
+from larder.operators.parsing import is_complete
 from larder.schema import LABELS, MACROS
 from larder.workspace import checkpoint, stash
 
@@ -36,6 +43,16 @@ _PRIOR_ROWS = 3.0
 _NON_POSITIVE_WEIGHT = 0.02
 _LARGEST_EXPONENT = 700.0
 
+# With fewer training rows, condensing them costs more than it saves.
+CONDENSE_ROWS_SETTING = "spark.larder.condenseFromRows"
+DEFAULT_CONDENSE_ROWS = 500_000
+_MOST_COMMON_SLOTS = 1500
+_STAND_INS_PER_TASK = 1024
+# Up to this many rows per core, all three solvers hold their copies of them at once.
+_SHARED_ROWS_PER_CORE = 1_000_000
+
+_EXAMPLE = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
+
 
 def log_grams(macro: str) -> Column:
     """A macro on the models' scale. Negative grams count as none."""
@@ -47,49 +64,93 @@ def with_estimates(
 ) -> DataFrame:
     """Add ``predicted_<macro>`` for each macro: null only if no training row has a value for it.
 
-    An estimate never looks at the cell that it estimates.
+    An estimate never looks at the cell that it estimates. The models are fitted now, and applied
+    whenever the result is read.
     """
     described = parsed.withColumn("_tokens", tokens(*map(label_trait, labels)))
     hashes = F.transform("_tokens", lambda token: F.hash(token))
     described = stash(described.withColumn("_hashes", hashes))
     examples = described.where(is_training)
     sizes = examples.agg(*map(F.count, MACROS)).first()
-    slots = _slots_in_use(examples)
-    fits = (partial(_fit, examples, m, slots[m], size) for m, size in zip(MACROS, sizes))
-    models = dict(zip(MACROS, run_together(parsed.sparkSession, *fits)))
-    return stash(described.select(*map(quoted, parsed.columns), *_estimates(models, slots)))
+    # The stand-ins grow with the square of the common slots, and must stay far below the rows.
+    slots, common = _slots_in_use(examples, min(math.isqrt(max(sizes)) // 2, _MOST_COMMON_SLOTS))
+    models = _fit_all(examples, dict(zip(MACROS, sizes)), slots, common)
+    return described.select(*map(quoted, parsed.columns), *_estimates(models, slots))
 
 
-def _slots_in_use(training: DataFrame) -> dict[str, Slots]:
-    """For each macro, the slots of the hash space that its training rows use.
+def _slots_in_use(training: DataFrame, common_count: int) -> tuple[dict[str, Slots], Slots]:
+    """The slots of the hash space that each macro's training rows use, and the commonest ones.
 
-    Only these get a coefficient. Spark would keep a model of mostly zeros as a sparse vector, and
-    then walk through the whole vocabulary for every row that it scores while fitting.
+    Only slots in use get a coefficient. Spark would keep a model of mostly zeros as a sparse
+    vector, and then walk through the whole vocabulary for every row that it scores while fitting.
     """
     uses = training.select(F.explode("_tokens").alias("token"), *MACROS)
-    uses = uses.groupBy("token").agg(*(F.max(F.col(m).isNotNull()).alias(m) for m in MACROS))
-    uses = checkpoint(uses)
+    is_used = (F.max(F.col(macro).isNotNull()).alias(macro) for macro in MACROS)
+    uses = checkpoint(uses.groupBy("token").agg(F.count("*").alias("rows"), *is_used))
     (vocabulary,) = uses.agg(F.approx_count_distinct("token")).first()
     size = min(max(vocabulary * _COEFFICIENTS_PER_TOKEN, _FEWEST_COEFFICIENTS), _MOST_COEFFICIENTS)
     slots = uses.groupBy(F.pmod(F.hash("token"), F.lit(size)).alias("slot"))
-    slots = slots.agg(*(F.max(macro).alias(macro) for macro in MACROS)).toArrow()
-    return {m: Slots.of(size, slots["slot"].filter(slots[m]).to_numpy()) for m in MACROS}
+    slots = slots.agg(F.sum("rows").alias("rows"), *(F.max(m).alias(m) for m in MACROS)).toArrow()
+    by_macro = {m: Slots.of(size, slots["slot"].filter(slots[m]).to_numpy()) for m in MACROS}
+    by_rows = slots.sort_by([("rows", "descending"), ("slot", "ascending")])["slot"].to_numpy()
+    return by_macro, Slots.of(size, by_rows[:common_count])
 
 
-def _other_macros(target: str) -> list[Column]:
+def _other_macros(target: str) -> dict[str, Column]:
     """The inputs beside the tokens. Each macro has its own slope for when it is alone."""
     others = [macro for macro in MACROS if macro != target]
-    inputs = []
+    inputs = {}
     for macro, partner in (others, reversed(others)):
-        is_known, value = F.zeroifnull(macro) > 0, F.zeroifnull(log_grams(macro))
-        inputs += [is_known.cast("double"), value, F.when(F.col(partner) > 0, 0.0).otherwise(value)]
+        value = F.zeroifnull(log_grams(macro))
+        inputs[f"has_{macro}"] = (F.zeroifnull(macro) > 0).cast("double")
+        inputs[f"log_{macro}"] = value
+        inputs[f"{macro}_without_{partner}"] = F.when(F.col(partner) > 0, 0.0).otherwise(value)
     return inputs
 
 
-def _fit(training: DataFrame, macro: str, slots: Slots, size: int) -> LinearRegressionModel | None:
-    if not size:
-        return None
-
+def _weight(macro: str) -> Column:
+    grams = F.col(macro)
+    return F.when(grams > 0, 1.0).when(grams <= 0, _NON_POSITIVE_WEIGHT).otherwise(0.0)
+
+
+def _fit_all(
+    training: DataFrame, sizes: dict[str, int], slots: dict[str, Slots], common: Slots
+) -> dict[str, LinearRegressionModel | None]:
+    """Each macro's model of all its training rows, if it has any."""
+    spark, rows = training.sparkSession, max(sizes.values())
+    stand_ins, uncommon = {}, training.select("_hashes", *MACROS)
+    if rows >= int(spark.conf.get(CONDENSE_ROWS_SETTING, str(DEFAULT_CONDENSE_ROWS))):
+        stand_ins = _stand_ins(training, common)
+        uncommon = stash(uncommon.where(~F.arrow_udf(common.covers, "boolean")("_hashes")))
+        rows = max(uncommon.count(), *(0 if stand_ins[m] else sizes[m] for m in MACROS))
+
+    def fit(macro: str) -> LinearRegressionModel | None:
+        if not sizes[macro]:
+            return None
+        condensed, penalty = stand_ins.get(macro), _PRIOR_ROWS / sizes[macro]
+        if condensed is None:
+            return _fit(_examples(training, macro, slots[macro]), penalty)
+        examples = _examples(uncommon, macro, slots[macro])
+        examples = examples.union(_stand_in_examples(spark, condensed, slots[macro], common))
+        return _fit(examples, penalty * _penalty_factor(condensed, training, uncommon, macro))
+
+    if rows > _SHARED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return {macro: fit(macro) for macro in MACROS}
+    return dict(zip(MACROS, run_together(spark, *(partial(fit, macro) for macro in MACROS))))
+
+
+def _stand_ins(training: DataFrame, common: Slots) -> dict[str, StandIns | None]:
+    """For each macro, what stands in for its training rows that use only common slots."""
+    columns = {macro: _weight(macro) for macro in MACROS}
+    for macro in MACROS:
+        columns |= _other_macros(macro)
+    rows = training.select("_hashes", *(value.alias(name) for name, value in columns.items()))
+    regressions = {macro: [*_other_macros(macro), f"log_{macro}"] for macro in MACROS}
+    sums = summed_products(rows, "_hashes", common, regressions)
+    return {macro: StandIns.of(sums[macro]) for macro in MACROS}
+
+
+def _examples(training: DataFrame, macro: str, slots: Slots) -> DataFrame:
     # ``VectorAssembler`` would put a description of every single coefficient in the plan.
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,20 +160,47 @@ def _fit(training: DataFrame, macro: str, slots: Slots, size: int) -> LinearRegr
 
     examples = training.where(F.col(macro).isNotNull()).select(
         log_grams(macro).alias("label"),
-        F.when(F.col(macro) > 0, 1.0).otherwise(_NON_POSITIVE_WEIGHT).alias("weight"),
+        _weight(macro).alias("weight"),
         "_hashes",
-        *(value.alias(f"input_{n}") for n, value in enumerate(_other_macros(macro))),
+        *(value.alias(name) for name, value in _other_macros(macro).items()),
     )
-    layout = StructType().add("label", "double").add("weight", "double")
-    layout = layout.add("features", VectorUDT())
+    return examples.mapInArrow(assemble, _EXAMPLE)
+
+
+def _stand_in_examples(
+    spark: SparkSession, stand_ins: StandIns, slots: Slots, common: Slots
+) -> DataFrame:
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = stand_ins.points(batch["id"].to_numpy())
+            label, weight = points[:, -1], np.full(len(points), stand_ins.weight)
+            features = slots.widened(points[:, :-1], common)
+            yield pa.record_batch({"label": label, "weight": weight, "features": features})
+
+    tasks = math.ceil(len(stand_ins) / _STAND_INS_PER_TASK)
+    return spark.range(len(stand_ins), numPartitions=tasks).mapInArrow(assemble, _EXAMPLE)
+
+
+def _penalty_factor(
+    stand_ins: StandIns, training: DataFrame, uncommon: DataFrame, macro: str
+) -> float:
+    """Spark divides the penalty by the label's unbiased deviation, which heavy rows enlarge."""
+    weight = _weight(macro)
+    total, before = training.agg(F.sum(weight), F.sum(weight * weight)).first()
+    (kept,) = uncommon.agg(F.zeroifnull(F.sum(weight * weight))).first()
+    after = kept + len(stand_ins) * stand_ins.weight**2
+    return math.sqrt((total**2 - before) / (total**2 - after))
+
+
+def _fit(examples: DataFrame, penalty: float) -> LinearRegressionModel:
     regression = LinearRegression(
         weightCol="weight",
         solver="l-bfgs",
         maxIter=_PASSES,
         standardization=False,
-        regParam=_PRIOR_ROWS / size,
+        regParam=penalty,
     )
-    return regression.fit(examples.mapInArrow(assemble, layout))
+    return regression.fit(examples)
 
 
 def _estimates(
@@ -132,7 +220,7 @@ def _estimates(
             exponent = F.lit(None).cast("double")
         else:
             slopes = weights[macro][slots[macro].used :].tolist()
-            terms = (value * slope for value, slope in zip(_other_macros(macro), slopes))
+            terms = (value * slope for value, slope in zip(_other_macros(macro).values(), slopes))
             estimate = sum(terms, of_tokens[macro]) + model.intercept
             exponent = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(_LARGEST_EXPONENT))
         yield F.expm1(exponent).alias(f"predicted_{macro}")
@@ -147,7 +235,8 @@ def held_out_estimates(estimated: DataFrame) -> DataFrame:
             "predicted_g": F.col(f"predicted_{macro}"),
         }
     )
-    return estimated.select("record_id", values).where(F.col("split").isNotNull())
+    untrained = estimated.where(is_held_out() | ~is_complete())
+    return untrained.select("record_id", values).where(F.col("split").isNotNull())
 
 
 def held_out_errors(estimated: DataFrame) -> DataFrame:

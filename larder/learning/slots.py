@@ -14,6 +14,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The ``type`` of a sparse vector in Spark's stored form.
 _SPARSE = 0
 
+# Condensing a row costs the square of its tokens.
+_MOST_COVERED_TOKENS = 32
+
+
+def sparse_vectors(
+    size: int, offsets: np.ndarray, indices: np.ndarray, values: np.ndarray
+) -> pa.StructArray:
+    """Vectors in Spark's stored form, each with the entries from one offset to the next."""
+    rows, offsets = len(offsets) - 1, offsets.astype(np.int32)
+    fields = {
+        "type": pa.array(np.full(rows, _SPARSE, np.int8)),
+        "size": pa.array(np.full(rows, size, np.int32)),
+        "indices": pa.ListArray.from_arrays(offsets, indices.astype(np.int32, copy=False)),
+        "values": pa.ListArray.from_arrays(offsets, values),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
 
 @dataclass(frozen=True)
 class Slots:
@@ -31,30 +48,42 @@ class Slots:
 
     def vectors(self, hashes: pa.Array, inputs: list[pa.Array]) -> pa.StructArray:
         """Sparse vectors with a 1 for each slot of a row, followed by its further inputs."""
-        (row, number), rows, width = self._find(hashes), len(hashes), len(inputs)
+        (row, number), rows, width = self.find(hashes), len(hashes), len(inputs)
         ends = np.bincount(row, minlength=rows).cumsum()
-        offsets = np.append(0, ends + width * np.arange(1, rows + 1)).astype(np.int32)
+        offsets = np.append(0, ends + width * np.arange(1, rows + 1))
         is_token = np.zeros(offsets[-1], bool)
         is_token[np.arange(len(row)) + width * row] = True
         indices, values = np.empty(len(is_token), np.int32), np.ones(len(is_token))
         indices[is_token], indices[~is_token] = number, np.tile(self.used + np.arange(width), rows)
         values[~is_token] = np.column_stack(inputs).ravel()
-        fields = {
-            "type": pa.array(np.full(rows, _SPARSE, np.int8)),
-            "size": pa.array(np.full(rows, self.used + width, np.int32)),
-            "indices": pa.ListArray.from_arrays(offsets, indices),
-            "values": pa.ListArray.from_arrays(offsets, values),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return sparse_vectors(self.used + width, offsets, indices, values)
+
+    def widened(self, points: np.ndarray, common: "Slots") -> pa.StructArray:
+        """Such vectors for points with a value for each ``common`` slot, and then the inputs."""
+        rows, width = len(points), points.shape[1] - common.used
+        indices = np.append(self.numbers[common.numbers >= 0], self.used + np.arange(width))
+        indices, values = indices[indices >= 0], points[:, indices >= 0].ravel()
+        offsets = len(indices) * np.arange(rows + 1)
+        return sparse_vectors(self.used + width, offsets, np.tile(indices, rows), values)
+
+    def covers(self, hashes: pa.Array) -> pa.Array:
+        """Whether each row is short, and all of its slots are in use."""
+        row = pc.list_parent_indices(hashes).to_numpy()
+        is_covered = np.bincount(row, minlength=len(hashes)) <= _MOST_COVERED_TOKENS
+        is_covered[row[self._numbers_of(hashes) < 0]] = False
+        return pa.array(is_covered)
 
     def sums(self, hashes: pa.Array, coefficients: np.ndarray) -> pa.Array:
         """The sum of the coefficients of each row's slots."""
-        row, number = self._find(hashes)
+        row, number = self.find(hashes)
         return pa.array(np.bincount(row, coefficients[number], len(hashes)), pa.float64())
 
-    def _find(self, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Row and number, sorted, of each row's distinct slots that are in use."""
-        number = self.numbers[pc.list_flatten(hashes).to_numpy() % len(self.numbers)]
+        number = self._numbers_of(hashes)
         pairs = np.sort((pc.list_parent_indices(hashes).to_numpy() << 32 | number)[number >= 0])
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return pairs >> 32, pairs.astype(np.int32)
+
+    def _numbers_of(self, hashes: pa.Array) -> np.ndarray:
+        return self.numbers[pc.list_flatten(hashes).to_numpy() % len(self.numbers)]

@@ -12,6 +12,7 @@ from larder.operators.ordering import Ordered
 from larder.operators.parsing import keep_where, parse
 from larder.operators.summary import Summary
 from larder.schema import LABELS, MACROS, nutrient
+from larder.workspace import stash
 
 # A macro's score is its distance from the expected value in standard deviations.
 MIN_SCORE = 3.5
@@ -31,7 +32,7 @@ def suspect_recipes(rows: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     A macro is scored by its distance from the value that the name, the cuisine and the other
     macros predict; a diet by how much the name, the cuisine and the macros speak against it.
     """
-    estimated = with_estimates(parse(rows), is_training=F.lit(True), labels=["cuisine_type"])
+    estimated = stash(with_estimates(parse(rows), is_training=F.lit(True), labels=["cuisine_type"]))
     residuals = {macro: log_grams(macro) - log_grams(f"predicted_{macro}") for macro in MACROS}
     medians = estimated.agg(*(F.percentile_approx(F.abs(r), 0.5) for r in residuals.values()))
     findings = [
