@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from larder.operators.partitioning import shuffle_partitions
+from larder.operators.partitioning import shuffle_partitions, sort_tasks
 from larder.operators.summary import SLICE, Summary, single_slice
 from larder.workspace import checkpoint
 
@@ -96,11 +96,16 @@ def with_positions(
 ) -> DataFrame:
     """Add ``row_position``: 0-based and without gaps in each group, by a unique integer id.
 
-    Blocks of ids serve as slices, so the rows are shuffled once and need no checkpoint.
+    Blocks of ids serve as slices, so the rows are shuffled once and need no checkpoint. The tasks
+    that sort them grow in number with the table, not in size.
     """
     keys = [*by, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(id_column, _ID_BLOCK_BITS))
-    sizes = Summary.store(blocked.groupBy(*keys).count())
+    seen = Observation()
+    counts = blocked.groupBy(*keys).count().observe(seen, F.sum("count").alias("rows"))
+    sizes = Summary.store(counts)
+    if tasks := sort_tasks(rows.sparkSession, seen.get.get("rows") or 0):
+        blocked = blocked.repartition(tasks, *keys)
     starts = Ordered.of(sizes, *keys).with_running_sums(by, _end="count").frame
     starts = starts.select(*keys, (F.col("_end") - F.col("count")).alias("_start"))
     in_block = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column)) - 1

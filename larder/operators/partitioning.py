@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from larder.sources import files
 from larder.workspace import checkpoint
 
+# About how many rows one task sorts, once a table outgrows the session's shuffle partitions.
+SORT_ROWS_SETTING = "spark.larder.sortedRowsPerTask"
+DEFAULT_SORT_ROWS = 250_000
+
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -21,6 +25,12 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(shuffle_partitions(spark), rows // rows_per_task + 1)
 
 
+def sort_tasks(spark: SparkSession, rows: int) -> int | None:
+    """The tasks that it takes to sort so many rows; none if the session's partitions will do."""
+    tasks = task_count(spark, rows, int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS))))
+    return tasks if tasks > shuffle_partitions(spark) else None
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by a unique key ahead of a step that multiplies the rows.
 
