@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from larder.schema import MACROS, NOTICE
 from larder.sources.stores import Stores
 from larder.streaming.arrivals import UploadWatcher, snapshots_in_table
-from larder.streaming.running import replay
+from larder.streaming.running import await_all, replay
 from larder.workspace import local_frame
 from tests.task_metrics import shuffles_of
 
@@ -70,3 +70,13 @@ def test_uploads_that_arrive_together_are_numbered_in_parts(session, stores, tmp
     replay(notices(session, 1, 2), watcher.start, instalments=1)
     assert len(loads) == 1 and max(loads) < 0.25 * RECORDS
     assert_numbered_in_order(stores)
+
+
+def test_an_upload_after_a_restart_is_numbered_in_parts(session, stores, tmp_path):
+    inbox, loads = str(tmp_path / "inbox"), []
+    for upload_id in (1, 2):
+        notices(session, upload_id).write.parquet(inbox, mode="append")
+        watcher = watcher_of_two_uploads(session, stores, str(tmp_path / "state"), loads)
+        await_all(watcher.start(session.readStream.schema(NOTICE).parquet(inbox)))
+    assert len(loads) == 2 and max(loads) < 0.25 * RECORDS
+    assert_numbered_in_order(stores)
