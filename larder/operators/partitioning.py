@@ -31,6 +31,13 @@ def sort_tasks(spark: SparkSession, rows: int) -> int | None:
     return tasks if tasks > shuffle_partitions(spark) else None
 
 
+def sorted_in_parts(rows: DataFrame, *order: str) -> DataFrame:
+    """``orderBy`` in tasks of bounded size. The rows are counted now."""
+    if tasks := sort_tasks(rows.sparkSession, rows.count()):
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by a unique key ahead of a step that multiplies the rows.
 

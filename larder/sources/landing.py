@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import as_utc
 from larder.operators.ordering import top_per_group
 from larder.operators.parsing import blank_missing
+from larder.operators.partitioning import sorted_in_parts
 from larder.schema import CELLS, DATASET_CONTAINER, DATASET_FILE, NOTICE
 from larder.sources import files
 from larder.sources.csv_dataset import CsvDataset
@@ -111,7 +112,7 @@ class LandingZone:
     ) -> list[Notice]:
         attempt = "/".join(["@snapshots", *map(_folder_name, location), uuid.uuid4().hex])
         records = rows.where(F.col("upload_id").isin([upload.upload_id for upload in uploads]))
-        records = with_csv_headers(records.orderBy("upload_id", order_by).drop(order_by))
+        records = with_csv_headers(sorted_in_parts(records, "upload_id", order_by).drop(order_by))
         records.write.partitionBy("upload_id").csv(f"{self.root}/{attempt}", **CSV_OPTIONS)
 
         landed = [replace(n, snapshot=f"{attempt}/upload_id={n.upload_id}") for n in uploads]

@@ -5,7 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame
 
+from larder.plans.refresh import refresh_stores
 from larder.schema import MACROS, NOTICE
+from larder.sources.landing import LandingZone
 from larder.sources.stores import Stores
 from larder.streaming.arrivals import UploadWatcher, snapshots_in_table
 from larder.streaming.running import await_all, replay
@@ -80,3 +82,12 @@ def test_an_upload_after_a_restart_is_numbered_in_parts(session, stores, tmp_pat
         await_all(watcher.start(session.readStream.schema(NOTICE).parquet(inbox)))
     assert len(loads) == 2 and max(loads) < 0.25 * RECORDS
     assert_numbered_in_order(stores)
+
+
+def test_a_dataset_is_landed_and_refreshed_from_in_parts(session, stores, tmp_path):
+    zone = LandingZone(session, str(tmp_path / "landing"))
+    landing = shuffles_of(session, lambda: zone.publish(stews(session)))
+    assert landing.most_rows_in_a_task < 0.25 * RECORDS
+    refresh = shuffles_of(session, lambda: refresh_stores(session, zone.locate(), stores))
+    assert refresh.most_rows_in_a_task < 0.4 * RECORDS
+    assert_numbered_in_order(stores)
