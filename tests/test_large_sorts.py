@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from larder.plans.refresh import refresh_stores
+from larder.queries.stores import recipe_documents
 from larder.schema import MACROS, NOTICE
 from larder.sources.landing import LandingZone
 from larder.sources.stores import Stores
@@ -48,6 +49,14 @@ def assert_numbered_in_order(stores: Stores) -> None:
     assert stored.count() == stored.where("row_position = protein_g").count() == RECORDS
 
 
+def test_upserted_recipes_are_numbered_in_parts(session, stores, tmp_path):
+    stews(session).write.parquet(str(tmp_path / "recipe_rows.parquet"))
+    documents = recipe_documents(session, str(tmp_path))
+    moved = shuffles_of(session, lambda: stores.recipes.upsert(documents))
+    assert moved.most_rows_in_a_task < 0.25 * RECORDS
+    assert_numbered_in_order(stores)
+
+
 def notices(session, *upload_ids: int) -> DataFrame:
     rows = [(n, "datasets", "recipes.csv", datetime(2024, 7, n)) for n in upload_ids]
     return local_frame(session, rows, NOTICE)
