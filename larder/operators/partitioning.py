@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.sources import files
 from larder.workspace import checkpoint
 
-# About how many rows one task sorts, once a table outgrows the session's shuffle partitions.
+# About how many rows one task sorts at most.
 SORT_ROWS_SETTING = "spark.larder.sortedRowsPerTask"
 DEFAULT_SORT_ROWS = 250_000
 
@@ -26,9 +26,16 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
 
 
 def sort_tasks(spark: SparkSession, rows: int) -> int | None:
-    """The tasks that it takes to sort so many rows; none if the session's partitions will do."""
-    tasks = task_count(spark, rows, int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS))))
-    return tasks if tasks > shuffle_partitions(spark) else None
+    """The tasks that it takes to sort so many rows; none if they fit in one.
+
+    The count is explicit even where the session has enough partitions. Adaptive execution would
+    merge those by their compressed size, which can put millions of rows in one task's memory.
+    """
+    most = int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS)))
+    if rows < most:
+        return None
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(cores, rows // most + 1)
 
 
 def sorted_in_parts(rows: DataFrame, *order: str) -> DataFrame:

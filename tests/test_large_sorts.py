@@ -93,6 +93,17 @@ def test_an_upload_after_a_restart_is_numbered_in_parts(session, stores, tmp_pat
     assert_numbered_in_order(stores)
 
 
+def test_ample_partitions_are_not_merged_into_large_sorts(session, stores, tmp_path):
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    inbox, loads = str(tmp_path / "inbox"), []
+    for upload_id in (1, 2):
+        notices(session, upload_id).write.parquet(inbox, mode="append")
+        watcher = watcher_of_two_uploads(session, stores, str(tmp_path / "state"), loads)
+        await_all(watcher.start(session.readStream.schema(NOTICE).parquet(inbox)))
+    assert len(loads) == 2 and max(loads) < 0.25 * RECORDS
+    assert_numbered_in_order(stores)
+
+
 def test_a_dataset_is_landed_and_refreshed_from_in_parts(session, stores, tmp_path):
     zone = LandingZone(session, str(tmp_path / "landing"))
     landing = shuffles_of(session, lambda: zone.publish(stews(session)))
