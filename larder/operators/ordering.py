@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.partitioning import shuffle_partitions, sort_tasks
@@ -34,14 +34,19 @@ class Ordered:
     is_single_slice: bool
 
     @classmethod
-    def of(cls, rows: DataFrame | Summary, *order: Column | str) -> Ordered:
-        """Slice the rows into even ranges, or into one if they are a small summary."""
+    def of(
+        cls, rows: DataFrame | Summary, *order: Column | str, slices: int | None = None
+    ) -> Ordered:
+        """Slice the rows into even ranges, or into one if they are a small summary.
+
+        There is a range per shuffle partition unless ``slices`` gives their number.
+        """
         if isinstance(rows, Summary):
             if rows.is_small:
                 whole = single_slice(rows.frame)
                 return cls(whole, whole, order, True)
             rows = rows.frame
-        slices = shuffle_partitions(rows.sparkSession)
+        slices = slices or shuffle_partitions(rows.sparkSession)
         ranges = rows.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
         # Range bounds are sampled anew in every job, so the assignment has to be fixed.
         sliced = checkpoint(ranges)
@@ -97,20 +102,21 @@ def with_positions(
     """Add ``row_position``: 0-based and without gaps in each group, by a unique integer id.
 
     Blocks of ids serve as slices, so the rows are shuffled once and need no checkpoint. The tasks
-    that sort them grow in number with the table, not in size.
+    that sort them grow in number with the table, not in size. So do those that count and order the
+    blocks, of which there is one per row if the ids lie far apart.
     """
     keys = [*by, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(id_column, _ID_BLOCK_BITS))
-    seen = Observation()
-    counts = blocked.groupBy(*keys).count().observe(seen, F.sum("count").alias("rows"))
-    sizes = Summary.store(counts)
-    if tasks := sort_tasks(rows.sparkSession, seen.get.get("rows") or 0):
-        blocked = blocked.repartition(tasks, *keys)
-    starts = Ordered.of(sizes, *keys).with_running_sums(by, _end="count").frame
+    totals = blocked.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
+    tasks, slices = (sort_tasks(rows.sparkSession, total) for total in totals)
+    dealt = blocked.repartition(tasks, *keys) if tasks else blocked
+    # While the blocks are few, it is cheaper to count them where their rows lie.
+    sizes = Summary.store((dealt if slices else blocked).groupBy(*keys).count())
+    starts = Ordered.of(sizes, *keys, slices=slices).with_running_sums(by, _end="count").frame
     starts = starts.select(*keys, (F.col("_end") - F.col("count")).alias("_start"))
     in_block = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column)) - 1
     return (
-        blocked.withColumn("row_position", in_block)
+        dealt.withColumn("row_position", in_block)
         .join(sizes.with_frame(starts).join_side, keys)
         .withColumn("row_position", F.col("_start") + F.col("row_position"))
         .drop("_block", "_start")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.plans.refresh import refresh_stores
 from larder.queries.stores import recipe_documents
@@ -57,6 +58,17 @@ def test_upserted_recipes_are_numbered_in_parts(session, stores, tmp_path):
     assert_numbered_in_order(stores)
 
 
+def test_recipes_with_far_apart_ids_are_numbered_in_parts(session, stores, tmp_path):
+    session.conf.set("spark.larder.smallSummaryBytes", 64 * 1024)
+    scattered = stews(session).withColumn("record_id", F.expr("(record_id - 9999) * 1000003"))
+    scattered.write.parquet(str(tmp_path / "recipe_rows.parquet"))
+    moved = shuffles_of(
+        session, lambda: stores.recipes.upsert(recipe_documents(session, str(tmp_path)))
+    )
+    assert moved.most_rows_in_a_task < 0.25 * RECORDS
+    assert_numbered_in_order(stores)
+
+
 def notices(session, *upload_ids: int) -> DataFrame:
     rows = [(n, "datasets", "recipes.csv", datetime(2024, 7, n)) for n in upload_ids]
     return local_frame(session, rows, NOTICE)
